@@ -1,0 +1,24 @@
+"""Helpers for tables with one row per day. The calendar bounds them, whatever the log's size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_quiet_days(daily: DataFrame, counts: Sequence[str], first: int | None = None) -> DataFrame:
+    """Add a row of zero ``counts`` for each ``time_period`` that is missing before the last one.
+
+    The series starts at ``first``, or else at the earliest period present.
+    """
+    day = F.col("time_period")
+    after_previous = F.lag(day).over(Window.orderBy(day)) + 1
+    start = F.coalesce(after_previous, F.lit(first), day)
+    return (
+        daily.withColumn("_start", start)
+        .withColumn("_day", F.explode(F.sequence("_start", day)))
+        .select(
+            F.col("_day").alias("time_period"),
+            *(F.when(F.col("_day") == day, F.col(name)).otherwise(0).alias(name) for name in counts),
+        )
+    )

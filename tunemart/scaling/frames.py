@@ -1,0 +1,83 @@
+"""Ways to combine DataFrames."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunemart.functions.general import all_of, rows_of
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few constant rows, such as the labels of a report."""
+    return spark.range(0, 1, numPartitions=1).select(rows_of(rows))
+
+
+def with_every_label(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
+    """One row per label from a report with at most that; absent labels get nulls."""
+    wanted = literal_table(rows.sparkSession, ({column: label} for label in labels))
+    return wanted.join(F.broadcast(rows), column, "left")
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def stack_labelled(column: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
+    """Stack frames, with each one's key in a leading column."""
+    return stack(*(rows.select(F.lit(key).alias(column), "*") for key, rows in frames.items()))
+
+
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """Merge one-row frames with different columns into one row, without a join."""
+    rows = stack(*summaries)
+    return rows.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in rows.columns))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, for work that is large although its input is not.
+
+    Adaptive execution would merge such partitions, as it judges them by their bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def row_count(rows: DataFrame, name: str) -> DataFrame:
+    """The number of rows, as a one-row frame."""
+    return rows.agg(F.count("*").alias(name))
+
+
+def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that differ between two versions of a keyed table.
+
+    ``change`` is ``insert``, ``update`` or ``delete``. Deleted rows show their old values.
+    """
+    columns = after.columns
+    old = before.select(F.struct(*columns).alias("old"))
+    new = after.select(F.struct(*columns).alias("new"))
+    same_key = all_of(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key)
+    change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return (
+        old.join(new, same_key, "full")
+        .filter(~F.col("old").eqNullSafe(F.col("new")))
+        .select(F.coalesce("new", "old").alias("row"), change.alias("change"))
+        .select("row.*", "change")
+    )
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all of its columns; null equals null."""
+    return _filter_join(rows, keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return _filter_join(rows, keys, "left_anti")
+
+
+def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    renamed = {name: f"_key_{name}" for name in keys.columns}
+    equal = all_of(F.col(name).eqNullSafe(F.col(key)) for name, key in renamed.items())
+    return rows.join(keys.withColumnsRenamed(renamed), equal, how)
