@@ -1,11 +1,11 @@
 """Comparing results with each other and with their statement in SQL."""
 
-import math
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -27,36 +27,34 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(inputs.path(data_dir, log))
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {log} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
-def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The rows as tuples in a fixed order, nulls first."""
-    if isinstance(table, DataFrame):
-        found = [tuple(row) for row in table.select(*(columns or table.columns)).collect()]
-    else:
-        found = list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
-    return sorted(found, key=_order)
+def rows(table: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, nulls first."""
+    found = (tuple(row) for row in table.select(*(columns or table.columns)).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any row order and up to floating-point rounding."""
-    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
+    actual, expected = _sorted(actual), _sorted(expected)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(rows(actual), rows(expected)):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} differs from {wanted}"
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), f"the nulls of {name} differ"
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not got.equals(wanted):
+            assert got.to_pylist() == wanted.to_pylist(), f"{name} differs"
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type)) for field in table.schema]
-
+def _sorted(table: DataFrame | pa.Table) -> pa.Table:
+    """Exact columns decide the order first, so that rounding cannot."""
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
-def _order(row: tuple) -> list:
-    return [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in row]
 
-
-def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return got == wanted
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type)) for field in table.schema]

@@ -1,16 +1,44 @@
-"""What a single event is, when it happened and how long it played."""
+"""What a single event is, when it happened and how long it played.
+
+The definitions that aggregates build on are SQL text, which is parsed in one call to the JVM.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemart.functions.general import clip
 from tunemart.rules import DAY_SECONDS, WEEK_SECONDS, Rules
 from tunemart.schema import EVENT_TYPES
 
+IS_LISTEN = "event_type = 'listen'"
+TYPE_LIST = f"array{EVENT_TYPES}"
+# The one-based position of the event's type in EVENT_TYPES.
+TYPE_NUMBER = f"int(array_position({TYPE_LIST}, event_type))"
+
+# A listen's played percentage as logged, and limited to 0..100. Both are null on other events,
+# and a null percentage stays null, which least(greatest()) would not ensure.
+LOGGED_RATIO = f"if({IS_LISTEN}, played_ratio_pct, NULL)"
+CAPPED_RATIO = f"""if({IS_LISTEN}, CASE WHEN played_ratio_pct > 100 THEN 100
+    WHEN played_ratio_pct < 0 THEN 0 ELSE played_ratio_pct END, NULL)"""
+
+# Played time in hundredths of a second. These are whole numbers held in doubles: their sums
+# cannot overflow, and up to 2^53 do not depend on the order of rows. Sum first and divide once.
+LOGGED_CENTISECONDS = f"double(track_length_seconds) * {LOGGED_RATIO}"
+CAPPED_CENTISECONDS = f"double(track_length_seconds) * {CAPPED_RATIO}"
+
+
+def short_condition(rules: Rules) -> str:
+    """SQL: a listen that was skipped almost at once."""
+    return f"{IS_LISTEN} AND played_ratio_pct < {rules.short_pct}"
+
+
+def completed_condition(rules: Rules) -> str:
+    """SQL: a listen that was played to the end, or nearly."""
+    return f"{IS_LISTEN} AND played_ratio_pct >= {rules.completed_pct}"
+
 
 def period_of(seconds: int, time: str = "timestamp") -> Column:
     """The index of the period of the given length in which a time falls."""
-    return F.floor(F.col(time) / seconds)
+    return F.expr(f"floor(`{time}` / {seconds})")
 
 
 def day_of(time: str = "timestamp") -> Column:
@@ -25,7 +53,7 @@ def week_of(time: str = "timestamp") -> Column:
 
 def is_off_grid(rules: Rules) -> Column:
     """The timestamp is finer than the log's clock, a sign that it is in another unit."""
-    return F.col("timestamp") % rules.tick_seconds != 0
+    return F.expr(f"timestamp % {rules.tick_seconds} != 0")
 
 
 def is_type(event_type: str) -> Column:
@@ -35,7 +63,7 @@ def is_type(event_type: str) -> Column:
 
 def is_listen() -> Column:
     """The event is a listen."""
-    return is_type("listen")
+    return F.expr(IS_LISTEN)
 
 
 def is_like() -> Column:
@@ -53,24 +81,19 @@ def is_recommended() -> Column:
     return F.col("is_organic") == 0
 
 
-def type_index() -> Column:
-    """The position of the event's type in ``EVENT_TYPES``, null for an unknown type."""
-    return F.coalesce(*(F.when(is_type(name), index) for index, name in enumerate(EVENT_TYPES)))
-
-
 def is_short(rules: Rules) -> Column:
     """A listen that was skipped almost at once."""
-    return is_listen() & (F.col("played_ratio_pct") < rules.short_pct)
+    return F.expr(short_condition(rules))
 
 
 def is_completed(rules: Rules) -> Column:
     """A listen that was played to the end, or nearly."""
-    return is_listen() & (F.col("played_ratio_pct") >= rules.completed_pct)
+    return F.expr(completed_condition(rules))
 
 
 def is_replayed() -> Column:
     """A listen that ran past 100% because the user rewound."""
-    return is_listen() & (F.col("played_ratio_pct") > 100)
+    return F.expr(f"{IS_LISTEN} AND played_ratio_pct > 100")
 
 
 def is_longer_than(seconds: int | None) -> Column:
@@ -78,21 +101,6 @@ def is_longer_than(seconds: int | None) -> Column:
     return is_listen() & (F.col("track_length_seconds") > F.lit(seconds))
 
 
-def capped_ratio() -> Column:
-    """A listen's played percentage within 0..100; null on other events."""
-    return F.when(is_listen(), clip(F.col("played_ratio_pct"), 0, 100))
-
-
-def played_centiseconds(capped: bool = True) -> Column:
-    """A listen's length times its played percentage; null on other events.
-
-    These are whole numbers held in doubles: sums cannot overflow, and up to 2^53 they do not
-    depend on the order of rows. Sum them first and divide once.
-    """
-    ratio = capped_ratio() if capped else F.when(is_listen(), F.col("played_ratio_pct"))
-    return F.col("track_length_seconds").cast("double") * ratio
-
-
 def played_seconds(capped: bool = True) -> Column:
     """A listen's played time; null on other events."""
-    return played_centiseconds(capped) / 100
+    return F.expr(f"{CAPPED_CENTISECONDS if capped else LOGGED_CENTISECONDS} / 100")

@@ -1,65 +1,44 @@
 """Aggregates over events, by name, so that a measure means the same in every table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemart.functions import events
-from tunemart.functions.general import rate, sum0
+from tunemart.functions import events as ev
 from tunemart.rules import HOUR_SECONDS, Rules
+from tunemart.schema import EVENT_TYPES
 
-Measure = Callable[[Rules], Column]
-
-
-def _count_of(event_type: str, source: Callable[[], Column] | None = None) -> Measure:
-    def build(_: Rules) -> Column:
-        of_type = events.is_type(event_type)
-        return F.count_if(of_type & source() if source else of_type)
-
-    return build
-
-
-def _played(unit_seconds: int, capped: bool = True) -> Measure:
-    return lambda _: sum0(events.played_centiseconds(capped)) / (100 * unit_seconds)
-
-
-def _per_listen(name: str) -> Measure:
-    return lambda rules: rate(_MEASURES[name](rules), _MEASURES["listens"](rules))
-
-
-_MEASURES: dict[str, Measure] = {
-    "events": lambda _: F.count("*"),
-    "total_events": lambda _: F.count("*"),
-    "listens": _count_of("listen"),
-    "likes": _count_of("like"),
-    "total_likes": _count_of("like"),
-    "unlikes": _count_of("unlike"),
-    "dislikes": _count_of("dislike"),
-    "undislikes": _count_of("undislike"),
-    "organic_listens": _count_of("listen", events.is_organic),
-    "algo_listens": _count_of("listen", events.is_recommended),
-    "organic_likes": _count_of("like", events.is_organic),
-    "algo_likes": _count_of("like", events.is_recommended),
-    "completed_listens": lambda rules: F.count_if(events.is_completed(rules)),
-    "short_listens": lambda rules: F.count_if(events.is_short(rules)),
-    "played_seconds": _played(1),
-    "played_hours": _played(HOUR_SECONDS),
-    "capped_played_hours": _played(HOUR_SECONDS),
-    "raw_played_hours": _played(HOUR_SECONDS, capped=False),
-    "avg_played_ratio_pct": lambda _: F.avg(events.capped_ratio()),
-    "completion_rate": _per_listen("completed_listens"),
-    "short_listen_rate": _per_listen("short_listens"),
-    "organic_listen_ratio": _per_listen("organic_listens"),
-    "organic_share": lambda _: F.avg("is_organic"),
-}
+CENTISECONDS_PER_HOUR = 100 * HOUR_SECONDS
 
 
 def measure(rules: Rules, name: str) -> Column:
     """One aggregate, for use inside a larger expression or under another name."""
-    return _MEASURES[name](rules)
+    return F.expr(_definitions(rules)[name])
 
 
 def measures(rules: Rules, *names: str) -> list[Column]:
     """Several aggregates, each under its own name."""
-    return [measure(rules, name).alias(name) for name in names]
+    definitions = _definitions(rules)
+    return [F.expr(f"{definitions[name]} AS {name}") for name in names]
+
+
+def _definitions(rules: Rules) -> dict[str, str]:
+    sql = {f"{kind}s": f"count_if(event_type = '{kind}')" for kind in EVENT_TYPES}
+    for kind in ("listen", "like"):
+        sql[f"organic_{kind}s"] = f"count_if(event_type = '{kind}' AND is_organic = 1)"
+        sql[f"algo_{kind}s"] = f"count_if(event_type = '{kind}' AND is_organic = 0)"
+    sql["completed_listens"] = f"count_if({ev.completed_condition(rules)})"
+    sql["short_listens"] = f"count_if({ev.short_condition(rules)})"
+    sql["centiseconds"] = f"coalesce(sum({ev.CAPPED_CENTISECONDS}), 0)"
+    return sql | {
+        "events": "count(*)",
+        "total_events": "count(*)",
+        "total_likes": sql["likes"],
+        "organic_share": "avg(is_organic)",
+        "played_seconds": f"{sql['centiseconds']} / 100",
+        "played_hours": f"{sql['centiseconds']} / {CENTISECONDS_PER_HOUR}",
+        "raw_played_hours": f"coalesce(sum({ev.LOGGED_CENTISECONDS}), 0) / {CENTISECONDS_PER_HOUR}",
+        "avg_played_ratio_pct": f"avg({ev.CAPPED_RATIO})",
+        "completion_rate": f"try_divide({sql['completed_listens']}, {sql['listens']})",
+        "short_listen_rate": f"try_divide({sql['short_listens']}, {sql['listens']})",
+        "organic_listen_ratio": f"try_divide({sql['organic_listens']}, {sql['listens']})",
+    }

@@ -1,47 +1,54 @@
-"""The rules that make an event invalid."""
+"""What makes an event valid, and the eight ways in which it can fail to be."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemart.functions.events import is_listen, is_longer_than
-from tunemart.functions.general import all_of, any_of
+from tunemart.functions.events import IS_LISTEN
 from tunemart.rules import Rules
-from tunemart.schema import CORE_COLUMNS, EVENT_TYPES, LIKE_COLUMNS
+from tunemart.schema import ACTIONS, CORE_COLUMNS, EVENT_TYPES, LIKE_COLUMNS
+
+_KNOWN_TYPE = f"event_type IN {EVENT_TYPES}"
+_KNOWN_SOURCE = "is_organic IN (0, 1)"
+_ATTRIBUTABLE = " AND ".join([*(f"{name} IS NOT NULL" for name in LIKE_COLUMNS), _KNOWN_SOURCE])
+_NO_PLAYBACK = "played_ratio_pct IS NULL AND track_length_seconds IS NULL"
+_FULL_PLAYBACK = "played_ratio_pct IS NOT NULL AND track_length_seconds IS NOT NULL"
 
 
 def has_known_type() -> Column:
     """The event is a listen or one of the four actions."""
-    return F.col("event_type").isin(*EVENT_TYPES)
-
-
-def has_known_source() -> Column:
-    """The organic flag is 0 or 1."""
-    return F.col("is_organic").isin(0, 1)
+    return F.expr(_KNOWN_TYPE)
 
 
 def is_attributable() -> Column:
     """The row says who, what, when and from which source, so that a mart can count it."""
-    return all_of(F.isnotnull(name) for name in LIKE_COLUMNS) & has_known_source()
+    return F.expr(_ATTRIBUTABLE)
+
+
+def is_valid(rules: Rules) -> Column:
+    """A filter for the events that raise no fault flag, in a form that Parquet can evaluate."""
+    plausible = f"""played_ratio_pct >= 0
+        AND track_length_seconds >= 1 AND track_length_seconds <= {rules.max_track_seconds}"""
+    listen, action = f"{IS_LISTEN} AND {plausible}", f"event_type IN {ACTIONS} AND {_NO_PLAYBACK}"
+    return F.expr(f"{_ATTRIBUTABLE} AND ({listen} OR {action})")
+
+
+def is_invalid(rules: Rules) -> Column:
+    """A filter for exactly the events that ``is_valid`` leaves out."""
+    return ~is_valid(rules).eqNullSafe(True)
 
 
 def fault_flags(rules: Rules) -> dict[str, Column]:
     """The eight removal rules by flag name. A rule that cannot be decided gives null."""
-    listen = is_listen()
-    ratio, length = F.col("played_ratio_pct"), F.col("track_length_seconds")
-    lacks_playback = ratio.isNull() | length.isNull()
-    has_playback = ratio.isNotNull() | length.isNotNull()
-    return {
-        "anomaly_missing_core": any_of(F.isnull(name) for name in CORE_COLUMNS),
-        "anomaly_playback_structure": (listen & lacks_playback) | (~listen & has_playback),
-        "anomaly_invalid_is_organic": ~has_known_source(),
-        "anomaly_invalid_event_type": ~has_known_type(),
-        "anomaly_negative_ratio": listen & (ratio < 0),
-        "anomaly_negative_length": listen & (length < 0),
-        "anomaly_nonpositive_length": listen & (length <= 0),
-        "anomaly_hard_length": is_longer_than(rules.max_track_seconds),
+    faults = {
+        "anomaly_missing_core": " OR ".join(f"{name} IS NULL" for name in CORE_COLUMNS),
+        "anomaly_playback_structure": (
+            f"{IS_LISTEN} AND NOT ({_FULL_PLAYBACK}) OR NOT {IS_LISTEN} AND NOT ({_NO_PLAYBACK})"
+        ),
+        "anomaly_invalid_is_organic": f"NOT {_KNOWN_SOURCE}",
+        "anomaly_invalid_event_type": f"NOT {_KNOWN_TYPE}",
+        "anomaly_negative_ratio": f"{IS_LISTEN} AND played_ratio_pct < 0",
+        "anomaly_negative_length": f"{IS_LISTEN} AND track_length_seconds < 0",
+        "anomaly_nonpositive_length": f"{IS_LISTEN} AND track_length_seconds <= 0",
+        "anomaly_hard_length": f"{IS_LISTEN} AND track_length_seconds > {rules.max_track_seconds}",
     }
-
-
-def is_valid(rules: Rules) -> Column:
-    """The event breaks no rule. Never null: a null that blurs one rule breaks another."""
-    return ~any_of(fault_flags(rules).values())
+    return {name: F.expr(condition) for name, condition in faults.items()}

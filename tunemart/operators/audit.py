@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions import events as ev
 from tunemart.functions.general import named, rows_of, sum0, sum_if, total_of
-from tunemart.functions.validity import is_valid
+from tunemart.functions.validity import is_invalid
 from tunemart.operators.cleaning import binned_events, dedup_events
 from tunemart.operators.quality import fault_counts
 from tunemart.rules import DEFAULT_RULES, Rules
@@ -79,7 +79,7 @@ def cleaning_summary(raw: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RUL
     figures = side_by_side(
         fault_counts(raw, rules),
         # The bins already count the distinct valid rows; only the few invalid ones are shuffled.
-        _tally(dedup_events(raw.filter(~is_valid(rules))), "distinct_invalid"),
+        _tally(dedup_events(raw.filter(is_invalid(rules))), "distinct_invalid"),
         bins.agg(
             sum0("events_in_5s").alias("distinct_valid"),
             F.count_if("is_bot_session").alias("bot_bins"),
@@ -105,7 +105,7 @@ def removed_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Surplus copies go as duplicates; the one that remains may then go as invalid or as a bot row.
     """
     surplus = raw.groupBy(*EVENT_COLUMNS).agg((F.count("*") - 1).alias("copies"))
-    invalid = dedup_events(raw.filter(~is_valid(rules)))
+    invalid = dedup_events(raw.filter(is_invalid(rules)))
     bots = binned_events(raw, rules).filter("is_bot_session").select(*EVENT_COLUMNS)
     removed = {"duplicate": surplus.filter("copies > 0"), "invalid": invalid, "bot": bots}
     return stack_labelled("reason", removed).fillna({"copies": 1})

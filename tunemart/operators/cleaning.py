@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions import events as ev
-from tunemart.functions.general import named, or_false
+from tunemart.functions import packing
+from tunemart.functions.general import or_false
 from tunemart.functions.validity import is_valid
 from tunemart.operators.playback import length_p99, with_playback
 from tunemart.rules import DEFAULT_RULES, Rules
@@ -61,7 +62,7 @@ def drop_invalid(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def velocity_bins(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Measure every bin of distinct valid events. A bin of any size is counted in parallel."""
     tracks = valid.groupBy(*BIN_KEY, "item_id").agg(
-        F.count("*").alias("events"), F.bit_or(_type_bit()).alias("types")
+        F.count("*").alias("events"), F.bit_or(_bit(ev.TYPE_NUMBER)).alias("types")
     )
     bins = tracks.groupBy(*BIN_KEY).agg(
         F.sum("events").alias("events_in_5s"),
@@ -85,7 +86,7 @@ def binned_events(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     user_day = ["uid", ev.day_of()]
     ordinary, hot = split_hot_groups(raw.select(*EVENT_COLUMNS), user_day, rules.hot_group_rows)
-    binned = _measure_by_sorting(drop_invalid(ordinary, rules).repartition(*user_day), rules)
+    binned = _measure_by_sorting(drop_invalid(ordinary, rules), rules)
     if hot is None:
         return binned
     distinct = materialize(dedup_events(drop_invalid(hot, rules)))
@@ -152,25 +153,27 @@ def clean_events(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def _measure_by_sorting(valid: DataFrame, rules: Rules) -> DataFrame:
     """Drop repeats and measure bins in one sort, in which copies and equal tracks are adjacent."""
     # Leading with the timestamp lets the sort decide most comparisons on the first column.
-    in_bin = Window.partitionBy("timestamp", "uid", "_day")
-    details = [name for name in EVENT_COLUMNS if name not in (*BIN_KEY, "item_id")]
-    event = F.struct("item_id", *details)
+    in_bin = Window.partitionBy("timestamp", "uid", "day")
+    in_order = in_bin.orderBy("item_id", "details")
     distinct = (
-        valid.withColumn("_day", ev.day_of())
-        .withColumn("_before", F.lag(event).over(in_bin.orderBy("item_id", *details)))
-        .filter(~F.col("_before").eqNullSafe(event))
+        valid.selectExpr(*BIN_KEY, "item_id", packing.PACK)
+        .repartition("uid", ev.day_of())
+        .withColumn("day", ev.day_of())
+        .withColumns({f"last_{c}": F.lag(c).over(in_order) for c in ("item_id", "details")})
+        .filter("NOT (item_id <=> last_item_id AND details <=> last_details)")
     )
-    is_new_track = ~F.col("_before.item_id").eqNullSafe(F.col("item_id"))
+    types = F.bit_or(_bit(packing.PACKED_TYPE_NUMBER)).over(in_bin)
     sizes = {
         "events_in_5s": F.count("*").over(in_bin),
-        "unique_items_in_5s": F.count_if(is_new_track).over(in_bin),
-        "event_types_in_5s": F.bit_count(F.bit_or(_type_bit()).over(in_bin)).cast("long"),
+        "unique_items_in_5s": F.expr("count_if(NOT item_id <=> last_item_id)").over(in_bin),
+        "event_types_in_5s": F.bit_count(types).cast("long"),
     }
-    return distinct.select(*EVENT_COLUMNS, *named(sizes)).withColumns(_bin_flags(rules))
+    measured = distinct.withColumns(sizes).selectExpr(*BIN_KEY, "item_id", *packing.UNPACK, *sizes)
+    return measured.withColumns(_bin_flags(rules))
 
 
-def _type_bit() -> Column:
-    return F.call_function("shiftleft", F.lit(1), ev.type_index())
+def _bit(position: str) -> Column:
+    return F.expr(f"shiftleft(1, {position})")
 
 
 def _bin_flags(rules: Rules) -> dict[str, Column]:

@@ -107,7 +107,7 @@ def filter_totals(clean: DataFrame) -> DataFrame:
     in. Ids with the same bits are counted together, and a setting sums the sets it overlaps.
     """
     cells = list(product(EVENT_TYPES, (0, 1)))
-    cell = F.call_function("shiftleft", F.lit(1), ev.type_index() * 2 + F.col("is_organic"))
+    cell = F.expr(f"shiftleft(1, 2 * ({ev.TYPE_NUMBER} - 1) + is_organic)")
     ids = ("uid", "item_id", "cell")
     occurrences = (
         clean.select(ev.week_of().alias("week"), "uid", "item_id", cell.alias("cell"))

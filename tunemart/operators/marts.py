@@ -34,7 +34,7 @@ def mart_source(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "track_length_seconds",
         ev.period_of(rules.period_seconds).alias("time_period"),
         ev.is_listen().alias("is_listen"),
-        ev.capped_ratio().cast("double").alias("played_ratio_capped_pct"),
+        F.expr(ev.CAPPED_RATIO).cast("double").alias("played_ratio_capped_pct"),
         ev.played_seconds().alias("played_seconds_capped"),
     )
 
@@ -56,7 +56,7 @@ def assign_content_tier(
     by: str = "total_likes",
     name: str = "content_tier",
 ) -> DataFrame:
-    """Rank tracks by popularity and add their tier. Ties go to the lower id, across tiers too."""
+    """Sort tracks by popularity and add their tier. Ties go to the lower id, across tiers too."""
     ranked = with_rank(items, F.desc(by), "item_id")
     tier = tier_of(F.col("rank"), F.col("ranked_rows"), rules)
     return ranked.select(*items.columns, tier.alias(name))
@@ -84,27 +84,24 @@ def mart_event_daily(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def mart_user_segments(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per user: activity, listening quality and segment. Withdrawn likes still count."""
-    users = source.groupBy("uid").agg(
-        *measures(rules, "total_events"),
-        F.count_distinct("item_id").alias("unique_items"),
-        *measures(rules, *_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens"),
-        *measures(rules, "organic_likes", "algo_likes"),
-        *measures(rules, *_PLAYED, "completion_rate", "organic_listen_ratio"),
-    )
-    return assign_segment(users, rules)
+    counts = (*_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", "organic_likes", "algo_likes")
+    figures = (*counts, *_PLAYED, "completion_rate", "organic_listen_ratio")
+    users = source.groupBy("uid").agg(*measures(rules, "total_events", *figures))
+    users = _with_distinct_count(users, source.select("uid", "item_id"), "unique_items")
+    return assign_segment(users.select("uid", "total_events", "unique_items", *figures), rules)
 
 
 def mart_content_health(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per track: audience, popularity, listening quality and tier."""
+    """Per track, in rank order: audience, popularity, listening quality and tier."""
     listen = ev.is_listen()
     items = source.groupBy("item_id").agg(
-        F.count_distinct(F.when(listen, F.col("uid"))).alias("listeners"),
         *measures(rules, *_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", *_PLAYED),
         F.max(F.when(listen, F.col("track_length_seconds"))).alias("track_length_seconds"),
         *measures(rules, "completion_rate", "short_listen_rate"),
         measure(rules, "organic_listen_ratio").alias("organic_ratio"),
     )
-    return assign_content_tier(items, rules)
+    heard = _with_distinct_count(items, source.filter(listen).select("item_id", "uid"), "listeners")
+    return assign_content_tier(heard.select("item_id", "listeners", *items.columns[1:]), rules)
 
 
 def content_tiers(events: DataFrame, *extra: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -144,3 +141,13 @@ def mart_content_health_v1(source: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         .agg(F.count("*").alias("total_likes"), F.avg("is_organic").alias("organic_ratio"))
     )
     return assign_content_tier(items, rules)
+
+
+def _with_distinct_count(totals: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """Add the number of distinct partners that each key has in two-column ``pairs``.
+
+    Inside the main aggregation, a distinct count would shuffle all other measures once per pair.
+    """
+    key = pairs.columns[0]
+    counts = pairs.distinct().groupBy(key).agg(F.count("*").alias(name))
+    return totals.join(counts, key, "left").fillna(0, name)

@@ -48,7 +48,8 @@ def listen_kpis(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         measure(rules, "short_listens").alias("short_listens_lt_10pct"),
         measure(rules, "completed_listens").alias("completed_listens_ge_90pct"),
         F.count_if(ev.is_replayed()).alias("ratio_over_100pct"),
-        *measures(rules, "raw_played_hours", "capped_played_hours"),
+        *measures(rules, "raw_played_hours"),
+        measure(rules, "played_hours").alias("capped_played_hours"),
     )
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions import events as ev
-from tunemart.functions.general import clip, rate, share_of_total, sum0
+from tunemart.functions.general import clip, rate, share_of_total
 from tunemart.functions.labels import top_count
-from tunemart.functions.measures import measures
+from tunemart.functions.measures import CENTISECONDS_PER_HOUR, measures
 from tunemart.operators.marts import assign_content_tier, assign_segment
-from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, HOUR_SECONDS, Rules
+from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, Rules
 from tunemart.scaling.frames import stack
 from tunemart.scaling.ranking import with_positions
 from tunemart.schema import PAIR_KEY
@@ -71,12 +71,8 @@ def segment_tier_matrix(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     additive = ("listens", "short_listens", "centiseconds")
     sums = [F.sum(name).alias(name) for name in additive]
     # One row per user, track and source: a hot user or track shrinks before either join.
-    pairs = materialize(
-        clean.groupBy(*PAIR_KEY, "is_organic").agg(
-            *measures(rules, "listens", "short_listens", "total_likes", "organic_likes"),
-            sum0(ev.played_centiseconds()).alias("centiseconds"),
-        )
-    )
+    figures = measures(rules, *additive, "total_likes", "organic_likes")
+    pairs = materialize(clean.groupBy(*PAIR_KEY, "is_organic").agg(*figures))
     likes, organic_likes = (F.sum(name).alias(name) for name in ("total_likes", "organic_likes"))
     tiers = assign_content_tier(pairs.groupBy("item_id").agg(likes), rules)
     segments = assign_segment(pairs.groupBy("uid").agg(likes, organic_likes), rules)
@@ -93,7 +89,7 @@ def segment_tier_matrix(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
             *cell,
             "listens",
             "listeners",
-            (F.col("centiseconds") / (100 * HOUR_SECONDS)).alias("played_hours"),
+            (F.col("centiseconds") / CENTISECONDS_PER_HOUR).alias("played_hours"),
             rate("short_listens", "listens").alias("skip_rate"),
             share_of_total("listens", "segment", "is_organic").alias("listen_share"),
         )

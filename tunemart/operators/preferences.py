@@ -13,7 +13,7 @@ from tunemart.functions import events as ev
 from tunemart.functions.general import named, or_false
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.scaling.timelines import with_neighbour
-from tunemart.schema import PAIR_KEY, REVERSALS, STATE_KEY
+from tunemart.schema import ACTIONS, PAIR_KEY, REVERSALS, STATE_KEY
 
 # The timestamp and the day given to a state that must have been set before the log began.
 BEFORE_LOG = -1
@@ -33,7 +33,7 @@ def state_actions(events: DataFrame) -> DataFrame:
     kind = F.col("event_type")
     family = F.coalesce(*(F.when(kind.isin(on, off), on) for on, off in REVERSALS.items()))
     return (
-        events.filter(kind.isin(*REVERSALS, *REVERSALS.values()))
+        events.filter(kind.isin(*ACTIONS))
         .withColumns({"state_family": family, "state_value": kind.isin(*REVERSALS)})
         .withColumnRenamed("timestamp", "state_timestamp")
     )

@@ -14,7 +14,7 @@ from tunemart.operators.preferences import history_faults, is_family, state_acti
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.scaling.frames import row_count, side_by_side
 from tunemart.scaling.ranking import nearest_quantile, rows_of_leaders, with_positions
-from tunemart.schema import BIN_KEY, PAIR_KEY, REVERSALS
+from tunemart.schema import ACTIONS, BIN_KEY, PAIR_KEY, REVERSALS
 
 
 class Check(NamedTuple):
@@ -68,11 +68,10 @@ def inconsistent_item_lengths(raw: DataFrame) -> DataFrame:
 
 def contradictory_bins(raw: DataFrame) -> DataFrame:
     """The moments at which a user both made and undid the same action on a track."""
-    actions = [action for pair in REVERSALS.items() for action in pair]
     return (
-        raw.filter(F.col("event_type").isin(actions))
+        raw.filter(F.col("event_type").isin(*ACTIONS))
         .groupBy(*PAIR_KEY, "timestamp")
-        .agg(*(F.bool_or(ev.is_type(action)).alias(f"has_{action}") for action in actions))
+        .agg(*(F.bool_or(ev.is_type(action)).alias(f"has_{action}") for action in ACTIONS))
         .filter(any_of(F.col(f"has_{on}") & F.col(f"has_{off}") for on, off in REVERSALS.items()))
     )
 

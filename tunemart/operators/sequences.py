@@ -73,8 +73,7 @@ def listening_sessions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         .groupBy("uid", "day", "start")
         .agg(
             F.max("timestamp").alias("end"),
-            *measures(rules, "listens", "short_listens", "organic_listens"),
-            F.sum(ev.played_centiseconds()).alias("centiseconds"),
+            *measures(rules, *_SESSION_SUMS),
             # The sync limit per timestamp bounds what one user can play in a day.
             F.collect_set("item_id").alias("tracks"),
         )

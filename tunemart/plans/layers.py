@@ -6,6 +6,7 @@ A layer that has invariants is staged, checked as stored, and published only if
 from pyspark.sql import DataFrame
 
 from tunemart.operators import audit, cleaning, enrichment, preferences, quality
+from tunemart.operators.playback import length_p99
 from tunemart.plans import gates
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.scaling.concurrency import run_together
@@ -49,10 +50,17 @@ def build_clean_layer(
     bins_table, clean_table = tables.VELOCITY_BINS, tables.CLEAN
     if by_week:
         bins_table, clean_table = bins_table.by_week(), clean_table.by_week()
-    binned = cleaning.binned_events(raw, rules)
-    bins = store.stage(bins_table, cleaning.bins_of(binned))
-    facts = cleaning.log_facts(raw, bins, rules)
-    clean = store.stage(clean_table, cleaning.finish_clean_layer(binned, facts, rules))
+    binned = cleaning.binned_events(raw, rules).persist()
+    try:
+        bins, long_above = run_together(
+            store.spark,
+            lambda: store.stage(bins_table, cleaning.bins_of(binned)),
+            lambda: length_p99(raw, rules),
+        )
+        facts = cleaning.LogFacts(cleaning.bot_users(bins), long_above)
+        clean = store.stage(clean_table, cleaning.finish_clean_layer(binned, facts, rules))
+    finally:
+        binned.unpersist()
     if audited:
         run_together(
             store.spark,

@@ -42,7 +42,9 @@ def stage_marts(
     def stage(table: Table) -> DataFrame:
         narrow = table in tables.NARROW_MARTS
         source = marts.usable_rows(events) if narrow else marts.mart_source(events, rules)
-        return store.stage(table, _BUILDERS[table](source, rules))
+        mart = _BUILDERS[table](source, rules)
+        # Assigning tiers has already sorted the tracks.
+        return store.stage(replace(table, order=()) if "content_tier" in mart.columns else table, mart)
 
     return run_together(store.spark, *(partial(stage, table) for table in which))
 

@@ -50,6 +50,8 @@ class Rules:
     def __post_init__(self) -> None:
         if min(self.period_seconds, self.tick_seconds, self.hot_group_rows) < 1:
             raise ValueError("period_seconds, tick_seconds and hot_group_rows must be positive")
+        if not 0 < self.max_track_seconds < 2**28:
+            raise ValueError("max_track_seconds must be positive and below 2^28")
         if self.sync_threshold > self.bot_threshold:
             raise ValueError("sync_threshold must not exceed bot_threshold")
         if not 0 < self.head_share <= self.torso_share <= 1:

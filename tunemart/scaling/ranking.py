@@ -20,17 +20,14 @@ def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
             {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    parts = numbered.groupBy("_part").agg(
-        F.count("*").alias("count"), F.min("_serial").alias("_first")
-    )
-    offsets = with_positions(parts, "_part").select(
-        "_part",
-        (F.col("rows_before") + 1 - F.col("_first")).alias("_offset"),
-        F.col("rows_total").alias("ranked_rows"),
-    )
-    return numbered.join(F.broadcast(offsets), "_part").select(
-        *rows.columns, (F.col("_serial") + F.col("_offset")).alias("rank"), "ranked_rows"
-    )
+    parts = numbered.groupBy("_part").agg(F.count("*"), F.min("_serial")).collect()
+    offsets, total = [0] * (1 + max((row["_part"] for row in parts), default=0)), 0
+    for part, size, first_serial in sorted(parts):
+        offsets[part] = total + 1 - first_serial
+        total += size
+    offset = f"array({', '.join(f'{value}L' for value in offsets)})[_part]"
+    ranked = numbered.selectExpr("*", f"_serial + {offset} AS rank", f"{total}L AS ranked_rows")
+    return ranked.drop("_part", "_serial")
 
 
 def top_per_group(
@@ -71,7 +68,8 @@ def with_positions(
             {"rows_before": running - F.col("count"), "rows_total": F.sum("count").over(group)}
         )
     key = [*by, "_block"]
-    blocked = histogram.withColumn("_block", block)
+    # A key that cannot be null adds no filter to either join side, so they share one scan.
+    blocked = histogram.withColumn("_block", F.coalesce(block, F.lit(0)))
     blocks = with_positions(blocked.groupBy(*key).agg(F.sum("count").alias("count")), "_block", by)
     inside = F.sum("count").over(Window.partitionBy(*key).orderBy(value)) - F.col("count")
     return (

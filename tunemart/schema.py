@@ -33,6 +33,7 @@ PAIR_KEY = ("uid", "item_id")
 STATE_KEY = (*PAIR_KEY, "state_family")
 
 EVENT_TYPES = ("listen", "like", "unlike", "dislike", "undislike")
+ACTIONS = EVENT_TYPES[1:]
 # A state family is named after the action that switches it on; its reversal switches it off.
 REVERSALS = {"like": "unlike", "dislike": "undislike"}
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunemart.functions.validity import is_valid
+from tunemart.functions.validity import is_invalid
 from tunemart.operators import cleaning
 from tunemart.operators.increments import unseen_events
 from tunemart.operators.playback import with_playback
@@ -35,7 +35,7 @@ def land_valid_events(
         store.append(VALID_EVENTS, with_playback(new, rules).select(*columns))
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        invalid = batch.filter(~is_valid(rules)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        invalid = batch.filter(is_invalid(rules)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         store.upsert(INVALID_EVENTS, invalid, invalid.select("batch_id").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:

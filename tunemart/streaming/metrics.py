@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunemart.functions import events as ev
-from tunemart.functions.general import rate, sum0
-from tunemart.functions.measures import measures
+from tunemart.functions.general import rate
+from tunemart.functions.measures import CENTISECONDS_PER_HOUR, measures
 from tunemart.operators import cleaning
 from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, HOUR_SECONDS, Rules
 from tunemart.scaling.frames import matching
@@ -43,7 +43,7 @@ def track_daily_metrics(
         subtotals = (
             cleaning.clean_rows(rows, rules)
             .groupBy(ev.day_of().alias("time_period"), "uid")
-            .agg(*measures(rules, *_DAILY_COUNTS), sum0(ev.played_centiseconds()).alias("played"))
+            .agg(*measures(rules, *_DAILY_COUNTS, "centiseconds"))
         )
         store.upsert(_USER_DAYS, subtotals, touched)
         days = materialize(touched.select("time_period").distinct())
@@ -99,7 +99,7 @@ def _daily_totals(user_days: DataFrame) -> DataFrame:
     return user_days.groupBy("time_period").agg(
         F.count("*").alias("dau"),
         *(F.sum(name).alias(name) for name in ("total_events", "listens", "likes")),
-        (F.sum("played") / (100 * HOUR_SECONDS)).alias("played_hours"),
+        (F.sum("centiseconds") / CENTISECONDS_PER_HOUR).alias("played_hours"),
         rate(F.sum("completed_listens"), F.sum("listens")).alias("completion_rate"),
         rate(F.sum("organic_listens"), F.sum("listens")).alias("organic_listen_ratio"),
     )
