@@ -60,3 +60,12 @@ def frame(spark):
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging tiny partitions, which would hide mistakes at their borders."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions import events as ev
 from tunemart.functions.general import named, total_of
-from tunemart.functions.measures import measures
+from tunemart.functions.measures import measure
 from tunemart.operators.sequences import ordered_listens
 from tunemart.rules import DEFAULT_RULES, HOUR_SECONDS, Rules
 from tunemart.sources.scratch import materialize
@@ -21,8 +21,9 @@ AUTOMATION_SIGNALS = ("metronome_rate", "same_cutoff_rate", "loop_rate", "crowde
 SHARING_SIGNALS = ("overlap_rate", "day_coverage", "playback_load")
 SIGNALS = (*AUTOMATION_SIGNALS, *SHARING_SIGNALS)
 
-# Rates are taken over this many extra, unremarkable listens, so a few events prove nothing.
+# Signals are diluted by this much unremarkable activity, so that one odd evening proves nothing.
 _PRIOR_LISTENS = 30
+_PRIOR_DAYS = 3
 # A person hardly sends this many events within one tick.
 _CROWDED_BIN = 5
 # A listen overlaps the one before if that had more than this still to play.
@@ -70,17 +71,13 @@ def account_signals(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     }
     openings = {"opens_day": before(time).isNull(), "opens_hour": ~hour.eqNullSafe(before(hour))}
     listens = ordered_listens(clean).withColumn("day", ev.day_of()).withColumns(marks | openings)
-    active_hours = 24 * F.count_if("opens_day")
-    return (
-        listens.groupBy("uid")
-        .agg(
-            *measures(rules, "listens", "played_hours"),
-            F.count_if("opens_day").alias("active_days"),
-            *((F.count_if(name) / (F.count("*") + _PRIOR_LISTENS)).alias(name) for name in marks),
-            (F.count_if("opens_hour") / active_hours).alias("day_coverage"),
-        )
-        .withColumn("playback_load", F.col("played_hours") / (24 * F.col("active_days")))
-        .drop("played_hours")
+    hours = 24 * (F.count_if("opens_day") + _PRIOR_DAYS)
+    return listens.groupBy("uid").agg(
+        F.count("*").alias("listens"),
+        F.count_if("opens_day").alias("active_days"),
+        *((F.count_if(name) / (F.count("*") + _PRIOR_LISTENS)).alias(name) for name in marks),
+        (F.count_if("opens_hour") / hours).alias("day_coverage"),
+        (measure(rules, "played_hours") / hours).alias("playback_load"),
     )
 
 

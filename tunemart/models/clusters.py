@@ -27,7 +27,7 @@ def listening_habits(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return clean.filter(ev.is_listen()).groupBy("uid").agg(*measures(rules, *HABITS))
 
 
-def fit_centres(habits: DataFrame, k: int = 4, restarts: int = 4) -> list[Centre]:
+def fit_centres(habits: DataFrame, k: int = 4, restarts: int = 3) -> list[Centre]:
     """The best of several k-means runs, in which every user weighs the same.
 
     Users are first merged into the cells of a fine grid, each standing at its users' mean with
@@ -44,7 +44,9 @@ def fit_centres(habits: DataFrame, k: int = 4, restarts: int = 4) -> list[Centre
     )
     if cells.isEmpty():
         return [(0.0,) * len(HABITS)]
-    runs = (KMeans(k=k, seed=seed, weightCol="users", tol=1e-3, maxIter=50) for seed in range(restarts))
+    # The row solver, unlike the default one, copes with fewer cells than clusters.
+    settings = {"k": k, "weightCol": "users", "solver": "row", "tol": 2e-3, "maxIter": 50}
+    runs = (KMeans(seed=seed, **settings) for seed in range(restarts))
     models = run_together(habits.sparkSession, *(partial(run.fit, cells) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(tuple(centre.tolist()) for centre in best.clusterCenters())

@@ -22,7 +22,7 @@ from tunemart.schema import PAIR_KEY
 from tunemart.sources.scratch import checkpoint, materialize
 
 # Training is split into blocks of about this many user-track pairs.
-_PAIRS_PER_TRAINING_BLOCK = 250_000
+_PAIRS_PER_TRAINING_BLOCK = 50_000
 # A task holds this many scores at a time.
 _SCORES_IN_MEMORY = 4_000_000
 
@@ -32,10 +32,10 @@ _SEARCH_SCHEMA = "user int, features array<float>, tracks array<int>, scores arr
 def recommend_tracks(
     listens: DataFrame,
     k: int = 10,
-    factors: int = 12,
-    iterations: int = 6,
+    factors: int = 10,
+    iterations: int = 4,
     confidence: float = 4.0,
-    regularisation: float = 0.3,
+    regularisation: float = 0.15,
 ) -> DataFrame:
     """For each user, the ``k`` best tracks among those that only others have listened to."""
     spark = listens.sparkSession
