@@ -8,6 +8,9 @@ from tunemart.schema import EVENT_SCHEMA
 from tunemart.session import build_session
 from tunemart.sources.store import TableStore
 
+# Tests run many tiny jobs, on which the optimising compiler only costs time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,9 +21,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            # Tests run many tiny jobs, on which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

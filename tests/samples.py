@@ -115,7 +115,8 @@ def odd_logs(seed: int) -> Logs:
     deliveries = [(rng.randint(301, 304), *row) for row in late + rng.sample(late, 80)]
     deliveries.append((303, *listen(at=302 * DAY + 7)))
 
-    liked = [(e.uid, e.item_id, e.timestamp, e.is_organic) for e in events if e.event_type == "like"]
+    likes = (row for row in events if row.event_type == "like")
+    liked = [(like.uid, like.item_id, like.timestamp, like.is_organic) for like in likes]
     requests = [
         (n, rng.choice([*_USERS, 99, None]), rng.choice([*_TRACKS, None]), day)
         for n, day in enumerate(rng.choices([*_DAYS, -2, -1, 50, 2**62, None], k=400))

@@ -96,7 +96,8 @@ def test_a_faulty_clean_layer_is_never_published(store, frame, monkeypatch):
 def test_the_mart_command_skips_unusable_rows_and_takes_a_period(store, tmp_path):
     events = [listen(at=0), listen(at=3_600), listen(uid=None), listen(organic=2), action("skip")]
     paths = ["--input", write_log(tmp_path / "log.parquet", events), "--output-dir", store.root]
-    assert cli.main(["--rule", "completed_pct=101", "build-marts", *paths, "--period-seconds=3600"]) == 0
+    command = ["--rule", "completed_pct=101", "build-marts", *paths, "--period-seconds=3600"]
+    assert cli.main(command) == 0
     daily = rows(store.read(tables.DAILY_MART), "time_period", "total_events", "completed_listens")
     assert daily == [(0, 1, 0), (1, 1, 0)]
 

@@ -51,13 +51,15 @@ def test_the_weekly_baseline_weighs_weeks_equally(frame):
 
 def test_box_figures(frame):
     users = [("Cold", rate) for rate in (0.1, 0.2, 0.3, 0.4, 1.0, None)]
-    boxes = rows(dashboard.segment_completion_box(frame(users, "segment string, completion_rate double")))
+    mart = frame(users, "segment string, completion_rate double")
+    boxes = rows(dashboard.segment_completion_box(mart))
     assert boxes[0] == ("Cold", 5, 0.2, 0.3, 0.4, 0.1, 0.4, 1)
     assert boxes[1] == ("Explorer", 0, None, None, None, None, None, 0)
 
 
 def test_the_skip_rate_weighs_listens_rather_than_tracks(frame):
-    tracks = frame([("Tail", 1, 1), ("Tail", 99, 9)], "content_tier string, listens long, short_listens long")
+    schema = "content_tier string, listens long, short_listens long"
+    tracks = frame([("Tail", 1, 1), ("Tail", 99, 9)], schema)
     assert rows(dashboard.tier_stats(tracks), "skip_rate") == [(0.1,)]
 
 

@@ -73,7 +73,8 @@ def test_rare_tracks_fall_back_on_popular_successors(frame):
 
 
 def test_recommendations_match_the_hits_and_reach_further(spark, medium_dir):
-    listens = layer("FROM clean WHERE played_ratio_pct >= 90 AND NOT is_suspected_bot_user", medium_dir)
+    wanted = "played_ratio_pct >= 90 AND NOT is_suspected_bot_user"
+    listens = layer(f"FROM clean WHERE {wanted}", medium_dir)
     known, later = (
         set(zip(part["uid"], part["item_id"]))
         for _, part in listens.groupby(listens["timestamp"] >= HELD_OUT_FROM)

@@ -14,7 +14,7 @@ HISTORIES = {
     "contradiction": ("like@10 unlike@10", "", None),
     "contradiction first": ("like@10 unlike@10 unlike@20", "like@-1 unlike@20", (False, False)),
     "both families": ("like@10 dislike@10", "dislike@10 like@10", (True, True)),
-    "other family later": ("like@10 undislike@20", "dislike@-1 like@10 undislike@20", (True, False)),
+    "other family": ("like@10 undislike@20", "dislike@-1 like@10 undislike@20", (True, False)),
 }
 
 

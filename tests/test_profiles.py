@@ -30,7 +30,7 @@ def test_p99_is_the_nearest_value_with_halves_rounded_up(frame, n, p99, median):
 
 
 def test_the_moving_average_skips_missing_days(frame):
-    log = frame([listen(at=day * DAY) for day, n in ((0, 10), (1, 20), (100, 60)) for _ in range(n)])
+    log = frame([listen(at=0)] * 10 + [listen(at=DAY)] * 20 + [listen(at=100 * DAY)] * 60)
     trend = profiling.daily_moving_average(profiling.daily_activity(log))
     assert rows(trend, "time_period", "events_30d") == [(0, 10.0), (1, 15.0), (100, 30.0)]
 
@@ -45,7 +45,8 @@ def test_the_anomaly_summary_gathers_the_single_checks(spark, odd_dir):
         return run_sql(statement, odd_dir).to_pylist()
 
     [expected], [bursts] = found(quality_sql.QUALITY_PROFILE), found(quality_sql.BURST_PROFILE)
-    [long], (likes, dislikes) = found(profiles_sql.LONG_LISTENS), found(quality_sql.STATE_FAMILY_PROFILE)
+    [long] = found(profiles_sql.LONG_LISTENS)
+    likes, dislikes = found(f"{quality_sql.STATE_FAMILY_PROFILE} ORDER BY family DESC")
     del expected["rows"], expected["unique_rows"]
     expected |= {
         "track_length_over_p99": long["long_listens"],

@@ -49,7 +49,8 @@ def test_neighbours_equal_a_window_over_the_whole_key(frame, many_partitions, fo
         for time in (None, *rng.sample(range(-1, 20 * DAY), size))
     ]
     table = frame(moments, "key long, time long, value long")
-    plain = (F.lead if following else F.lag)("value").over(Window.partitionBy("key").orderBy("time"))
+    whole_key = Window.partitionBy("key").orderBy("time")
+    plain = (F.lead if following else F.lag)("value").over(whole_key)
     found = with_neighbour(table, ["key"], "time", "value", "other", following)
     assert_same(found, table.withColumn("other", plain))
 

@@ -27,7 +27,7 @@ def data_files(folder):
 
 
 def test_unsigned_columns_are_widened_and_extra_ones_dropped(spark, tmp_path):
-    types = [pa.uint32(), pa.uint32(), pa.uint64(), pa.uint8(), pa.uint16(), pa.uint32(), pa.string()]
+    types = ["uint32", "uint32", "uint64", "uint8", "uint16", "uint32", "string"]
     narrow = arrow_table([listen(uid=2**32 - 1)]).cast(pa.schema(zip(EVENT_SCHEMA.names, types)))
     pq.write_table(narrow.append_column("note", [["extra"]]), tmp_path / "log.parquet")
     events = scan_events(spark, str(tmp_path / "log.parquet"))

@@ -1,6 +1,7 @@
 """Streams must reach the batch result however their input is cut up, and across a crash."""
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -28,8 +29,9 @@ STREAMS = {
 }
 
 
-def crash_after_batch(number):
-    """Start streams that fail once a batch is stored, but before it counts as done."""
+@contextmanager
+def crash_after_batch(job, number):
+    """Make a job fail once a batch is stored, but before it counts as done."""
 
     def start(stream, store, table, handle_batch, *args, **options):
         def handle_and_crash(batch, batch_id):
@@ -39,7 +41,11 @@ def crash_after_batch(number):
 
         return runtime.start(stream, store, table, handle_and_crash, *args, **options)
 
-    return start
+    with (
+        patch(f"{job.__module__}.start", start),
+        pytest.raises(StreamingQueryException, match="Stopped"),
+    ):
+        yield
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -53,9 +59,8 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, store, tmp_p
     needs_tiers = job is metrics.track_tier_traffic
     tiers = [marts.content_tiers(inputs.clean(spark, odd_dir))] if needs_tiers else []
 
-    with patch(f"{job.__module__}.start", crash_after_batch(1)):
-        with pytest.raises(StreamingQueryException, match="Stopped"):
-            job(stream, store, *tiers).awaitTermination()
+    with crash_after_batch(job, 1):
+        job(stream, store, *tiers).awaitTermination()
     write_log(tmp_path / "in" / "2.parquet", shuffled[2::3], schema)
     job(stream, store, *tiers).awaitTermination()
     assert_same(store.read(table).drop("batch_id"), run_sql(sql_of(name), odd_dir))
@@ -64,7 +69,7 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, store, tmp_p
 def test_invalid_rows_are_quarantined_once_despite_a_replay(spark, store, tmp_path):
     write_log(tmp_path / "in" / "0.parquet", [listen(), listen(ratio=None), listen(ratio=None)])
     stream = runtime.read_stream(spark, str(tmp_path / "in"), EVENT_SCHEMA)
-    with patch.object(events, "start", crash_after_batch(0)), pytest.raises(StreamingQueryException):
+    with crash_after_batch(events.land_valid_events, 0):
         events.land_valid_events(stream, store).awaitTermination()
     events.land_valid_events(stream, store).awaitTermination()
     assert store.read(events.VALID_EVENTS).count() == 1

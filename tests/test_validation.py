@@ -2,6 +2,7 @@
 
 import shutil
 from dataclasses import replace
+from functools import partial
 from urllib.parse import urlparse
 
 import pytest
@@ -14,7 +15,7 @@ from tunemart.operators import cleaning, invariants, playback, reconciliation
 from tunemart.plans import gates, mart_versions, validation
 from tunemart.queries import inputs
 from tunemart.queries.validation import check_mart_contracts
-from tunemart.scaling.frames import stack_labelled
+from tunemart.scaling.concurrency import run_together
 from tunemart.sources import tables
 from tunemart.sources.scratch import checkpoint
 
@@ -83,12 +84,14 @@ def test_each_of_the_fourteen_checks_catches_its_damage(published, which, damage
         return reconciliation.reconcile_totals(reconciliation.mart_totals(marts), totals)
 
     assert rows(checks(sound), "check", "passed") == [(name, True) for name in sorted(damage)]
-    trials = {
-        name: checks(sound._replace(**{mart: getattr(sound, mart).withColumn(column, F.expr(bad))}))
-        for name, (mart, column, bad) in damage.items()
-    }
-    aimed = stack_labelled("target", trials).filter("target = check")
-    assert rows(aimed, "check", "passed") == [(name, False) for name in sorted(damage)]
+
+    def is_caught(name):
+        mart, column, wrong = damage[name]
+        damaged = getattr(sound, mart).withColumn(column, F.expr(wrong))
+        return name in gates.failed_checks(checks(sound._replace(**{mart: damaged})))
+
+    caught = run_together(published.spark, *(partial(is_caught, name) for name in damage))
+    assert dict(zip(damage, caught)) == dict.fromkeys(damage, True)
 
 
 def test_one_error_names_every_failed_check(copy):
@@ -125,7 +128,8 @@ def test_missing_marts_and_wrong_columns_are_failures(published, store):
         "mart_user_segments_exists",
     ]
     found = validation.check_mart_contracts(store, "v2")
-    assert rows(found, "missing_columns", "passed") == [(0, True), (1, False), (16, False), (17, False)]
+    verdicts = rows(found, "missing_columns", "passed")
+    assert verdicts == [(0, True), (1, False), (16, False), (17, False)]
 
 
 def test_current_marts_meet_their_own_version_but_not_the_narrow_one(spark, odd_dir, published):
@@ -156,7 +160,8 @@ def test_the_clean_gate_names_each_broken_invariant(frame):
 
 
 def test_the_transition_gate_counts_both_rows_of_a_repeated_key(frame):
-    states = frame([(1, 1, "like", 5, True), (1, 1, "like", 5, False), (1, 1, "like", 9, False)], STATES)
+    logged = [(5, True), (5, False), (9, False)]
+    states = frame([(1, 1, "like", at, value) for at, value in logged], STATES)
     assert rows(invariants.validate_transitions(states)) == [(3, 1, 2, False)]
     with pytest.raises(CheckFailedError, match="duplicate_transition_keys, repeated_states"):
         gates.require_alternating(states)

@@ -83,7 +83,8 @@ def account_signals(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def fit_norms(signals: DataFrame) -> dict[str, Norm]:
     """Learn each signal's norm from its median and its 95th percentile over all accounts."""
-    quantiles = signals.agg(*named({s: F.percentile_approx(s, [0.5, 0.95]) for s in SIGNALS})).first()
+    estimates = {name: F.percentile_approx(name, [0.5, 0.95]) for name in SIGNALS}
+    quantiles = signals.agg(*named(estimates)).first()
     norms = {}
     for name in SIGNALS:
         median, high = quantiles[name] or (0.0, 0.0)
@@ -103,7 +104,8 @@ def score_accounts(
     def distance(names: tuple[str, ...]) -> Column:
         return F.sqrt(total_of(excess[name] ** 2 for name in names))
 
-    strongest = F.greatest(*(F.struct(excess[s].alias("by"), F.lit(s).alias("name")) for s in SIGNALS))
+    labelled = (F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in excess.items())
+    strongest = F.greatest(*labelled)
     return signals.withColumns(
         {
             "automation_score": distance(AUTOMATION_SIGNALS),

@@ -28,5 +28,5 @@ def likeliest_next_tracks(steps: DataFrame, k: int = 5, prior_steps: float = 20.
         .withColumn("weight", F.col("count") + prior_steps * popularity)
     )
     best = top_per_group(weighted, ["item_id"], [F.desc("weight"), "next_item_id"], k)
-    score = F.col("weight") / (F.col("steps_out") + prior_steps)
-    return best.join(starts, "item_id").select("item_id", "rank", "next_item_id", score.alias("score"))
+    score = (F.col("weight") / (F.col("steps_out") + prior_steps)).alias("score")
+    return best.join(starts, "item_id").select("item_id", "rank", "next_item_id", score)

@@ -105,7 +105,8 @@ def best_unheard(
         if pending.isEmpty():
             break
     listed = stack(*finished).select("user", F.posexplode(F.arrays_zip("tracks", "scores")))
-    return listed.selectExpr("user", "pos + 1 AS rank", "col.tracks AS track", "col.scores AS score")
+    ranked = listed.selectExpr("user", "pos + 1", "col.tracks", "col.scores")
+    return ranked.toDF("user", "rank", "track", "score")
 
 
 def _numbered(pairs: DataFrame, column: str, name: str) -> DataFrame:

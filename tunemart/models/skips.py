@@ -43,8 +43,8 @@ def fit_skip_model(
     Every user and track is credited with ``prior_listens`` that went as expected, which keeps the
     effects of rarely seen ones near zero.
     """
-    listens = clean.filter(ev.is_listen())
-    counts = materialize(listens.groupBy(*FACTORS).agg(*measures(rules, "listens", "short_listens")))
+    listens = clean.filter(ev.is_listen()).groupBy(*FACTORS)
+    counts = materialize(listens.agg(*measures(rules, "listens", "short_listens")))
     model = SkipModel({})
     for factor in FACTORS:
         effect = model.predict(counts).groupBy(factor).agg(_effect(prior_listens).alias("effect"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions import events as ev
@@ -40,7 +40,7 @@ def enriched_profile(enriched: DataFrame) -> DataFrame:
 
 def velocity_profile(bins: DataFrame) -> DataFrame:
     """One row: the numbers of bot bins and of offline-sync bins."""
-    return _tally(bins, None, excluded_bot_bins="is_bot_session", offline_sync_bins="is_offline_sync")
+    return _tally(bins, excluded_bot_bins="is_bot_session", offline_sync_bins="is_offline_sync")
 
 
 def clean_profile(clean: DataFrame) -> DataFrame:
@@ -139,7 +139,9 @@ def velocity_threshold_sweep(
     """What cleaning would remove and flag under each pair of sync and bot limits."""
     size = F.col("events_in_5s")
     possible_bot = F.when(size > min(bot_thresholds), F.col("uid")).alias("uid")
-    sizes = bins.groupBy(size, possible_bot).agg(F.count("*").alias("bins"), F.sum(size).alias("rows"))
+    sizes = bins.groupBy(size, possible_bot).agg(
+        F.count("*").alias("bins"), F.sum(size).alias("rows")
+    )
     # An entry of no bins keeps every setting in the result when the log is empty.
     sizes = stack(sizes, literal_table(bins.sparkSession, [{"bins": 0}]))
     settings = rows_of(
@@ -163,7 +165,7 @@ def velocity_threshold_sweep(
     )
 
 
-def _tally(layer: DataFrame, total: str | None, **flags: str) -> DataFrame:
+def _tally(layer: DataFrame, total: str | None = None, **flags: str) -> DataFrame:
     """One row: the layer's size under the name ``total``, and how often each flag is true."""
     counts = {total: F.count("*")} if total else {}
     return layer.agg(*named(counts | {name: F.count_if(flag) for name, flag in flags.items()}))

@@ -12,7 +12,7 @@ from tunemart.sources.scratch import materialize
 
 def suspected_bot_users(binned: DataFrame) -> DataFrame:
     """A review list: each user with a bot bin, their bursts, and the track that they push most."""
-    in_burst = (F.when(F.col("is_bot_session"), F.col(c)).alias(c) for c in ("timestamp", "item_id"))
+    in_burst = (F.expr(f"if(is_bot_session, {c}, NULL) AS {c}") for c in ("timestamp", "item_id"))
     # A user's ordinary events collapse into a single row, with null time and track.
     counts = materialize(binned.groupBy("uid", "is_bot_session", *in_burst).count())
     bursts, rows = counts.filter("is_bot_session"), F.sum("count").alias("rows")

@@ -90,7 +90,8 @@ def binned_events(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     if hot is None:
         return binned
     distinct = materialize(dedup_events(drop_invalid(hot, rules)))
-    return binned.unionByName(attach_velocity(distinct, materialize(velocity_bins(distinct, rules))))
+    bins = materialize(velocity_bins(distinct, rules))
+    return binned.unionByName(attach_velocity(distinct, bins))
 
 
 def bins_of(binned: DataFrame) -> DataFrame:
@@ -113,9 +114,8 @@ def bot_users(bins: DataFrame) -> DataFrame:
 
 def flag_bot_users(events: DataFrame, suspects: DataFrame) -> DataFrame:
     """Add ``is_suspected_bot_user``, true on all events of the users from ``bot_users``."""
-    flag = "is_suspected_bot_user"
-    marked = suspects.withColumn("_suspect", F.lit(True))
-    return events.join(marked, "uid", "left").withColumn(flag, or_false("_suspect")).drop("_suspect")
+    marked = events.join(suspects.withColumn("_suspect", F.lit(True)), "uid", "left")
+    return marked.withColumn("is_suspected_bot_user", or_false("_suspect")).drop("_suspect")
 
 
 def log_facts(raw: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RULES) -> LogFacts:

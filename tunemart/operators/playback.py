@@ -12,6 +12,7 @@ from tunemart.functions import events as ev
 from tunemart.functions.general import named, rows_of, sum_if
 from tunemart.functions.measures import measure, measures
 from tunemart.rules import DEFAULT_RULES, Rules
+from tunemart.scaling.frames import stack
 from tunemart.scaling.ranking import (
     linear_quantile,
     nearest_position,
@@ -57,7 +58,8 @@ def completion_bands(raw: DataFrame) -> DataFrame:
     """Listens per band of listening depth, empty bands included."""
     limits = [limit for limit in BANDS.values() if limit is not None]
     fitting = (F.when(F.col(RATIO) <= limit, index) for index, limit in enumerate(limits))
-    banded = raw.filter(ev.is_listen()).select(F.coalesce(*fitting, F.lit(len(limits))).alias("band"))
+    first_fit = F.coalesce(*fitting, F.lit(len(limits)))
+    banded = raw.filter(ev.is_listen()).select(first_fit.alias("band"))
     counts = F.array(*(F.count_if(F.col("band") == index) for index in range(len(BANDS))))
     return banded.agg(counts.alias("counts")).select(
         rows_of(
@@ -74,7 +76,7 @@ def playback_distributions(
     counts = _value_counts(raw, columns)
     placed = _placed(counts).select(*counts.columns, _within_p99(rules).alias("within_p99"))
     unknown = counts.filter(F.isnull("value"))
-    return placed.unionByName(unknown, allowMissingColumns=True).withColumnRenamed("count", "events")
+    return stack(placed, unknown).withColumnRenamed("count", "events")
 
 
 def ratio_distribution(raw: DataFrame) -> DataFrame:

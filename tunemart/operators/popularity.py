@@ -128,8 +128,8 @@ def recommendation_uptake(clean: DataFrame, horizon_days: int = 30) -> DataFrame
     discovered = F.col("discovered")
 
     def happened(outcome: str) -> Column:
-        first = F.col(f"{outcome}_first")
-        moment = F.when(found == discovered, F.col(f"{outcome}_after")).when(first > discovered, first)
+        after, first = F.col(f"{outcome}_after"), F.col(f"{outcome}_first")
+        moment = F.when(found == discovered, after).when(first > discovered, first)
         return F.min(moment) - discovered <= horizon_days * DAY_SECONDS
 
     discoveries = (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions import events as ev
-from tunemart.functions.general import named, or_false
+from tunemart.functions.general import or_false
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.scaling.timelines import with_neighbour
 from tunemart.schema import ACTIONS, PAIR_KEY, REVERSALS, STATE_KEY
@@ -133,13 +133,12 @@ def history_faults(states: DataFrame) -> DataFrame:
         F.bool_or("state_value").alias("opening"),
         F.bool_and("state_value").alias("closing"),
     )
-    opening, previous = F.col("opening"), F.col("previous")
-    changes = (~previous.eqNullSafe(opening)).cast("int") + (opening != F.col("closing")).cast("int")
+    changes = F.expr("int(NOT previous <=> opening) + int(opening != closing)")
     return with_neighbour(moments, STATE_KEY, "state_timestamp", "closing", "previous").select(
         "state_family",
         "rows",
         (F.col("rows") - changes).alias("repeats"),
-        (previous.isNull() & ~opening).alias("opens_with_reversal"),
+        F.expr("previous IS NULL AND NOT opening").alias("opens_with_reversal"),
     )
 
 

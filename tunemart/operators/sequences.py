@@ -30,7 +30,7 @@ def listening_steps(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     def steps(rows: DataFrame, stretch: Column) -> DataFrame:
         order = Window.partitionBy("uid", stretch).orderBy("timestamp", "item_id")
         following = {f"next_{name}": F.lead(name).over(order) for name in ("timestamp", "item_id")}
-        return rows.withColumns(following).filter(F.col("next_timestamp") - F.col("timestamp") <= gap)
+        return rows.withColumns(following).filter(f"next_timestamp - timestamp <= {gap}")
 
     # A step over midnight has both its ends within one gap of it.
     shifted = F.col("timestamp") + gap
@@ -67,7 +67,8 @@ def listening_sessions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     gap = rules.session_gap_seconds
     in_day = Window.partitionBy("uid", "day").orderBy("timestamp")
     listens = ordered_listens(clean).withColumn("day", ev.day_of())
-    at_border = (F.col("start") % DAY_SECONDS < gap) | (F.col("end") % DAY_SECONDS >= DAY_SECONDS - gap)
+    start, end = F.col("start") % DAY_SECONDS, F.col("end") % DAY_SECONDS
+    tracks_at_border = F.when((start < gap) | (end >= DAY_SECONDS - gap), F.col("tracks"))
     pieces = materialize(
         _with_run_start(listens, in_day, "timestamp", "timestamp", gap, "start")
         .groupBy("uid", "day", "start")
@@ -77,7 +78,7 @@ def listening_sessions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
             # The sync limit per timestamp bounds what one user can play in a day.
             F.collect_set("item_id").alias("tracks"),
         )
-        .withColumns({"unique_items": F.size("tracks"), "tracks": F.when(at_border, F.col("tracks"))})
+        .withColumns({"unique_items": F.size("tracks"), "tracks": tracks_at_border})
     )
     whole = pieces.filter(F.isnull("tracks")).drop("day", "tracks")
     return whole.unionByName(_join_pieces(pieces.filter(F.isnotnull("tracks")), gap)).select(

@@ -18,7 +18,7 @@ from tunemart.sources.store import TableStore
 def build_enriched_layer(
     store: TableStore, raw: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store all distinct events with their flags, and the flagged ones apart. Returns the former."""
+    """Store and return all distinct events with their flags; store the flagged ones apart."""
     enriched = store.publish(tables.ENRICHED, enrichment.enrich_events(raw, rules))
     store.publish(tables.ROW_ANOMALIES, enrichment.row_anomalies(enriched))
     return enriched

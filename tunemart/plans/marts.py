@@ -43,8 +43,8 @@ def stage_marts(
         narrow = table in tables.NARROW_MARTS
         source = marts.usable_rows(events) if narrow else marts.mart_source(events, rules)
         mart = _BUILDERS[table](source, rules)
-        # Assigning tiers has already sorted the tracks.
-        return store.stage(replace(table, order=()) if "content_tier" in mart.columns else table, mart)
+        is_sorted_by_tiering = "content_tier" in mart.columns
+        return store.stage(replace(table, order=()) if is_sorted_by_tiering else table, mart)
 
     return run_together(store.spark, *(partial(stage, table) for table in which))
 
@@ -73,7 +73,8 @@ def build_marts(
     publish_marts(store, scan_events(spark, input_path), tables.MARTS, rules)
 
     def report(mart: DataFrame) -> DataFrame:
-        return describe(mart, listens=total_events(mart, "listen"), likes=total_events(mart, "like"))
+        listens, likes = total_events(mart, "listen"), total_events(mart, "like")
+        return describe(mart, listens=listens, likes=likes)
 
     return stack_labelled("mart", {table.name: report(store.read(table)) for table in tables.MARTS})
 

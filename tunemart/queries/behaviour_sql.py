@@ -71,7 +71,8 @@ RECOMMENDATION_UPTAKE = f"""{sql.WITH_LAYERS},
 discoveries AS (
     SELECT found, min(is_organic) FILTER (is_listen AND timestamp = found) AS first_is_organic,
         bool_or(event_type = 'like' AND timestamp - found BETWEEN 0 AND 2592000) AS was_liked,
-        bool_or(is_listen AND is_organic = 1 AND timestamp - found BETWEEN 1 AND 2592000) AS came_back
+        bool_or(is_listen AND is_organic = 1 AND timestamp - found BETWEEN 1 AND 2592000)
+            AS came_back
     FROM (
         SELECT *, min(timestamp) FILTER (is_listen) OVER (PARTITION BY uid, item_id) AS found
         FROM clean

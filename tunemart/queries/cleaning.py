@@ -77,7 +77,10 @@ def layer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         layers.build_clean_layer(store, raw, audited=False)
         layers.build_preference_state(store)
 
-    run_together(spark, curate, lambda: store.publish(tables.ENRICHED, enrichment.enrich_events(raw)))
+    def enrich() -> None:
+        store.publish(tables.ENRICHED, enrichment.enrich_events(raw))
+
+    run_together(spark, curate, enrich)
     return layers.profile_layers(store)
 
 

@@ -51,7 +51,8 @@ SELECT 'segment', segment, unnest(['share', 'median_completion_rate']),
     unnest([count(*) / (SELECT count(*) FROM user_mart), median(completion_rate)])
 FROM user_mart GROUP BY segment
 UNION ALL
-SELECT 'tier', content_tier, unnest(['listen_share', 'skip_rate']), unnest([listen_share, skip_rate])
+SELECT 'tier', content_tier, unnest(['listen_share', 'skip_rate']),
+    unnest([listen_share, skip_rate])
 FROM ({_TIERS})"""
 
 DASHBOARD_FILTER_TOTALS = f"""{sql.WITH_LAYERS}

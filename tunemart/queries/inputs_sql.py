@@ -20,7 +20,8 @@ IS_VALID = f"""coalesce({IS_ATTRIBUTABLE} AND (
 CAPPED_RATIO = """CASE WHEN event_type = 'listen' AND played_ratio_pct IS NOT NULL
     THEN least(greatest(played_ratio_pct, 0), 100) END"""
 CAPPED_SECONDS = f"track_length_seconds::DOUBLE * {CAPPED_RATIO} / 100"
-RAW_SECONDS = "if(event_type = 'listen', track_length_seconds::DOUBLE * played_ratio_pct / 100, NULL)"
+RAW_SECONDS = """CASE WHEN event_type = 'listen'
+    THEN track_length_seconds::DOUBLE * played_ratio_pct / 100 END"""
 PLAYED_HOURS = f"coalesce(sum({CAPPED_SECONDS}), 0) / 3600"
 
 SEGMENT = """CASE WHEN total_likes < 5 THEN 'Cold'

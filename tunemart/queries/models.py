@@ -23,7 +23,8 @@ def short_listen_model(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, is_training = inputs.clean(spark, data_dir), ev.day_of() < FIRST_HELD_OUT_DAY
     model = skips.fit_skip_model(clean.filter(is_training))
     outcome = ev.is_short(DEFAULT_RULES).alias("is_short")
-    return model.predict(clean.filter(ev.is_listen() & ~is_training).select(*LISTEN_COLUMNS, outcome))
+    held_out = clean.filter(ev.is_listen() & ~is_training)
+    return model.predict(held_out.select(*LISTEN_COLUMNS, outcome))
 
 
 def track_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

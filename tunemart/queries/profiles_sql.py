@@ -4,9 +4,9 @@ from tunemart.queries import inputs_sql as sql
 from tunemart.schema import EVENT_COLUMNS
 
 _LISTEN_ROWS = "(SELECT * FROM multi_event WHERE event_type = 'listen')"
-_OVERVIEW = f"""count(*) AS rows, {sql.distinct("uid")} AS users, {sql.distinct("item_id")} AS items,
-    min(timestamp) AS timestamp_min, max(timestamp) AS timestamp_max,
-    {sql.distinct("event_type")} AS event_types"""
+_OVERVIEW = f"""count(*) AS rows, {sql.distinct("uid")} AS users,
+    {sql.distinct("item_id")} AS items, min(timestamp) AS timestamp_min,
+    max(timestamp) AS timestamp_max, {sql.distinct("event_type")} AS event_types"""
 _TIMES = f"""{sql.count("timestamp % 5 <> 0")} AS timestamps_not_aligned_to_5s,
     max(timestamp) // 86400 AS max_day_index"""
 

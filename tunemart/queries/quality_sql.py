@@ -8,7 +8,8 @@ _BAD_STRUCTURE = """
     event_type = 'listen' AND (played_ratio_pct IS NULL OR track_length_seconds IS NULL)
     OR event_type <> 'listen' AND coalesce(played_ratio_pct, track_length_seconds) IS NOT NULL"""
 _UNKNOWN_TYPE = f"event_type <> 'listen' AND event_type NOT IN {sql.ACTIONS}"
-_FLAGS = f"""{_MISSING_CORE} AS anomaly_missing_core, {_BAD_STRUCTURE} AS anomaly_playback_structure,
+_FLAGS = f"""{_MISSING_CORE} AS anomaly_missing_core,
+    {_BAD_STRUCTURE} AS anomaly_playback_structure,
     is_organic NOT IN (0, 1) AS anomaly_invalid_is_organic,
     {_UNKNOWN_TYPE} AS anomaly_invalid_event_type,
     event_type = 'listen' AND played_ratio_pct < 0 AS anomaly_negative_ratio,

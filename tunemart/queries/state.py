@@ -8,6 +8,7 @@ from tunemart.plans import layers
 from tunemart.queries import inputs
 from tunemart.schema import LISTEN_COLUMNS
 from tunemart.sources import logs, tables
+from tunemart.sources.scratch import materialize
 
 
 def preference_state_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +50,9 @@ def state_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control counts of the transitions and of both snapshots."""
-    stored = inputs.new_store(spark).publish(tables.TRANSITIONS, inputs.transitions(spark, data_dir))
-    daily, latest = preferences.state_snapshot_daily(stored), preferences.state_snapshot_latest(stored)
-    return audit.state_profile(stored, daily, latest)
+    transitions = materialize(inputs.transitions(spark, data_dir))
+    daily = preferences.state_snapshot_daily(transitions)
+    return audit.state_profile(transitions, daily, preferences.state_snapshot_latest(transitions))
 
 
 def state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.functions.general import named
+
 
 def with_quiet_days(daily: DataFrame, counts: Sequence[str], first: int | None = None) -> DataFrame:
     """Add a row of zero ``counts`` for each ``time_period`` that is missing before the last one.
@@ -14,11 +16,7 @@ def with_quiet_days(daily: DataFrame, counts: Sequence[str], first: int | None =
     day = F.col("time_period")
     after_previous = F.lag(day).over(Window.orderBy(day)) + 1
     start = F.coalesce(after_previous, F.lit(first), day)
-    return (
-        daily.withColumn("_start", start)
-        .withColumn("_day", F.explode(F.sequence("_start", day)))
-        .select(
-            F.col("_day").alias("time_period"),
-            *(F.when(F.col("_day") == day, F.col(name)).otherwise(0).alias(name) for name in counts),
-        )
-    )
+    since_previous = F.explode(F.sequence("_start", day))
+    filled = daily.withColumn("_start", start).withColumn("_day", since_previous)
+    own_counts = {name: F.when(F.col("_day") == day, F.col(name)).otherwise(0) for name in counts}
+    return filled.select(F.col("_day").alias("time_period"), *named(own_counts))

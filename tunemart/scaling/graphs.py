@@ -1,9 +1,9 @@
 """Iterative graph algorithms. Every pass is checkpointed, so a lost executor costs one pass."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.general import rows_of, sum_if
+from tunemart.functions.general import rows_of
 from tunemart.sources.scratch import checkpoint, materialize
 
 # Up to this many nodes, their scores (16 bytes each) are broadcast instead of shuffled.
@@ -40,42 +40,31 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     degrees = (F.sum(name).alias(name) for name in ("weight_in", "weight_out"))
     nodes = materialize(edges.select(ends).groupBy("node").agg(*degrees))
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
-    if size == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+    size = nodes.count()
+    scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
 
     # The links stay where they are; only the scores travel in each pass.
     broadcast = size <= MAX_BROADCAST_NODES
     links = _links(edges, nodes).repartition("node" if broadcast else "source").persist()
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
     try:
-        for _ in range(iterations):
-            held = scores.select(F.col("node").alias("source"), "score")
-            received = F.sum(F.col("share") * F.col("score"))
-            score = damping * received + (1 - damping + damping * stranded) / size
-            watch = Observation()
-            scores = checkpoint(
-                links.join(held.hint("broadcast" if broadcast else "shuffle_hash"), "source")
-                .groupBy("node")
-                .agg(score.alias("score"), F.bool_or("is_dead_end").alias("is_dead_end"))
-                .observe(watch, sum_if(F.col("is_dead_end"), "score").alias("stranded"))
-            )
-            stranded = watch.get["stranded"]
+        for _ in range(iterations if size else 0):
+            held = scores.toDF("source", "score").hint("broadcast" if broadcast else "shuffle_hash")
+            passed_on = F.expr(f"{damping}D * sum(share * score) AS received")
+            received = checkpoint(links.join(held, "source").groupBy("node").agg(passed_on))
+            # Whatever did not travel along an edge is shared evenly.
+            rest = (1 - received.agg(F.sum("received")).scalar()) / size
+            scores = received.select("node", (F.col("received") + rest).alias("score"))
     finally:
         links.unpersist()
-    return nodes.join(scores.select("node", "score"), "node")
+    return nodes.join(scores, "node")
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge's share of its source, plus an empty loop per node that keeps it in every pass."""
-    sources = nodes.select(F.col("node").alias("source"), "weight_out")
-    flows = edges.join(sources, "source").selectExpr(
-        "source", "target AS node", "weight / weight_out AS share", "false AS is_dead_end"
-    )
-    loops = sources.selectExpr(
-        "source", "source AS node", "0D AS share", "weight_out = 0 AS is_dead_end"
-    )
-    return flows.unionByName(loops)
+    """Each edge's share of its source. A node without inflow stays in through an empty loop."""
+    sources = nodes.withColumnRenamed("node", "source")
+    flows = edges.join(sources, "source").selectExpr("source", "target", "weight / weight_out")
+    loops = sources.filter("weight_in = 0").selectExpr("source", "source AS target", "0D")
+    return flows.union(loops).toDF("source", "node", "share")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -95,5 +84,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that is the high end of a link has no other link."""
     ends = rows_of({"node": F.col(end), "is_high": end == "high"} for end in ("high", "low"))
-    tangled = F.bool_or("is_high") & (F.count("*") > 1)
-    return links.select(ends).groupBy("node").agg(tangled.alias("tangled")).filter("tangled").isEmpty()
+    tangled = F.expr("bool_or(is_high) AND count(*) > 1 AS tangled")
+    return links.select(ends).groupBy("node").agg(tangled).filter("tangled").isEmpty()

@@ -68,7 +68,7 @@ def _opening_values(
 ) -> DataFrame:
     """For each key and day in use, the values carried in from earlier days, if there are any."""
     asked_days = asked.select(*key, "_day").join(changes, list(key), "left_semi")
-    closing = [F.max_by(name, F.when(F.isnotnull(name), F.col(time))).alias(name) for name in values]
+    closing = [F.max_by(v, F.when(F.isnotnull(v), F.col(time))).alias(v) for v in values]
     earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     return (
         stack(changes, asked_days)

@@ -41,9 +41,18 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Create a folder with a fresh name, which is removed when the application ends."""
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(FileSystem):
+    """A folder with a fresh name, which lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.location = f"{parent}/{prefix}-{uuid4().hex}"
+        self._own = self._path(self.location)
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+
+    def discard(self) -> None:
+        """Remove the folder that this object created."""
+        self._fs.delete(self._own, True)
+        self._fs.cancelDeleteOnExit(self._own)

@@ -1,15 +1,19 @@
 """Intermediate results in shared storage, where they outlive a lost executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.sources.filesystem import FileSystem
+from tunemart.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = Lock()
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    parent = shared_folder(spark)
-    return FileSystem(spark, parent).make_temporary_folder(parent, purpose)
+    """A new, empty shared folder that lasts as long as the application or the current scope."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    _scoped_folders.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made within the block, for work that repeats without end."""
+    folders: list[TemporaryFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -68,6 +68,10 @@ class _Change(Enum):
     ADD_FILES = "_ADDS_FILES"
 
 
+def _folder(part: int | str) -> str:
+    return f"{PARTITION_COLUMN}={part}"
+
+
 def write_layer(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write zstd Parquet, with column statistics, to a new folder. Parents are created."""
     rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
@@ -99,11 +103,16 @@ class TableStore:
 
     def read(self, table: Table, parts: Sequence[int] | None = None) -> DataFrame:
         """The published table, or some parts of it. Raises ``FileNotFoundError`` if absent."""
-        rows = read_parquet(self.spark, self._readable_path(table))
-        if parts is not None:
-            part = PARTITION_COLUMN if PARTITION_COLUMN in rows.columns else table.partitioning
-            rows = rows.filter(F.expr(part).isin(*parts))
-        return rows.drop(PARTITION_COLUMN)
+        path = self._readable_path(table)
+        if parts is None or not self.exists(table):
+            return read_parquet(self.spark, path).drop(PARTITION_COLUMN)
+        stored = self._part_folders(path)
+        if not stored:
+            return self.read(table).filter(F.expr(table.partitioning).isin(list(parts)))
+        # Only the wanted folders are listed. If there is none, any other one gives the schema.
+        wanted = [f"{path}/{_folder(part)}" for part in parts if _folder(part) in stored]
+        rows = self.spark.read.parquet(*(wanted or [f"{path}/{min(stored)}"]))
+        return rows if wanted else rows.limit(0)
 
     def read_for_update(self, table: Table, parts: Sequence[int] | None = None) -> DataFrame:
         """``read`` for the table's writer, which first settles what a stopped run left."""
@@ -112,17 +121,13 @@ class TableStore:
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
-        self.stage(table, rows)
-        self.commit(table)
+        self._replace(table, rows)
         return self._read_like(rows, self.path(table))
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a new version of a table without publishing it, and return it for inspection."""
-        path = self.begin(table)
-        self._write(table, rows, path)
-        if table.partitioning and not self.files.data_names(path):
-            self._write_empty_parts(rows, path, [0])
-        return self._read_like(rows, path)
+        self._write_table(table, rows, self.begin(table))
+        return self._read_like(rows, self.staging_path(table))
 
     def begin(self, table: Table) -> str:
         """Settle what a stopped run left of a change, and return the now free staging path."""
@@ -142,30 +147,43 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a partitioned table, without rewriting what it holds."""
-        path = self.begin(table)
-        if not self.exists(table):
-            self.publish(table, rows)
-            return
-        self._write(table, rows, path)
-        self._complete(table, _Change.ADD_FILES)
+        staging = self.begin(table)
+        if self.exists(table):
+            self._write(table, rows, staging)
+            self._complete(table, _Change.ADD_FILES)
+        else:
+            self._replace(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace the stored rows that match ``keys`` by ``rows``.
+        """Replace the stored rows that match ``keys`` by ``rows``, whose keys must be among them.
 
         A key without a new row is a deletion. In a partitioned table, the keys must determine
         the part, and only their parts are read and rewritten. A table that is not yet stored in
         parts is rewritten whole.
         """
-        path = self.begin(table)
+        staging = self.begin(table)
+
+        def merged(parts: Sequence[int] | None = None) -> DataFrame:
+            return not_matching(self.read(table, parts), keys).unionByName(rows)
+
         if not self.exists(table):
-            self.publish(table, rows)
-        elif not self._is_stored_in_parts(table):
-            self.publish(table, not_matching(self.read(table), keys).unionByName(rows))
+            self._replace(table, rows)
+        elif not (table.partitioning and self._part_folders(self.path(table))):
+            self._replace(table, merged())
         elif parts := table.parts_of(keys):
-            self._write(table, not_matching(self.read(table, parts), keys).unionByName(rows), path)
-            self._write_empty_parts(rows, path, parts)
+            self._write(table, merged(parts), staging)
+            self._write_empty_parts(rows, staging, parts)
             self._complete(table, _Change.REPLACE_PARTS)
 
+    def _replace(self, table: Table, rows: DataFrame) -> None:
+        self._write_table(table, rows, self.begin(table))
+        self.commit(table)
+
+    def _write_table(self, table: Table, rows: DataFrame, path: str) -> None:
+        self._write(table, rows, path)
+        if table.partitioning and not self._part_folders(path):
+            self._write_empty_parts(rows, path, [0])
+
     def _write(self, table: Table, rows: DataFrame, path: str) -> None:
         if table.partitioning:
             parted = rows.withColumn(PARTITION_COLUMN, F.expr(table.partitioning))
@@ -176,8 +194,7 @@ class TableStore:
 
     def _write_empty_parts(self, rows: DataFrame, path: str, parts: Sequence[int]) -> None:
         """Give parts that received no rows a file with only the schema."""
-        folders = {f"{PARTITION_COLUMN}={part}" for part in parts}
-        for folder in folders.difference(self.files.data_names(path)):
+        for folder in set(map(_folder, parts)) - self._part_folders(path):
             write_layer(rows.limit(0), f"{path}/{folder}")
 
     def _read_like(self, rows: DataFrame, path: str) -> DataFrame:
@@ -190,9 +207,8 @@ class TableStore:
             return self.staging_path(table)
         return path
 
-    def _is_stored_in_parts(self, table: Table) -> bool:
-        names = self.files.data_names(self.path(table))
-        return bool(table.partitioning) and all(n.startswith(f"{PARTITION_COLUMN}=") for n in names)
+    def _part_folders(self, path: str) -> set[str]:
+        return {name for name in self.files.data_names(path) if name.startswith(_folder(""))}
 
     def _completed_change(self, table: Table) -> _Change | None:
         staging = self.staging_path(table)
@@ -214,7 +230,11 @@ class TableStore:
             return
         entries = self.files.data_names(staging)
         if change is _Change.ADD_FILES:
-            entries = [f"{e}/{name}" for e in entries for name in self.files.data_names(f"{staging}/{e}")]
+            entries = [
+                f"{folder}/{name}"
+                for folder in entries
+                for name in self.files.data_names(f"{staging}/{folder}")
+            ]
         for entry in entries:
             self._swap(f"{staging}/{entry}", f"{live}/{entry}", f"{retired}/{entry}")
         self.files.move(staging, f"{retired}/_staging")

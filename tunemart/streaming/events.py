@@ -30,12 +30,13 @@ def land_valid_events(
         new = cleaning.dedup_events(cleaning.drop_invalid(batch, rules))
         if store.exists(VALID_EVENTS):
             new = materialize(new)
-            new = unseen_events(new, store.read_for_update(VALID_EVENTS, VALID_EVENTS.parts_of(new)))
+            stored = store.read_for_update(VALID_EVENTS, VALID_EVENTS.parts_of(new))
+            new = unseen_events(new, stored)
         columns = (*EVENT_COLUMNS, "time_period", "played_seconds_capped")
         store.append(VALID_EVENTS, with_playback(new, rules).select(*columns))
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        invalid = batch.filter(is_invalid(rules)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        invalid = batch.filter(is_invalid(rules)).selectExpr("*", f"{batch_id}L AS batch_id")
         store.upsert(INVALID_EVENTS, invalid, invalid.select("batch_id").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -53,8 +54,8 @@ def raise_velocity_alerts(
         rows, touched = remember(store, _ALERT_MEMORY, batch, BIN_KEY)
         crowded = cleaning.binned_events(rows, rules).filter("is_bot_session OR is_offline_sync")
         alert = F.when(F.col("is_bot_session"), "bot").otherwise("offline_sync").alias("alert")
-        alerts = cleaning.bins_of(crowded).select(*BIN_KEY, "events_in_5s", "unique_items_in_5s", alert)
-        store.upsert(ALERTS, alerts, touched)
+        sizes = ("events_in_5s", "unique_items_in_5s")
+        store.upsert(ALERTS, cleaning.bins_of(crowded).select(*BIN_KEY, *sizes, alert), touched)
 
     valid = cleaning.drop_invalid(events, rules).select(*EVENT_COLUMNS)
     return start(valid, store, ALERTS, handle, interval)

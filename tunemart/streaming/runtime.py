@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tunemart.scaling.frames import matching
 from tunemart.sources.filesystem import FileSystem
 from tunemart.sources.logs import read_parquet, require_columns
-from tunemart.sources.scratch import materialize
+from tunemart.sources.scratch import materialize, scratch_scope
 from tunemart.sources.store import Table, TableStore
 
 
@@ -50,9 +50,18 @@ def start(
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without one it works off the
     files that are there and ends.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{table.name}").start()
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle_batch(batch, batch_id)
+
+    return (
+        stream.writeStream.foreachBatch(handle_in_scope)
+        .outputMode(output_mode)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .option("checkpointLocation", f"{store.root}/_checkpoints/{table.name}")
+        .start()
+    )
 
 
 def remember(

@@ -30,11 +30,14 @@ def track_latest_state(
         history, pairs = remember(store, _ACTION_MEMORY, batch, PAIR_KEY)
         standing = preferences.state_bins(history.withColumn("is_offline_sync", F.lit(False)))
         last_action = F.col("last_state_timestamp").alias("last_action_timestamp")
-        latest = preferences.state_snapshot_latest(standing)
-        store.upsert(LATEST_STATE, latest.select(*PAIR_KEY, "is_liked", "is_disliked", last_action), pairs)
-
-    actions = cleaning.drop_invalid(events, rules).filter(~ev.is_listen())
-    return start(actions.select(*PAIR_KEY, "timestamp", "event_type"), store, LATEST_STATE, handle, interval)
+        latest = preferences.state_snapshot_latest(standing).select(
+            *PAIR_KEY, "is_liked", "is_disliked", last_action
+        )
+        store.upsert(LATEST_STATE, latest, pairs)
+
+    valid = cleaning.drop_invalid(events, rules)
+    actions = valid.filter(~ev.is_listen()).select(*PAIR_KEY, "timestamp", "event_type")
+    return start(actions, store, LATEST_STATE, handle, interval)
 
 
 def track_user_segments(
