@@ -13,7 +13,7 @@ from tunemart.schema import EVENT_COLUMNS
 
 def test_bins_are_classified_at_their_exact_limits(frame):
     log = frame([event for size in (20, 21, 100, 101) for event in burst(size, uid=size)])
-    bins = cleaning.bins_of(cleaning.binned_events(log))
+    bins = cleaning.bin_log(log).bins()
     assert rows(bins, "events_in_5s", "is_offline_sync", "is_bot_session") == [
         (20, False, False),
         (21, True, False),
@@ -59,8 +59,12 @@ def test_extreme_values_come_through_cleaning_unchanged(frame):
 @pytest.mark.parametrize("hot_group_rows", [1, 20, 60])
 def test_the_route_for_hot_groups_gives_the_same_rows(frame, hot_group_rows):
     log = frame(odd_logs(seed=2).events + [listen(uid=50)] * 500 + burst(500, uid=51))
-    rerouted = cleaning.binned_events(log, Rules(hot_group_rows=hot_group_rows))
-    assert_same(rerouted, cleaning.binned_events(log))
+    rerouted = cleaning.bin_log(log, Rules(hot_group_rows=hot_group_rows))
+    direct = cleaning.bin_log(log)
+    assert direct.hot_bins is None and not rerouted.hot_bins.isEmpty()
+    assert_same(rerouted.events(), direct.events())
+    assert_same(rerouted.bins(), direct.bins())
+    assert_same(rerouted.clean_rows(), direct.clean_rows())
 
 
 def test_order_partitioning_and_repetition_of_the_input_do_not_matter(frame):

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tunemart import Rules
+from tunemart.operators import cleaning, preferences
 from tunemart.queries import inputs
 from tunemart.queries.catalogue import QUERIES
 
@@ -35,6 +37,12 @@ def test_later_steps_reuse_the_cleaning_shuffle(spark, small_dir, plan_of, name,
     assert shuffles(plan_of(QUERIES[name](spark, small_dir))) == expected
 
 
+def test_hot_groups_do_not_cost_later_steps_a_shuffle(spark, small_dir, plan_of):
+    clean = cleaning.clean_rows(inputs.raw(spark, small_dir), Rules(hot_group_rows=50))
+    plan = plan_of(preferences.state_bins(clean))
+    assert "Union" in plan and shuffles(plan) == 1
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

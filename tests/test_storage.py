@@ -11,6 +11,7 @@ from tests.compare import assert_same, rows
 from tests.samples import arrow_table, listen
 from tests.stops import Stopped, stop_at_move
 from tunemart import MissingColumnsError
+from tunemart.scaling.concurrency import run_together
 from tunemart.schema import EVENT_SCHEMA
 from tunemart.sources import scratch
 from tunemart.sources.csv_files import export_csv, read_csv
@@ -142,6 +143,14 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
 
 
+def test_a_scope_discards_only_the_scratch_made_within_it(spark):
+    before = scratch.scratch_folder(spark, "before")
+    with scratch.scratch_scope():
+        [within] = run_together(spark, lambda: scratch.scratch_folder(spark, "within"))
+        assert Path(within).exists()
+    assert Path(before).exists() and not Path(within).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

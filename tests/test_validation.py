@@ -151,7 +151,7 @@ def test_a_source_without_core_columns_is_refused(frame):
 
 def test_the_clean_gate_names_each_broken_invariant(frame):
     raw = frame([*burst(101), listen(uid=2), listen(uid=2), listen(uid=3, ratio=50, length=-4)])
-    bins = cleaning.bins_of(cleaning.binned_events(raw))
+    bins = cleaning.bin_log(raw).bins()
     with pytest.raises(CheckFailedError) as caught:
         gates.require_clean(playback.with_playback(raw), bins)
     assert caught.value.checks == sorted([*invariants.CLEAN_FAULTS, "max_events_in_bin"])

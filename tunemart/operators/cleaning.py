@@ -5,6 +5,7 @@ device uploading its backlog: it stays, but its events have no usable order. A v
 a bot burst and goes, while the user's other events stay and are flagged.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +43,36 @@ CLEAN_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class BinnedLog:
+    """The distinct valid events of a log and their bins, as ``bin_log`` computes them.
+
+    Attributes:
+        measured: The events that went through the shared sort, the first of each bin marked.
+            Persisting this lets several of the views below share that work.
+        hot_bins: The bot bins that were taken out before the sort, if there were hot groups.
+        hot_events: The events of those bins.
+    """
+
+    measured: DataFrame
+    hot_bins: DataFrame | None = None
+    hot_events: DataFrame | None = None
+
+    def events(self) -> DataFrame:
+        """All events, each with the measures of its bin."""
+        events = self.measured.drop("opens_bin")
+        return events if self.hot_events is None else events.unionByName(self.hot_events)
+
+    def bins(self) -> DataFrame:
+        """All bins with their measures."""
+        bins = self.measured.filter("opens_bin").select(*BIN_KEY, *BIN_MEASURES)
+        return bins if self.hot_bins is None else bins.unionByName(self.hot_bins)
+
+    def clean_rows(self) -> DataFrame:
+        """The events outside bot bins, still partitioned by user and day."""
+        return self.measured.filter("NOT is_bot_session").drop("opens_bin")
+
+
 class LogFacts(NamedTuple):
     """What the flags of a clean row need to know about the rest of its log."""
 
@@ -73,30 +104,31 @@ def velocity_bins(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def attach_velocity(valid: DataFrame, bins: DataFrame) -> DataFrame:
-    """Put the measures of its bin on each event."""
-    return valid.join(bins, list(BIN_KEY), "left")
+    """The events that lie in the given bins, each with the measures of its bin."""
+    return valid.join(bins, list(BIN_KEY))
 
 
-def binned_events(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The distinct valid events with the measures of their bins; bot bins are still in.
+def bin_log(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> BinnedLog:
+    """Drop the repeats and invalid rows of a log, and measure its bins.
 
     This takes one shuffle, by user and day, which later steps per user and day reuse. User-days
-    too large for a task go another way, through aggregation and a join, so that neither a giant
-    bin nor a flood of copies ends up in one place.
+    too large for a task are first rid of their repeats and bot bins by partial aggregation. What
+    then remains of them is bounded: the bot limit, for each timestamp of one day.
     """
     user_day = ["uid", ev.day_of()]
     ordinary, hot = split_hot_groups(raw.select(*EVENT_COLUMNS), user_day, rules.hot_group_rows)
-    binned = _measure_by_sorting(drop_invalid(ordinary, rules), rules)
+    ordinary = drop_invalid(ordinary, rules)
     if hot is None:
-        return binned
+        return BinnedLog(_measure_by_sorting(ordinary, rules))
     distinct = materialize(dedup_events(drop_invalid(hot, rules)))
-    bins = materialize(velocity_bins(distinct, rules))
-    return binned.unionByName(attach_velocity(distinct, bins))
+    bursts = materialize(velocity_bins(distinct, rules).filter("is_bot_session"))
+    rest = ordinary.unionByName(distinct.join(bursts, list(BIN_KEY), "left_anti"))
+    return BinnedLog(_measure_by_sorting(rest, rules), bursts, attach_velocity(distinct, bursts))
 
 
-def bins_of(binned: DataFrame) -> DataFrame:
-    """The bin table of ``binned_events``. Grouping by day as well spares it a shuffle."""
-    return binned.select(ev.day_of().alias("day"), *BIN_KEY, *BIN_MEASURES).distinct().drop("day")
+def binned_events(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The distinct valid events with the measures of their bins; bot bins are still in."""
+    return bin_log(raw, rules).events()
 
 
 def clean_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -104,7 +136,7 @@ def clean_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Marts and reports need no more than this, and it costs a single pass over the log.
     """
-    return binned_events(raw, rules).filter(~F.col("is_bot_session"))
+    return bin_log(raw, rules).clean_rows()
 
 
 def bot_users(bins: DataFrame) -> DataFrame:
@@ -119,7 +151,7 @@ def flag_bot_users(events: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def log_facts(raw: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RULES) -> LogFacts:
-    """Establish the facts of a log, given its bins or its binned events."""
+    """Establish the facts of a log, given its bins."""
     suspects, long_above = run_together(
         raw.sparkSession, lambda: bot_users(bins), lambda: length_p99(raw, rules)
     )
@@ -132,22 +164,20 @@ def with_log_flags(events: DataFrame, facts: LogFacts) -> DataFrame:
     return flagged.withColumn("is_long_content", ev.is_longer_than(facts.long_above))
 
 
-def finish_clean_layer(
-    binned: DataFrame, facts: LogFacts, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Drop the bot bins from binned events, and add played time and the clean layer's flags."""
-    kept = with_log_flags(binned.filter(~F.col("is_bot_session")), facts)
+def finish_clean_layer(rows: DataFrame, facts: LogFacts, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add played time and all remaining flags of the clean layer to ``clean_rows``."""
     flags = {
         "is_replayed_over_100pct": ev.is_replayed(),
         "sequence_eligible": ~F.col("is_offline_sync"),
     }
-    return with_playback(kept, rules).withColumns(flags).select(*CLEAN_COLUMNS)
+    flagged = with_log_flags(rows, facts).withColumns(flags)
+    return with_playback(flagged, rules).select(*CLEAN_COLUMNS)
 
 
 def clean_events(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The complete clean layer of a raw log."""
-    binned = binned_events(raw, rules)
-    return finish_clean_layer(binned, log_facts(raw, binned, rules), rules)
+    log = bin_log(raw, rules)
+    return finish_clean_layer(log.clean_rows(), log_facts(raw, log.bins(), rules), rules)
 
 
 def _measure_by_sorting(valid: DataFrame, rules: Rules) -> DataFrame:
@@ -168,8 +198,8 @@ def _measure_by_sorting(valid: DataFrame, rules: Rules) -> DataFrame:
         "unique_items_in_5s": F.expr("count_if(NOT item_id <=> last_item_id)").over(in_bin),
         "event_types_in_5s": F.bit_count(types).cast("long"),
     }
-    measured = distinct.withColumns(sizes).selectExpr(*BIN_KEY, "item_id", *packing.UNPACK, *sizes)
-    return measured.withColumns(_bin_flags(rules))
+    columns = (*BIN_KEY, "item_id", *packing.UNPACK, *sizes, "last_item_id IS NULL AS opens_bin")
+    return distinct.withColumns(sizes).selectExpr(*columns).withColumns(_bin_flags(rules))
 
 
 def _bit(position: str) -> Column:
@@ -177,6 +207,6 @@ def _bit(position: str) -> Column:
 
 
 def _bin_flags(rules: Rules) -> dict[str, Column]:
-    size = F.col("events_in_5s")
-    is_bot = size > rules.bot_threshold
-    return {"is_bot_session": is_bot, "is_offline_sync": (size > rules.sync_threshold) & ~is_bot}
+    is_bot = f"events_in_5s > {rules.bot_threshold}"
+    is_sync = f"events_in_5s > {rules.sync_threshold} AND NOT {is_bot}"
+    return {"is_bot_session": F.expr(is_bot), "is_offline_sync": F.expr(is_sync)}

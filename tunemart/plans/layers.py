@@ -50,17 +50,19 @@ def build_clean_layer(
     bins_table, clean_table = tables.VELOCITY_BINS, tables.CLEAN
     if by_week:
         bins_table, clean_table = bins_table.by_week(), clean_table.by_week()
-    binned = cleaning.binned_events(raw, rules).persist()
+    log = cleaning.bin_log(raw, rules)
+    log.measured.persist()
     try:
         bins, long_above = run_together(
             store.spark,
-            lambda: store.stage(bins_table, cleaning.bins_of(binned)),
+            lambda: store.stage(bins_table, log.bins()),
             lambda: length_p99(raw, rules),
         )
         facts = cleaning.LogFacts(cleaning.bot_users(bins), long_above)
-        clean = store.stage(clean_table, cleaning.finish_clean_layer(binned, facts, rules))
+        layer = cleaning.finish_clean_layer(log.clean_rows(), facts, rules)
+        clean = store.stage(clean_table, layer)
     finally:
-        binned.unpersist()
+        log.measured.unpersist()
     if audited:
         run_together(
             store.spark,

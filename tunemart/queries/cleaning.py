@@ -48,8 +48,7 @@ def flag_bot_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every user's five-second bins, marked as normal, offline sync or bot."""
-    bins = cleaning.bins_of(inputs.binned(spark, data_dir))
-    return inputs.new_store(spark).publish(tables.VELOCITY_BINS, bins)
+    return inputs.new_store(spark).publish(tables.VELOCITY_BINS, inputs.bins(spark, data_dir))
 
 
 def velocity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def velocity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six control figures of a cleaning run."""
     raw = inputs.raw(spark, data_dir)
-    summary = audit.cleaning_summary(raw, cleaning.bins_of(cleaning.binned_events(raw)))
+    summary = audit.cleaning_summary(raw, cleaning.bin_log(raw).bins())
     return inputs.new_store(spark).publish(tables.CLEANING_SUMMARY, summary)
 
 
@@ -91,7 +90,7 @@ def enriched_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of bot bins and offline-sync bins, without storing the bins."""
-    return audit.velocity_profile(cleaning.bins_of(inputs.binned(spark, data_dir)))
+    return audit.velocity_profile(inputs.bins(spark, data_dir))
 
 
 def clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:

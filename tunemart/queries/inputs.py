@@ -47,6 +47,11 @@ def binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.binned_events(raw(spark, data_dir))
 
 
+def bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bins of the event log, bot bins included."""
+    return cleaning.bin_log(raw(spark, data_dir)).bins()
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the event log."""
     return cleaning.clean_rows(raw(spark, data_dir))

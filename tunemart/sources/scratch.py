@@ -17,18 +17,19 @@ _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder, under the one named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may leave the setting out.
+    Only a session that runs on a single machine may leave it unset, and then gets a local one.
     """
     context = spark.sparkContext
     with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = folder or tempfile.mkdtemp(prefix="tunemart-")
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tunemart-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -126,7 +126,7 @@ class TableStore:
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a new version of a table without publishing it, and return it for inspection."""
-        self._write_table(table, rows, self.begin(table))
+        self._write(table, rows, self.begin(table))
         return self._read_like(rows, self.staging_path(table))
 
     def begin(self, table: Table) -> str:
@@ -146,13 +146,9 @@ class TableStore:
             self._complete(table, _Change.REPLACE_TABLE)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a partitioned table, without rewriting what it holds."""
-        staging = self.begin(table)
-        if self.exists(table):
-            self._write(table, rows, staging)
-            self._complete(table, _Change.ADD_FILES)
-        else:
-            self._replace(table, rows)
+        """Add rows to a partitioned table, without shuffling them or rewriting what it holds."""
+        self._write(table, rows, self.begin(table), rebalance=False)
+        self._complete(table, _Change.ADD_FILES if self.exists(table) else _Change.REPLACE_TABLE)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Replace the stored rows that match ``keys`` by ``rows``, whose keys must be among them.
@@ -171,30 +167,33 @@ class TableStore:
         elif not (table.partitioning and self._part_folders(self.path(table))):
             self._replace(table, merged())
         elif parts := table.parts_of(keys):
-            self._write(table, merged(parts), staging)
-            self._write_empty_parts(rows, staging, parts)
+            self._write(table, merged(parts), staging, parts)
             self._complete(table, _Change.REPLACE_PARTS)
 
     def _replace(self, table: Table, rows: DataFrame) -> None:
-        self._write_table(table, rows, self.begin(table))
+        self._write(table, rows, self.begin(table))
         self.commit(table)
 
-    def _write_table(self, table: Table, rows: DataFrame, path: str) -> None:
-        self._write(table, rows, path)
-        if table.partitioning and not self._part_folders(path):
-            self._write_empty_parts(rows, path, [0])
-
-    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
-        if table.partitioning:
-            parted = rows.withColumn(PARTITION_COLUMN, F.expr(table.partitioning))
-            # Rebalancing gives small parts one file each and splits large ones over many tasks.
-            write_layer(parted.hint("rebalance", PARTITION_COLUMN), path, [PARTITION_COLUMN])
-        else:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        path: str,
+        parts: Sequence[int] = (),
+        rebalance: bool = True,
+    ) -> None:
+        """Write rows in the table's layout. The given ``parts`` get a file even without rows."""
+        if not table.partitioning:
             write_layer(rows.orderBy(*table.sort_columns()) if table.order else rows, path)
-
-    def _write_empty_parts(self, rows: DataFrame, path: str, parts: Sequence[int]) -> None:
-        """Give parts that received no rows a file with only the schema."""
-        for folder in set(map(_folder, parts)) - self._part_folders(path):
+            return
+        parted = rows.withColumn(PARTITION_COLUMN, F.expr(table.partitioning))
+        if rebalance:
+            # This gives small parts one file each, and splits large ones over many tasks.
+            parted = parted.hint("rebalance", PARTITION_COLUMN)
+        write_layer(parted, path, [PARTITION_COLUMN])
+        written = self._part_folders(path)
+        # A table without any rows still needs one file, to have a schema.
+        for folder in set(map(_folder, parts if parts or written else [0])) - written:
             write_layer(rows.limit(0), f"{path}/{folder}")
 
     def _read_like(self, rows: DataFrame, path: str) -> DataFrame:

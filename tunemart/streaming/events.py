@@ -52,10 +52,10 @@ def raise_velocity_alerts(
 
     def handle(batch: DataFrame, _: int) -> None:
         rows, touched = remember(store, _ALERT_MEMORY, batch, BIN_KEY)
-        crowded = cleaning.binned_events(rows, rules).filter("is_bot_session OR is_offline_sync")
+        crowded = cleaning.bin_log(rows, rules).bins().filter("is_bot_session OR is_offline_sync")
         alert = F.when(F.col("is_bot_session"), "bot").otherwise("offline_sync").alias("alert")
         sizes = ("events_in_5s", "unique_items_in_5s")
-        store.upsert(ALERTS, cleaning.bins_of(crowded).select(*BIN_KEY, *sizes, alert), touched)
+        store.upsert(ALERTS, crowded.select(*BIN_KEY, *sizes, alert), touched)
 
     valid = cleaning.drop_invalid(events, rules).select(*EVENT_COLUMNS)
     return start(valid, store, ALERTS, handle, interval)
