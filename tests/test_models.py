@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.compare import rows, run_sql
-from tests.samples import DAY, listen
+from tests.samples import DAY, action, burst, listen
 from tunemart.models import accounts, clusters, next_track, recommendations, skips
 from tunemart.operators import cleaning
 from tunemart.queries import models
@@ -154,12 +154,14 @@ def test_scripts_and_shared_accounts_stand_out_from_people(frame):
         starts = (day * DAY + 5 * rng.randrange(16_000) for day in list(range(8)) * per_day)
         return [event for start in starts for event in sitting(uid, start)]
 
-    script, shared = 100, 101
+    script, shared, like_farm, uploader = 100, 101, 102, 103
     log = [event for uid in range(60) for event in sittings(uid, per_day=1)]
     log += [listen(script, 35 * n, 7, ratio=17) for n in range(300)] + sittings(shared, per_day=30)
+    log += [action("like", like_farm, 60 * n, n) for n in range(200)]
+    log += [event for day in range(8) for event in burst(25, uploader, day * DAY)] + burst(40, 0)
     scored = accounts.account_anomaly_scores(cleaning.clean_rows(frame(log)))
     suspects = scored.filter("is_suspicious").selectExpr("uid", "automation_score > sharing_score")
-    assert rows(suspects) == [(script, True), (shared, False)]
+    assert rows(suspects) == [(script, True), (shared, False), (like_farm, True), (uploader, True)]
 
 
 @pytest.mark.parametrize(

@@ -11,19 +11,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions import events as ev
-from tunemart.functions.general import named, total_of
-from tunemart.functions.measures import measure
-from tunemart.operators.sequences import ordered_listens
+from tunemart.functions.general import named, sum0, total_of
+from tunemart.functions.measures import measures
 from tunemart.rules import DEFAULT_RULES, HOUR_SECONDS, Rules
 from tunemart.sources.scratch import materialize
 
-AUTOMATION_SIGNALS = ("metronome_rate", "same_cutoff_rate", "loop_rate", "crowded_rate")
+AUTOMATION_SIGNALS = (
+    "metronome_rate",
+    "same_cutoff_rate",
+    "loop_rate",
+    "crowded_rate",
+    "action_rate",
+    "upload_rate",
+)
 SHARING_SIGNALS = ("overlap_rate", "day_coverage", "playback_load")
 SIGNALS = (*AUTOMATION_SIGNALS, *SHARING_SIGNALS)
 
 # Signals are diluted by this much unremarkable activity, so that one odd evening proves nothing.
-_PRIOR_LISTENS = 30
+_PRIOR_EVENTS = 30
 _PRIOR_DAYS = 3
+# Anyone may go offline now and then.
+_INNOCENT_UPLOADS = 2
 # A person hardly sends this many events within one tick.
 _CROWDED_BIN = 5
 # A listen overlaps the one before if that had more than this still to play.
@@ -42,42 +50,46 @@ class Norm(NamedTuple):
 
 
 def account_signals(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per account with an ordered listen: its activity and its signals.
+    """Per account: its activity and its signals. Rates are shares of all its events.
 
     * ``metronome_rate``: listens that follow after exactly the same pause as the one before.
     * ``same_cutoff_rate``: listens that break off at the same percentage as the one before.
     * ``loop_rate``: listens of the track that has just played.
-    * ``crowded_rate``: listens in bins that are large, though under the sync limit.
     * ``overlap_rate``: listens that begin while the one before is still playing.
+    * ``crowded_rate``: events in bins that are large, though under the sync limit.
+    * ``action_rate``: button presses, which a like farm sends without listening.
+    * ``upload_rate``: offline-sync bins per active day, a way to stay just under the bot limit.
     * ``day_coverage``: the share of clock hours with a listen, on active days.
     * ``playback_load``: played time as a share of the active days; one person stays under 1.
     """
-    in_day = Window.partitionBy("uid", "day").orderBy(
-        "timestamp", "item_id", "played_ratio_pct", "track_length_seconds"
-    )
-
-    def before(value: Column, steps: int = 1) -> Column:
-        return F.lag(value, steps).over(in_day)
-
-    time, ratio, track = F.col("timestamp"), F.col("played_ratio_pct"), F.col("item_id")
-    pause, hour = time - before(time), ev.period_of(HOUR_SECONDS)
-    broke_off = ~ev.is_short(rules) & ~ev.is_completed(rules)
     marks = {
-        "metronome_rate": (pause > 0) & (pause == before(time) - before(time, 2)),
-        "same_cutoff_rate": broke_off & (ratio == before(ratio)),
-        "loop_rate": track == before(track),
-        "crowded_rate": F.col("events_in_5s") >= _CROWDED_BIN,
-        "overlap_rate": before(ev.played_seconds()) - pause > _OVERLAP_SLACK_SECONDS,
+        **_listen_marks(rules),
+        "crowded_rate": (F.col("events_in_5s") >= _CROWDED_BIN) & ~F.col("is_offline_sync"),
+        "action_rate": ~ev.is_listen(),
     }
-    openings = {"opens_day": before(time).isNull(), "opens_hour": ~hour.eqNullSafe(before(hour))}
-    listens = ordered_listens(clean).withColumn("day", ev.day_of()).withColumns(marks | openings)
-    hours = 24 * (F.count_if("opens_day") + _PRIOR_DAYS)
-    return listens.groupBy("uid").agg(
-        F.count("*").alias("listens"),
-        F.count_if("opens_day").alias("active_days"),
-        *((F.count_if(name) / (F.count("*") + _PRIOR_LISTENS)).alias(name) for name in marks),
-        (F.count_if("opens_hour") / hours).alias("day_coverage"),
-        (measure(rules, "played_hours") / hours).alias("playback_load"),
+    ordered = ev.is_listen() & ~F.col("is_offline_sync")
+    hour_of_day = (ev.period_of(HOUR_SECONDS) % 24).cast("int")
+    hour_bit = F.when(ordered, F.call_function("shiftleft", F.lit(1), hour_of_day))
+    days = (
+        clean.withColumns({"day": ev.day_of(), "is_ordered_listen": ordered})
+        .withColumns(marks)
+        .groupBy("uid", "day")
+        .agg(
+            *measures(rules, "events", "played_hours"),
+            *(F.count_if(name).alias(name) for name in marks),
+            F.bit_count(F.bit_or(hour_bit)).alias("hours"),
+            F.expr("sum(if(is_offline_sync, 1 / events_in_5s, 0)) AS uploads"),
+        )
+    )
+    events, active_days = F.sum("events"), F.count("*")
+    odd_uploads = F.greatest(F.round(F.sum("uploads")) - _INNOCENT_UPLOADS, F.lit(0))
+    return days.groupBy("uid").agg(
+        events.alias("events"),
+        active_days.alias("active_days"),
+        *((F.sum(name) / (events + _PRIOR_EVENTS)).alias(name) for name in marks),
+        (odd_uploads / (active_days + _PRIOR_DAYS)).alias("upload_rate"),
+        (sum0("hours") / 24 / (active_days + _PRIOR_DAYS)).alias("day_coverage"),
+        (F.sum("played_hours") / 24 / (active_days + _PRIOR_DAYS)).alias("playback_load"),
     )
 
 
@@ -121,3 +133,23 @@ def account_anomaly_scores(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     """Learn what is normal from all accounts, and score each against it."""
     signals = materialize(account_signals(clean, rules))
     return score_accounts(signals, fit_norms(signals))
+
+
+def _listen_marks(rules: Rules) -> dict[str, Column]:
+    """How each listen with a known order compares with the user's previous ones that day."""
+    in_day = Window.partitionBy("uid", "day", "is_ordered_listen").orderBy(
+        "timestamp", "item_id", "played_ratio_pct", "track_length_seconds"
+    )
+
+    def before(value: Column, steps: int = 1) -> Column:
+        return F.lag(value, steps).over(in_day)
+
+    time, ratio, track = F.col("timestamp"), F.col("played_ratio_pct"), F.col("item_id")
+    pause, broke_off = time - before(time), ~ev.is_short(rules) & ~ev.is_completed(rules)
+    marks = {
+        "metronome_rate": (pause > 0) & (pause == before(time) - before(time, 2)),
+        "same_cutoff_rate": broke_off & (ratio == before(ratio)),
+        "loop_rate": track == before(track),
+        "overlap_rate": before(ev.played_seconds()) - pause > _OVERLAP_SLACK_SECONDS,
+    }
+    return {name: F.col("is_ordered_listen") & mark for name, mark in marks.items()}

@@ -6,6 +6,7 @@ rarely played tracks have short vectors, so a user leaves the search as soon as
 can improve their list. The result is the exact top list, and most users need a single block.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from tunemart.scaling.ranking import with_rank
 from tunemart.schema import PAIR_KEY
 from tunemart.sources.scratch import checkpoint, materialize
 
-# Training is split into blocks of about this many user-track pairs.
-_PAIRS_PER_TRAINING_BLOCK = 50_000
+# Training uses a block per core, as long as blocks then hold this many user-track pairs.
+_MIN_BLOCK_PAIRS, _MAX_BLOCK_PAIRS = 50_000, 20_000_000
 # A task holds this many scores at a time.
 _SCORES_IN_MEMORY = 4_000_000
 
@@ -50,7 +51,8 @@ def recommend_tracks(
         lambda: _numbered(pairs, "item_id", "track"),
     )
     heard = materialize(pairs.join(users, "uid").join(tracks, "item_id").select("user", "track"))
-    blocks = min(size // _PAIRS_PER_TRAINING_BLOCK + 1, spark.sparkContext.defaultParallelism)
+    per_core = size // spark.sparkContext.defaultParallelism + 1
+    blocks = math.ceil(size / min(max(per_core, _MIN_BLOCK_PAIRS), _MAX_BLOCK_PAIRS))
     model = ALS(
         rank=factors,
         maxIter=iterations,
@@ -86,12 +88,13 @@ def best_unheard(
         "*", "CAST(array() AS array<int>) AS tracks", "CAST(array() AS array<double>) AS scores"
     )
     finished, start, size = [], 1, first_block
-    while True:
+    while waiting := pending.count():
         in_block = F.col("track").between(start, start + size - 1)
         block = tracks.filter(in_block).toArrow().sort_by("track")
         vectors = context.broadcast(np.stack(block["features"].to_numpy()))
         skipped = heard.filter(in_block).groupBy("user").agg(F.collect_list("track").alias("heard"))
-        candidates = spread(pending, "user").join(skipped, "user", "left")
+        tasks = waiting * len(block) // _SCORES_IN_MEMORY + 1
+        candidates = spread(pending, "user", tasks_worth=tasks).join(skipped, "user", "left")
         searched = checkpoint(candidates.mapInPandas(_searcher(vectors, start, k), _SEARCH_SCHEMA))
         vectors.unpersist()
 
@@ -102,8 +105,6 @@ def best_unheard(
             can_improve = (F.size("scores") < k) | (F.array_min("scores") < _length() * longest)
         finished.append(searched.filter(~can_improve))
         pending = searched.filter(can_improve)
-        if pending.isEmpty():
-            break
     listed = stack(*finished).select("user", F.posexplode(F.arrays_zip("tracks", "scores")))
     ranked = listed.selectExpr("user", "pos + 1", "col.tracks", "col.scores")
     return ranked.toDF("user", "rank", "track", "score")

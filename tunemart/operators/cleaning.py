@@ -5,7 +5,7 @@ device uploading its backlog: it stays, but its events have no usable order. A v
 a bot burst and goes, while the user's other events stay and are flagged.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,7 +49,6 @@ class BinnedLog:
 
     Attributes:
         measured: The events that went through the shared sort, the first of each bin marked.
-            Persisting this lets several of the views below share that work.
         hot_bins: The bot bins that were taken out before the sort, if there were hot groups.
         hot_events: The events of those bins.
     """
@@ -58,6 +57,10 @@ class BinnedLog:
     hot_bins: DataFrame | None = None
     hot_events: DataFrame | None = None
 
+    def computed(self) -> "BinnedLog":
+        """The same log with its shuffle and sort done once, for callers that use several views."""
+        return replace(self, measured=materialize(self.measured))
+
     def events(self) -> DataFrame:
         """All events, each with the measures of its bin."""
         events = self.measured.drop("opens_bin")
@@ -150,14 +153,6 @@ def flag_bot_users(events: DataFrame, suspects: DataFrame) -> DataFrame:
     return marked.withColumn("is_suspected_bot_user", or_false("_suspect")).drop("_suspect")
 
 
-def log_facts(raw: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RULES) -> LogFacts:
-    """Establish the facts of a log, given its bins."""
-    suspects, long_above = run_together(
-        raw.sparkSession, lambda: bot_users(bins), lambda: length_p99(raw, rules)
-    )
-    return LogFacts(suspects, long_above)
-
-
 def with_log_flags(events: DataFrame, facts: LogFacts) -> DataFrame:
     """Set the two flags that depend on the whole log."""
     flagged = flag_bot_users(events, facts.suspects)
@@ -177,7 +172,10 @@ def finish_clean_layer(rows: DataFrame, facts: LogFacts, rules: Rules = DEFAULT_
 def clean_events(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The complete clean layer of a raw log."""
     log = bin_log(raw, rules)
-    return finish_clean_layer(log.clean_rows(), log_facts(raw, log.bins(), rules), rules)
+    suspects, long_above = run_together(
+        raw.sparkSession, lambda: bot_users(log.bins()), lambda: length_p99(raw, rules)
+    )
+    return finish_clean_layer(log.clean_rows(), LogFacts(suspects, long_above), rules)
 
 
 def _measure_by_sorting(valid: DataFrame, rules: Rules) -> DataFrame:

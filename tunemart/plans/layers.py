@@ -50,19 +50,18 @@ def build_clean_layer(
     bins_table, clean_table = tables.VELOCITY_BINS, tables.CLEAN
     if by_week:
         bins_table, clean_table = bins_table.by_week(), clean_table.by_week()
-    log = cleaning.bin_log(raw, rules)
-    log.measured.persist()
-    try:
-        bins, long_above = run_together(
-            store.spark,
-            lambda: store.stage(bins_table, log.bins()),
-            lambda: length_p99(raw, rules),
-        )
-        facts = cleaning.LogFacts(cleaning.bot_users(bins), long_above)
-        layer = cleaning.finish_clean_layer(log.clean_rows(), facts, rules)
-        clean = store.stage(clean_table, layer)
-    finally:
-        log.measured.unpersist()
+    log, long_above = run_together(
+        store.spark, lambda: cleaning.bin_log(raw, rules).computed(), lambda: length_p99(raw, rules)
+    )
+
+    def stage_clean() -> DataFrame:
+        facts = cleaning.LogFacts(cleaning.bot_users(log.bins()), long_above)
+        return store.stage(clean_table, cleaning.finish_clean_layer(log.clean_rows(), facts, rules))
+
+    def stage_bins() -> DataFrame:
+        return store.stage(bins_table, log.bins())
+
+    clean, bins = run_together(store.spark, stage_clean, stage_bins)
     if audited:
         run_together(
             store.spark,

@@ -17,7 +17,7 @@ _SHORT_PERIODS = Rules(period_seconds=jobs.MART_COMMAND_PERIOD_SECONDS)
 def raw_to_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch, and list the thirteen tables that it stores."""
     raw_path = inputs.path(data_dir, inputs.EVENT_LOG)
-    return batch.run_pipeline(spark, raw_path, inputs.new_store(spark).root)
+    return batch.run_pipeline(spark, raw_path, inputs.new_store(spark).root).drop("size_mib")
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:

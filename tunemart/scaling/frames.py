@@ -36,12 +36,14 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in rows.columns))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, for work that is large although its input is not.
+def spread(rows: DataFrame, *key: str, tasks_worth: int | None = None) -> DataFrame:
+    """Hash rows over the shuffle partitions, for work that is large although its input is not.
 
-    Adaptive execution would merge such partitions, as it judges them by their bytes.
+    Adaptive execution would merge such partitions, as it judges them by their bytes. If the work
+    is known to be worth fewer tasks than there are partitions, only that many are used.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, tasks_worth or partitions), *key)
 
 
 def row_count(rows: DataFrame, name: str) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.general import rows_of
+from tunemart.scaling.frames import spread
 from tunemart.sources.scratch import checkpoint, materialize
 
 # Up to this many nodes, their scores (16 bytes each) are broadcast instead of shuffled.
 MAX_BROADCAST_NODES = 2_000_000
+_MIN_EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     # The links stay where they are; only the scores travel in each pass.
     broadcast = size <= MAX_BROADCAST_NODES
-    links = _links(edges, nodes).repartition("node" if broadcast else "source").persist()
+    key, tasks = "node" if broadcast else "source", edges.count() // _MIN_EDGES_PER_TASK + 1
+    links = spread(_links(edges, nodes), key, tasks_worth=tasks).persist()
     try:
         for _ in range(iterations if size else 0):
             held = scores.toDF("source", "score").hint("broadcast" if broadcast else "shuffle_hash")

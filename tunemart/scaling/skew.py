@@ -20,18 +20,18 @@ def split_hot_groups(
     every row lands in exactly one of the two parts, together with the rest of its group. The
     second part is ``None`` when no group is hot.
     """
-    group = F.xxhash64(*key)
+    grouped = rows.withColumn("_group", F.xxhash64(*key))
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
     hottest = (
-        rows.select(group.alias("group"))
+        grouped.select("_group")
         .sample(fraction=fraction, seed=0)
-        .groupBy("group")
+        .groupBy("_group")
         .count()
-        .filter(F.col("count") > limit * fraction)
+        .filter(f"count > {limit * fraction}")
         .orderBy(F.desc("count"))
         .take(MAX_HOT_GROUPS)
     )
     if not hottest:
         return rows, None
-    is_hot = group.isin([row["group"] for row in hottest])
-    return rows.filter(~is_hot), rows.filter(is_hot)
+    is_hot = F.expr(f"_group IN ({', '.join(f'{group}L' for group, _ in hottest)})")
+    return grouped.filter(~is_hot).drop("_group"), grouped.filter(is_hot).drop("_group")

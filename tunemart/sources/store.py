@@ -101,6 +101,10 @@ class TableStore:
         """The stored size of the table."""
         return self.files.size_bytes(self._readable_path(table))
 
+    def size_mib(self, table: Table) -> float:
+        """The stored size in mebibytes, to three decimals."""
+        return round(self.size_bytes(table) / 2**20, 3)
+
     def read(self, table: Table, parts: Sequence[int] | None = None) -> DataFrame:
         """The published table, or some parts of it. Raises ``FileNotFoundError`` if absent."""
         path = self._readable_path(table)
