@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
 from tests.samples import DAY
+from tunemart.concurrency import run_together
+from tunemart.frames import differences
 from tunemart.scaling import graphs, ranking
-from tunemart.scaling.concurrency import run_together
-from tunemart.scaling.frames import differences
-from tunemart.scaling.skew import split_hot_groups
+from tunemart.scaling.skew import lookup, split_hot_groups
 from tunemart.scaling.timelines import as_of_join, with_neighbour
 
 
@@ -24,6 +24,18 @@ def test_a_group_with_a_third_of_the_rows_is_found(spark):
     assert split_hot_groups(ordinary, ["key"], limit=2_000)[1] is None
 
 
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    events = session.range(0, 40_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id, 0) key")
+    joined = lookup(events, events.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 40_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_ranks_run_on_across_partitions(spark, many_partitions):
     scores = spark.range(5_000).selectExpr("id", "if(id % 3 = 0, 0, hash(id) % 50) AS score")
     ranked = rows(ranking.with_rank(scores, F.desc("score"), "id"), "rank", "id", "ranked_rows")

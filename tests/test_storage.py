@@ -11,7 +11,7 @@ from tests.compare import assert_same, rows
 from tests.samples import arrow_table, listen
 from tests.stops import Stopped, stop_at_move
 from tunemart import MissingColumnsError
-from tunemart.scaling.concurrency import run_together
+from tunemart.concurrency import run_together
 from tunemart.schema import EVENT_SCHEMA
 from tunemart.sources import scratch
 from tunemart.sources.csv_files import export_csv, read_csv

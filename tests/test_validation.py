@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.samples import burst, listen
 from tunemart import CheckFailedError, MissingColumnsError
+from tunemart.concurrency import run_together
 from tunemart.operators import cleaning, invariants, playback, reconciliation
 from tunemart.plans import gates, mart_versions, validation
 from tunemart.queries import inputs
 from tunemart.queries.validation import check_mart_contracts
-from tunemart.scaling.concurrency import run_together
 from tunemart.sources import tables
 from tunemart.sources.scratch import checkpoint
 

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.concurrency import run_together
 from tunemart.functions import events as ev
 from tunemart.functions.general import total_of
 from tunemart.functions.measures import measures
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.concurrency import run_together
 from tunemart.sources.scratch import checkpoint, materialize
 
 HABITS = ("organic_listen_ratio", "completion_rate", "short_listen_rate")

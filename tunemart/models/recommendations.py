@@ -16,8 +16,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.scaling.concurrency import run_together
-from tunemart.scaling.frames import spread, stack
+from tunemart.concurrency import run_together
+from tunemart.frames import spread, stack
 from tunemart.scaling.ranking import with_rank
 from tunemart.schema import PAIR_KEY
 from tunemart.sources.scratch import checkpoint, materialize

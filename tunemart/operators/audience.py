@@ -12,7 +12,7 @@ from tunemart.functions.general import named, rate, sum_if
 from tunemart.functions.labels import segment_of
 from tunemart.functions.measures import measures
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.calendar import with_quiet_days
+from tunemart.scaling.days import with_quiet_days
 
 # The number of days that each count of active users looks back over.
 ACTIVITY_SPANS = {"dau": 1, "wau": 7, "mau": 30}

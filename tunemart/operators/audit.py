@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import literal_table, side_by_side, stack, stack_labelled
 from tunemart.functions import events as ev
 from tunemart.functions.general import named, rows_of, sum0, sum_if, total_of
 from tunemart.functions.validity import is_invalid
 from tunemart.operators.cleaning import binned_events, dedup_events
 from tunemart.operators.quality import fault_counts
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.frames import literal_table, side_by_side, stack, stack_labelled
 from tunemart.schema import EVENT_COLUMNS
 
 REMOVAL_REASONS = ("duplicate", "invalid", "bot")

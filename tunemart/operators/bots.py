@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.general import rate
 from tunemart.operators.cleaning import bot_users
 from tunemart.scaling.graphs import connected_components
+from tunemart.scaling.skew import lookup
 from tunemart.schema import PAIR_KEY
 from tunemart.sources.scratch import materialize
 
@@ -43,7 +44,7 @@ def bot_rings(binned: DataFrame) -> DataFrame:
     """
     pushes = materialize(binned.filter("is_bot_session").groupBy(*PAIR_KEY).count())
     first_pushers = pushes.groupBy("item_id").agg(F.min("uid").alias("b"))
-    links = pushes.join(first_pushers, "item_id").select(F.col("uid").alias("a"), "b")
+    links = lookup(pushes, first_pushers, "item_id").select(F.col("uid").alias("a"), "b")
     members = connected_components(links).toDF("uid", "ring_id")
     placed = pushes.join(members, "uid", "left").withColumn("ring_id", F.coalesce("ring_id", "uid"))
     rings = placed.groupBy("ring_id").agg(
@@ -52,7 +53,7 @@ def bot_rings(binned: DataFrame) -> DataFrame:
         F.sum("count").alias("ring_rows"),
     )
     accounts = placed.select("uid", "ring_id").distinct()
-    return accounts.join(rings, "ring_id").select("uid", *rings.columns)
+    return lookup(accounts, rings, "ring_id").select("uid", *rings.columns)
 
 
 def human_events(binned: DataFrame, wanted: Column) -> DataFrame:

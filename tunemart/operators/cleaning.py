@@ -11,13 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.concurrency import run_together
 from tunemart.functions import events as ev
 from tunemart.functions import packing
 from tunemart.functions.general import or_false
 from tunemart.functions.validity import is_valid
 from tunemart.operators.playback import length_p99, with_playback
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.concurrency import run_together
 from tunemart.scaling.skew import split_hot_groups
 from tunemart.schema import BIN_KEY, EVENT_COLUMNS
 from tunemart.sources.scratch import materialize

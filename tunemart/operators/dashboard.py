@@ -5,10 +5,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.frames import stack_labelled, with_every_label
 from tunemart.functions import events as ev
 from tunemart.functions.general import named, rate, rows_of, share_of_total, sum_if
 from tunemart.rules import WEEK_DAYS
-from tunemart.scaling.frames import stack_labelled, with_every_label
 from tunemart.scaling.ranking import linear_quantile, with_positions
 from tunemart.schema import EVENT_TYPES, SEGMENTS, TIERS
 from tunemart.sources.scratch import checkpoint

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.general import all_of, named, or_false, rows_of
 from tunemart.operators.preferences import BEFORE_LOG, is_family
-from tunemart.scaling.calendar import with_quiet_days
+from tunemart.scaling.days import with_quiet_days
+from tunemart.scaling.skew import lookup
 from tunemart.scaling.timelines import as_of_join, with_neighbour
 from tunemart.schema import PAIR_KEY, REVERSALS, STATE_KEY
 
@@ -39,7 +40,7 @@ def state_as_of(requests: DataFrame, daily_snapshot: DataFrame) -> DataFrame:
     in_span = (day >= F.col("valid_from_day")) & ~or_false(day >= F.col("valid_to_day"))
     is_complete = all_of(F.isnotnull(name) for name in (*PAIR_KEY, "as_of_day"))
     answers = {name: F.when(is_complete, or_false(name)) for name in ("is_liked", "is_disliked")}
-    return requests.join(spans, same_pair & in_span, "left").select(
+    return lookup(requests, spans, same_pair & in_span, "left").select(
         *requests.columns, *named(answers), "last_state_timestamp"
     )
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import side_by_side, stack
 from tunemart.functions.general import all_of, ndv, null_cells, or_false, sum0, sum_if
 from tunemart.operators.marts import like_events
 from tunemart.operators.preferences import history_faults
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.frames import side_by_side, stack
 from tunemart.schema import BIN_KEY, EVENT_COLUMNS, LIKE_COLUMNS
 from tunemart.sources.logs import require_columns
 

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import stack
 from tunemart.functions import events as ev
 from tunemart.functions.general import named, rows_of, sum_if
 from tunemart.functions.measures import measure, measures
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.frames import stack
 from tunemart.scaling.ranking import (
     linear_quantile,
     nearest_position,

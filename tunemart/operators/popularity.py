@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.frames import stack
 from tunemart.functions import events as ev
 from tunemart.functions.general import clip, rate, share_of_total
 from tunemart.functions.labels import top_count
 from tunemart.functions.measures import CENTISECONDS_PER_HOUR, measures
 from tunemart.operators.marts import assign_content_tier, assign_segment
 from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, Rules
-from tunemart.scaling.frames import stack
 from tunemart.scaling.ranking import with_positions
 from tunemart.schema import PAIR_KEY
 from tunemart.sources.scratch import materialize

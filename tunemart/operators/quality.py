@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import row_count, side_by_side
 from tunemart.functions import events as ev
 from tunemart.functions.general import any_of, named, ndv, rows_of, sum0, sum_if
 from tunemart.functions.validity import fault_flags
@@ -12,7 +13,6 @@ from tunemart.operators.cleaning import dedup_events
 from tunemart.operators.playback import LENGTH, RATIO, long_listens
 from tunemart.operators.preferences import history_faults, is_family, state_actions
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.frames import row_count, side_by_side
 from tunemart.scaling.ranking import nearest_quantile, rows_of_leaders, with_positions
 from tunemart.schema import ACTIONS, BIN_KEY, PAIR_KEY, REVERSALS
 

@@ -12,6 +12,7 @@ from tunemart.functions.general import or_false
 from tunemart.functions.measures import measures
 from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, Rules
 from tunemart.scaling.graphs import page_rank
+from tunemart.scaling.skew import lookup
 from tunemart.sources.scratch import materialize
 
 _SESSION_SUMS = ("listens", "short_listens", "organic_listens", "centiseconds")
@@ -47,8 +48,8 @@ def next_track_counts(steps: DataFrame) -> DataFrame:
         )
     )
     totals = pairs.groupBy("item_id").agg(F.sum("transitions").alias("total"))
-    probability = F.col("transitions") / F.col("total")
-    return pairs.join(totals, "item_id").select(*pairs.columns, probability.alias("probability"))
+    probability = (F.col("transitions") / F.col("total")).alias("probability")
+    return lookup(pairs, totals, "item_id").select(*pairs.columns, probability)
 
 
 def track_flow_rank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -64,24 +65,10 @@ def listening_sessions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     Sessions are first cut within days. Only the pieces that come within a gap of midnight can
     belong to something longer, and only they are shuffled again, to be joined up.
     """
-    gap = rules.session_gap_seconds
-    in_day = Window.partitionBy("uid", "day").orderBy("timestamp")
-    listens = ordered_listens(clean).withColumn("day", ev.day_of())
-    start, end = F.col("start") % DAY_SECONDS, F.col("end") % DAY_SECONDS
-    tracks_at_border = F.when((start < gap) | (end >= DAY_SECONDS - gap), F.col("tracks"))
-    pieces = materialize(
-        _with_run_start(listens, in_day, "timestamp", "timestamp", gap, "start")
-        .groupBy("uid", "day", "start")
-        .agg(
-            F.max("timestamp").alias("end"),
-            *measures(rules, *_SESSION_SUMS),
-            # The sync limit per timestamp bounds what one user can play in a day.
-            F.collect_set("item_id").alias("tracks"),
-        )
-        .withColumns({"unique_items": F.size("tracks"), "tracks": tracks_at_border})
-    )
-    whole = pieces.filter(F.isnull("tracks")).drop("day", "tracks")
-    return whole.unionByName(_join_pieces(pieces.filter(F.isnotnull("tracks")), gap)).select(
+    pieces = materialize(_daily_pieces(ordered_listens(clean), rules))
+    whole = pieces.filter(F.isnull("item_id")).drop("day", "item_id")
+    joined = _join_pieces(pieces.filter(F.isnotnull("item_id")), rules.session_gap_seconds)
+    return whole.unionByName(joined).select(
         "uid",
         F.col("start").alias("session_start"),
         F.col("end").alias("session_end"),
@@ -93,19 +80,40 @@ def listening_sessions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
+def _daily_pieces(listens: DataFrame, rules: Rules) -> DataFrame:
+    """Sessions cut off at midnight. One that may go on beyond it keeps a row per ``item_id``."""
+    gap = rules.session_gap_seconds
+    day = Window.partitionBy("uid", "day")
+    in_order = day.orderBy("timestamp")
+    dated = listens.withColumn("day", ev.day_of())
+    pieces = _with_run_start(dated, in_order, "timestamp", "timestamp", gap, "start")
+    starts_early = F.col("start") % DAY_SECONDS < gap
+    is_last = F.col("start") == F.max("start").over(day)
+    ends_late = is_last & (F.max("timestamp").over(day) % DAY_SECONDS >= DAY_SECONDS - gap)
+    return (
+        pieces.withColumn("border_item", F.when(starts_early | ends_late, F.col("item_id")))
+        .groupBy("uid", "day", "start", "border_item")
+        .agg(
+            F.max("timestamp").alias("end"),
+            F.count_distinct("item_id").alias("unique_items"),
+            *measures(rules, *_SESSION_SUMS),
+        )
+        .withColumnRenamed("border_item", "item_id")
+    )
+
+
 def _join_pieces(pieces: DataFrame, gap: int) -> DataFrame:
     """Merge pieces into sessions. Only their times, two rows per user and day, are put in order."""
+    spans = pieces.groupBy("uid", "start").agg(F.max("end").alias("end"))
     per_user = Window.partitionBy("uid").orderBy("start")
-    owners = _with_run_start(pieces, per_user, "start", "end", gap, "session")
-    owned = pieces.join(owners.select("uid", "start", "session"), ["uid", "start"])
-    once = F.col("position") == 0
+    owners = _with_run_start(spans, per_user, "start", "end", gap, "session").drop("end")
     return (
-        owned.select("*", F.posexplode("tracks").alias("position", "item_id"))
+        pieces.join(owners, ["uid", "start"])
         .groupBy("uid", F.col("session").alias("start"))
         .agg(
             F.max("end").alias("end"),
             F.count_distinct("item_id").alias("unique_items"),
-            *(F.sum(F.when(once, F.col(name))).alias(name) for name in _SESSION_SUMS),
+            *(F.sum(name).alias(name) for name in _SESSION_SUMS),
         )
     )
 

@@ -10,9 +10,9 @@ per signature, where it takes just a handful of them to fill every top list.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import spread
 from tunemart.functions import events as ev
 from tunemart.functions.general import rows_of
-from tunemart.scaling.frames import spread
 from tunemart.scaling.ranking import top_per_group
 from tunemart.schema import PAIR_KEY
 from tunemart.sources.scratch import materialize
@@ -29,7 +29,7 @@ def co_liked_tracks(events: DataFrame, k: int = 10, heavy_likes: int = 1_000) ->
     Users who like more than ``heavy_likes`` tracks are heavy. That tunes execution only.
     """
     likes = materialize(events.filter(ev.is_like()).select(*PAIR_KEY).distinct())
-    users = likes.groupBy("uid").count()
+    users = materialize(likes.groupBy("uid").count())
     heaviest = users.filter(F.col("count") > heavy_likes).orderBy(F.desc("count"), "uid")
     heavy = [row["uid"] for row in heaviest.take(SIGNATURE_BITS)]
     bit = F.coalesce(*(F.when(F.col("uid") == u, 1 << i) for i, u in enumerate(heavy)), F.lit(0))

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import stack_labelled
 from tunemart.functions import events as ev
 from tunemart.functions.general import rows_of
 from tunemart.operators.playback import LENGTH, RATIO
 from tunemart.rules import WEEK_DAYS
-from tunemart.scaling.frames import stack_labelled
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 KiB per sketch.
 _HLL_BITS = 14

@@ -5,12 +5,12 @@ A layer that has invariants is staged, checked as stored, and published only if
 
 from pyspark.sql import DataFrame
 
+from tunemart.concurrency import run_together
+from tunemart.frames import side_by_side
 from tunemart.operators import audit, cleaning, enrichment, preferences, quality
 from tunemart.operators.playback import length_p99
 from tunemart.plans import gates
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.concurrency import run_together
-from tunemart.scaling.frames import side_by_side
 from tunemart.sources import tables
 from tunemart.sources.store import TableStore
 

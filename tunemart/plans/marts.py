@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.concurrency import run_together
+from tunemart.frames import row_count, side_by_side, stack_labelled
 from tunemart.functions import events as ev
 from tunemart.functions.general import named, sum0, sum_if
 from tunemart.operators import dashboard, marts
 from tunemart.plans import gates
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.concurrency import run_together
-from tunemart.scaling.frames import row_count, side_by_side, stack_labelled
 from tunemart.schema import SEGMENTS
 from tunemart.sources import tables
 from tunemart.sources.logs import scan_events, scan_interactions

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.concurrency import run_together
 from tunemart.operators import audit, bots, cleaning, enrichment, playback
 from tunemart.plans import layers
 from tunemart.queries import inputs
-from tunemart.scaling.concurrency import run_together
 from tunemart.schema import EVENT_COLUMNS
 from tunemart.sources import tables
 

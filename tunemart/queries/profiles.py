@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.frames import stack_labelled
 from tunemart.operators import cleaning, playback, profiling, sketches
 from tunemart.queries import inputs
-from tunemart.scaling.frames import stack_labelled
 from tunemart.sources import tables
 
 

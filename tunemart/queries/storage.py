@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.frames import stack_labelled
 from tunemart.operators import cleaning
 from tunemart.plans import export
 from tunemart.plans.marts import publish_marts, stage_marts
 from tunemart.queries import inputs
-from tunemart.scaling.frames import stack_labelled
 from tunemart.schema import EVENT_COLUMNS
 from tunemart.sources import csv_files, logs, tables
 from tunemart.sources import store as storage

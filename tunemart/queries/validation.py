@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.concurrency import run_together
+from tunemart.frames import stack_labelled
 from tunemart.operators import cleaning, invariants, marts, playback, preferences, reconciliation
 from tunemart.plans import layers, validation
 from tunemart.plans.mart_versions import VERSIONS
 from tunemart.queries import inputs
-from tunemart.scaling.concurrency import run_together
-from tunemart.scaling.frames import stack_labelled
 from tunemart.sources import tables
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import spread
 from tunemart.functions.general import rows_of
-from tunemart.scaling.frames import spread
+from tunemart.scaling.skew import lookup
 from tunemart.sources.scratch import checkpoint, materialize
 
 # Up to this many nodes, their scores (16 bytes each) are broadcast instead of shuffled.
@@ -73,7 +74,7 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Re-attach each link's high end to the lowest neighbour of its low end."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    moved = links.join(lowest, "low", "left")
+    moved = lookup(links, lowest, "low", "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
@@ -81,7 +82,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(node, "lowest").toDF("high", "low").distinct()
+    return lookup(links, lowest, "high").select(node, "lowest").toDF("high", "low").distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

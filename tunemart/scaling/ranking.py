@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemart.scaling.frames import matching
+from tunemart.frames import matching
 from tunemart.sources.scratch import checkpoint
 
 

@@ -1,10 +1,12 @@
-"""Finding the groups that are too large for one task."""
+"""Dealing with keys that have too many rows for one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.sources.scratch import materialize
+
 # The sample is sized so that a group at the limit shows about this many rows in it.
 SAMPLED_ROWS_AT_LIMIT = 20
 # Should more groups be hot, those left over each hold under 1/100,000 of the rows.
@@ -35,3 +37,15 @@ def split_hot_groups(
         return rows, None
     is_hot = F.expr(f"_group IN ({', '.join(f'{group}L' for group, _ in hottest)})")
     return grouped.filter(~is_hot).drop("_group"), grouped.filter(is_hot).drop("_group")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have a hot key to a derived table with few rows per key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which a table
+    just aggregated or windowed by the join key does not. Writing the table out first mends that.
+    It also tells Spark the table's size, so a small one is broadcast and the rows stay in place.
+    """
+    return rows.join(materialize(table), on, how)

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.frames import stack
 from tunemart.functions.events import day_of
 from tunemart.functions.general import any_of
-from tunemart.scaling.frames import stack
+from tunemart.scaling.skew import lookup
 
 
 def with_neighbour(
@@ -67,7 +68,8 @@ def _opening_values(
     asked: DataFrame, changes: DataFrame, key: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:
     """For each key and day in use, the values carried in from earlier days, if there are any."""
-    asked_days = asked.select(*key, "_day").join(changes, list(key), "left_semi")
+    changing = changes.select(*key).distinct()
+    asked_days = lookup(asked.select(*key, "_day"), changing, list(key), "left_semi")
     closing = [F.max_by(v, F.when(F.isnotnull(v), F.col(time))).alias(v) for v in values]
     earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -20,8 +20,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.frames import not_matching
 from tunemart.rules import WEEK_SECONDS
-from tunemart.scaling.frames import not_matching
 from tunemart.sources.filesystem import FileSystem
 from tunemart.sources.logs import read_parquet
 
@@ -55,6 +55,13 @@ class Table:
         """The same table, spread over a fixed number of parts. A large part has many files."""
         return replace(self, partitioning=f"pmod(xxhash64({', '.join(columns)}), {parts})")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows for writing: sorted, or with one task per small part and many per large."""
+        if self.partitioning:
+            parted = rows.withColumn(PARTITION_COLUMN, F.expr(self.partitioning))
+            return parted.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
+        return rows.orderBy(*self.sort_columns()) if self.order else rows
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that rows belong to: one number per subfolder."""
         return sorted(row[0] for row in rows.selectExpr(self.partitioning).distinct().collect())
@@ -130,7 +137,7 @@ class TableStore:
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a new version of a table without publishing it, and return it for inspection."""
-        self._write(table, rows, self.begin(table))
+        self._write(table, table.arrange(rows), self.begin(table))
         return self._read_like(rows, self.staging_path(table))
 
     def begin(self, table: Table) -> str:
@@ -151,7 +158,7 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a partitioned table, without shuffling them or rewriting what it holds."""
-        self._write(table, rows, self.begin(table), rebalance=False)
+        self._write(table, rows, self.begin(table))
         self._complete(table, _Change.ADD_FILES if self.exists(table) else _Change.REPLACE_TABLE)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
@@ -162,38 +169,26 @@ class TableStore:
         parts is rewritten whole.
         """
         staging = self.begin(table)
-
-        def merged(parts: Sequence[int] | None = None) -> DataFrame:
-            return not_matching(self.read(table, parts), keys).unionByName(rows)
-
         if not self.exists(table):
             self._replace(table, rows)
         elif not (table.partitioning and self._part_folders(self.path(table))):
-            self._replace(table, merged())
+            self._replace(table, not_matching(self.read(table), keys).unionByName(rows))
         elif parts := table.parts_of(keys):
-            self._write(table, merged(parts), staging, parts)
+            # The rows that stay are read part by part, so only the new ones need arranging.
+            kept = not_matching(self.read(table, parts), keys)
+            self._write(table, kept.unionByName(table.arrange(rows)), staging, parts)
             self._complete(table, _Change.REPLACE_PARTS)
 
     def _replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, self.begin(table))
+        self._write(table, table.arrange(rows), self.begin(table))
         self.commit(table)
 
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        path: str,
-        parts: Sequence[int] = (),
-        rebalance: bool = True,
-    ) -> None:
+    def _write(self, table: Table, rows: DataFrame, path: str, parts: Sequence[int] = ()) -> None:
         """Write rows in the table's layout. The given ``parts`` get a file even without rows."""
         if not table.partitioning:
-            write_layer(rows.orderBy(*table.sort_columns()) if table.order else rows, path)
+            write_layer(rows, path)
             return
         parted = rows.withColumn(PARTITION_COLUMN, F.expr(table.partitioning))
-        if rebalance:
-            # This gives small parts one file each, and splits large ones over many tasks.
-            parted = parted.hint("rebalance", PARTITION_COLUMN)
         write_layer(parted, path, [PARTITION_COLUMN])
         written = self._part_folders(path)
         # A table without any rows still needs one file, to have a schema.

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunemart.concurrency import run_together
 from tunemart.functions.validity import is_invalid
 from tunemart.operators import cleaning
 from tunemart.operators.increments import unseen_events
 from tunemart.operators.playback import with_playback
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.concurrency import run_together
 from tunemart.schema import BIN_KEY, EVENT_COLUMNS
 from tunemart.sources.scratch import materialize
 from tunemart.sources.store import Table, TableStore

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunemart.frames import matching
 from tunemart.functions import events as ev
 from tunemart.functions.general import rate
 from tunemart.functions.measures import CENTISECONDS_PER_HOUR, measures
 from tunemart.operators import cleaning
 from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, HOUR_SECONDS, Rules
-from tunemart.scaling.frames import matching
 from tunemart.schema import EVENT_COLUMNS
 from tunemart.sources.scratch import materialize
 from tunemart.sources.store import Table, TableStore

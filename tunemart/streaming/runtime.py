@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tunemart.scaling.frames import matching
+from tunemart.frames import matching
 from tunemart.sources.filesystem import FileSystem
 from tunemart.sources.logs import read_parquet, require_columns
 from tunemart.sources.scratch import materialize, scratch_scope
