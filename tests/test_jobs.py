@@ -128,3 +128,6 @@ def test_deliveries_update_the_output_of_a_batch(spark, finished, store, odd_dir
     rebuilt = cleaning.clean_rows(inputs.raw(spark, odd_dir).unionByName(accepted))
     assert_same(store.read(tables.CLEAN).select(rebuilt.columns), rebuilt)
     assert sum(n for (n,) in rows(store.read(tables.DAILY_MART), "total_events")) == rebuilt.count()
+    upserted = store.read(tables.STATE_LATEST).toArrow()
+    assert cli.main(["build-state", "--output-dir", store.root]) == 0
+    assert_same(upserted, store.read(tables.STATE_LATEST))

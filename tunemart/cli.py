@@ -8,7 +8,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.errors import CheckFailedError, MissingColumnsError
-from tunemart.plans import batch, deliveries, export, marts, validation
+from tunemart.plans import batch, deliveries, export, layers, marts, validation
 from tunemart.plans.mart_versions import VERSIONS
 from tunemart.queries.catalogue import QUERIES
 from tunemart.rules import Rules
@@ -55,6 +55,12 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return batch.run_pipeline(spark, args.input, args.output_dir, args.rules, args.by_week)
 
 
+def _build_state(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild the transitions and both snapshots from the clean layer in the same folder."""
+    store = TableStore(spark, args.output_dir)
+    return marts.describe(layers.build_preference_state(store, args.rules))
+
+
 def _build_marts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the four marts of a stored clean layer."""
     return marts.build_marts(spark, args.input, args.output_dir, args.period_seconds, args.rules)
@@ -133,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(_run, "--input", "--output-dir")
     options.add_argument("--by-week", action="store_true", help="store the clean layer by week")
+    add(_build_state, "--output-dir")
     options = add(_build_marts, "--input", "--output-dir")
     options.add_argument("--period-seconds", type=int, default=marts.MART_COMMAND_PERIOD_SECONDS)
     add(_build_like_marts, "--input", "--output-dir")

@@ -51,6 +51,18 @@ def row_count(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
+def with_distinct_count(totals: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """Add the number of distinct partners that each key has in two-column ``pairs``.
+
+    Inside the aggregation that made ``totals``, a distinct count would shuffle all its other
+    measures once per pair. Null counts as a key and as a partner.
+    """
+    key = pairs.columns[0]
+    counts = pairs.distinct().groupBy(key).count().toDF("_key", name)
+    joined = totals.join(counts, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.drop("_key").fillna(0, name)
+
+
 def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that differ between two versions of a keyed table.
 

@@ -7,6 +7,7 @@ only likes and so also work on the likes-only log.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import with_distinct_count
 from tunemart.functions import events as ev
 from tunemart.functions.labels import segment_of, tier_of
 from tunemart.functions.measures import measure, measures
@@ -87,7 +88,7 @@ def mart_user_segments(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     counts = (*_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", "organic_likes", "algo_likes")
     figures = (*counts, *_PLAYED, "completion_rate", "organic_listen_ratio")
     users = source.groupBy("uid").agg(*measures(rules, "total_events", *figures))
-    users = _with_distinct_count(users, source.select("uid", "item_id"), "unique_items")
+    users = with_distinct_count(users, source.select("uid", "item_id"), "unique_items")
     return assign_segment(users.select("uid", "total_events", "unique_items", *figures), rules)
 
 
@@ -100,10 +101,16 @@ def mart_content_health(source: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         *measures(rules, "completion_rate", "short_listen_rate"),
         measure(rules, "organic_listen_ratio").alias("organic_ratio"),
     )
-    heard = _with_distinct_count(items, source.filter(listen).select("item_id", "uid"), "listeners")
+    heard = with_distinct_count(items, source.filter(listen).select("item_id", "uid"), "listeners")
     return assign_content_tier(heard.select("item_id", "listeners", *items.columns[1:]), rules)
 
 
+def user_segments(events: DataFrame, *extra: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per user: likes, segment and any ``extra`` measures, without the user mart's full cost."""
+    users = events.groupBy("uid").agg(*measures(rules, "total_likes", "organic_likes", *extra))
+    return assign_segment(users, rules)
+
+
 def content_tiers(events: DataFrame, *extra: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per track: likes, tier and any ``extra`` measures, without the content mart's full cost."""
     items = events.groupBy("item_id").agg(*measures(rules, "total_likes", *extra))
@@ -141,13 +148,3 @@ def mart_content_health_v1(source: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         .agg(F.count("*").alias("total_likes"), F.avg("is_organic").alias("organic_ratio"))
     )
     return assign_content_tier(items, rules)
-
-
-def _with_distinct_count(totals: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
-    """Add the number of distinct partners that each key has in two-column ``pairs``.
-
-    Inside the main aggregation, a distinct count would shuffle all other measures once per pair.
-    """
-    key = pairs.columns[0]
-    counts = pairs.distinct().groupBy(key).agg(F.count("*").alias(name))
-    return totals.join(counts, key, "left").fillna(0, name)

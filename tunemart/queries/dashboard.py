@@ -20,12 +20,12 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and share of each user segment."""
-    return dashboard.segment_shares(marts.mart_user_segments(inputs.mart_input(spark, data_dir)))
+    return dashboard.segment_shares(marts.user_segments(inputs.clean(spark, data_dir)))
 
 
 def segment_completion_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the completion rates in each segment."""
-    users = marts.mart_user_segments(inputs.mart_input(spark, data_dir))
+    users = marts.user_segments(inputs.clean(spark, data_dir), "completion_rate")
     return dashboard.segment_completion_box(users)
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.functions.measures import measures
 from tunemart.operators import marts
 from tunemart.plans import batch
 from tunemart.plans import marts as jobs
@@ -89,8 +88,7 @@ def like_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean user's likes and segment, as a slim lookup table."""
-    likes = measures(DEFAULT_RULES, "total_likes", "organic_likes")
-    return marts.assign_segment(inputs.clean(spark, data_dir).groupBy("uid").agg(*likes))
+    return marts.user_segments(inputs.clean(spark, data_dir))
 
 
 def assign_content_tier(spark: SparkSession, data_dir: str) -> DataFrame:
