@@ -1,10 +1,11 @@
 """Tracks that the same people like: the exact nearest neighbours by Jaccard similarity.
 
 Counting shared likers user by user costs the square of each user's likes, which a shared account
-with a large part of the catalogue makes unaffordable. The heaviest accounts therefore never pair
-their tracks. Each gets one bit in a track's ``signature``, and the heavy likers that two tracks
-share are the bits that their signatures share. Tracks that share *only* heavy likers are found
-per signature, where it takes just a handful of them to fill every top list.
+with a large part of the catalogue makes unaffordable. The heaviest accounts are therefore left
+out of that count. Each gets one bit in a track's ``signature``, and the heavy likers that two
+tracks share are the bits that their signatures share. Tracks that share *only* heavy likers are
+found per signature, where a handful of them fill every top list. That work is quadratic in the
+different signatures, of which a few heavy accounts make few however many tracks they like.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from tunemart.frames import spread
 from tunemart.functions import events as ev
 from tunemart.functions.general import rows_of
 from tunemart.scaling.ranking import top_per_group
+from tunemart.scaling.skew import lookup
 from tunemart.schema import PAIR_KEY
 from tunemart.sources.scratch import materialize
 
@@ -90,19 +92,15 @@ def _pairs_through_heavy_users(tracks: DataFrame, k: int) -> DataFrame:
     positions = F.sequence(F.lit(0), F.lit(SIGNATURE_BITS - 1))
     bits = F.explode(F.filter(positions, lambda position: F.getbit("signature", position) == 1))
     contenders = top_per_group(signed, ["signature"], ["likers", "item_id"], k + 1)
-    overlaps = (
-        signed.select("signature")
-        .distinct()
-        .withColumn("bit", bits)
-        .join(_as_other(contenders.withColumn("bit", bits), "bit"), "bit")
-        .filter(_heavy_shared() >= MIN_SHARED_USERS)
-        .drop("bit")
-        .distinct()
-    )
+    signatures = spread(signed.select("signature").distinct(), "signature").withColumn("bit", bits)
+    met = lookup(signatures, _as_other(contenders.withColumn("bit", bits), "bit"), "bit")
+    # Two signatures meet once per shared bit. Keeping the lowest spares a shuffle of the pairs.
+    at_lowest_bit = F.expr("(signature & other_signature & (shiftleft(1L, bit) - 1)) = 0")
+    overlaps = met.filter(at_lowest_bit & (_heavy_shared() >= MIN_SHARED_USERS))
     order = ["other_likers", "other_item_id"]
     closest = top_per_group(overlaps, ["signature", _heavy_shared()], order, k + 1)
     return (
-        signed.join(closest, "signature")
+        lookup(signed, closest, "signature")
         .filter("item_id != other_item_id")
         .select(*_pair_columns(), _heavy_shared().alias("shared_users"))
     )
