@@ -33,6 +33,18 @@ class FileSystem:
         """Create an empty file."""
         self._fs.createNewFile(self._path(path))
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file at a path that is still free."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
         if self.exists(target):
