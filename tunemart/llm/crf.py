@@ -74,7 +74,7 @@ class CRF:
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The exact best path through ``emissions[tag, position]``, entered from tag 0.
+    """The exact best path through ``emissions[tag, position]``, between two positions of tag 0.
 
     The chain is folded into stretches that advance side by side, so there are only about as many
     steps as the square root of its length. A first sweep scores each stretch for every tag before
@@ -133,6 +133,6 @@ def _only_first(n_tags: int) -> np.ndarray:
 
 
 def _fold(values: np.ndarray, length: int, filler: np.ndarray) -> np.ndarray:
-    """Turn ``[tag, position]`` into ``[step, tag, stretch]``, filling up the last stretch."""
-    padded = np.hstack([values, filler[:, None].repeat(-values.shape[1] % length, axis=1)])
+    """Turn ``[tag, position]`` into ``[step, tag, stretch]``, with at least one filler at the end."""
+    padded = np.hstack([values, filler[:, None].repeat(length - values.shape[1] % length, axis=1)])
     return np.ascontiguousarray(padded.reshape(len(values), -1, length).transpose(2, 0, 1))
