@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import lru_cache, reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ _HOSTS_IN_MEMORY = 1_000
 _PARTS_PER_MERGE = 1_000
 _PAGES_PER_TRIM = 32
 
+# A fixed text that fewer of the pages have is more likely a stock phrase than template.
+_TEMPLATE_SHARE = 0.25
 _MOSTLY_LINKS = 0.7
 _RUNNING_TEXT = frozenset({TEXT, *"p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th tr".split()})
 _FLOW = _RUNNING_TEXT - {"td", "tr"} | {GROUP, "ul", "ol", "dl", "figure"}
@@ -37,6 +40,12 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _TAG_BONUS, _WORD_BONUS = (4, 500), (2, 100)
 
 
+class _Context(NamedTuple):
+    page_chars: int
+    host_pages: int
+    in_content: bool
+
+
 @dataclass(slots=True)
 class _Region:
     """A part of a page that may be article, weighed by the host's mean text in its slots."""
@@ -110,7 +119,8 @@ def extract_main_text(
 def main_text(html: str, wrapper: Term | None = None) -> str:
     """The article of one page."""
     page, blocks = wrappers.parse_page(html)
-    parts = _regions(page, wrapper or page, page.chars, in_content=False)
+    wrapper = wrapper or page
+    parts = _regions(page, wrapper, _Context(page.chars, wrapper.pages, in_content=False))
     chosen = _article(page, parts, page.chars)
     return " ".join(blocks[block] for block in sorted(chain(*(part.blocks() for part in chosen))))
 
@@ -158,7 +168,7 @@ def _generalise_within_bounds(wrapper: Term, other: Term) -> Term:
     return wrapper
 
 
-def _regions(parent: Term, model: Term, page_chars: int, in_content: bool) -> list[_Region]:
+def _regions(parent: Term, model: Term, context: _Context) -> list[_Region]:
     """Match a page's terms against the wrapper's, and leave out template, menus and clutter."""
     regions = []
     for known, term in wrappers.align(model.children, parent.children):
@@ -166,13 +176,15 @@ def _regions(parent: Term, model: Term, page_chars: int, in_content: bool) -> li
             continue
         known, tag = known or term, term.start.tag
         if tag == TEXT:
-            if len(known.witnesses) < WITNESSES or known.repeated or model.repeated:
+            is_common = known.pages >= _TEMPLATE_SHARE * context.host_pages
+            if len(known.witnesses) < WITNESSES or not is_common or model.repeated:
                 weight = (known.chars - known.link_chars) / known.pages
                 regions.append(_Region(term, [], weight, has_headline=False))
             continue
-        if _is_clutter(term, page_chars, in_content):
+        if _is_clutter(term, context):
             continue
-        parts = _regions(term, known, page_chars, in_content or tag in _CONTENT_TAGS)
+        within = context._replace(in_content=True) if tag in _CONTENT_TAGS else context
+        parts = _regions(term, known, within)
         weight = sum(part.weight for part in parts)
         has_headline = tag == "h1" or any(part.has_headline for part in parts)
         if tag in _CONTENT_TAGS:
@@ -194,16 +206,16 @@ def _is_menu(known: Term, tag: str, parts: list[_Region]) -> bool:
     return only_titles or links > _MOSTLY_LINKS * sum(part.term.chars for part in parts)
 
 
-def _is_clutter(term: Term, page_chars: int, in_content: bool) -> bool:
+def _is_clutter(term: Term, context: _Context) -> bool:
     """Whether an element is named as clutter, and is no mere layout frame around the article."""
     tag, words, _ = term.start
     if tag not in CLUTTER_TAGS and words.isdisjoint(CLUTTER_WORDS):
         return False
     inside = {inner.start.tag for inner in term.walk()}
-    if {tag} & CLUTTER_TAGS | words & CLUTTER_WORDS == {"header"} and in_content:
+    if {tag} & CLUTTER_TAGS | words & CLUTTER_WORDS == {"header"} and context.in_content:
         return "h1" not in inside
     has_body = "article" in inside or ("p" in inside and tag in ("div", "form", "section"))
-    is_frame = "h1" in inside and has_body and 2 * term.chars > page_chars
+    is_frame = "h1" in inside and has_body and 2 * term.chars > context.page_chars
     return not is_frame and "main" not in inside
 
 

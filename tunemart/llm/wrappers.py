@@ -67,7 +67,7 @@ class Term:
 
 def parse_page(html: str) -> tuple[Term, list[str]]:
     """The wrapper of one page, and its blocks of text in order. Empty elements are left out."""
-    path, blocks, witness = [Term(_ROOT.label, [], start=_ROOT)], [], []
+    path, blocks, headlines, witness = [Term(_ROOT.label, [], start=_ROOT)], [], [], []
     for token in tokens(html):
         if isinstance(token, Start):
             path.append(Term(token.label, [], start=token))
@@ -83,12 +83,14 @@ def parse_page(html: str) -> tuple[Term, list[str]]:
             counts = _hash(token.text), len(token.text), token.link_chars
             term = Term(TEXT, [], *counts, witness, start=_TEXT, blocks=[len(blocks)])
             blocks.append(token.text)
+            if path[-1].start.tag == "h1":
+                headlines.append(token.text)
         parent = path[-1]
         parent.children.append(term)
         parent.chars += term.chars
         parent.link_chars += term.link_chars
-    # The longest block stands for the article, so that copies of a page are one witness.
-    witness.append(_hash(max(blocks, key=len, default="")))
+    # Headlines and the longest block stand for the article, so that its copies are one witness.
+    witness.append(_hash(" ".join([*headlines, max(blocks, key=len, default="")])))
     path[0].children = _fold_repeats(path[0].children)
     return path[0], blocks
 
