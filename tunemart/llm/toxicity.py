@@ -81,14 +81,14 @@ def fit_toxicity(
 
     Null ids and labels other than 0 and 1 teach nothing. An id with both labels is toxic, and a
     repeated id is one example. Both classes weigh the same. If only toxic examples exist, every
-    text scores nearly 1; if none does, every text scores nearly 0.
+    text scores nearly 1; if none does, or nothing tells the classes apart, nearly 0.
     """
-    sample = _labelled_sample(docs, labels, training)
+    sample = labelled_sample(docs, labels, training)
     toxic = sample["toxic"].to_numpy()
-    if toxic.all() or not toxic.any():
-        bias = np.array([0.0, 10.0 if toxic.any() else -10.0])
-        return ToxicityModel(np.zeros(0, int), np.zeros((0, 1)), np.zeros((1, 2)), bias)
     buckets, pace = _telling_subwords(sample, training.max_subwords)
+    if toxic.all() or not toxic.any() or not len(buckets):
+        bias = np.array([0.0, 10.0 if len(toxic) and toxic.all() else -10.0])
+        return ToxicityModel(np.zeros(0, int), np.zeros((0, 1)), np.zeros((1, 2)), bias)
     return ToxicityModel(buckets, *_train(_bags(sample, buckets), toxic, pace, training))
 
 
@@ -110,7 +110,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.filter(F.col("toxicity") < threshold).select("document.*")
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+    """The examples that ``training`` allows, in an order that depends on their ids alone."""
     known = (
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .filter("toxic IN (0, 1)")
