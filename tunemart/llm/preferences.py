@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.frames import stack_labelled
+from tunemart.frames import matching, stack_labelled
 from tunemart.scaling.skew import lookup
+from tunemart.sources.scratch import materialize
 
 SEGMENT_TURNS = 1024
 
@@ -83,38 +84,29 @@ def format_preferences(
     """
     sides = {side: _turns(rows, template) for side, rows in zip(_SIDES, (chosen, rejected))}
     segment = F.coalesce(F.floor(F.col("turn.number") / segment_turns), F.lit(0)).alias("segment")
-    gathered = (
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
-        for side in _SIDES
-    )
-    same = F.zip_with(*_SIDES, lambda one, other: _content(one).eqNullSafe(_content(other)))
-    segments = (
-        stack_labelled("side", sides)
-        .groupBy("conv_id", segment)
-        .agg(*gathered)
-        .withColumn("first_difference", F.array_position(same, False).cast("int"))
-    )
-    # Only the rare pairs that go on after the segment in which they part need to be told so.
-    fork = F.min(F.when(F.col("first_difference") > 0, F.col("segment")))
+    turns = stack_labelled("side", sides).select("*", segment)
+    # Only the rare pairs with several segments must learn in which of them the sides part.
+    long_pairs = materialize(turns.filter("segment != 0").select("conv_id").distinct())
     forks = (
-        segments.groupBy(F.col("conv_id").alias("forked_id"))
-        .agg(fork.alias("fork"), F.max("segment").alias("last"))
-        .filter("fork < last")
+        _segments(matching(turns, long_pairs))
+        .filter("first_difference > 0")
+        .groupBy(F.col("conv_id").alias("forked_id"))
+        .agg(F.min("segment").alias("fork"))
     )
     shared = (
         F.when(F.col("segment") > F.col("fork"), 0)
         .when(F.col("first_difference") > 0, F.col("first_difference") - 1)
         .otherwise(F.size("chosen"))
     )
-    paired = lookup(segments, forks, F.col("conv_id").eqNullSafe(F.col("forked_id")), "left")
+    paired = lookup(_segments(turns), forks, F.col("conv_id").eqNullSafe(F.col("forked_id")), "left")
     rest = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
     return paired.withColumn("prompt_turns", shared).select(
         "conv_id",
         "segment",
         "prompt_turns",
         template.render(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt"),
-        *(template.render(turns).alias(side) for side, turns in rest.items()),
-        *(template.loss_mask(turns).alias(f"{side}_mask") for side, turns in rest.items()),
+        *(template.render(own).alias(side) for side, own in rest.items()),
+        *(template.loss_mask(own).alias(f"{side}_mask") for side, own in rest.items()),
     )
 
 
@@ -130,5 +122,16 @@ def _turns(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     return rows.select("conv_id", turn.alias("turn"))
 
 
+def _segments(turns: DataFrame) -> DataFrame:
+    """Both sides' turns in order, and the one-based place of their first difference or else 0."""
+    gathered = (
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
+        for side in _SIDES
+    )
+    same = F.zip_with(*_SIDES, lambda one, other: _content(one).eqNullSafe(_content(other)))
+    segments = turns.groupBy("conv_id", "segment").agg(*gathered)
+    return segments.withColumn("first_difference", F.array_position(same, False).cast("int"))
+
+
 def _content(turn: Column) -> Column:
     return F.array(turn["role"], turn["text"])
