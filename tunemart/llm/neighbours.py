@@ -192,7 +192,7 @@ def _compare(
     crowded = materialize(grid.filter("row_slices > 1 OR query_slices > 1"))
 
     def tiles(side: DataFrame, own: str, other: str):
-        sized = side.join(crowded.toDF(*crowded.columns), "cell", "left")
+        sized = side.join(crowded, "cell", "left")
         dealt = F.pmod(F.xxhash64(*side.columns), f"{own}_slices")
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
         return (

@@ -14,17 +14,18 @@ _CHOICE = 4
 class HashTables:
     """Tables whose buckets are each named by the slots of ``hashes`` random projections.
 
-    Buckets of different tables have different names. Without hashes, a table is one bucket.
+    Buckets of different tables have different names. Without hashes, a table is one bucket, and
+    with the same seed each further hash divides the buckets that there were before.
     """
 
     def __init__(self, dimensions: int, tables: int, hashes: int, seed: int = 0):
-        random = np.random.default_rng(seed)
+        directions, shifts, names = np.random.default_rng(seed).spawn(3)
         self.tables, self.hashes = tables, hashes
-        self._directions = random.normal(size=(dimensions, tables * hashes)) / _WIDTH
-        self._shifts = random.random(tables * hashes)
+        self._directions = directions.normal(size=(hashes * tables, dimensions)).T / _WIDTH
+        self._shifts = shifts.random(hashes * tables)
         # A name is a wrapping linear function of the slots, so a step to the next slot is a sum.
-        self._steps = random.integers(1 << 63, size=(tables, hashes))
-        self._origins = random.integers(1 << 63, size=tables)
+        self._steps = names.integers(1 << 63, size=(tables, hashes))
+        self._origins = names.integers(1 << 63, size=tables)
 
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """Each point's bucket in each table."""
@@ -49,7 +50,7 @@ class HashTables:
 
     def _project(self, points: np.ndarray) -> np.ndarray:
         projections = points @ self._directions + self._shifts
-        return projections.reshape(len(points), self.tables, self.hashes)
+        return projections.reshape(len(points), self.hashes, self.tables).swapaxes(1, 2)
 
 
 @lru_cache
