@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.concurrency import run_together
+from tunemart.frames import spread
 from tunemart.functions import events as ev
 from tunemart.functions.general import total_of
 from tunemart.functions.measures import measures
@@ -16,8 +17,8 @@ from tunemart.sources.scratch import checkpoint, materialize
 
 HABITS = ("organic_listen_ratio", "completion_rate", "short_listen_rate")
 
-# Habits are shares, so this grid has at most 51^3 cells however many users there are.
-_GRID_STEPS = 50
+# The fit stops once no centre moves by more than this share of the spread of the habits.
+_TOLERANCE = 0.01
 
 Centre = tuple[float, ...]
 
@@ -28,26 +29,17 @@ def listening_habits(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def fit_centres(habits: DataFrame, k: int = 4, restarts: int = 3) -> list[Centre]:
-    """The best of several k-means runs, in which every user weighs the same.
-
-    Users are first merged into the cells of a fine grid, each standing at its users' mean with
-    their number as its weight. The many passes of k-means then no longer grow with the audience.
-    """
-    cell = [F.floor(F.col(name) * _GRID_STEPS).alias(f"{name}_cell") for name in HABITS]
-    means = F.array(*(F.avg(name) for name in HABITS))
-    cells = checkpoint(
-        habits.groupBy(*cell)
-        .agg(array_to_vector(means).alias("features"), F.count("*").alias("users"))
-        # A fixed order makes the seeded runs repeatable.
-        .coalesce(1)
-        .sortWithinPartitions(*(f"{name}_cell" for name in HABITS))
-    )
-    if cells.isEmpty():
+    """The best of several distributed k-means runs over all users."""
+    variance = habits.agg(total_of(F.var_pop(name) for name in HABITS)).first()[0]
+    if not variance:
         return [(0.0,) * len(HABITS)]
-    # The row solver, unlike the default one, copes with fewer cells than clusters.
-    settings = {"k": k, "weightCol": "users", "solver": "row", "tol": 2e-3, "maxIter": 50}
+    # A fixed arrangement makes the seeded runs repeatable.
+    arranged = spread(habits, "uid").sortWithinPartitions("uid")
+    points = checkpoint(arranged.select(array_to_vector(F.array(*HABITS)).alias("features")))
+    # The row solver, unlike the default one, copes with fewer distinct points than clusters.
+    settings = {"k": k, "solver": "row", "tol": _TOLERANCE * variance**0.5, "maxIter": 50}
     runs = (KMeans(seed=seed, **settings) for seed in range(restarts))
-    models = run_together(habits.sparkSession, *(partial(run.fit, cells) for run in runs))
+    models = run_together(habits.sparkSession, *(partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
 
