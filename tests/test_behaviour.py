@@ -72,13 +72,11 @@ def nearest_by_brute_force(likes, k):
     return found
 
 
-@pytest.mark.parametrize(
-    "heavy_likes", [1_000, 140, 30, 2], ids=["none heavy", "one heavy", "four heavy", "all heavy"]
-)
-def test_co_liked_tracks_are_exact_however_many_users_are_heavy(frame, heavy_likes):
+@pytest.mark.parametrize(("heavy_users", "block_tracks"), [(0, 1_024), (1, 3), (4, 16), (80, 40)])
+def test_co_liked_tracks_are_exact_however_many_users_are_heavy(frame, heavy_users, block_tracks):
     rng = random.Random(0)
-    sizes = [150, 120, 90, 40, *(rng.randint(1, 8) for _ in range(100))]
+    sizes = [*([150, 120, 90, 40] * 20)[:heavy_users], *(rng.randint(1, 12) for _ in range(100))]
     likes = [(uid, item) for uid, size in enumerate(sizes) for item in rng.sample(range(160), size)]
     log = frame([action("like", uid, 0, item) for uid, item in likes + likes[::7]] + [listen()])
-    found = similarity.co_liked_tracks(log, k=4, heavy_likes=heavy_likes)
+    found = similarity.co_liked_tracks(log, k=4, block_tracks=block_tracks)
     assert rows(found) == nearest_by_brute_force(likes, k=4)

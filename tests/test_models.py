@@ -112,7 +112,8 @@ def test_the_search_in_blocks_finds_the_exact_best_tracks(frame):
         frame(enumerate(tracks.tolist(), start=1), "track int, features array<float>"),
         frame((np.argwhere(is_heard) + [0, 1]).tolist(), "user int, track int"),
         k=3,
-        first_block=4,
+        block_tracks=4,
+        tile_users=8,
     )
     best = np.argsort(-np.where(is_heard, -np.inf, users @ tracks.T))[:, :3] + 1
     expected = [(user, rank + 1, track) for (user, rank), track in np.ndenumerate(best)]
@@ -141,6 +142,19 @@ def test_planted_kinds_of_listener_are_recovered(frame, kinds):
     assert len({cluster for _, cluster in found}) == kinds
 
 
+def test_closely_packed_habits_are_told_apart(frame):
+    corners = [(0.5, 0.5, 0.1), (0.519, 0.5, 0.1), (0.5, 0.519, 0.1), (0.519, 0.519, 0.1)]
+    points = np.tile(corners, (30, 1)) + np.random.default_rng(0).uniform(0, 9e-4, (120, 3))
+    schema = ", ".join(["uid long", *(f"{name} double" for name in clusters.HABITS)])
+    habits = frame([(uid, *point) for uid, point in enumerate(points.tolist())], schema)
+    found = rows(clusters.assign_clusters(habits, clusters.fit_centres(habits)), "uid", "cluster")
+
+    def cost(labels):
+        return sum(points[labels == n].var(axis=0).sum() * (labels == n).sum() for n in set(labels))
+
+    assert cost(np.array(found)[:, 1]) <= 1.4 * cost(np.arange(120) % 4)
+
+
 def test_scripts_and_shared_accounts_stand_out_from_people(frame):
     rng = random.Random(0)
 

@@ -1,33 +1,35 @@
 """Personal track recommendations by matrix factorisation of implicit feedback.
 
-Scoring every track for every user would be a cross product. Instead, the catalogue is searched
-in blocks, most played first. A score cannot exceed the product of the two vectors' lengths, and
-rarely played tracks have short vectors, so a user leaves the search as soon as no later block
-can improve their list. The result is the exact top list, and most users need a single block.
+Scoring every track for every user would be a cross product. But a score cannot exceed the product
+of the two vectors' lengths, and rarely played tracks have short vectors. So the catalogue is cut
+into blocks, longest vectors first. Every user meets the first block, and then only those others
+that could still improve their list. The result is the exact top list, and most users need no
+second block.
 """
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.concurrency import run_together
-from tunemart.frames import spread, stack
-from tunemart.scaling.ranking import with_rank
+from tunemart.frames import stack
+from tunemart.scaling.ranking import top_per_group, with_rank
+from tunemart.scaling.tiles import best_columns
 from tunemart.schema import PAIR_KEY
-from tunemart.sources.scratch import checkpoint, materialize
+from tunemart.shipping import ship_package
+from tunemart.sources.scratch import materialize
 
 # Training uses a block per core, as long as blocks then hold this many user-track pairs.
 _MIN_BLOCK_PAIRS, _MAX_BLOCK_PAIRS = 50_000, 20_000_000
 # A task holds this many scores at a time.
 _SCORES_IN_MEMORY = 4_000_000
-
-_SEARCH_SCHEMA = "user int, features array<float>, tracks array<int>, scores array<double>"
+# Lengths are compared in steps of an eighth of a doubling, rounded so that no block is missed.
+_STEPS_PER_DOUBLING, _LOWEST_STEP = 8, -256
 
 
 def recommend_tracks(
@@ -44,7 +46,7 @@ def recommend_tracks(
     size = pairs.count()
     if size == 0:
         return pairs.selectExpr("uid", "1 AS rank", "item_id", "0D AS score")
-    # Training needs 32-bit ids. Tracks are numbered by popularity, which the search relies on.
+    # Training needs 32-bit ids.
     users, tracks = run_together(
         spark,
         lambda: _numbered(pairs, "uid", "user"),
@@ -75,39 +77,44 @@ def best_unheard(
     tracks: DataFrame,
     heard: DataFrame,
     k: int,
-    first_block: int = 4_096,
-    largest_block: int = 1_000_000,
+    block_tracks: int = 4_096,
+    tile_users: int = 20_000,
 ) -> DataFrame:
     """Per ``user``, the ``k`` tracks outside ``heard`` with the greatest inner product.
 
-    ``tracks`` are numbered from 1. Blocks grow fourfold up to ``largest_block`` tracks, which
-    bounds both the broadcast and the list of a user's heard tracks in one pass.
+    A task scores one block of tracks for about ``tile_users`` users.
     """
-    context = users.sparkSession.sparkContext
-    pending = users.selectExpr(
-        "*", "CAST(array() AS array<int>) AS tracks", "CAST(array() AS array<double>) AS scores"
+    ship_package(users.sparkSession)
+    by_length = with_rank(tracks.withColumn("length", _length()), F.desc("length"), "track")
+    blocked = by_length.selectExpr("track", "features", "length", f"(rank - 1) div {block_tracks} block")
+    skipped = materialize(
+        heard.join(blocked.select("track", "block"), "track")
+        .groupBy("user", "block")
+        .agg(F.collect_list("track").alias("heard"))
     )
-    finished, start, size = [], 1, first_block
-    while waiting := pending.count():
-        in_block = F.col("track").between(start, start + size - 1)
-        block = tracks.filter(in_block).toArrow().sort_by("track")
-        vectors = context.broadcast(np.stack(block["features"].to_numpy()))
-        skipped = heard.filter(in_block).groupBy("user").agg(F.collect_list("track").alias("heard"))
-        tasks = waiting * len(block) // _SCORES_IN_MEMORY + 1
-        candidates = spread(pending, "user", tasks_worth=tasks).join(skipped, "user", "left")
-        searched = checkpoint(candidates.mapInPandas(_searcher(vectors, start, k), _SEARCH_SCHEMA))
-        vectors.unpersist()
-
-        start, size = start + size, min(4 * size, largest_block)
-        longest = tracks.filter(F.col("track") >= start).agg(F.max(_length())).first()[0]
-        can_improve = F.lit(False)
-        if longest is not None:
-            can_improve = (F.size("scores") < k) | (F.array_min("scores") < _length() * longest)
-        finished.append(searched.filter(~can_improve))
-        pending = searched.filter(can_improve)
-    listed = stack(*finished).select("user", F.posexplode(F.arrays_zip("tracks", "scores")))
-    ranked = listed.selectExpr("user", "pos + 1", "col.tracks", "col.scores")
-    return ranked.toDF("user", "rank", "track", "score")
+
+    def search(visits: DataFrame) -> DataFrame:
+        slices = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / tile_users).alias("n")))
+        asking = visits.join(skipped, ["user", "block"], "left").join(slices, "block")
+        offered = blocked.join(slices, "block").toDF("block", "track", "vector", "length", "n")
+        return (
+            asking.withColumn("slice", F.pmod(F.xxhash64("user"), "n"))
+            .groupBy("block", "slice")
+            .cogroup(offered.selectExpr("*", "explode(sequence(0, n - 1))").groupBy("block", "col"))
+            .applyInArrow(lambda a, b: _score_tile(a, b, k), "user int, track int, score double")
+        )
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["user"], [F.desc("score"), "track"], k)
+
+    first = materialize(ranked(search(users.selectExpr("user", "features", "0L AS block"))))
+    bars = users.join(first.filter(F.col("rank") == k), "user", "left")
+    needs = bars.select("user", "features", _step(F.try_divide("score", _length())).alias("step"))
+    longest = blocked.filter("block > 0").groupBy("block").agg(F.max("length").alias("length"))
+    steps = F.explode(F.sequence(F.lit(_LOWEST_STEP), _step(F.col("length") * (1 + 1e-9))))
+    further = materialize(needs.join(longest.select("block", steps.alias("step")), "step"))
+    best = first if further.isEmpty() else ranked(stack(first, search(further.drop("step"))))
+    return best.select("user", "rank", "track", "score")
 
 
 def _numbered(pairs: DataFrame, column: str, name: str) -> DataFrame:
@@ -119,29 +126,24 @@ def _length() -> Column:
     return F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
 
 
-def _searcher(
-    block: Broadcast, start: int, k: int
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task that merges one block of tracks into its users' top lists."""
-    batch_cells = _SCORES_IN_MEMORY
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vectors = block.value.astype(np.float64)
-        keep, batch = min(k, len(vectors)), max(1, batch_cells // len(vectors))
-        for frame in frames:
-            for offset in range(0, len(frame), batch):
-                users = frame.iloc[offset : offset + batch]
-                scores = np.stack(users["features"].to_numpy()) @ vectors.T
-                lists = []
-                for row, user in zip(scores, users.itertuples()):
-                    if user.heard is not None:
-                        row[user.heard - start] = -np.inf
-                    best = np.argpartition(row, -keep)[-keep:]
-                    best = best[np.isfinite(row[best])]
-                    tracks = np.concatenate([user.tracks, best + start]).astype(np.int32)
-                    values = np.concatenate([user.scores, row[best]])
-                    order = np.lexsort((tracks, -values))[:k]
-                    lists.append((user.user, user.features, tracks[order], values[order]))
-                yield pd.DataFrame(lists, columns=["user", "features", "tracks", "scores"])
-
-    return search
+def _step(length: Column) -> Column:
+    """The lowest step also stands for null and for what is not positive."""
+    return F.greatest(F.floor(F.log2(length) * _STEPS_PER_DOUBLING), F.lit(_LOWEST_STEP))
+
+
+def _score_tile(users: pa.Table, tracks: pa.Table, k: int) -> pa.Table:
+    """Each user's best unheard tracks of one block."""
+
+    def matrix(vectors: pa.Array) -> np.ndarray:
+        return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
+
+    tracks, found = tracks.sort_by("track"), []
+    ids, vectors = tracks["track"].to_numpy(), matrix(tracks["vector"])
+    for some in users.to_batches(max(_SCORES_IN_MEMORY // len(ids), 1)):
+        scores = matrix(some["features"]) @ vectors.T
+        listeners, heard = pc.list_parent_indices(some["heard"]), pc.list_flatten(some["heard"])
+        scores[listeners.to_numpy(), np.searchsorted(ids, heard)] = -np.inf
+        user, track = best = best_columns(scores, k)
+        columns = {"user": some["user"].take(user), "track": ids[track], "score": scores[best]}
+        found.append(pa.table(columns))
+    return pa.concat_tables(found)

@@ -1,120 +1,149 @@
 """Tracks that the same people like: the exact nearest neighbours by Jaccard similarity.
 
-Counting shared likers user by user costs the square of each user's likes, which a shared account
-with a large part of the catalogue makes unaffordable. The heaviest accounts are therefore left
-out of that count. Each gets one bit in a track's ``signature``, and the heavy likers that two
-tracks share are the bits that their signatures share. Tracks that share *only* heavy likers are
-found per signature, where a handful of them fill every top list. That work is quadratic in the
-different signatures, of which a few heavy accounts make few however many tracks they like.
+Tracks with similar numbers of likers are dealt into blocks. For each pair of blocks that share a
+user, one task adds up the shared likers in a matrix of fixed size, and passes on only each track's
+best neighbours. Pairs of tracks are thus never shuffled, and an account that likes half the
+catalogue is spread over as many tasks as there are pairs of blocks.
+
+Two tracks are at most as similar as the ratio of their numbers of likers. Each track is therefore
+first compared with tracks of about its own size, and then only with those other sizes that could
+still beat its last neighbour.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemart.frames import spread
+from tunemart.frames import spread, stack
 from tunemart.functions import events as ev
-from tunemart.functions.general import rows_of
 from tunemart.scaling.ranking import top_per_group
 from tunemart.scaling.skew import lookup
+from tunemart.scaling.tiles import best_columns
 from tunemart.schema import PAIR_KEY
+from tunemart.shipping import ship_package
 from tunemart.sources.scratch import materialize
 
 MIN_SHARED_USERS = 2
-SIGNATURE_BITS = 63
-
-_PAIR = ("item_id", "other_item_id", "heavy_shared", "likers_sum")
 
+_BLOCK_LIKES = 2_000_000
+_LIKES_AT_ONCE = 8_192
+_NEIGHBOURS = "item_id long, other_item_id long, shared_users long, similarity double"
 
-def co_liked_tracks(events: DataFrame, k: int = 10, heavy_likes: int = 1_000) -> DataFrame:
-    """Each track's ``k`` most similar tracks, among those that share at least two likers.
 
-    Users who like more than ``heavy_likes`` tracks are heavy. That tunes execution only.
-    """
+def co_liked_tracks(events: DataFrame, k: int = 10, block_tracks: int = 1_024) -> DataFrame:
+    """Each track's ``k`` most similar tracks, among those that share at least two likers."""
     likes = materialize(events.filter(ev.is_like()).select(*PAIR_KEY).distinct())
-    users = materialize(likes.groupBy("uid").count())
-    heaviest = users.filter(F.col("count") > heavy_likes).orderBy(F.desc("count"), "uid")
-    heavy = [row["uid"] for row in heaviest.take(SIGNATURE_BITS)]
-    bit = F.coalesce(*(F.when(F.col("uid") == u, 1 << i) for i, u in enumerate(heavy)), F.lit(0))
-    tracks = materialize(
-        likes.groupBy("item_id")
-        .agg(F.count("*").alias("likers"), F.bit_or(bit.cast("long")).alias("signature"))
-        .filter(F.col("likers") >= MIN_SHARED_USERS)
-    )
+    tracks = materialize(_in_blocks(likes, block_tracks))
+    width = (tracks.agg(F.max("place")).first()[0] or 0) + 1
 
-    chunks = users.select("uid", F.ceil(F.col("count") / heavy_likes).alias("chunks"))
-    ordinary_likes = likes.filter(bit == 0).join(tracks, "item_id").join(chunks, "uid")
-    pairs = _pairs_through_ordinary_users(ordinary_likes)
-    if len(heavy) >= MIN_SHARED_USERS:
-        pairs = (
-            pairs.unionByName(_pairs_through_heavy_users(tracks, k))
-            .groupBy(*_PAIR)
-            .agg(F.max("shared_users").alias("shared_users"))
-        )
-    shared = F.col("shared_users")
-    scored = pairs.withColumn("similarity", shared / (F.col("likers_sum") - shared))
-    best = top_per_group(scored, ["item_id"], [F.desc("similarity"), "other_item_id"], k)
+    def search(bars: DataFrame, bands: Column) -> DataFrame:
+        return _compare(_meetings(lookup(likes, bars, "item_id"), bands), width, k)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["item_id"], [F.desc("similarity"), "other_item_id"], k)
+
+    same_band = F.col("band") == F.col("other_band")
+    near = materialize(ranked(search(tracks.withColumn("bar", F.lit(0.0)), same_band)))
+    last = near.filter(F.col("rank") == k).select("item_id", F.col("similarity").alias("bar"))
+    far = search(tracks.join(last, "item_id", "left").fillna(0.0, "bar"), ~same_band)
+    best = ranked(stack(near, far))
     return best.select("item_id", "rank", "other_item_id", "shared_users", "similarity")
 
 
-def _pairs_through_ordinary_users(likes: DataFrame) -> DataFrame:
-    """The neighbours that share an ordinary liker, in both directions.
-
-    Should there be more heavy users than bits, the likes of the rest are cut into chunks, so
-    that their work is still spread over many tasks.
-    """
-    key = ["uid", "chunk"]
-    left = likes.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    right = _as_other(likes.withColumn("chunk", F.pmod(F.xxhash64("item_id"), "chunks")), *key)
-    pairs = (
-        spread(left, *key)
-        .join(spread(right, *key).hint("shuffle_hash"), key)
-        .filter("item_id < other_item_id")
-        .select(*_pair_columns())
-        .groupBy(*_PAIR)
-        .agg((F.count("*") + F.col("heavy_shared")).alias("shared_users"))
-        .filter(F.col("shared_users") >= MIN_SHARED_USERS)
-    )
-    both_ways = rows_of(
-        {"item_id": F.col(first), "other_item_id": F.col(second)}
-        for first, second in (("item_id", "other_item_id"), ("other_item_id", "item_id"))
-    )
-    return pairs.select(both_ways, "heavy_shared", "likers_sum", "shared_users")
-
-
-def _pairs_through_heavy_users(tracks: DataFrame, k: int) -> DataFrame:
-    """Every neighbour that can reach a top list on shared heavy likers alone.
-
-    Among tracks that share equally many heavy likers with a signature, those with the fewest
-    likers are the most similar. All but the first ``k + 1`` of them (one may be the track
-    itself) are beaten at least ``k`` times, so leaving them out changes no result.
-    """
-    signed = tracks.filter(F.bit_count("signature") >= MIN_SHARED_USERS)
-    positions = F.sequence(F.lit(0), F.lit(SIGNATURE_BITS - 1))
-    bits = F.explode(F.filter(positions, lambda position: F.getbit("signature", position) == 1))
-    contenders = top_per_group(signed, ["signature"], ["likers", "item_id"], k + 1)
-    signatures = spread(signed.select("signature").distinct(), "signature").withColumn("bit", bits)
-    met = lookup(signatures, _as_other(contenders.withColumn("bit", bits), "bit"), "bit")
-    # Two signatures meet once per shared bit. Keeping the lowest spares a shuffle of the pairs.
-    at_lowest_bit = F.expr("(signature & other_signature & (shiftleft(1L, bit) - 1)) = 0")
-    overlaps = met.filter(at_lowest_bit & (_heavy_shared() >= MIN_SHARED_USERS))
-    order = ["other_likers", "other_item_id"]
-    closest = top_per_group(overlaps, ["signature", _heavy_shared()], order, k + 1)
-    return (
-        lookup(signed, closest, "signature")
-        .filter("item_id != other_item_id")
-        .select(*_pair_columns(), _heavy_shared().alias("shared_users"))
-    )
+def _in_blocks(likes: DataFrame, block_tracks: int) -> DataFrame:
+    """Each track's ``likers``, their binary magnitude ``band``, its ``block`` and ``place`` in it."""
+    counted = likes.groupBy("item_id").agg(F.count("*").alias("likers"))
+    tracks = counted.filter(F.col("likers") >= MIN_SHARED_USERS)
+    tracks = tracks.withColumn("band", F.length(F.bin("likers")).cast("long") - 1)
+    load = F.greatest(F.count("*") / block_tracks, F.sum("likers") / _BLOCK_LIKES)
+    bands = tracks.groupBy("band").agg(F.ceil(load).alias("blocks"))
+    block = F.shiftleft("band", 32) + F.pmod(F.xxhash64("item_id"), "blocks")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("item_id")) - 1
+    dealt = tracks.join(F.broadcast(bands), "band").withColumn("block", block)
+    return dealt.select("item_id", "likers", "band", "block", place.alias("place"))
 
 
-def _as_other(tracks: DataFrame, *key: str) -> DataFrame:
-    described = ("item_id", "likers", "signature")
-    return tracks.select(*key, *(F.col(name).alias(f"other_{name}") for name in described))
+def _meetings(likes: DataFrame, bands: Column) -> DataFrame:
+    """Per user and pair of blocks: the liked tracks ``asking`` in one, ``offered`` by the other."""
+    track = F.struct("place", "item_id", "likers", "bar")
+    lists = materialize(likes.groupBy("uid", "band", "block").agg(F.collect_list(track).alias("own")))
+    present = lists.drop("own")
+    others = present.toDF("uid", "other_band", "other_block")
 
+    def can_improve(asking: Column) -> Column:
+        fewest = F.pow(2, "other_band")
+        return F.least(asking["likers"] / fewest, 2 * fewest / asking["likers"]) >= asking["bar"]
 
-def _heavy_shared() -> Column:
-    return F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature")))
+    return (
+        present.join(others, "uid")
+        .filter(bands)
+        .join(lists.drop("band"), ["uid", "block"])
+        .select("uid", "block", "other_block", F.filter("own", can_improve).alias("asking"))
+        .filter(F.size("asking") > 0)
+        .join(lists.drop("band").toDF("uid", "other_block", "offered"), ["uid", "other_block"])
+        .select("block", "other_block", "asking", "offered")
+    )
 
 
-def _pair_columns() -> list[Column | str]:
-    likers_sum = (F.col("likers") + F.col("other_likers")).alias("likers_sum")
-    return ["item_id", "other_item_id", _heavy_shared().alias("heavy_shared"), likers_sum]
+def _compare(meetings: DataFrame, width: int, k: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_by_tile(batches), key=lambda part: part[0]):
+            tile = _Tile(width)
+            for _, users in parts:
+                tile.add(users)
+            yield tile.neighbours(k)
+
+    ship_package(meetings.sparkSession)
+    key = ("block", "other_block")
+    return spread(meetings, *key).sortWithinPartitions(*key).mapInArrow(search, _NEIGHBOURS)
+
+
+def _by_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    for batch in batches:
+        keys = np.column_stack([batch["block"], batch["other_block"]])
+        bounds = [0, *np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1, len(batch)]
+        yield from ((keys[start].tolist(), batch[start:end]) for start, end in zip(bounds, bounds[1:]))
+
+
+class _Tile:
+    """The shared likers of the asking tracks of one block and the offered tracks of another."""
+
+    def __init__(self, width: int):
+        self._shared = np.zeros((width, width), np.int64)
+        self._ids, self._likers = np.zeros((2, 2, width), np.int64)
+
+    def add(self, users: pa.RecordBatch) -> None:
+        """Add each user's row of offered likes to the row of every track that they ask for."""
+        user, track = self._learn(0, users["asking"])
+        offered = np.zeros((len(users), len(self._shared)), np.uint16)
+        offered[self._learn(1, users["offered"])] = 1
+        order = np.argsort(track)
+        for start in range(0, len(order), _LIKES_AT_ONCE):
+            some = order[start : start + _LIKES_AT_ONCE]
+            tracks, firsts = np.unique(track[some], return_index=True)
+            for asking, likers in zip(tracks, np.split(user[some], firsts[1:])):
+                self._shared[asking] += offered[likers].sum(axis=0, dtype=np.uint16)
+
+    def neighbours(self, k: int) -> pa.RecordBatch:
+        """Each asking track's best ``k``. Places follow the ids, so ties go to the lower id."""
+        rows = np.flatnonzero(self._shared.max(axis=1) >= MIN_SHARED_USERS)
+        shared, ids, other_ids = self._shared[rows], self._ids[0, rows], self._ids[1]
+        either = self._likers[0, rows, None] + self._likers[1] - shared
+        qualifies = (shared >= MIN_SHARED_USERS) & (ids[:, None] != other_ids)
+        similarity = np.where(qualifies, shared / either, -np.inf)
+        row, column = best = best_columns(similarity, k)
+        columns = [ids[row], other_ids[column], shared[best], similarity[best]]
+        return pa.record_batch(columns, [field.split()[0] for field in _NEIGHBOURS.split(",")])
+
+    def _learn(self, side: int, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Note which track has which place. Returns the user and the place of each like."""
+        tracks = lists.flatten()
+        place = tracks.field("place").to_numpy()
+        self._ids[side, place] = tracks.field("item_id")
+        self._likers[side, place] = tracks.field("likers")
+        return pc.list_parent_indices(lists).to_numpy(), place
