@@ -13,6 +13,7 @@ from tunemart.rules import WEEK_DAYS
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 KiB per sketch.
 _HLL_BITS = 14
+_FIRST_LEVEL_MERGERS = 1_024
 
 
 def audience_sketches(valid: DataFrame) -> DataFrame:
@@ -68,12 +69,22 @@ def heavy_hitters(raw: DataFrame, one_in: int = 1_000) -> DataFrame:
 
     A frequent-items sketch with 24 counters per possible hitter errs by under an eighth of the
     threshold. Reporting from three quarters of the threshold therefore misses no hitter and
-    admits nothing below half of it. Only the sketches are shuffled.
+    admits nothing below half of it. Only the sketches are shuffled. They are merged in two
+    levels, so that no task takes one from every input split.
     """
 
     def hitters(column: str) -> DataFrame:
-        top = F.expr(f"approx_top_k({column}, {2 * one_in}, {24 * one_in})")
-        summary = raw.filter(F.isnotnull(column)).agg(top.alias("top"), F.count("*").alias("total"))
+        counters = 24 * one_in
+        sketch = F.expr(f"approx_top_k_accumulate({column}, {counters}) AS sketch")
+        merged = f"approx_top_k_combine(sketch, {counters})"
+        summary = (
+            raw.filter(F.isnotnull(column))
+            .withColumn("merger", F.spark_partition_id() % _FIRST_LEVEL_MERGERS)
+            .groupBy("merger")
+            .agg(sketch, F.count("*").alias("rows"))
+            .agg(F.expr(f"approx_top_k_estimate({merged}, {2 * one_in})"), F.sum("rows"))
+            .toDF("top", "total")
+        )
         found = summary.select(F.inline("top"), "total").toDF("id", "events", "total_events")
         return found.filter(F.col("events") > 0.75 * F.col("total_events") / one_in)
 
