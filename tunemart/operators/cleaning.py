@@ -18,7 +18,7 @@ from tunemart.functions.general import or_false
 from tunemart.functions.validity import is_valid
 from tunemart.operators.playback import length_p99, with_playback
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.skew import split_hot_groups
+from tunemart.scaling.skew import lookup, split_hot_groups
 from tunemart.schema import BIN_KEY, EVENT_COLUMNS
 from tunemart.sources.scratch import materialize
 
@@ -107,8 +107,8 @@ def velocity_bins(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def attach_velocity(valid: DataFrame, bins: DataFrame) -> DataFrame:
-    """The events that lie in the given bins, each with the measures of its bin."""
-    return valid.join(bins, list(BIN_KEY))
+    """Every event with the measures of its bin, which are null if ``bins`` lacks it."""
+    return lookup(valid, bins, list(BIN_KEY), "left")
 
 
 def bin_log(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> BinnedLog:
@@ -126,7 +126,7 @@ def bin_log(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> BinnedLog:
     distinct = materialize(dedup_events(drop_invalid(hot, rules)))
     bursts = materialize(velocity_bins(distinct, rules).filter("is_bot_session"))
     rest = ordinary.unionByName(distinct.join(bursts, list(BIN_KEY), "left_anti"))
-    return BinnedLog(_measure_by_sorting(rest, rules), bursts, attach_velocity(distinct, bursts))
+    return BinnedLog(_measure_by_sorting(rest, rules), bursts, distinct.join(bursts, list(BIN_KEY)))
 
 
 def binned_events(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -37,7 +37,8 @@ def with_playback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid event with the measures of its bin."""
-    return inputs.binned(spark, data_dir)
+    valid = cleaning.dedup_events(cleaning.drop_invalid(inputs.raw(spark, data_dir)))
+    return cleaning.attach_velocity(valid, cleaning.velocity_bins(valid))
 
 
 def flag_bot_users(spark: SparkSession, data_dir: str) -> DataFrame:

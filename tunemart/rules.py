@@ -27,8 +27,9 @@ class Rules:
         head_share: The share of tracks, most liked first, that are Head.
         torso_share: The share of tracks that are Head or Torso.
         session_gap_seconds: A longer pause between two listens ends a session.
-        hot_group_rows: A user with more rows on one day is cleaned by many tasks instead of
-            one. This tunes execution only; results never depend on it.
+        hot_group_rows: A user with more rows on one day has their repeats and bot bins removed
+            by many tasks. One task sorts the rest, which is at most ``bot_threshold`` rows per
+            timestamp. This tunes execution only; results never depend on it.
     """
 
     period_seconds: int = DAY_SECONDS

@@ -9,8 +9,6 @@ from tunemart.sources.scratch import materialize
 
 # The sample is sized so that a group at the limit shows about this many rows in it.
 SAMPLED_ROWS_AT_LIMIT = 20
-# Should more groups be hot, those left over each hold under 1/100,000 of the rows.
-MAX_HOT_GROUPS = 100_000
 
 
 def split_hot_groups(
@@ -24,19 +22,14 @@ def split_hot_groups(
     """
     grouped = rows.withColumn("_group", F.xxhash64(*key))
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    hottest = (
-        grouped.select("_group")
-        .sample(fraction=fraction, seed=0)
-        .groupBy("_group")
-        .count()
-        .filter(f"count > {limit * fraction}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_GROUPS)
-    )
-    if not hottest:
+    sample = grouped.select("_group").sample(fraction=fraction, seed=0)
+    hot = sample.groupBy("_group").count().filter(f"count > {limit * fraction}").drop("count")
+    if hot.isEmpty():
         return rows, None
-    is_hot = F.expr(f"_group IN ({', '.join(f'{group}L' for group, _ in hottest)})")
-    return grouped.filter(~is_hot).drop("_group"), grouped.filter(is_hot).drop("_group")
+    # Stored, the keys are the same for both parts, and Spark broadcasts them if they are few.
+    hot = materialize(hot)
+    ordinary, crowded = (grouped.join(hot, "_group", how) for how in ("left_anti", "left_semi"))
+    return ordinary.drop("_group"), crowded.drop("_group")
 
 
 def lookup(
