@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tunemart import Rules
-from tunemart.operators import cleaning, preferences
+from tunemart.operators import cleaning, marts, preferences, profiling, quality
 from tunemart.queries import inputs
 from tunemart.queries.catalogue import QUERIES
 
@@ -37,6 +37,22 @@ def test_later_steps_reuse_the_cleaning_shuffle(spark, small_dir, plan_of, name,
     assert shuffles(plan_of(QUERIES[name](spark, small_dir))) == expected
 
 
+@pytest.mark.parametrize(
+    ("report", "scans"),
+    [
+        (profiling.intake_report, 3),
+        (quality.anomaly_summary, 6),
+        (lambda raw: marts.mart_user_segments(cleaning.clean_rows(raw)), 1),
+        (lambda raw: marts.content_figures(cleaning.clean_rows(raw)), 1),
+    ],
+    ids=["intake", "anomalies", "user mart", "content mart"],
+)
+def test_reports_share_their_scans(spark, small_dir, plan_of, report, scans):
+    result = report(inputs.raw(spark, small_dir))
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == scans
+
+
 def test_hot_groups_do_not_cost_later_steps_a_shuffle(spark, small_dir, plan_of):
     clean = cleaning.clean_rows(inputs.raw(spark, small_dir), Rules(hot_group_rows=50))
     plan = plan_of(preferences.state_bins(clean))

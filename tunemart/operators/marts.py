@@ -7,7 +7,6 @@ only likes and so also work on the likes-only log.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.frames import with_distinct_count
 from tunemart.functions import events as ev
 from tunemart.functions.labels import segment_of, tier_of
 from tunemart.functions.measures import measure, measures
@@ -87,22 +86,29 @@ def mart_user_segments(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """Per user: activity, listening quality and segment. Withdrawn likes still count."""
     counts = (*_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", "organic_likes", "algo_likes")
     figures = (*counts, *_PLAYED, "completion_rate", "organic_listen_ratio")
-    users = source.groupBy("uid").agg(*measures(rules, "total_events", *figures))
-    users = with_distinct_count(users, source.select("uid", "item_id"), "unique_items")
-    return assign_segment(users.select("uid", "total_events", "unique_items", *figures), rules)
+    users = source.groupBy("uid").agg(
+        *measures(rules, "total_events"),
+        F.count_distinct("item_id").alias("unique_items"),
+        *measures(rules, *figures),
+    )
+    return assign_segment(users, rules)
 
 
-def mart_content_health(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per track, in rank order: audience, popularity, listening quality and tier."""
+def content_figures(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per track: audience, popularity and listening quality."""
     listen = ev.is_listen()
-    items = source.groupBy("item_id").agg(
+    return source.groupBy("item_id").agg(
+        F.count_distinct(F.when(listen, F.col("uid"))).alias("listeners"),
         *measures(rules, *_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", *_PLAYED),
         F.max(F.when(listen, F.col("track_length_seconds"))).alias("track_length_seconds"),
         *measures(rules, "completion_rate", "short_listen_rate"),
         measure(rules, "organic_listen_ratio").alias("organic_ratio"),
     )
-    heard = with_distinct_count(items, source.filter(listen).select("item_id", "uid"), "listeners")
-    return assign_content_tier(heard.select("item_id", "listeners", *items.columns[1:]), rules)
+
+
+def mart_content_health(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per track, in rank order: its ``content_figures`` and its tier."""
+    return assign_content_tier(content_figures(source, rules), rules)
 
 
 def user_segments(events: DataFrame, *extra: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

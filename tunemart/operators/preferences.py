@@ -133,10 +133,16 @@ def history_faults(states: DataFrame) -> DataFrame:
         F.bool_or("state_value").alias("opening"),
         F.bool_and("state_value").alias("closing"),
     )
+    return moment_faults(moments)
+
+
+def moment_faults(moments: DataFrame, *kept: str) -> DataFrame:
+    """``history_faults`` of moments that have their ``rows``, ``opening`` and ``closing`` value."""
     changes = F.expr("int(NOT previous <=> opening) + int(opening != closing)")
     return with_neighbour(moments, STATE_KEY, "state_timestamp", "closing", "previous").select(
         "state_family",
         "rows",
+        *kept,
         (F.col("rows") - changes).alias("repeats"),
         F.expr("previous IS NULL AND NOT opening").alias("opens_with_reversal"),
     )

@@ -11,7 +11,7 @@ from tunemart.functions.general import any_of, named, ndv, rows_of, sum0, sum_if
 from tunemart.functions.validity import fault_flags
 from tunemart.operators.cleaning import dedup_events
 from tunemart.operators.playback import LENGTH, RATIO, long_listens
-from tunemart.operators.preferences import history_faults, is_family, state_actions
+from tunemart.operators.preferences import is_family, moment_faults
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.scaling.ranking import nearest_quantile, rows_of_leaders, with_positions
 from tunemart.schema import ACTIONS, BIN_KEY, PAIR_KEY, REVERSALS
@@ -133,7 +133,6 @@ def anomaly_summary(
         quality_profile(raw, rules, distinct),
         long_listens(raw, rules).withColumnRenamed("long_listens", "track_length_over_p99"),
         row_count(inconsistent_item_lengths(raw), "inconsistent_item_length"),
-        row_count(contradictory_bins(raw), "contradictory_state_bin"),
         _history_counts(raw),
         burst_profile(raw, rules).select(
             F.col("bins_over_20").alias("user_bin_over_p999"),
@@ -147,11 +146,29 @@ def anomaly_summary(
 
 
 def _history_counts(raw: DataFrame) -> DataFrame:
-    counts = {}
+    """One row with the findings on sequences of actions, all from one aggregate of them."""
+    moments = (
+        raw.filter(F.col("event_type").isin(*ACTIONS))
+        .groupBy(*PAIR_KEY, "timestamp")
+        .agg(*(F.count_if(ev.is_type(action)).alias(action) for action in ACTIONS))
+    )
+    first_clash = F.coalesce(*(F.when(F.least(on, off) > 0, on) for on, off in REVERSALS.items()))
+    families = rows_of(
+        {
+            "state_family": on,
+            "rows": F.col(on) + F.col(off),
+            "opening": F.col(on) > 0,
+            "closing": F.col(off) == 0,
+            "is_first_clash": first_clash == on,
+        }
+        for on, off in REVERSALS.items()
+    )
+    states = moments.select(*PAIR_KEY, F.col("timestamp").alias("state_timestamp"), families)
+    counts = {"contradictory_state_bin": F.count_if("is_first_clash")}
     for on, off in REVERSALS.items():
         counts[f"first_event_is_{off}"] = F.count_if(is_family(on) & F.col("opens_with_reversal"))
         counts[f"repeated_{on}_state"] = sum_if(is_family(on), "repeats")
-    return history_faults(state_actions(raw)).agg(*named(counts))
+    return moment_faults(states.filter("rows > 0"), "is_first_clash").agg(*named(counts))
 
 
 def _checks(rules: Rules) -> list[Check]:
