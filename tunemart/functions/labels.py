@@ -9,15 +9,20 @@ from tunemart.functions.general import rate
 from tunemart.rules import Rules
 
 
-def segment_of(likes: Column, organic_likes: Column, rules: Rules) -> Column:
-    """Cold with too few likes to tell; otherwise named for the source that dominates them."""
+def segment_of(
+    likes: Column, organic_likes: Column, rules: Rules, algo_likes: Column | None = None
+) -> Column:
+    """Cold with too few likes to tell; otherwise named for the source that dominates them.
+
+    Unless ``algo_likes`` are given, they are the likes that are not organic.
+    """
 
     def dominates(part: Column) -> Column:
         return rate(part, likes) > rules.dominance
 
     by_source = F.coalesce(
         F.when(dominates(organic_likes), "Explorer"),
-        F.when(dominates(likes - organic_likes), "Passive"),
+        F.when(dominates(likes - organic_likes if algo_likes is None else algo_likes), "Passive"),
         F.lit("Mixed"),
     )
     return F.when(likes >= rules.min_likes, by_source).otherwise("Cold")
