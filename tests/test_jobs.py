@@ -3,14 +3,16 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows, run_sql, sql_of
-from tests.samples import action, listen, write_log
+from tests.samples import action, listen, odd_logs, write_data_folder, write_log
 from tests.stops import Stopped, stop_at_move
 from tunemart import CheckFailedError, cli
-from tunemart.operators import cleaning
-from tunemart.plans import batch, export, layers, marts
+from tunemart.operators import cleaning, quality
+from tunemart.plans import batch, export, layers, marts, purge
 from tunemart.queries import inputs
 from tunemart.sources import tables
 from tunemart.sources.csv_files import read_csv
@@ -128,6 +130,71 @@ def test_deliveries_update_the_output_of_a_batch(spark, finished, store, odd_dir
     rebuilt = cleaning.clean_rows(inputs.raw(spark, odd_dir).unionByName(accepted))
     assert_same(store.read(tables.CLEAN).select(rebuilt.columns), rebuilt)
     assert sum(n for (n,) in rows(store.read(tables.DAILY_MART), "total_events")) == rebuilt.count()
-    upserted = store.read(tables.STATE_LATEST).toArrow()
-    assert cli.main(["build-state", "--output-dir", store.root]) == 0
-    assert_same(upserted, store.read(tables.STATE_LATEST))
+    clean = ["--input", store.path(tables.CLEAN)]
+    assert cli.main(["validate", *clean, "--marts-dir", store.root]) == 0
+
+    output = ["--output-dir", store.root]
+    assert cli.main(["compact", *output]) == 0
+    updated = {t: spark.read.parquet(store.path(t)).toArrow() for t in tables.STATE + tables.MARTS}
+    assert cli.main(["build-state", *output]) == 0
+    assert cli.main(["build-marts", *clean, *output, "--period-seconds=86400"]) == 0
+    for table, upserted in updated.items():
+        assert_same(upserted, store.read(table))
+
+
+def counted_changes(table, before, after):
+    def by_key(stored):
+        exact = stored.select([field.name for field in stored.schema if field.type != "double"])
+        return {tuple(row[name] for name in table.key): row for row in exact.to_pylist()}
+
+    old, new = by_key(before), by_key(after)
+    updated = sum(old[key] != new[key] for key in old.keys() & new)
+    return table.name, len(old), len(new), len(new.keys() - old), updated, len(old.keys() - new)
+
+
+def test_purges_with_a_stop_equal_a_log_without_the_accounts(finished, store, frame, odd_dir, tmp_path):
+    shutil.copytree(finished.root, store.root)
+    raw_path, stored = inputs.path(odd_dir, inputs.EVENT_LOG), tables.LAYERS + tables.MARTS
+    with pytest.raises(Stopped), stop_at_move(2, involving=tables.TRANSITIONS.name):
+        purge.purge_accounts(frame([(13,), (None,)], "uid long"), raw_path, store.root)
+    before = {table: store.read(table).toArrow() for table in stored}
+    report = purge.purge_accounts(frame([(0,), (2,), (2,)], "uid long"), raw_path, store.root)
+    assert rows(report) == sorted(counted_changes(t, before[t], store.read(t).toArrow()) for t in stored)
+
+    logs = odd_logs(seed=1)
+    others = [event for event in logs.events if event.uid not in (0, 2, 13)]
+    without = write_data_folder(tmp_path / "without", logs._replace(events=others))
+    for table, query in QUERY_OF_TABLE.items():
+        assert_same(store.read(table), run_sql(sql_of(query), without))
+    assert_same(store.read(tables.ANOMALY_SUMMARY), quality.anomaly_summary(frame(others)))
+
+
+def test_refused_marts_leave_the_last_good_ones_live(finished, store, frame, monkeypatch):
+    shutil.copytree(finished.root, store.root)
+    build = marts.BUILDERS[tables.USER_MART]
+    monkeypatch.setitem(marts.BUILDERS, tables.USER_MART, lambda *a: build(*a).filter("uid > 1"))
+    with pytest.raises(CheckFailedError, match="users_match"):
+        batch.build_curated_tables(store, frame([listen(1), listen(2)]))
+    for mart in tables.MARTS:
+        assert_same(store.read(mart), finished.read(mart))
+
+
+def test_narrow_marts_with_an_unplaced_user_are_refused(spark, store, tmp_path, monkeypatch):
+    table, build = tables.NARROW_USER_MART, marts.BUILDERS[tables.NARROW_USER_MART]
+    monkeypatch.setitem(marts.BUILDERS, table, lambda *a: build(*a).withColumn("segment", F.lit("")))
+    with pytest.raises(CheckFailedError, match="segment_shares_sum_to_one"):
+        marts.build_like_marts(spark, write_log(tmp_path / "log.parquet", [action("like")]), store.root)
+    assert not any(map(store.exists, tables.NARROW_MARTS))
+
+
+def test_the_content_mart_is_stored_in_rank_order(store, frame, many_partitions):
+    likes = [action("like", uid, item=item) for item in range(40) for uid in range(1 + item % 3)]
+    marts.publish_marts(store, frame(likes), [tables.CONTENT_MART])
+    files = sorted(Path(store.path(tables.CONTENT_MART)).glob("part-*"))
+    stored = [item for file in files for item in pq.read_table(file)["item_id"].to_pylist()]
+    assert len(files) > 1 and stored == [*range(2, 40, 3), *range(1, 40, 3), *range(0, 40, 3)]
+
+
+def test_a_long_report_is_printed_whole(finished, capsys):
+    assert cli.main(["alerts", "--marts-dir", finished.root]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 3 * 272

@@ -14,12 +14,13 @@ from tunemart import MissingColumnsError
 from tunemart.concurrency import run_together
 from tunemart.schema import EVENT_SCHEMA
 from tunemart.sources import scratch
-from tunemart.sources.csv_files import export_csv, read_csv
+from tunemart.sources.csv_files import PART_LIST, export_csv, read_csv
 from tunemart.sources.logs import scan_events
-from tunemart.sources.store import Table
+from tunemart.sources.store import Table, TableStore
 
 PLAIN = Table("plain", order=("-key",))
 PARTED = Table("parted", partitioning="key div 10")
+PATCHED = Table("patched", key=("key",), patched=True)
 SCHEMA = "key long, value string"
 
 
@@ -109,7 +110,8 @@ def test_a_stopped_upsert_is_finished_by_the_next_writer(store, frame, move):
     store.publish(PARTED, frame([(1, "a"), (2, "b"), (11, "c")], SCHEMA))
     with pytest.raises(Stopped), stop_at_move(move):
         store.upsert(PARTED, frame([(1, "changed")], SCHEMA), frame([(1,), (11,)], "key long"))
-    assert rows(store.read_for_update(PARTED)) == [(1, "changed"), (2, "b")]
+    for read in (store.read, store.read_for_update):
+        assert rows(read(PARTED)) == [(1, "changed"), (2, "b")]
 
 
 @pytest.mark.parametrize("move", [1, 2, 3])
@@ -117,12 +119,60 @@ def test_a_stopped_append_adds_each_row_once(store, frame, move):
     store.append(PARTED, frame([(1, "a")], SCHEMA))
     with pytest.raises(Stopped), stop_at_move(move):
         store.append(PARTED, frame([(2, "b"), (11, "c")], SCHEMA))
-    assert rows(store.read_for_update(PARTED), "key") == [(1,), (2,), (11,)]
+    for read in (store.read, store.read_for_update):
+        assert rows(read(PARTED), "key") == [(1,), (2,), (11,)]
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in data_files(folder))
+
+
+def numbered(spark, start, stop, step=1, salt=0):
+    return spark.range(start, stop, step, 1).selectExpr("id key", f"md5(string(id + {salt})) value")
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, store):
+    store.publish(PATCHED, numbered(spark, 0, 50_000))
+    batch = numbered(spark, 0, 50_000, step=500, salt=1)
+    store.upsert(PATCHED, batch.filter("key > 0"), batch.select("key"))
+    assert stored_rows(store.root) == 50_100
+    assert store.read(PATCHED).count() == 49_999
+    assert store.read(PATCHED).intersect(batch).count() == 99
+    store.compact(PATCHED)
+    assert spark.read.parquet(store.path(PATCHED)).intersect(batch).count() == 99
+
+
+@pytest.mark.parametrize(("move", "last"), [(1, 7), (3, 8)])
+def test_later_patches_win_wherever_their_merging_stops(spark, store, frame, move, last):
+    def patch(n):
+        keys = frame([(None,), (n,)], "key long")
+        store.upsert(PATCHED, frame([(None, str(n))], SCHEMA), keys)
+
+    def first_rows():
+        return rows(store.read(PATCHED).filter("key IS NULL OR key BETWEEN 1 AND 7"))
+
+    store.publish(PATCHED, numbered(spark, 0, 5_000))
+    with pytest.raises(Stopped), stop_at_move(7 + move):
+        for n in range(1, 9):
+            patch(n)
+    assert first_rows() == [(None, str(last))]
+    patch(9)
+    assert first_rows() == [(None, "9")]
+
+
+def test_a_run_releases_its_own_old_versions_but_never_those_of_others(spark, store):
+    TableStore(spark, store.root).publish(PATCHED, numbered(spark, 0, 1_000))
+    for salt in range(1, 6):
+        batch = numbered(spark, 0, 1_000, salt=salt)
+        store.upsert(PATCHED, batch, batch.select("key"))
+    assert_same(store.read(PATCHED), batch)
+    oldest, _ = sorted(Path(store.root, "_retired", PATCHED.name).iterdir())
+    assert_same(spark.read.parquet(str(oldest)), numbered(spark, 0, 1_000))
 
 
 def test_csv_has_a_byte_order_mark_and_quotes_only_where_needed(frame, tmp_path):
     table = frame([(3, 'a,"b"'), (1, None), (2, "é")], SCHEMA)
-    export_csv(table, str(tmp_path / "csv"), ["key"], single_file=True)
+    export_csv(table, str(tmp_path / "csv"), ["key"])
     [file] = data_files(tmp_path / "csv")
     assert file.read_bytes() == 'key,value\n1,\n2,é\n3,"a,""b"""\n'.encode("utf-8-sig")
 
@@ -133,7 +183,8 @@ def test_csv_keeps_values_and_order_over_many_files(spark, frame, tmp_path, many
     export_csv(table.repartition(4), str(tmp_path / "csv"), ["key"])
     assert_same(read_csv(spark, str(tmp_path / "csv"), table.schema), table)
 
-    files = [file.read_text("utf-8-sig") for file in data_files(tmp_path / "csv")]
+    listed = (tmp_path / "csv" / PART_LIST).read_text().split()
+    files = [(tmp_path / "csv" / name).read_text("utf-8-sig") for name in listed]
     keys = [int(row["key"]) for text in files for row in csv.DictReader(text.splitlines(True))]
     assert len(files) > 1 and keys == list(range(70))
 

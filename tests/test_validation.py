@@ -61,7 +61,7 @@ def copy(published, store):
 
 def failures(store, version="v2", **options):
     with pytest.raises(CheckFailedError) as caught:
-        source = store.path(tables.CLEAN)
+        source = store.path(tables.MART_INPUT)
         validation.validation_report(store.spark, source, store.root, version, **options)
     return caught.value.checks
 
@@ -78,7 +78,7 @@ def rewrite(store, table, **columns):
 )
 def test_each_of_the_fourteen_checks_catches_its_damage(published, which, damage):
     sound = reconciliation.Marts(*(published.read(table) for table in which))
-    totals = checkpoint(reconciliation.source_totals(published.read(tables.CLEAN), sound.is_narrow))
+    totals = checkpoint(reconciliation.source_totals(published.read(tables.MART_INPUT), sound.is_narrow))
 
     def checks(marts):
         return reconciliation.reconcile_totals(reconciliation.mart_totals(marts), totals)
@@ -106,11 +106,30 @@ def test_one_error_names_every_failed_check(copy):
         "torso_size_matches",
     ]
     with pytest.raises(CheckFailedError, match="segments_known"):
-        validation.audit_labels(copy, {"same": copy.read(tables.CLEAN)})
+        validation.audit_labels(copy, {"same": copy.read(tables.MART_INPUT)})
+
+
+def test_a_column_fault_does_not_hide_the_faults_of_the_contents(copy):
+    rewrite(copy, tables.EVENT_MART, surplus="1")
+    rewrite(copy, tables.USER_MART, segment="'Bogus'")
+    copy.publish(tables.CONTENT_MART, copy.read(tables.CONTENT_MART).drop("content_tier"))
+    assert failures(copy) == [
+        "mart_content_health_columns",
+        "mart_event_daily_columns",
+        "segments_follow_likes",
+        "segments_known",
+    ]
+
+
+def test_segments_are_judged_by_the_stored_likes_of_both_sources(frame):
+    columns = "total_likes long, organic_likes long, algo_likes long, segment string"
+    swapped = frame([(10, 2, 5, "Passive"), (10, 5, 8, "Mixed"), (10, 2, 8, "Passive")], columns)
+    checks = rows(reconciliation.validate_segments(swapped), "check", "actual")
+    assert checks == [("segments_follow_likes", 2), ("segments_known", 0)]
 
 
 def test_an_unfit_source_is_refused(copy):
-    rewrite(copy, tables.CLEAN, timestamp="nullif(timestamp, 0)", is_organic="is_organic * 2")
+    rewrite(copy, tables.MART_INPUT, timestamp="nullif(timestamp, 0)", is_organic="is_organic * 2")
     assert {"source_has_no_nulls", "source_organic_flag"} <= set(failures(copy, "v1"))
 
 

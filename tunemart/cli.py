@@ -1,6 +1,7 @@
-"""Run the jobs from the command line. Each prints its report, and exits with 1 if it refuses."""
+"""Run the jobs from the command line. Each prints its whole report, or exits with 1 to refuse."""
 
 import argparse
+import csv
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -8,7 +9,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.errors import CheckFailedError, MissingColumnsError
-from tunemart.plans import batch, deliveries, export, layers, marts, validation
+from tunemart.plans import batch, deliveries, export, layers, marts, purge, validation
 from tunemart.plans.mart_versions import VERSIONS
 from tunemart.queries.catalogue import QUERIES
 from tunemart.rules import Rules
@@ -21,7 +22,6 @@ from tunemart.streaming.runtime import read_stream
 
 Arguments = argparse.Namespace
 
-_SHOWN_ROWS = 200
 _STREAMS = {
     "valid-events": events.land_valid_events,
     "velocity-alerts": events.raise_velocity_alerts,
@@ -45,8 +45,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (CheckFailedError, MissingColumnsError, FileNotFoundError) as error:
         print(f"tunemart: {error}", file=sys.stderr)
         return 1
-    if report is not None:
-        report.show(_SHOWN_ROWS, truncate=False)
+    if report is not None and args.save:
+        write_layer(report, args.save)
+    elif report is not None:
+        printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        printer.writerow(report.columns)
+        printer.writerows(report.toLocalIterator())
     return 0
 
 
@@ -90,12 +94,31 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     return marts.refresh_dashboard(TableStore(spark, args.marts_dir))
 
 
+def _alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rate each day of the published daily mart against the days before it."""
+    return marts.watch_daily_metrics(TableStore(spark, args.marts_dir))
+
+
 def _deliver(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Take in deliveries, and update the clean layer, the daily mart and the latest state."""
-    store, delivered = TableStore(spark, args.output_dir), logs.scan_deliveries(spark, args.input)
+    """Take in deliveries, and update the clean layer, the state tables and the marts."""
     if args.start_from:
+        store = TableStore(spark, args.output_dir)
         deliveries.start_log(store, logs.scan_events(spark, args.start_from))
-    return deliveries.take_and_refresh(store, delivered, args.rules)
+    return deliveries.deliver(spark, args.input, args.output_dir, args.rules)
+
+
+def _purge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Remove the accounts in a Parquet table of uid from all stored tables."""
+    accounts = logs.read_parquet(spark, args.accounts)
+    logs.require_columns(accounts, ["uid"])
+    return purge.purge_accounts(accounts, args.input, args.output_dir, args.rules)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Work pending patches into the state and live tables, so that other tools see them."""
+    store = TableStore(spark, args.output_dir)
+    for table in (*tables.STATE, events.ALERTS, users.LATEST_STATE, users.USER_SEGMENTS):
+        store.compact(table)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -107,10 +130,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job(stream, store, *tiers, rules=args.rules, interval=args.interval).awaitTermination()
 
 
-def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query, with the default rules, on a data folder."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    return write_layer(result, args.save) if args.save else result
+    return QUERIES[args.name](spark, args.data_dir)
 
 
 def _rule(text: str) -> tuple[str, int | float]:
@@ -135,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for path in paths:
             options.add_argument(path, required=True, metavar="PATH")
+        options.add_argument("--save", metavar="PATH", help="write the report as Parquet instead")
         return options
 
     options = add(_run, "--input", "--output-dir")
@@ -148,6 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--limit-size", action="store_true", help="enforce the size limit of v1")
     add(_export, "--marts-dir", "--output-dir")
     add(_dashboard, "--marts-dir")
+    add(_alerts, "--marts-dir")
+    add(_purge, "--accounts", "--input", "--output-dir")
+    add(_compact, "--output-dir")
     options = add(_deliver, "--input", "--output-dir")
     options.add_argument("--start-from", metavar="PATH", help="the raw log, on the first call")
     options = add(_stream, "--input", "--output-dir")
@@ -156,5 +182,4 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--files-per-batch", type=int)
     options = add(_query, "--data-dir")
     options.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
-    options.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     return parser

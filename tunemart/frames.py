@@ -67,6 +67,7 @@ def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
     """The rows that differ between two versions of a keyed table.
 
     ``change`` is ``insert``, ``update`` or ``delete``. Deleted rows show their old values.
+    ``previous`` holds the whole old row, and is null for an insert.
     """
     columns = after.columns
     old = before.select(F.struct(*columns).alias("old"))
@@ -76,8 +77,8 @@ def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
     return (
         old.join(new, same_key, "full")
         .filter(~F.col("old").eqNullSafe(F.col("new")))
-        .select(F.coalesce("new", "old").alias("row"), change.alias("change"))
-        .select("row.*", "change")
+        .select(F.coalesce("new", "old").alias("row"), change.alias("change"), "old")
+        .select("row.*", "change", F.col("old").alias("previous"))
     )
 
 

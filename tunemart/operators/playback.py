@@ -22,6 +22,8 @@ from tunemart.scaling.ranking import (
 
 RATIO = "played_ratio_pct"
 LENGTH = "track_length_seconds"
+# The week of events without a time.
+NO_WEEK = -1
 
 # Bands of listening depth, each with the greatest played percentage that it takes. The last one
 # takes all the rest, including listens without a percentage.
@@ -131,6 +133,19 @@ def length_p99(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> int | None:
     return long_listens(raw, rules).first()["length_p99"]
 
 
+def length_counts(raw: DataFrame) -> DataFrame:
+    """The listens per ``week`` and length, from which the long-content limit can be updated."""
+    known = raw.filter(ev.is_listen() & F.isnotnull(LENGTH))
+    return known.groupBy(F.coalesce(ev.week_of(), F.lit(NO_WEEK)).alias("week"), LENGTH).count()
+
+
+def long_limit(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> int | None:
+    """``length_p99`` of the log with the given ``length_counts``."""
+    values = counts.groupBy(F.lit(LENGTH).alias("measure"), F.col(LENGTH).alias("value"))
+    placed = _placed(values.agg(F.sum("count").alias("count")))
+    return placed.agg(nearest_quantile("value", rules.long_track_quantile)).first()[0]
+
+
 def _frequency_table(raw: DataFrame, column: str) -> DataFrame:
     listens = raw.filter(ev.is_listen())
     return listens.groupBy(column).agg(F.count("*").alias("events")).orderBy(column)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from tunemart.concurrency import run_together
 from tunemart.frames import side_by_side
 from tunemart.operators import audit, cleaning, enrichment, preferences, quality
-from tunemart.operators.playback import length_p99
+from tunemart.operators.playback import length_counts, length_p99, long_limit
 from tunemart.plans import gates
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.sources import tables
+from tunemart.sources.scratch import scratch_scope
 from tunemart.sources.store import TableStore
 
 
@@ -34,6 +35,7 @@ def build_anomaly_summary(
     return store.publish(tables.ANOMALY_SUMMARY, quality.anomaly_summary(raw, rules, enriched))
 
 
+@scratch_scope()
 def build_clean_layer(
     store: TableStore,
     raw: DataFrame,
@@ -43,19 +45,28 @@ def build_clean_layer(
 ) -> DataFrame:
     """Store the velocity bins and the clean layer, and return the latter.
 
-    ``by_week`` stores both in weekly parts. That costs a shuffle now, and lets later merges
-    rewrite only the weeks that they touch. Unless ``audited`` is off, the layer must pass its
-    gate, and the control figures are stored with it.
+    ``by_week`` stores both in weekly parts, along with the facts that their flags rest on. That
+    costs a shuffle now, and lets later merges keep to the weeks that they touch. Unless
+    ``audited`` is off, the layer must pass its gate, and the control figures are stored with it.
     """
     bins_table, clean_table = tables.VELOCITY_BINS, tables.CLEAN
     if by_week:
         bins_table, clean_table = bins_table.by_week(), clean_table.by_week()
+    with_facts = by_week or any(map(store.exists, tables.LOG_FACTS))
+
+    def find_limit() -> int | None:
+        if with_facts:
+            return long_limit(store.stage(tables.LENGTH_COUNTS, length_counts(raw)), rules)
+        return length_p99(raw, rules)
+
     log, long_above = run_together(
-        store.spark, lambda: cleaning.bin_log(raw, rules).computed(), lambda: length_p99(raw, rules)
+        store.spark, lambda: cleaning.bin_log(raw, rules).computed(), find_limit
     )
 
     def stage_clean() -> DataFrame:
         facts = cleaning.LogFacts(cleaning.bot_users(log.bins()), long_above)
+        if with_facts:
+            store.stage(tables.SUSPECTS, facts.suspects)
         return store.stage(clean_table, cleaning.finish_clean_layer(log.clean_rows(), facts, rules))
 
     def stage_bins() -> DataFrame:
@@ -69,10 +80,11 @@ def build_clean_layer(
             lambda: store.stage(tables.CLEANING_SUMMARY, audit.cleaning_summary(raw, bins, rules)),
         )
         store.commit(tables.CLEANING_SUMMARY)
-    store.commit(bins_table, clean_table)
+    store.commit(bins_table, clean_table, *(tables.LOG_FACTS if with_facts else ()))
     return store.read(clean_table)
 
 
+@scratch_scope()
 def build_preference_state(store: TableStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """From the stored clean layer, store the transitions and both snapshots. Returns the former."""
     clean = store.read(tables.CLEAN)

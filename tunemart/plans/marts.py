@@ -11,9 +11,9 @@ from tunemart.concurrency import run_together
 from tunemart.frames import row_count, side_by_side, stack_labelled
 from tunemart.functions import events as ev
 from tunemart.functions.general import named, sum0, sum_if
-from tunemart.operators import dashboard, marts
+from tunemart.operators import dashboard, marts, monitoring
 from tunemart.plans import gates
-from tunemart.rules import DEFAULT_RULES, Rules
+from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, Rules
 from tunemart.schema import SEGMENTS
 from tunemart.sources import tables
 from tunemart.sources.logs import scan_events, scan_interactions
@@ -23,7 +23,7 @@ from tunemart.sources.store import Table, TableStore
 # to timestamps in seconds, it gives five periods of 4 h 48 min per day.
 MART_COMMAND_PERIOD_SECONDS = 17_280
 
-_BUILDERS = {
+BUILDERS = {
     tables.DAILY_MART: marts.mart_daily_metrics,
     tables.EVENT_MART: marts.mart_event_daily,
     tables.USER_MART: marts.mart_user_segments,
@@ -42,9 +42,10 @@ def stage_marts(
     def stage(table: Table) -> DataFrame:
         narrow = table in tables.NARROW_MARTS
         source = marts.usable_rows(events) if narrow else marts.mart_source(events, rules)
-        mart = _BUILDERS[table](source, rules)
+        mart = BUILDERS[table](source, rules)
         is_sorted_by_tiering = "content_tier" in mart.columns
-        return store.stage(replace(table, order=()) if is_sorted_by_tiering else table, mart)
+        layout = replace(table, order=()) if is_sorted_by_tiering else table
+        return store.stage(layout, mart, period_seconds=rules.period_seconds)
 
     return run_together(store.spark, *(partial(stage, table) for table in which))
 
@@ -101,9 +102,21 @@ def build_like_marts(
     return stack_labelled("mart", reports)
 
 
+def period_seconds_of(store: TableStore, mart: Table, rules: Rules = DEFAULT_RULES) -> int:
+    """The period length with which a mart was published; that of the rules if it names none."""
+    return store.properties(mart).get("period_seconds", rules.period_seconds)
+
+
 def refresh_dashboard(store: TableStore) -> DataFrame:
     """The dashboard's figures, from the published daily, user and content marts alone."""
-    return dashboard.dashboard_figures(*(store.read(table) for table in tables.DASHBOARD_MARTS))
+    daily = _read_days(store)
+    users, content = store.read(tables.USER_MART), store.read(tables.CONTENT_MART)
+    return dashboard.dashboard_figures(daily, users, content)
+
+
+def watch_daily_metrics(store: TableStore) -> DataFrame:
+    """The lost days, drops and spikes in the published daily mart."""
+    return monitoring.metric_alerts(_read_days(store))
 
 
 def describe(table: DataFrame, **totals: Column) -> DataFrame:
@@ -120,6 +133,14 @@ def total_events(mart: DataFrame, event_type: str) -> Column:
     return sum0(plural if plural in mart.columns else f"total_{plural}")
 
 
+def _read_days(store: TableStore) -> DataFrame:
+    """The daily mart, refused if its periods are no days: daily users cannot be had from those."""
+    seconds = period_seconds_of(store, tables.DAILY_MART)
+    subject = f"the daily mart, whose periods have {seconds} seconds instead of {DAY_SECONDS}"
+    gates.refuse(subject, [] if seconds == DAY_SECONDS else ["periods_are_days"])
+    return store.read(tables.DAILY_MART)
+
+
 def _require_plausible(daily: DataFrame, users: DataFrame, likes: DataFrame) -> None:
     found = side_by_side(
         row_count(daily.filter("dau <= 0"), "idle_days"),

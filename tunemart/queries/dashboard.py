@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.operators import dashboard, marts
-from tunemart.plans.marts import refresh_dashboard
+from tunemart.plans.marts import publish_marts, refresh_dashboard, watch_daily_metrics
 from tunemart.queries import inputs
 from tunemart.sources import tables
 
@@ -13,6 +13,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(inputs.store_with_marts(spark, data_dir, tables.DASHBOARD_MARTS))
 
 
+def daily_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's users, listens and likes in the published mart, rated against the month before."""
+    store = inputs.new_store(spark)
+    publish_marts(store, inputs.clean(spark, data_dir), [tables.DAILY_MART])
+    return watch_daily_metrics(store)
+
+
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly audience, listening hours and organic share, each with its baseline."""
     return dashboard.weekly_trend(marts.mart_daily_metrics(inputs.mart_input(spark, data_dir)))

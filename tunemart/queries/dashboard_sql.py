@@ -60,3 +60,23 @@ SELECT week, event_type, is_organic, count(*) AS events, count(DISTINCT uid) AS
     count(DISTINCT item_id) AS items
 FROM (SELECT *, timestamp // 604800 AS week FROM clean)
 GROUP BY CUBE (week, event_type, is_organic) HAVING events > 0"""
+
+DAILY_METRIC_ALERTS = f"""{sql.WITH_LAYERS},
+days AS (SELECT unnest(range(min(time_period), max(time_period) + 1)) AS time_period FROM daily_mart),
+figures AS (
+    SELECT time_period, dau IS NULL AS is_gap, unnest(['dau', 'listens', 'likes']) AS metric,
+        coalesce(unnest([dau, listens, likes]), 0) AS value
+    FROM days LEFT JOIN daily_mart USING (time_period)
+),
+rated AS (
+    SELECT *, if(count(*) OVER month = 30, median(value::DOUBLE) OVER month, NULL) AS baseline,
+        if(count(*) OVER month = 30, list_mad(list(value::DOUBLE) OVER month), NULL) AS spread
+    FROM figures
+    WINDOW month AS (
+        PARTITION BY metric ORDER BY time_period ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+)
+SELECT time_period, metric, value, baseline, spread,
+    CASE WHEN is_gap THEN 'missing' WHEN baseline IS NULL THEN 'unrated'
+        WHEN baseline - value > 5 * greatest(spread, 1) THEN 'low'
+        WHEN value - baseline > 5 * greatest(spread, 1) THEN 'high' ELSE 'normal' END AS status
+FROM rated"""

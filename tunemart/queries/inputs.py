@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.operators import cleaning, marts, preferences
+from tunemart.plans.layers import build_clean_layer
 from tunemart.plans.marts import publish_marts
 from tunemart.schema import EVENT_COLUMNS
 from tunemart.sources import logs, tables
@@ -72,17 +73,18 @@ def new_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_folder(spark, "tables"))
 
 
-def store_with_clean_rows(spark: SparkSession, data_dir: str) -> TableStore:
-    """A new store with the clean layer, cut to the columns that marts and states are made of."""
+def store_with_clean_layer(spark: SparkSession, data_dir: str) -> TableStore:
+    """A new store with the validated clean layer and its bins."""
     store = new_store(spark)
-    store.publish(tables.CLEAN, clean(spark, data_dir).select(*EVENT_COLUMNS, "is_offline_sync"))
+    build_clean_layer(store, raw(spark, data_dir))
     return store
 
 
 def store_with_marts(
     spark: SparkSession, data_dir: str, which: Sequence[Table] = tables.MARTS
 ) -> TableStore:
-    """A new store with the clean rows and the marts published from them."""
-    store = store_with_clean_rows(spark, data_dir)
-    publish_marts(store, store.read(tables.CLEAN), which)
+    """A new store with the clean events as ``MART_INPUT``, and the marts published from them."""
+    store = new_store(spark)
+    events = store.publish(tables.MART_INPUT, clean(spark, data_dir).select(*EVENT_COLUMNS))
+    publish_marts(store, events, which)
     return store

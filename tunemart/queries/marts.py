@@ -20,8 +20,8 @@ def raw_to_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stand-alone mart command on the stored clean rows, and report its four marts."""
-    store = inputs.store_with_clean_rows(spark, data_dir)
+    """Run the stand-alone mart command on the stored clean layer, and report its four marts."""
+    store = inputs.store_with_clean_layer(spark, data_dir)
     return jobs.build_marts(spark, store.path(tables.CLEAN), store.root)
 
 

@@ -13,7 +13,7 @@ from tunemart.sources.scratch import materialize
 
 def preference_state_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the real changes of state, with the daily and the latest snapshot."""
-    return layers.build_preference_state(inputs.store_with_clean_rows(spark, data_dir))
+    return layers.build_preference_state(inputs.store_with_clean_layer(spark, data_dir))
 
 
 def state_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def state_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listens_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean listen, with whether its track was liked or disliked just before."""
-    store = inputs.store_with_clean_rows(spark, data_dir)
+    store = inputs.store_with_clean_layer(spark, data_dir)
     clean = store.read(tables.CLEAN)
     transitions = store.publish(tables.TRANSITIONS, preferences.state_transitions(clean))
     return history.with_prior_state(clean.filter(is_listen()).select(*LISTEN_COLUMNS), transitions)

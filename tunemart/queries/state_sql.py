@@ -26,7 +26,7 @@ STATE_TRANSITIONS = f"{sql.WITH_LAYERS} FROM transitions"
 
 PREFERENCE_STATE_BUILD = STATE_TRANSITIONS
 
-STATE_SNAPSHOT_DAILY = f"""{sql.WITH_LAYERS}
+DAILY_OF_TRANSITIONS = """
 SELECT uid, item_id, state_family, valid_from_day,
     arg_max(state_value, state_timestamp) AS state_at_end_of_day,
     max(state_timestamp) AS last_state_timestamp,
@@ -34,6 +34,8 @@ SELECT uid, item_id, state_family, valid_from_day,
     bool_or(is_offline_sync) AS contains_offline_sync_transition
 FROM transitions GROUP BY uid, item_id, state_family, valid_from_day"""
 
+STATE_SNAPSHOT_DAILY = sql.WITH_LAYERS + DAILY_OF_TRANSITIONS
+
 STATE_SNAPSHOT_LATEST = sql.WITH_LAYERS + LATEST_OF_TRANSITIONS
 
 STATE_PROFILE = f"""{sql.WITH_LAYERS}

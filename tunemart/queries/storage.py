@@ -26,8 +26,8 @@ def write_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean rows, as the jobs that follow them read them."""
-    return inputs.store_with_clean_rows(spark, data_dir).read(tables.CLEAN)
+    """The stored clean layer, as the jobs that follow it read it."""
+    return inputs.store_with_clean_layer(spark, data_dir).read(tables.CLEAN)
 
 
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:

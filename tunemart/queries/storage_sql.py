@@ -9,7 +9,7 @@ EXPORT_CSV = sql.ARRIVALS
 
 WRITE_LAYER = f"SELECT {sql.EVENT} FROM multi_event"
 
-READ_LAYER = f"{sql.WITH_LAYERS} SELECT {sql.EVENT}, is_offline_sync FROM clean"
+READ_LAYER = f"{sql.WITH_LAYERS} FROM clean"
 
 PUBLISH_TABLE = narrow_user_mart(
     f"(FROM multi_event WHERE {sql.IS_ATTRIBUTABLE} AND event_type = 'like')"

@@ -1,7 +1,7 @@
 """The results of ``updates`` in DuckDB SQL, stated as full rebuilds before and after."""
 
 from tunemart.queries import inputs_sql as sql
-from tunemart.queries.state_sql import LATEST_OF_TRANSITIONS
+from tunemart.queries.state_sql import DAILY_OF_TRANSITIONS, LATEST_OF_TRANSITIONS
 
 DELIVERY_INTAKE = f"""
 WITH gate AS (
@@ -36,13 +36,82 @@ SELECT {sql.EVENT}, if(count(*) OVER (PARTITION BY {sql.EVENT}) = 2, 'update', s
     {_FLAGS}
 FROM differing QUALIFY side = 'insert' OR change = 'delete'"""
 
-DAILY_MART_UPSERT = f"""
-SELECT later.*, earlier.total_events AS previous_total_events
-FROM ({sql.WITH_GROWN_LAYERS} FROM daily_mart) later
-LEFT JOIN ({sql.WITH_LAYERS} FROM daily_mart) earlier USING (time_period)"""
+
+def _upserted(mart: str, key: str, **earlier: str) -> str:
+    previous = ", ".join(f"earlier.{column} AS previous_{name}" for name, column in earlier.items())
+    return f"""
+    SELECT later.*, {previous} FROM ({sql.WITH_GROWN_LAYERS} FROM {mart}) later
+    LEFT JOIN ({sql.WITH_LAYERS} FROM {mart}) earlier USING ({key})"""
+
+
+_STATE_KEY = "uid, item_id, state_family"
+_EVENT_KIND = "time_period, event_type, is_organic"
+
+DAILY_MART_UPSERT = _upserted("daily_mart", "time_period", total_events="total_events")
+
+EVENT_MART_UPSERT = _upserted("event_mart", _EVENT_KIND, events="events")
+
+USER_MART_UPSERT = _upserted("user_mart", "uid", total_events="total_events", segment="segment")
+
+CONTENT_MART_UPSERT = _upserted(
+    "content_mart", "item_id", total_likes="total_likes", tier="content_tier"
+)
 
 LATEST_STATE_UPSERT = f"""
 SELECT later.*, CASE WHEN earlier.uid IS NULL THEN 'insert' WHEN earlier = later THEN 'same'
     ELSE 'update' END AS change
 FROM ({sql.WITH_GROWN_LAYERS} {LATEST_OF_TRANSITIONS}) later
 LEFT JOIN ({sql.WITH_LAYERS} {LATEST_OF_TRANSITIONS}) earlier USING (uid, item_id)"""
+
+_HISTORY = f"""
+SELECT 'state_transitions_clean' AS table_name, {_STATE_KEY}, state_timestamp, valid_from_day,
+    state_timestamp AS moment, state_value, is_synthetic, is_offline_sync
+FROM transitions
+UNION ALL
+SELECT 'state_snapshot_daily_sparse', {_STATE_KEY}, last_state_timestamp, valid_from_day,
+    valid_from_day, state_at_end_of_day, contains_synthetic_transition,
+    contains_offline_sync_transition
+FROM ({DAILY_OF_TRANSITIONS})"""
+
+STATE_HISTORY_MERGE = f"""
+WITH earlier AS ({sql.WITH_LAYERS} {_HISTORY}), later AS ({sql.WITH_GROWN_LAYERS} {_HISTORY}),
+differing AS (
+    SELECT *, 'insert' AS side FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL SELECT *, 'delete' FROM (FROM earlier EXCEPT FROM later)
+)
+SELECT table_name, {_STATE_KEY}, state_timestamp, valid_from_day,
+    if(count(*) OVER (PARTITION BY table_name, {_STATE_KEY}, moment) = 2, 'update', side) AS change,
+    state_value, is_synthetic, is_offline_sync
+FROM differing QUALIFY side = 'insert' OR change = 'delete'"""
+
+_ACCEPTED_LOG = f"""
+SELECT {sql.EVENT} FROM multi_event UNION ALL (
+    {sql.ARRIVALS} WHERE delivery_day NOT IN (
+        SELECT delivery_day FROM event_deliveries WHERE timestamp % 5 <> 0)
+    EXCEPT SELECT {sql.EVENT} FROM multi_event
+)"""
+_EXACT_COLUMNS = "COLUMNS(lambda c: NOT regexp_matches(c, '^played_(seconds|hours)|^avg_|_rat(e|io)$'))"
+_CURATED_ROWS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, concat_ws(',', {key}) AS key,
+    concat_ws(',', *{_EXACT_COLUMNS}) AS content FROM {rows}"""
+    for name, rows, key in (
+        ("multi_event_velocity_bins", "bins", "uid, timestamp"),
+        ("multi_event_clean", "clean", sql.EVENT),
+        ("state_transitions_clean", "transitions", f"{_STATE_KEY}, state_timestamp"),
+        ("state_snapshot_daily_sparse", f"({DAILY_OF_TRANSITIONS})", f"{_STATE_KEY}, valid_from_day"),
+        ("state_snapshot_latest", f"({LATEST_OF_TRANSITIONS})", "uid, item_id"),
+        ("mart_daily_metrics", "daily_mart", "time_period"),
+        ("mart_event_daily", "event_mart", _EVENT_KIND),
+        ("mart_user_segments", "user_mart", "uid"),
+        ("mart_content_health", "content_mart", "item_id"),
+    )
+)
+
+DELIVERY_TO_MARTS_RUN = f"""
+SELECT table_name, count(earlier.content) AS rows_before, count(later.content) AS rows_after,
+    {sql.count("earlier.content IS NULL")} AS inserted,
+    {sql.count("earlier.content <> later.content")} AS updated,
+    {sql.count("later.content IS NULL")} AS deleted
+FROM ({sql.WITH_LAYERS} {_CURATED_ROWS}) earlier
+FULL JOIN ({sql.with_layers(_ACCEPTED_LOG)} {_CURATED_ROWS}) later USING (table_name, key)
+GROUP BY table_name"""

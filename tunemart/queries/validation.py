@@ -11,6 +11,7 @@ from tunemart.plans import layers, validation
 from tunemart.plans.mart_versions import VERSIONS
 from tunemart.queries import inputs
 from tunemart.sources import tables
+from tunemart.sources.scratch import checkpoint
 
 
 def validate_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def validate_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transition log's invariants, measured on the stored log and on the plain actions."""
-    store = inputs.store_with_clean_rows(spark, data_dir)
+    store = inputs.store_with_clean_layer(spark, data_dir)
     clean = store.read(tables.CLEAN)
     checked = {
         "transitions": store.publish(tables.TRANSITIONS, preferences.state_transitions(clean)),
@@ -59,8 +60,12 @@ def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen checks of the published narrow marts, against their input and the raw log."""
     store = inputs.store_with_marts(spark, data_dir, tables.NARROW_MARTS)
     published = reconciliation.Marts(*(store.read(table) for table in tables.NARROW_MARTS))
-    sources = {"clean": store.read(tables.CLEAN), "raw": inputs.raw(spark, data_dir)}
-    checks = {name: reconciliation.reconcile_marts(log, published) for name, log in sources.items()}
+    actual = checkpoint(reconciliation.mart_totals(published))
+    sources = {"clean": store.read(tables.MART_INPUT), "raw": inputs.raw(spark, data_dir)}
+    checks = {
+        name: reconciliation.reconcile_totals(actual, reconciliation.source_totals(log, narrow=True))
+        for name, log in sources.items()
+    }
     return stack_labelled("source", checks)
 
 
@@ -68,7 +73,7 @@ def validate_segments_and_tiers(spark: SparkSession, data_dir: str) -> DataFrame
     """The published segment and tier sizes, against the marts' own input and the grown log."""
     store = inputs.store_with_marts(spark, data_dir, [tables.USER_MART, tables.CONTENT_MART])
     grown = cleaning.clean_rows(inputs.grown_log(spark, data_dir))
-    return validation.audit_labels(store, {"same": store.read(tables.CLEAN), "grown": grown})
+    return validation.audit_labels(store, {"same": store.read(tables.MART_INPUT), "grown": grown})
 
 
 def validate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,8 @@ def validate_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both mart versions, and report their volumes, segment shares and tier sizes."""
     store = inputs.store_with_marts(spark, data_dir, tables.MARTS + tables.NARROW_MARTS)
-    validate = partial(validation.validation_report, spark, store.path(tables.CLEAN), store.root)
+    source = store.path(tables.MART_INPUT)
+    validate = partial(validation.validation_report, spark, source, store.root)
     reports = run_together(spark, *(partial(validate, version) for version in VERSIONS))
     figures = stack_labelled("version", dict(zip(VERSIONS, reports)))
     return figures.filter("metric != 'file_sizes_bytes'")

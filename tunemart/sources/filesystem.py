@@ -41,6 +41,18 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller made itself, in this run."""
+        self._fs.delete(self._path(path), True)
+
     def qualified(self, path: str) -> str:
         """The path with its scheme and authority, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -66,5 +78,5 @@ class TemporaryFolder(FileSystem):
 
     def discard(self) -> None:
         """Remove the folder that this object created."""
-        self._fs.delete(self._own, True)
+        self.remove_own(self.location)
         self._fs.cancelDeleteOnExit(self._own)

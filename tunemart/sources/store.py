@@ -1,18 +1,24 @@
-"""A folder of Parquet tables that are only ever replaced by complete data.
+"""A folder of Parquet tables that readers always see whole, either before a change or after it.
 
-Each table is a plain Parquet folder that any tool can read::
+::
 
-    <root>/<table>/                    the published table
+    <root>/<table>/                    the published table, plain Parquet
+    <root>/<table>/_patches/<a>-<b>/   upserts number a to b, until they are compacted
     <root>/_staging/<table>/           a change while it is being written
     <root>/_retired/<table>/<stamp>/   what a change replaced, or what a stopped run left
 
-A change is written to staging, marked as complete and then moved into place. If a run stops
-before the mark, the table is untouched and the next run clears the staging folder. If it stops
-after the mark, the next run finishes the move. Nothing is deleted: retired data stays available
-for a rollback until its owner expires it. A table must have one writer at a time.
+A change is written to staging, marked as complete and then moved into place. Before the mark,
+readers see the old table and the next run clears the staging folder. After it, they see the new
+one, with staged files standing in for those not yet moved, and the next run finishes the move.
+
+Retired data stays for a rollback until its owner expires it. The one exception keeps a long run
+from filling the disk: what a store wrote itself goes once it has been superseded twice. A table
+must have one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from enum import Enum
@@ -21,12 +27,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.frames import not_matching
-from tunemart.rules import WEEK_SECONDS
+from tunemart.rules import DAY_SECONDS, WEEK_SECONDS
+from tunemart.sources import patches
 from tunemart.sources.filesystem import FileSystem
 from tunemart.sources.logs import read_parquet
 
 PARTITION_COLUMN = "part"
 
+_PROPERTIES = "_properties.json"
+# Patches are compacted when they take this share of the space of the rows below them.
+_COMPACTION_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,19 +48,29 @@ class Table:
         order: Columns by which an unpartitioned table is sorted; ``-`` in front descends.
         partitioning: An SQL expression that gives each row an integer part. Parts are stored as
             subfolders, and a change rewrites only the parts that it touches.
+        key: The columns that identify a row.
+        patched: Upserts rewrite nothing, but add a patch with the changed rows. This suits keys
+            that every batch scatters over the whole table. Other tools see the table as of its
+            last compaction.
     """
 
     name: str
     order: tuple[str, ...] = ()
     partitioning: str | None = None
+    key: tuple[str, ...] = ()
+    patched: bool = False
 
     def sort_columns(self) -> list[Column]:
         """``order`` as sort expressions."""
         return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order]
 
-    def by_week(self, time: str = "timestamp") -> "Table":
+    def by_week(self) -> "Table":
         """The same table, stored in weekly parts. Rows without a time go to part -1."""
-        return replace(self, partitioning=f"coalesce(({time}) div {WEEK_SECONDS}, -1)")
+        return replace(self, partitioning=f"coalesce(timestamp div {WEEK_SECONDS}, -1)")
+
+    def by_day(self) -> "Table":
+        """The same table, stored in daily parts."""
+        return replace(self, partitioning=f"coalesce(timestamp div {DAY_SECONDS}, -1)")
 
     def by_hash(self, *columns: str, parts: int = 16) -> "Table":
         """The same table, spread over a fixed number of parts. A large part has many files."""
@@ -66,6 +87,10 @@ class Table:
         """The parts that rows belong to: one number per subfolder."""
         return sorted(row[0] for row in rows.selectExpr(self.partitioning).distinct().collect())
 
+    def within(self, rows: DataFrame, parts: Sequence[int] | None) -> DataFrame:
+        """The rows that belong to the given parts, or all of them."""
+        return rows if parts is None else rows.filter(F.expr(self.partitioning).isin(list(parts)))
+
 
 class _Change(Enum):
     """What to do with staged data. The value names the file that marks it as complete."""
@@ -90,7 +115,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.staging_root = f"{self.root}/_staging"
         self.files = FileSystem(spark, self.root)
+        # By table: the published paths that this store wrote, and its own data that it retired.
+        self._written: dict[str, set[str]] = defaultdict(set)
+        self._superseded: dict[str, list[str]] = defaultdict(list)
 
     def path(self, table: Table) -> str:
         """Where the published table lies."""
@@ -98,7 +127,7 @@ class TableStore:
 
     def staging_path(self, table: Table) -> str:
         """Where a change to the table is written first."""
-        return f"{self.root}/_staging/{table.name}"
+        return f"{self.staging_root}/{table.name}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been published."""
@@ -112,18 +141,18 @@ class TableStore:
         """The stored size in mebibytes, to three decimals."""
         return round(self.size_bytes(table) / 2**20, 3)
 
+    def properties(self, table: Table) -> dict:
+        """What was recorded with the table when it was staged. Upserts keep it."""
+        path = f"{self._readable_path(table)}/{_PROPERTIES}"
+        return json.loads(self.files.read(path)) if self.files.exists(path) else {}
+
     def read(self, table: Table, parts: Sequence[int] | None = None) -> DataFrame:
         """The published table, or some parts of it. Raises ``FileNotFoundError`` if absent."""
-        path = self._readable_path(table)
-        if parts is None or not self.exists(table):
-            return read_parquet(self.spark, path).drop(PARTITION_COLUMN)
-        stored = self._part_folders(path)
-        if not stored:
-            return self.read(table).filter(F.expr(table.partitioning).isin(list(parts)))
-        # Only the wanted folders are listed. If there is none, any other one gives the schema.
-        wanted = [f"{path}/{_folder(part)}" for part in parts if _folder(part) in stored]
-        rows = self.spark.read.parquet(*(wanted or [f"{path}/{min(stored)}"]))
-        return rows if wanted else rows.limit(0)
+        rows = self._read_unpatched(table, parts)
+        if names := self._patch_names(table):
+            changes = table.within(self._read_patches(table, names, rows), parts)
+            return patches.overlay(rows, changes, table.key)
+        return rows
 
     def read_for_update(self, table: Table, parts: Sequence[int] | None = None) -> DataFrame:
         """``read`` for the table's writer, which first settles what a stopped run left."""
@@ -132,12 +161,12 @@ class TableStore:
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
-        self._replace(table, rows)
+        self._replace(table, rows, {})
         return self._read_like(rows, self.path(table))
 
-    def stage(self, table: Table, rows: DataFrame) -> DataFrame:
+    def stage(self, table: Table, rows: DataFrame, **properties: object) -> DataFrame:
         """Write a new version of a table without publishing it, and return it for inspection."""
-        self._write(table, table.arrange(rows), self.begin(table))
+        self._write_version(table, rows, properties)
         return self._read_like(rows, self.staging_path(table))
 
     def begin(self, table: Table) -> str:
@@ -146,13 +175,13 @@ class TableStore:
         if self.files.exists(staging):
             change = self._completed_change(table)
             if change:
-                self._apply(table, change)
+                self._apply(table, change, is_own=False)
             else:
                 self.files.move(staging, f"{self._new_retired_path(table)}-unfinished")
         return staging
 
     def commit(self, *tables: Table) -> None:
-        """Put the staged version of each table in its place."""
+        """Put the version of each table that this store staged in its place."""
         for table in tables:
             self._complete(table, _Change.REPLACE_TABLE)
 
@@ -164,36 +193,109 @@ class TableStore:
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Replace the stored rows that match ``keys`` by ``rows``, whose keys must be among them.
 
-        A key without a new row is a deletion. In a partitioned table, the keys must determine
-        the part, and only their parts are read and rewritten. A table that is not yet stored in
-        parts is rewritten whole.
+        A key without a new row is a deletion. A patched table gets a patch, and needs whole keys.
+        In any other partitioned table, the keys must determine the part, and only their parts are
+        read and rewritten. A table that is not stored in parts is rewritten whole.
         """
         staging = self.begin(table)
         if not self.exists(table):
-            self._replace(table, rows)
+            self._replace(table, rows, {})
+        elif table.patched:
+            self._patch(table, patches.patch_of(rows, keys), staging)
         elif not (table.partitioning and self._part_folders(self.path(table))):
-            self._replace(table, not_matching(self.read(table), keys).unionByName(rows))
+            merged = not_matching(self.read(table), keys).unionByName(rows)
+            self._replace(table, merged, self.properties(table))
         elif parts := table.parts_of(keys):
             # The rows that stay are read part by part, so only the new ones need arranging.
             kept = not_matching(self.read(table, parts), keys)
             self._write(table, kept.unionByName(table.arrange(rows)), staging, parts)
             self._complete(table, _Change.REPLACE_PARTS)
 
-    def _replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, table.arrange(rows), self.begin(table))
+    def compact(self, table: Table) -> None:
+        """Work a table's patches into its plain Parquet files."""
+        self.begin(table)
+        if self._patch_names(table):
+            self._replace(table, self.read(table), self.properties(table))
+
+    def is_parted(self, table: Table) -> bool:
+        """Whether the published table is stored in parts."""
+        return bool(self._part_paths(table))
+
+    def _read_unpatched(self, table: Table, parts: Sequence[int] | None) -> DataFrame:
+        is_settled = self._completed_change(table) in (None, _Change.REPLACE_TABLE)
+        stored = {} if parts is None and is_settled else self._part_paths(table)
+        if not stored:
+            whole = read_parquet(self.spark, self._readable_path(table)).drop(PARTITION_COLUMN)
+            return table.within(whole, parts)
+        # Only the wanted folders are listed. If there is none, any other one gives the schema.
+        folders = stored if parts is None else map(_folder, parts)
+        wanted = [path for folder in folders for path in stored.get(folder, [])]
+        rows = self.spark.read.parquet(*(wanted or stored[min(stored)]))
+        return rows if wanted else rows.limit(0)
+
+    def _part_paths(self, table: Table) -> dict[str, list[str]]:
+        """The folders that make up each part, with those of a complete change still in staging."""
+        path, staging = self._readable_path(table), self.staging_path(table)
+        if not self.files.exists(path):
+            return {}
+        paths = {folder: [f"{path}/{folder}"] for folder in self._part_folders(path)}
+        change = self._completed_change(table)
+        if change in (_Change.REPLACE_PARTS, _Change.ADD_FILES):
+            for folder in self._part_folders(staging):
+                kept = paths.get(folder, []) if change is _Change.ADD_FILES else []
+                paths[folder] = [*kept, f"{staging}/{folder}"]
+        return paths
+
+    def _patch(self, table: Table, patch: DataFrame, staging: str) -> None:
+        """Add a patch by a single move, and compact once the patches weigh enough."""
+        folder = self._patch_folder(table)
+        name, absorbed = patches.next_patch(self._patch_names(table))
+        if absorbed:
+            patch = patches.combine([self._read_patches(table, absorbed, patch), patch], table.key)
+        write_layer(patch, staging)
+        self.files.move(staging, f"{folder}/{name}")
+        self._written[table.name].add(f"{folder}/{name}")
+        if absorbed:
+            self._release_superseded(table)
+        for old in absorbed:
+            self._retire(table, f"{folder}/{old}", f"{self._new_retired_path(table)}-{old}")
+        patch_bytes = self.files.size_bytes(folder)
+        if patch_bytes > _COMPACTION_SHARE * (self.size_bytes(table) - patch_bytes):
+            self.compact(table)
+
+    def _patch_folder(self, table: Table) -> str:
+        return f"{self._readable_path(table)}/_patches"
+
+    def _patch_names(self, table: Table) -> list[str]:
+        folder = self._patch_folder(table)
+        return patches.in_order(self.files.data_names(folder)) if self.files.exists(folder) else []
+
+    def _read_patches(self, table: Table, names: Sequence[str], like: DataFrame) -> DataFrame:
+        folder = self._patch_folder(table)
+        return patches.combine([patches.read(f"{folder}/{name}", like) for name in names], table.key)
+
+    def _replace(self, table: Table, rows: DataFrame, properties: Mapping) -> None:
+        self._write_version(table, rows, properties)
         self.commit(table)
 
+    def _write_version(self, table: Table, rows: DataFrame, properties: Mapping) -> None:
+        staging = self.begin(table)
+        self._write(table, table.arrange(rows), staging)
+        if properties:
+            self.files.write(f"{staging}/{_PROPERTIES}", json.dumps(properties).encode())
+
     def _write(self, table: Table, rows: DataFrame, path: str, parts: Sequence[int] = ()) -> None:
         """Write rows in the table's layout. The given ``parts`` get a file even without rows."""
-        if not table.partitioning:
+        if table.partitioning:
+            parted = rows.withColumn(PARTITION_COLUMN, F.expr(table.partitioning))
+            write_layer(parted, path, [PARTITION_COLUMN])
+            written = self._part_folders(path)
+            # A table without any rows still needs one file, to have a schema.
+            for folder in set(map(_folder, parts if parts or written else [0])) - written:
+                write_layer(rows.limit(0), f"{path}/{folder}")
+        else:
             write_layer(rows, path)
-            return
-        parted = rows.withColumn(PARTITION_COLUMN, F.expr(table.partitioning))
-        write_layer(parted, path, [PARTITION_COLUMN])
-        written = self._part_folders(path)
-        # A table without any rows still needs one file, to have a schema.
-        for folder in set(map(_folder, parts if parts or written else [0])) - written:
-            write_layer(rows.limit(0), f"{path}/{folder}")
+        self._written[table.name].add(path)
 
     def _read_like(self, rows: DataFrame, path: str) -> DataFrame:
         return self.spark.read.schema(rows.schema).parquet(path).drop(PARTITION_COLUMN)
@@ -210,37 +312,57 @@ class TableStore:
 
     def _completed_change(self, table: Table) -> _Change | None:
         staging = self.staging_path(table)
+        if not self.files.exists(staging):
+            return None
         return next((c for c in _Change if self.files.exists(f"{staging}/{c.value}")), None)
 
     def _complete(self, table: Table, change: _Change) -> None:
-        staging = self.staging_path(table)
+        staging, written = self.staging_path(table), self._written[table.name]
         if not self.files.exists(staging):
             raise FileNotFoundError(f"Nothing is staged for {table.name}")
+        is_own = staging in written
+        written.discard(staging)
         self.files.touch(f"{staging}/{change.value}")
-        self._apply(table, change)
+        self._apply(table, change, is_own)
 
-    def _apply(self, table: Table, change: _Change) -> None:
+    def _apply(self, table: Table, change: _Change, is_own: bool) -> None:
         """Move staged data into place. What is still staged is what remains to be done."""
         staging, live = self.staging_path(table), self.path(table)
-        retired = self._new_retired_path(table)
+        retired, written = self._new_retired_path(table), self._written[table.name]
+        self._release_superseded(table)
+        if not is_own:
+            written.clear()
+        for entry in self._entries(staging, change):
+            if self.files.exists(live + entry):
+                self._retire(table, live + entry, retired + entry.replace("/", "-"))
+            self.files.move(staging + entry, live + entry)
+            if is_own and change is not _Change.ADD_FILES:
+                written.add(live + entry)
+        if change is not _Change.REPLACE_TABLE:
+            self.files.move(staging, f"{retired}-emptied")
+            if is_own:
+                self._superseded[table.name].append(f"{retired}-emptied")
+
+    def _entries(self, staging: str, change: _Change) -> list[str]:
+        """What a change moves, relative to its folder: that itself, its parts or their files."""
         if change is _Change.REPLACE_TABLE:
-            self._swap(staging, live, retired)
-            return
-        entries = self.files.data_names(staging)
-        if change is _Change.ADD_FILES:
-            entries = [
-                f"{folder}/{name}"
-                for folder in entries
-                for name in self.files.data_names(f"{staging}/{folder}")
-            ]
-        for entry in entries:
-            self._swap(f"{staging}/{entry}", f"{live}/{entry}", f"{retired}/{entry}")
-        self.files.move(staging, f"{retired}/_staging")
-
-    def _swap(self, staged: str, live: str, retired: str) -> None:
-        if self.files.exists(live):
-            self.files.move(live, retired)
-        self.files.move(staged, live)
+            return [""]
+        parts = [f"/{name}" for name in self.files.data_names(staging)]
+        if change is _Change.REPLACE_PARTS:
+            return parts
+        return [f"{at}/{name}" for at in parts for name in self.files.data_names(staging + at)]
+
+    def _retire(self, table: Table, live: str, retired: str) -> None:
+        written = self._written[table.name]
+        self.files.move(live, retired)
+        if live in written or self.path(table) in written:
+            self._superseded[table.name].append(retired)
+        written -= {path for path in written if f"{path}/".startswith(f"{live}/")}
+
+    def _release_superseded(self, table: Table) -> None:
+        """Remove the data that this store both wrote and retired, before it retires more."""
+        for path in self._superseded.pop(table.name, []):
+            self.files.remove_own(path)
 
     def _new_retired_path(self, table: Table) -> str:
         return f"{self.root}/_retired/{table.name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"

@@ -1,33 +1,27 @@
 """The tables that the batch jobs store."""
 
-from tunemart.schema import STATE_KEY
+from tunemart.schema import BIN_KEY, EVENT_COLUMNS, PAIR_KEY, STATE_KEY
 from tunemart.sources.store import Table
 
-ENRICHED = Table("multi_event_enriched")
-ROW_ANOMALIES = Table("multi_event_row_anomalies")
-ANOMALY_SUMMARY = Table("multi_event_anomaly_summary", order=("-candidates", "check"))
-VELOCITY_BINS = Table("multi_event_velocity_bins")
-CLEAN = Table("multi_event_clean")
-CLEANING_SUMMARY = Table("multi_event_cleaning_summary")
-TRANSITIONS = Table("state_transitions_clean")
-STATE_DAILY = Table("state_snapshot_daily_sparse", order=(*STATE_KEY, "valid_from_day"))
-STATE_LATEST = Table("state_snapshot_latest")
-LAYERS = (
-    ENRICHED,
-    ROW_ANOMALIES,
-    ANOMALY_SUMMARY,
-    VELOCITY_BINS,
-    CLEAN,
-    CLEANING_SUMMARY,
-    TRANSITIONS,
-    STATE_DAILY,
-    STATE_LATEST,
-)
-
-DAILY_MART = Table("mart_daily_metrics", order=("time_period",))
-EVENT_MART = Table("mart_event_daily", order=("time_period", "event_type", "is_organic"))
-USER_MART = Table("mart_user_segments", order=("uid",))
-CONTENT_MART = Table("mart_content_health", order=("-total_likes", "item_id"))
+_STATE_DAY = (*STATE_KEY, "valid_from_day")
+_EVENT_KIND = ("time_period", "event_type", "is_organic")
+
+ENRICHED = Table("multi_event_enriched", key=EVENT_COLUMNS)
+ROW_ANOMALIES = Table("multi_event_row_anomalies", key=EVENT_COLUMNS)
+ANOMALY_SUMMARY = Table("multi_event_anomaly_summary", ("-candidates", "check"), key=("check",))
+VELOCITY_BINS = Table("multi_event_velocity_bins", key=BIN_KEY)
+CLEAN = Table("multi_event_clean", key=EVENT_COLUMNS)
+CLEANING_SUMMARY = Table("multi_event_cleaning_summary", key=("metric",))
+TRANSITIONS = Table("state_transitions_clean", key=(*STATE_KEY, "state_timestamp"), patched=True)
+STATE_DAILY = Table("state_snapshot_daily_sparse", _STATE_DAY, key=_STATE_DAY, patched=True)
+STATE_LATEST = Table("state_snapshot_latest", key=PAIR_KEY, patched=True)
+STATE = (TRANSITIONS, STATE_DAILY, STATE_LATEST)
+LAYERS = (ENRICHED, ROW_ANOMALIES, ANOMALY_SUMMARY, VELOCITY_BINS, CLEAN, CLEANING_SUMMARY, *STATE)
+
+DAILY_MART = Table("mart_daily_metrics", ("time_period",), key=("time_period",))
+EVENT_MART = Table("mart_event_daily", _EVENT_KIND, key=_EVENT_KIND)
+USER_MART = Table("mart_user_segments", ("uid",), key=("uid",))
+CONTENT_MART = Table("mart_content_health", ("-total_likes", "item_id"), key=("item_id",))
 MARTS = (DAILY_MART, EVENT_MART, USER_MART, CONTENT_MART)
 DASHBOARD_MARTS = (DAILY_MART, USER_MART, CONTENT_MART)
 
@@ -36,9 +30,22 @@ NARROW_USER_MART = Table("mart_user_segments_v1", USER_MART.order)
 NARROW_CONTENT_MART = Table("mart_content_health_v1", CONTENT_MART.order)
 NARROW_MARTS = (NARROW_DAILY_MART, NARROW_USER_MART, NARROW_CONTENT_MART)
 
+# The clean events without the flags of the clean layer, for work that needs only marts.
+MART_INPUT = Table("mart_input_events")
 REMOVED_ROWS = Table("multi_event_quarantine")
 AUDIENCE_SKETCHES = Table("audience_sketches_daily")
 
 RAW_LOG = Table("multi_event_log").by_week()
 REFUSED_DELIVERIES = Table("delivery_quarantine", partitioning="delivery_day")
-CLEAN_CHANGES = Table("multi_event_clean_changes")
+# What the flags of the clean layer rest on. With these, a merge need not read the whole log.
+LENGTH_COUNTS = Table("multi_event_length_counts", key=("week", "track_length_seconds"))
+SUSPECTS = Table("multi_event_suspects", key=("uid",))
+LOG_FACTS = (LENGTH_COUNTS, SUSPECTS)
+
+# The tables that deliveries keep current, in the layout in which they are updated.
+MAINTAINED = (VELOCITY_BINS.by_week(), CLEAN.by_week(), *STATE, *MARTS)
+
+
+def changes_of(table: Table) -> Table:
+    """Where the last merge lists the rows that it changed in a table."""
+    return Table(f"{table.name}_changes")

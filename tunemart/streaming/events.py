@@ -15,10 +15,10 @@ from tunemart.sources.scratch import materialize
 from tunemart.sources.store import Table, TableStore
 from tunemart.streaming.runtime import remember, start
 
-VALID_EVENTS = Table("live_valid_events").by_week()
+VALID_EVENTS = Table("live_valid_events").by_day()
 INVALID_EVENTS = Table("live_invalid_events", partitioning="batch_id")
-ALERTS = Table("live_velocity_alerts").by_week()
-_ALERT_MEMORY = Table("live_velocity_alerts_memory").by_week()
+ALERTS = Table("live_velocity_alerts", key=BIN_KEY, patched=True)
+_ALERT_MEMORY = Table("live_velocity_alerts_memory").by_day()
 
 
 def land_valid_events(
@@ -51,11 +51,13 @@ def raise_velocity_alerts(
     """Keep one alert per bin above the sync limit, and revise it as the bin grows."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        rows, touched = remember(store, _ALERT_MEMORY, batch, BIN_KEY)
+        rows, _ = remember(store, _ALERT_MEMORY, batch, BIN_KEY)
         crowded = cleaning.bin_log(rows, rules).bins().filter("is_bot_session OR is_offline_sync")
         alert = F.when(F.col("is_bot_session"), "bot").otherwise("offline_sync").alias("alert")
         sizes = ("events_in_5s", "unique_items_in_5s")
-        store.upsert(ALERTS, crowded.select(*BIN_KEY, *sizes, alert), touched)
+        # Bins only grow, so no alert is ever withdrawn.
+        alerts = materialize(crowded.select(*BIN_KEY, *sizes, alert))
+        store.upsert(ALERTS, alerts, alerts.select(*BIN_KEY))
 
     valid = cleaning.drop_invalid(events, rules).select(*EVENT_COLUMNS)
     return start(valid, store, ALERTS, handle, interval)

@@ -9,17 +9,19 @@ from tunemart.functions import events as ev
 from tunemart.functions.general import rate
 from tunemart.functions.measures import CENTISECONDS_PER_HOUR, measures
 from tunemart.operators import cleaning
-from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, HOUR_SECONDS, Rules
+from tunemart.rules import DEFAULT_RULES, HOUR_SECONDS, Rules
 from tunemart.schema import EVENT_COLUMNS
 from tunemart.sources.scratch import materialize
 from tunemart.sources.store import Table, TableStore
 from tunemart.streaming.runtime import remember, start
 
-_DAY_START = f"time_period * {DAY_SECONDS}"
+_USER_DAY = ("time_period", "uid")
 
 DAILY_METRICS = Table("live_daily_metrics", order=("time_period",))
-_USER_DAYS = Table("live_daily_metrics_by_user").by_week(_DAY_START)
-_DAILY_MEMORY = Table("live_daily_metrics_memory").by_week(_DAY_START)
+_USER_DAYS = Table(
+    "live_daily_metrics_by_user", partitioning="time_period", key=_USER_DAY, patched=True
+)
+_DAILY_MEMORY = Table("live_daily_metrics_memory", partitioning="time_period")
 _DAILY_COUNTS = ("total_events", "listens", "likes", "completed_listens", "organic_listens")
 
 TIER_TRAFFIC = Table("live_tier_traffic")
@@ -36,10 +38,9 @@ def track_daily_metrics(
     Subtotals are stored per user and day. A batch cleans again only the user-days that it
     touches, which is also how a bin that turns into a bot bin loses what it had added.
     """
-    key = ("time_period", "uid")
 
     def handle(batch: DataFrame, _: int) -> None:
-        rows, touched = remember(store, _DAILY_MEMORY, batch, key)
+        rows, touched = remember(store, _DAILY_MEMORY, batch, _USER_DAY)
         subtotals = (
             cleaning.clean_rows(rows, rules)
             .groupBy(ev.day_of().alias("time_period"), "uid")

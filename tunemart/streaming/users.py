@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunemart.frames import matching, stack
 from tunemart.functions import events as ev
+from tunemart.functions.general import any_of, or_false
 from tunemart.operators import cleaning, marts, preferences
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.schema import PAIR_KEY
+from tunemart.schema import ACTIONS, PAIR_KEY, REVERSALS
 from tunemart.sources.scratch import materialize
 from tunemart.sources.store import Table, TableStore
 from tunemart.streaming.runtime import remember, start
 
-LATEST_STATE = Table("live_state").by_hash(*PAIR_KEY)
+LATEST_STATE = Table("live_state", key=PAIR_KEY, patched=True)
 _ACTION_MEMORY = Table("live_state_memory").by_hash(*PAIR_KEY)
-USER_SEGMENTS = Table("live_user_segments").by_hash("uid")
+USER_SEGMENTS = Table("live_user_segments", key=("uid",), patched=True)
+
+_ACTION_COLUMNS = (*PAIR_KEY, "timestamp", "event_type")
 
 
 def track_latest_state(
@@ -22,22 +26,33 @@ def track_latest_state(
 ) -> StreamingQuery:
     """Keep each user's current likes and dislikes, from all valid actions in any order.
 
-    A late reversal can cancel the action that a state rests on, and so bring back any earlier
-    one. Each batch therefore replays the remembered actions of the pairs that it touches.
+    Spark's state store holds, per pair, the last time of each of the four actions. That decides
+    the state, unless an action and its reversal share their last time and so cancel out. Only
+    then is the pair's history read, from a table of all actions.
     """
+    is_tied = or_false(any_of(F.col(on) == F.col(off) for on, off in REVERSALS.items()))
 
     def handle(batch: DataFrame, _: int) -> None:
-        history, pairs = remember(store, _ACTION_MEMORY, batch, PAIR_KEY)
-        standing = preferences.state_bins(history.withColumn("is_offline_sync", F.lit(False)))
+        batch = materialize(batch)
+        new, changed = batch.filter("timestamp IS NOT NULL"), batch.filter("timestamp IS NULL")
+        store.append(_ACTION_MEMORY, new.select(*_ACTION_COLUMNS))
+        decisive = changed.filter(~is_tied).unpivot(PAIR_KEY, ACTIONS, "event_type", "timestamp")
+        tied = changed.filter(is_tied).select(*PAIR_KEY)
+        replayed = matching(store.read(_ACTION_MEMORY, _ACTION_MEMORY.parts_of(tied)), tied)
+        history = stack(decisive.dropna(), replayed).withColumn("is_offline_sync", F.lit(False))
         last_action = F.col("last_state_timestamp").alias("last_action_timestamp")
-        latest = preferences.state_snapshot_latest(standing).select(
+        latest = preferences.state_snapshot_latest(preferences.state_bins(history)).select(
             *PAIR_KEY, "is_liked", "is_disliked", last_action
         )
-        store.upsert(LATEST_STATE, latest, pairs)
+        store.upsert(LATEST_STATE, latest, changed.select(*PAIR_KEY))
 
     valid = cleaning.drop_invalid(events, rules)
-    actions = valid.filter(~ev.is_listen()).select(*PAIR_KEY, "timestamp", "event_type")
-    return start(actions, store, LATEST_STATE, handle, interval)
+    actions = valid.filter(~ev.is_listen()).select(*_ACTION_COLUMNS)
+    last_times = actions.groupBy(*PAIR_KEY).agg(
+        *(F.max(F.when(ev.is_type(action), F.col("timestamp"))).alias(action) for action in ACTIONS)
+    )
+    both = stack(actions, last_times)
+    return start(both, store, LATEST_STATE, handle, interval, output_mode="update")
 
 
 def track_user_segments(
