@@ -13,10 +13,11 @@ from tunemart.llm.fm_index import SEPARATOR, FMIndex
 
 ITEMS = "item_id long, text string"
 SYMBOLS = st.sampled_from([1, 2, 70_000])
+TEXTS = st.lists(st.lists(SYMBOLS, max_size=80), max_size=4)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(SYMBOLS, max_size=80), max_size=4), st.lists(SYMBOLS, min_size=1, max_size=5))
+@given(TEXTS, st.lists(SYMBOLS, min_size=1, max_size=5))
 def test_the_index_locates_every_occurrence(texts, phrase):
     symbols = [symbol for text in [*texts, *texts, [70_000]] for symbol in [*text, SEPARATOR]]
     index = FMIndex(np.array(symbols), sample_rate=7)

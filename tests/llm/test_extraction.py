@@ -16,8 +16,9 @@ LAYOUTS = {
     "semantic": "<header><h1>The Site</h1></header><nav>{menu}</nav><main><article><header><h1>"
     "{title}</h1></header>{body}<aside>{noise}</aside><div>Tell a friend!</div></article>"
     "<section id=comments><article><p>{talk}</article></section></main><footer>{noise}</footer>",
-    "named": "<div class='page has-sidebar'><div id=topMenu>{menu}</div><div class=cookie-bar>{noise}"
-    "</div><div class=post><h1>{title}</h1><div class=txt>{body}<div class=ad>{noise}</div></div>"
+    "named": "<div class='page has-sidebar'><div id=topMenu>{menu}</div>"
+    "<div class=cookie-bar>{noise}</div>"
+    "<div class=post><h1>{title}</h1><div class=txt>{body}<div class=ad>{noise}</div></div>"
     "</div><div class=comment-list><p>{talk}</div><form><label>{noise}</label></form></div>",
     "nameless": "<div>{menu}</div><div>{noise}</div><div><h1>{title}</h1>{body}<div>Tell a friend!"
     "</div><div><h3>More</h3>{menu}</div></div><div><p>" + "All rights reserved. " * 80 + "</div>",
@@ -42,8 +43,8 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
         "<h1>Shop</h1><dl><dt>Item<dd>Tea</dl>",
         "<h1>Shop</h1><p>Sale!</p><dl><dt>Item<dd>Jam<dt>Item<dd>Oil</dl>",
     )
-    expected = "<body><h1>#fixed</h1>(<p>#fixed</p>)?<dl>(<dt>#fixed</dt><dd>#slot</dd>)+</dl></body>"
-    assert wrappers.loads(wrappers.dumps(wrapper)).pattern() == expected
+    expected = "<h1>#fixed</h1>(<p>#fixed</p>)?<dl>(<dt>#fixed</dt><dd>#slot</dd>)+</dl>"
+    assert wrappers.loads(wrappers.dumps(wrapper)).pattern() == f"<body>{expected}</body>"
 
 
 @pytest.mark.parametrize(
@@ -56,7 +57,7 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
         ("<p>cut<style>p {", "cut"),
         ("</div></p><p>a<span class=ad>buy</span>b<p hidden>c<p style='display: none'>d", "a b"),
         ("<div>an advert</div><article></article>", ""),
-        ("<article><p><a href=x>all link</a></p><ul><li>one<li>two</ul></article>", "all link one two"),
+        ("<article><p><a href=x>link</a></p><ul><li>one<li>two</ul></article>", "link one two"),
         ("<nav><a href=x>menu</a><article><h1>left</h1><p>open</article>", "left open"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
@@ -66,7 +67,7 @@ def test_a_page_on_its_own(html, expected):
     assert main_text(html) == expected
 
 
-TAGS = ["<p>", "</p>", "<div>", "</div>", "<ul>", "<li>", "</ul>", "<h2>", "<td>", "<hr>", None, None]
+TAGS = [*"<p> </p> <div> </div> <ul> <li> </ul> <h2> <td> <hr>".split(), None, None]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -81,16 +82,18 @@ def test_alignment_never_loses_or_reorders_changing_text_in_an_article(soups):
 
 def test_articles_are_found_in_every_layout(frame):
     rng = random.Random(0)
-    made = [(f"https://{name}.example.com/{n}", *page(rng, name)) for name in LAYOUTS for n in range(9)]
+    sites = enumerate([*LAYOUTS] * 9)
+    made = [(f"https://{name}.example.com/{n}", *page(rng, name)) for n, name in sites]
     long_text = prose(rng, 60_000)
     made += [("http://copies.example.com", *page(rng, "named"))] * 5
     made += [(None, None, ""), ("no url", "", ""), (None, f"<p>{long_text}", long_text)]
     rows = [(n % 40 or None, *row) for n, row in enumerate(made)]
-    pages = frame([row[:3] for row in rows], PAGES).repartition(3).selectExpr("*", "0 text", "0 host")
-    found = extract_main_text(pages).collect()
+    pages = frame([row[:3] for row in rows], PAGES).repartition(3)
+    found = extract_main_text(pages.selectExpr("*", "0 AS text", "0 AS host")).collect()
     assert by_repr(found) == by_repr((page_id, url, text) for page_id, url, _, text in rows)
 
-    counts = {row.host: wrappers.loads(row.wrapper).pages for row in infer_wrappers(pages).collect()}
+    inferred = infer_wrappers(pages).collect()
+    counts = {row.host: wrappers.loads(row.wrapper).pages for row in inferred}
     assert counts == {"": 3, "copies.example.com": 5} | {f"{n}.example.com": 9 for n in LAYOUTS}
 
 

@@ -34,7 +34,8 @@ def test_recall_and_exact_scores_with_uneven_lengths_and_a_hot_vector(frame):
         own = [row[1:] for row in found if row[0] == query]
         listed = {vec_id for _, vec_id, _ in own}
         in_order = [row for row in ranking if row in listed]
-        assert own == [(n + 1, row, scores[row]) for n, row in enumerate(in_order)] and len(own) == 20
+        assert own == [(n + 1, row, scores[row]) for n, row in enumerate(in_order)]
+        assert len(own) == 20
         hits += len(listed & set(ranking[:20]))
     assert hits / len(found) >= 0.9
 

@@ -49,7 +49,8 @@ def test_pairs_equal_a_plain_version_however_they_are_cut(frame, segment_turns):
     rejected = [(*row[:3], "worse") if rng.random() < 0.1 else row for row in chosen]
     rejected = [row for row in rejected if row[0] != 5 and rng.random() < 0.97] + rejected[:3]
     chosen = [row for row in chosen if row[0] != 6]
-    pairs = format_preferences(frame(chosen, TURNS), frame(rejected, TURNS), segment_turns=segment_turns)
+    tables = frame(chosen, TURNS), frame(rejected, TURNS)
+    pairs = format_preferences(*tables, segment_turns=segment_turns)
     in_order = pairs.orderBy("conv_id", "segment").collect()
     found = {conv_id: list(own) for conv_id, own in groupby(in_order, lambda row: row.conv_id)}
 
@@ -62,7 +63,8 @@ def test_pairs_equal_a_plain_version_however_they_are_cut(frame, segment_turns):
         for side, turns in sides.items():
             assert "".join(row[side] for row in segments) == rendered(turns[shared:])
             trained = [row[side][slice(*span)] for row in segments for span in row[f"{side}_mask"]]
-            assert trained == [f"{t}<|im_end|>" for role, t in turns[shared:] if role == "assistant"]
+            answers = [text for role, text in turns[shared:] if role == "assistant"]
+            assert trained == [f"{text}<|im_end|>" for text in answers]
 
 
 def test_tied_and_missing_turn_numbers_have_a_fixed_order(frame):

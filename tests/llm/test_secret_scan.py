@@ -24,7 +24,8 @@ def test_viterbi_and_marginals_equal_an_enumeration_of_all_paths(size):
     rng = np.random.default_rng(size)
     emissions, moves = rng.normal(size=(3, size)), 2 * rng.normal(size=(3, 3))
     paths = np.array(list(product(range(3), repeat=size)))
-    scores = emissions[paths, range(size)].sum(axis=1) + moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    scores = emissions[paths, range(size)].sum(axis=1)
+    scores += moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)
     best = paths[(scores + moves[0, paths[:, 0]] + moves[paths[:, -1], 0]).argmax()]
     assert crf.viterbi(emissions, moves).tolist() == best.tolist()
 
@@ -34,8 +35,9 @@ def test_viterbi_and_marginals_equal_an_enumeration_of_all_paths(size):
 
 
 def plain_matches(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [("assign", *m.span(2)) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -43,8 +45,8 @@ def plain_matches(text):
 
 def test_pattern_spans_equal_plain_regular_expressions(frame, tagger):
     rng = random.Random(0)
-    parts = ["token=", "API_KEY': '", "PassWd : ", "to\N{KELVIN SIGN}en=", "AKIA", "0A1B2C3D", "ab12"]
-    parts += ["0123456789ab", "token", " ", "\n", "é🙂", "=", ":"]
+    parts = ["token=", "API_KEY': '", "PassWd : ", "to\N{KELVIN SIGN}en=", "AKIA"]
+    parts += ["0A1B2C3D", "ab12", "0123456789ab", "token", " ", "\n", "é🙂", "=", ":"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=25)) for _ in range(400))]
     texts += ["secret=AKIA" + "7" * 30, f"{prose(rng, 50_000)} token={'f' * 24}"]
     rows = [*enumerate(texts), (None, texts[-2]), (20, texts[20])]

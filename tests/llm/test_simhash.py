@@ -31,7 +31,7 @@ def plain_links(values, radius):
 
 def clustered_fingerprints(seed):
     """Random walks of single bit flips, and one dense cluster around zero."""
-    rng, values = random.Random(seed), {rng_bits for rng_bits in range(0, 512, 3)}
+    rng, values = random.Random(seed), set(range(0, 512, 3))
     for _ in range(40):
         value = rng.getrandbits(64)
         for _ in range(25):
@@ -53,7 +53,7 @@ def test_the_pivot_filter_loses_no_pair(radius):
 
 
 @pytest.mark.parametrize(("radius", "slice_rows", "chance_rows"), [(2, 16, 256), (3, 2048, 1e-4)])
-def test_sliced_and_finer_cells_connect_the_same(frame, monkeypatch, radius, slice_rows, chance_rows):
+def test_any_cells_connect_the_same(frame, monkeypatch, radius, slice_rows, chance_rows):
     monkeypatch.setattr(pivots, "_CHANCE_ROWS_PER_CELL", chance_rows)
     values = clustered_fingerprints(7).tolist()
     prints = frame([(value,) for value in values], "fingerprint long")

@@ -15,7 +15,8 @@ from tunemart.llm.tokenizer import Encoder
 
 # Pieces whose ids could change if words were encoded apart: contractions, marks that compose with
 # one case only, letters that lower-case to two characters, and the text of special tokens.
-TRICKY = [*"aJsS'.,<|1 \n\té×İΣ̸̌́\xa0 \x1c", "'LL", "<|endoftext|>", "ENDOFTEXT|>"]
+TRICKY = [*"aJsS'.,<|1 \n\té×İΣ\u0301\u030c\u0338\xa0\u2003\x1c", "'LL"]
+TRICKY += ["<|endoftext|>", "ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,8 @@ def test_ids_come_back_in_order(spark, frame, tmp_path, tokenizer_dir, name, end
     rows = [*enumerate(texts, start=-5), (None, "no id"), (7, texts[12]), (7, "same id")]
     docs = frame(rng.sample(rows, len(rows)), DOCS).repartition(3).selectExpr("*", "0 AS key")
     file = str(tokenizer_dir / name)
-    manifest = write_tokens(docs, str(tmp_path), file, end_id, chunk_ids=999, shard_bytes=15_000, **options)
+    sizes = {"chunk_ids": 999, "shard_bytes": 15_000}
+    manifest = write_tokens(docs, str(tmp_path), file, end_id, **sizes, **options)
     assert manifest.count() > 1
 
     library = Tokenizer.from_file(file)
@@ -65,8 +67,9 @@ def test_ids_come_back_in_order(spark, frame, tmp_path, tokenizer_dir, name, end
     assert [row.doc_id for row in stored] == [*sorted(i for i, _ in rows if i is not None), None]
     assert [row.start + row.n_tokens for row in stored] == [*accumulate(len(i) for _, i in found)]
 
+    all_ids = [token for _, ids in found for token in ids]
     with pa.OSFile(str(min(tmp_path.glob("tokens-*")))) as first:
-        assert TokenFile(first).ids(990, 2_100).tolist() == sum((i for _, i in found), [])[990:2_100]
+        assert TokenFile(first).ids(990, 2_100).tolist() == all_ids[990:2_100]
 
 
 def test_damage_is_noticed_and_a_committed_folder_is_refused(spark, frame, tmp_path, word_file):

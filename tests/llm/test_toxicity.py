@@ -23,7 +23,9 @@ def abusive(rng, insults):
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(0)
-    texts = [prose(rng, rng.randint(5, 200)) if n % 8 else abusive(rng, INSULTS) for n in range(640)]
+    texts = [
+        prose(rng, rng.randint(5, 200)) if n % 8 else abusive(rng, INSULTS) for n in range(640)
+    ]
     labels = [(n, int(n % 8 == 0)) for n in range(640)] + [(0, 0), (1, None), (2, 7), (None, 1)]
     docs = [*enumerate(texts), (1, texts[1]), (None, "no id"), (3, None)]
     return spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS)

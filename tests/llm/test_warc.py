@@ -20,7 +20,8 @@ def pages():
     rng = random.Random(0)
     stock = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", *(prose(rng, 60) for _ in range(70))]
     rows = [(n, f"https://example.com/{n}", rng.choice(stock)) for n in range(-3, 150)]
-    odd = [(None, None, rows[9][2]), (5, "a\r\nWARC-Type: é", "same id"), (200, "", prose(rng, 9_000))]
+    odd = [(None, None, rows[9][2]), (5, "a\r\nWARC-Type: é", "same id")]
+    odd.append((200, "", prose(rng, 9_000)))
     return rng.sample([*rows, rows[0], *odd], len(rows) + 4)
 
 
@@ -63,7 +64,7 @@ def test_files_are_sorted_rolled_and_the_same_after_a_stop(spark, frame, tmp_pat
     write_warc(rearranged, str(second), **SMALL)
     assert archives(first) == archives(second) and not list(second.glob("*.open"))
 
-    digests = {name: hashlib.sha256(content).hexdigest() for name, content in archives(first).items()}
+    digests = {name: hashlib.sha256(data).hexdigest() for name, data in archives(first).items()}
     assert {row.file: row.sha256 for row in manifest} == digests
     assert max(row.shard for row in manifest) > 0 and max(row.sequence for row in manifest) > 0
     ids = []

@@ -133,6 +133,6 @@ def _only_first(n_tags: int) -> np.ndarray:
 
 
 def _fold(values: np.ndarray, length: int, filler: np.ndarray) -> np.ndarray:
-    """Turn ``[tag, position]`` into ``[step, tag, stretch]``, with at least one filler at the end."""
+    """Turn ``[tag, position]`` into ``[step, tag, stretch]``, ending on at least one filler."""
     padded = np.hstack([values, filler[:, None].repeat(length - values.shape[1] % length, axis=1)])
     return np.ascontiguousarray(padded.reshape(len(values), -1, length).transpose(2, 0, 1))

@@ -122,7 +122,8 @@ def _tune(
     )
     ids = pairs["query_id"].to_numpy()
     _, first, query = np.unique(ids, return_index=True, return_inverse=True)
-    asking, sought = sphere.query_points(pairs["query"].take(first)), sphere.row_points(pairs["row"])
+    asking = sphere.query_points(pairs["query"].take(first))
+    sought = sphere.row_points(pairs["row"])
 
     def tables_with(hashes: int) -> HashTables:
         return HashTables(sphere.dimensions + 1, search.tables, hashes, search.seed)
@@ -143,7 +144,8 @@ def _index(rows: DataFrame, sphere: _Sphere, tables: HashTables, cells: int) ->
     def work(batches):
         for batch in batches:
             buckets = tables.buckets(sphere.row_points(batch["embedding"]))
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * tables.tables, buckets.ravel())
+            bounds = np.arange(len(batch) + 1) * tables.tables
+            lists = pa.ListArray.from_arrays(bounds, buckets.ravel())
             yield {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "buckets": lists}
 
     fields = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, buckets array<long>"
@@ -223,7 +225,8 @@ class _Tile:
         self._k, self._wanted = k, visitors["buckets"]
         self._buckets = rows["bucket"].to_numpy()
         self._row_ids, self._query_ids = rows["vec_id"].to_numpy(), visitors["query_id"].to_numpy()
-        self._rows, self._queries = sphere.matrix(rows["embedding"]), sphere.matrix(visitors["query"])
+        self._rows = sphere.matrix(rows["embedding"])
+        self._queries = sphere.matrix(visitors["query"])
         # Matrix products round differently from place to place, so near ties stay in the race.
         self._slack = 1e-12 * sphere.radius * np.abs(self._queries).sum(axis=1)
         self._best = np.full((len(visitors), k), -np.inf)

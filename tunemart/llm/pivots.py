@@ -1,6 +1,6 @@
 """An exact Hamming self-join of 64-bit fingerprints through pivot distance tables.
 
-A fingerprint's coordinates are its distances to fixed reference fingerprints, the pivots. By the
+A fingerprint's coordinates are its distances to a fixed set of fingerprints, the pivots. By the
 triangle inequality, a pair whose coordinates differ anywhere by more than the radius is no match.
 The fingerprints themselves are compared only for the pairs that survive this.
 
@@ -59,7 +59,8 @@ def hamming_links(prints: DataFrame, radius: int, slice_rows: int = 2048) -> Dat
             left, right = close_pairs(tiles, values, radius)
             yield _spanning_forest(values[left], values[right])
 
-    return map_partitions(spread(tiled, "tile").sortWithinPartitions("tile"), work, "a long, b long")
+    ordered = spread(tiled, "tile").sortWithinPartitions("tile")
+    return map_partitions(ordered, work, "a long, b long")
 
 
 def close_pairs(tiles: np.ndarray, values: np.ndarray, radius: int) -> np.ndarray:

@@ -98,7 +98,8 @@ def format_preferences(
         .when(F.col("first_difference") > 0, F.col("first_difference") - 1)
         .otherwise(F.size("chosen"))
     )
-    paired = lookup(_segments(turns), forks, F.col("conv_id").eqNullSafe(F.col("forked_id")), "left")
+    same_pair = F.col("conv_id").eqNullSafe(F.col("forked_id"))
+    paired = lookup(_segments(turns), forks, same_pair, "left")
     rest = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
     return paired.withColumn("prompt_turns", shared).select(
         "conv_id",

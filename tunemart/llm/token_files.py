@@ -139,7 +139,8 @@ def write_tokens(
                 yield np.insert(ids, bounds[1:], end_id)
 
         shard = first["shard"][0].as_py()
-        entry = folder.put(f"tokens-{shard:06}", "planes", _file_parts(encoded(), documents, layout))
+        parts = _file_parts(encoded(), documents, layout)
+        entry = folder.put(f"tokens-{shard:06}", "planes", parts)
         lengths = np.concatenate(documents)["n_tokens"]
         counts = {"shard": shard, "documents": len(lengths), "tokens": lengths.sum()}
         yield as_columns([entry | counts])

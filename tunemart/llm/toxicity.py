@@ -127,7 +127,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> p
     examples = materialize(examples.filter(F.octet_length("text") <= training.bytes_per_class))
 
     room, last_lot = [training.bytes_per_class] * 2, [0, 0]
-    for lot, label, size in sorted(examples.select("lot", "toxic", F.octet_length("text")).collect()):
+    sizes = examples.select("lot", "toxic", F.octet_length("text")).collect()
+    for lot, label, size in sorted(sizes):
         room[label] -= size
         if room[label] >= 0:
             last_lot[label] = lot

@@ -135,8 +135,9 @@ def parse_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _repeat_notes(listed: DataFrame) -> DataFrame:
     """For each key whose content occurs more than once, the key of the ``original``."""
-    contents = listed.groupBy("content").agg(F.min("key").alias("original"), F.count("*").alias("n"))
-    return lookup(listed.drop("size"), contents.filter("n > 1").drop("n"), "content").distinct()
+    original = F.when(F.count("*") > 1, F.min("key")).alias("original")
+    repeated = listed.groupBy("content").agg(original).dropna()
+    return lookup(listed.drop("size"), repeated, "content").distinct()
 
 
 def _records(rows: Iterable[dict], date: str) -> Iterator[bytes]:
