@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows, run_sql, sql_of
 from tests.samples import action, listen, odd_logs, write_data_folder, write_log
@@ -152,14 +151,17 @@ def counted_changes(table, before, after):
     return table.name, len(old), len(new), len(new.keys() - old), updated, len(old.keys() - new)
 
 
-def test_purges_with_a_stop_equal_a_log_without_the_accounts(finished, store, frame, odd_dir, tmp_path):
+def test_purges_with_a_stop_equal_a_log_without_the_accounts(
+    finished, store, frame, odd_dir, tmp_path
+):
     shutil.copytree(finished.root, store.root)
     raw_path, stored = inputs.path(odd_dir, inputs.EVENT_LOG), tables.LAYERS + tables.MARTS
     with pytest.raises(Stopped), stop_at_move(2, involving=tables.TRANSITIONS.name):
         purge.purge_accounts(frame([(13,), (None,)], "uid long"), raw_path, store.root)
     before = {table: store.read(table).toArrow() for table in stored}
     report = purge.purge_accounts(frame([(0,), (2,), (2,)], "uid long"), raw_path, store.root)
-    assert rows(report) == sorted(counted_changes(t, before[t], store.read(t).toArrow()) for t in stored)
+    counted = (counted_changes(t, before[t], store.read(t).toArrow()) for t in stored)
+    assert rows(report) == sorted(counted)
 
     logs = odd_logs(seed=1)
     others = [event for event in logs.events if event.uid not in (0, 2, 13)]
@@ -181,9 +183,10 @@ def test_refused_marts_leave_the_last_good_ones_live(finished, store, frame, mon
 
 def test_narrow_marts_with_an_unplaced_user_are_refused(spark, store, tmp_path, monkeypatch):
     table, build = tables.NARROW_USER_MART, marts.BUILDERS[tables.NARROW_USER_MART]
-    monkeypatch.setitem(marts.BUILDERS, table, lambda *a: build(*a).withColumn("segment", F.lit("")))
+    monkeypatch.setitem(marts.BUILDERS, table, lambda *a: build(*a).replace("Cold", "Chilly"))
+    log = write_log(tmp_path / "log.parquet", [action("like")])
     with pytest.raises(CheckFailedError, match="segment_shares_sum_to_one"):
-        marts.build_like_marts(spark, write_log(tmp_path / "log.parquet", [action("like")]), store.root)
+        marts.build_like_marts(spark, log, store.root)
     assert not any(map(store.exists, tables.NARROW_MARTS))
 
 

@@ -78,7 +78,8 @@ def rewrite(store, table, **columns):
 )
 def test_each_of_the_fourteen_checks_catches_its_damage(published, which, damage):
     sound = reconciliation.Marts(*(published.read(table) for table in which))
-    totals = checkpoint(reconciliation.source_totals(published.read(tables.MART_INPUT), sound.is_narrow))
+    source = published.read(tables.MART_INPUT)
+    totals = checkpoint(reconciliation.source_totals(source, sound.is_narrow))
 
     def checks(marts):
         return reconciliation.reconcile_totals(reconciliation.mart_totals(marts), totals)

@@ -227,11 +227,13 @@ def test_an_event_without_a_known_bin_keeps_its_row(frame):
 def test_a_day_is_an_alert_only_beyond_five_spreads(frame):
     month = [(day, 50, 98 + day % 2 * 4, 20) for day in range(30)]
     days = [*month, (30, 44, 110, 26), (32, 50, 100, 20)]
-    alerts = monitoring.metric_alerts(frame(days, "time_period long, dau long, listens long, likes long"))
+    mart = frame(days, "time_period long, dau long, listens long, likes long")
+    alerts = monitoring.metric_alerts(mart)
     assert rows(alerts.filter("time_period = 30")) == [
         (30, "dau", 44, 50.0, 0.0, "low"),
         (30, "likes", 26, 20.0, 0.0, "high"),
         (30, "listens", 110, 100.0, 2.0, "normal"),
     ]
     others = alerts.filter("time_period IN (29, 31, 32) AND metric = 'dau'")
-    assert rows(others, "time_period", "status") == [(29, "unrated"), (31, "missing"), (32, "normal")]
+    statuses = rows(others, "time_period", "status")
+    assert statuses == [(29, "unrated"), (31, "missing"), (32, "normal")]

@@ -86,7 +86,8 @@ def best_unheard(
     """
     ship_package(users.sparkSession)
     by_length = with_rank(tracks.withColumn("length", _length()), F.desc("length"), "track")
-    blocked = by_length.selectExpr("track", "features", "length", f"(rank - 1) div {block_tracks} block")
+    block = f"(rank - 1) div {block_tracks} AS block"
+    blocked = by_length.selectExpr("track", "features AS vector", "length", block)
     skipped = materialize(
         heard.join(blocked.select("track", "block"), "track")
         .groupBy("user", "block")
@@ -94,13 +95,15 @@ def best_unheard(
     )
 
     def search(visits: DataFrame) -> DataFrame:
-        slices = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / tile_users).alias("n")))
+        load = visits.groupBy("block").agg(F.ceil(F.count("*") / tile_users).alias("slices"))
+        slices = materialize(load)
         asking = visits.join(skipped, ["user", "block"], "left").join(slices, "block")
-        offered = blocked.join(slices, "block").toDF("block", "track", "vector", "length", "n")
+        every_slice = F.expr("explode(sequence(0, slices - 1))")
+        offered = blocked.join(slices, "block").select("block", every_slice, "track", "vector")
         return (
-            asking.withColumn("slice", F.pmod(F.xxhash64("user"), "n"))
+            asking.withColumn("slice", F.pmod(F.xxhash64("user"), "slices"))
             .groupBy("block", "slice")
-            .cogroup(offered.selectExpr("*", "explode(sequence(0, n - 1))").groupBy("block", "col"))
+            .cogroup(offered.toDF("block", "slice", "track", "vector").groupBy("block", "slice"))
             .applyInArrow(lambda a, b: _score_tile(a, b, k), "user int, track int, score double")
         )
 

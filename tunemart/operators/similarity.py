@@ -56,7 +56,7 @@ def co_liked_tracks(events: DataFrame, k: int = 10, block_tracks: int = 1_024) -
 
 
 def _in_blocks(likes: DataFrame, block_tracks: int) -> DataFrame:
-    """Each track's ``likers``, their binary magnitude ``band``, its ``block`` and ``place`` in it."""
+    """Per track: ``likers``, their binary magnitude ``band``, its ``block`` and ``place`` there."""
     counted = likes.groupBy("item_id").agg(F.count("*").alias("likers"))
     tracks = counted.filter(F.col("likers") >= MIN_SHARED_USERS)
     tracks = tracks.withColumn("band", F.length(F.bin("likers")).cast("long") - 1)
@@ -71,7 +71,8 @@ def _in_blocks(likes: DataFrame, block_tracks: int) -> DataFrame:
 def _meetings(likes: DataFrame, bands: Column) -> DataFrame:
     """Per user and pair of blocks: the liked tracks ``asking`` in one, ``offered`` by the other."""
     track = F.struct("place", "item_id", "likers", "bar")
-    lists = materialize(likes.groupBy("uid", "band", "block").agg(F.collect_list(track).alias("own")))
+    own = F.collect_list(track).alias("own")
+    lists = materialize(likes.groupBy("uid", "band", "block").agg(own))
     present = lists.drop("own")
     others = present.toDF("uid", "other_band", "other_block")
 
@@ -107,7 +108,8 @@ def _by_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.Recor
     for batch in batches:
         keys = np.column_stack([batch["block"], batch["other_block"]])
         bounds = [0, *np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1, len(batch)]
-        yield from ((keys[start].tolist(), batch[start:end]) for start, end in zip(bounds, bounds[1:]))
+        for start, end in zip(bounds, bounds[1:]):
+            yield keys[start].tolist(), batch[start:end]
 
 
 class _Tile:

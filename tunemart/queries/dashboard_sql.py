@@ -62,7 +62,9 @@ FROM (SELECT *, timestamp // 604800 AS week FROM clean)
 GROUP BY CUBE (week, event_type, is_organic) HAVING events > 0"""
 
 DAILY_METRIC_ALERTS = f"""{sql.WITH_LAYERS},
-days AS (SELECT unnest(range(min(time_period), max(time_period) + 1)) AS time_period FROM daily_mart),
+days AS (
+    SELECT unnest(range(min(time_period), max(time_period) + 1)) AS time_period FROM daily_mart
+),
 figures AS (
     SELECT time_period, dau IS NULL AS is_gap, unnest(['dau', 'listens', 'likes']) AS metric,
         coalesce(unnest([dau, listens, likes]), 0) AS value

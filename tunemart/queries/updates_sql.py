@@ -90,7 +90,9 @@ SELECT {sql.EVENT} FROM multi_event UNION ALL (
         SELECT delivery_day FROM event_deliveries WHERE timestamp % 5 <> 0)
     EXCEPT SELECT {sql.EVENT} FROM multi_event
 )"""
-_EXACT_COLUMNS = "COLUMNS(lambda c: NOT regexp_matches(c, '^played_(seconds|hours)|^avg_|_rat(e|io)$'))"
+_FLOATING_POINT = "^played_(seconds|hours)|^avg_|_rat(e|io)$"
+_EXACT_COLUMNS = f"COLUMNS(lambda name: NOT regexp_matches(name, '{_FLOATING_POINT}'))"
+_STATE_DAY = f"{_STATE_KEY}, valid_from_day"
 _CURATED_ROWS = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, concat_ws(',', {key}) AS key,
     concat_ws(',', *{_EXACT_COLUMNS}) AS content FROM {rows}"""
@@ -98,7 +100,7 @@ _CURATED_ROWS = " UNION ALL ".join(
         ("multi_event_velocity_bins", "bins", "uid, timestamp"),
         ("multi_event_clean", "clean", sql.EVENT),
         ("state_transitions_clean", "transitions", f"{_STATE_KEY}, state_timestamp"),
-        ("state_snapshot_daily_sparse", f"({DAILY_OF_TRANSITIONS})", f"{_STATE_KEY}, valid_from_day"),
+        ("state_snapshot_daily_sparse", f"({DAILY_OF_TRANSITIONS})", _STATE_DAY),
         ("state_snapshot_latest", f"({LATEST_OF_TRANSITIONS})", "uid, item_id"),
         ("mart_daily_metrics", "daily_mart", "time_period"),
         ("mart_event_daily", "event_mart", _EVENT_KIND),

@@ -62,10 +62,8 @@ def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     published = reconciliation.Marts(*(store.read(table) for table in tables.NARROW_MARTS))
     actual = checkpoint(reconciliation.mart_totals(published))
     sources = {"clean": store.read(tables.MART_INPUT), "raw": inputs.raw(spark, data_dir)}
-    checks = {
-        name: reconciliation.reconcile_totals(actual, reconciliation.source_totals(log, narrow=True))
-        for name, log in sources.items()
-    }
+    due = {name: reconciliation.source_totals(log, narrow=True) for name, log in sources.items()}
+    checks = {name: reconciliation.reconcile_totals(actual, due[name]) for name in due}
     return stack_labelled("source", checks)
 
 

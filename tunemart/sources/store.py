@@ -271,8 +271,8 @@ class TableStore:
         return patches.in_order(self.files.data_names(folder)) if self.files.exists(folder) else []
 
     def _read_patches(self, table: Table, names: Sequence[str], like: DataFrame) -> DataFrame:
-        folder = self._patch_folder(table)
-        return patches.combine([patches.read(f"{folder}/{name}", like) for name in names], table.key)
+        paths = (f"{self._patch_folder(table)}/{name}" for name in names)
+        return patches.combine([patches.read(path, like) for path in paths], table.key)
 
     def _replace(self, table: Table, rows: DataFrame, properties: Mapping) -> None:
         self._write_version(table, rows, properties)

@@ -12,7 +12,7 @@ from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.schema import ACTIONS, PAIR_KEY, REVERSALS
 from tunemart.sources.scratch import materialize
 from tunemart.sources.store import Table, TableStore
-from tunemart.streaming.runtime import remember, start
+from tunemart.streaming.runtime import start
 
 LATEST_STATE = Table("live_state", key=PAIR_KEY, patched=True)
 _ACTION_MEMORY = Table("live_state_memory").by_hash(*PAIR_KEY)
