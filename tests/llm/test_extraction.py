@@ -59,6 +59,7 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
         ("<div>an advert</div><article></article>", ""),
         ("<article><p><a href=x>link</a></p><ul><li>one<li>two</ul></article>", "link one two"),
         ("<nav><a href=x>menu</a><article><h1>left</h1><p>open</article>", "left open"),
+        ("<p>ad<div class=post><div class=post-header><h1>top</div><p>text</div>", "top text"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:30],

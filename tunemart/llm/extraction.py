@@ -35,7 +35,8 @@ _MOSTLY_LINKS = 0.7
 _RUNNING_TEXT = frozenset({TEXT, *"p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th tr".split()})
 _FLOW = _RUNNING_TEXT - {"td", "tr"} | {GROUP, "ul", "ol", "dl", "figure"}
 _CONTENT_TAGS = frozenset({"article", "main"})
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+_CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
 # An element named as content counts as so many times its characters, plus so many.
 _TAG_BONUS, _WORD_BONUS = (4, 500), (2, 100)
 
@@ -181,9 +182,10 @@ def _regions(parent: Term, model: Term, context: _Context) -> list[_Region]:
                 weight = (known.chars - known.link_chars) / known.pages
                 regions.append(_Region(term, [], weight, has_headline=False))
             continue
-        if _is_clutter(term, context):
+        is_article = tag in _CONTENT_TAGS or not term.start.words.isdisjoint(_ARTICLE_WORDS)
+        within = context._replace(in_content=True) if is_article else context
+        if _is_clutter(term, within):
             continue
-        within = context._replace(in_content=True) if tag in _CONTENT_TAGS else context
         parts = _regions(term, known, within)
         weight = sum(part.weight for part in parts)
         has_headline = tag == "h1" or any(part.has_headline for part in parts)
