@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
-the ``labels`` and ``benchmark`` tables. All but the last return documents again.
+the ``labels`` and ``benchmark`` tables. All but the last return documents again, with any extra
+columns as they were, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, queries.training_mix())
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write token files in id order, null last, and list each row's place in them.
 
-    A null text is empty, and each repeat of a row is written again.
+    A null text is empty, and each repeat of a row is written again. Without an ``output_dir``,
+    the files last as long as the application.
     """
-    return queries.token_ledger(docs)
+    return queries.token_ledger(docs, output_dir)
 
 
 STAGES = [
@@ -61,9 +65,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to a folder's documents, through Parquet in the shared scratch folder."""
+    *filters, (_, encode) = STAGES
     docs = queries.table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(encode(spark, docs, sf_dir, output_dir))
