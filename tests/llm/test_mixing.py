@@ -21,6 +21,12 @@ def test_the_flight_keeps_both_totals_and_every_probability():
     np.testing.assert_allclose(flights.mean(axis=0), chances, atol=0.05)
 
 
+def test_an_outsized_document_is_decided_before_the_landing():
+    rng = np.random.default_rng(0)
+    sizes, chances = np.append(9_000, np.sort(rng.integers(900, size=200))[::-1]), np.full(201, 0.5)
+    assert {mixing.fly(chances, sizes, rng)[0] for _ in range(50)} == {0, 1}
+
+
 def test_the_landing_takes_the_rounding_that_fits():
     landed = mixing.land(np.full(4, 0.5), np.array([9, 6, 4, 1]), np.random.default_rng(0))
     assert landed.tolist() in ([1, 0, 0, 1], [0, 1, 1, 0])

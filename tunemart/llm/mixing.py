@@ -25,6 +25,7 @@ from tunemart.sources.scratch import materialize
 LANDING_UNITS = 12
 
 _TOLERANCE = 1e-9
+_OUTSIZE = 2
 # In the landing, one document too many or too few counts like this share of its words.
 _DOCUMENT_COST = 0.02
 _UNDECIDED = "chance > 0 AND chance < 1"
@@ -77,21 +78,17 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide all but ``LANDING_UNITS`` chances, keeping their expectations and both totals.
 
-    Two constraints leave any three documents one direction to move in, so many triples step at
-    once. Sizes must descend: large documents are decided first, as small ones land more exactly.
+    Sizes must descend: large documents are decided first, as small ones land more exactly.
     """
     chances = _snapped(chances)
     while len(left := _undecided(chances)) > LANDING_UNITS:
-        count = len(left) // 6
-        triples = np.column_stack([left[: 2 * count].reshape(-1, 2), left[-count:]])
-        direction = np.cross(sizes[triples], np.ones(3))
-        direction[~direction.any(axis=1)] = 1, -1, 0
-        now, speed = chances[triples], np.abs(direction)
+        groups, direction = _null_space_moves(left, chances, sizes)
+        now, speed = chances[groups], np.abs(direction)
         with np.errstate(divide="ignore"):
             ahead = (np.where(direction > 0, 1 - now, now) / speed).min(axis=1)
             back = (np.where(direction > 0, now, 1 - now) / speed).min(axis=1)
-        step = np.where(random.random(count) * (ahead + back) < back, ahead, -back)
-        chances[triples] = _snapped(now + step[:, None] * direction)
+        step = np.where(random.random(len(groups)) * (ahead + back) < back, ahead, -back)
+        chances[groups] = _snapped(now + step[:, None] * direction)
     return chances
 
 
@@ -171,6 +168,23 @@ def _balance(units: DataFrame, seed: int) -> DataFrame:
     return blocked.groupBy("source", "block").applyInArrow(work, blocked.schema)
 
 
+def _null_space_moves(left: np.ndarray, chances: np.ndarray, sizes: np.ndarray) -> tuple:
+    """Disjoint groups of undecided documents, each with a direction that changes neither total."""
+    largest, others = sizes[left[0]], sizes[left[1:]]
+    if largest > _OUTSIZE * others[LANDING_UNITS - 1] and others[0] > others[-1]:
+        # Only all the other documents together can make up for an outsized one.
+        room = chances[left[1:]] * (1 - chances[left[1:]])
+        mean = np.average(others, weights=room)
+        slope = (largest - mean) / (room @ (others - mean) ** 2)
+        return left[None], np.append(1, -room * (1 / room.sum() + slope * (others - mean)))[None]
+    # Two constraints leave any three documents one direction, so many triples can step at once.
+    count = len(left) // 6
+    triples = np.column_stack([left[: 2 * count].reshape(-1, 2), left[-count:]])
+    direction = np.cross(sizes[triples], np.ones(3))
+    direction[~direction.any(axis=1)] = 1, -1, 0
+    return triples, direction
+
+
 def _undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
