@@ -170,6 +170,14 @@ def test_a_run_releases_its_own_old_versions_but_never_those_of_others(spark, st
     assert_same(spark.read.parquet(str(oldest)), numbered(spark, 0, 1_000))
 
 
+def test_a_version_that_another_writer_put_in_between_is_kept(spark, store, frame):
+    other = TableStore(spark, store.root)
+    for number, writer in enumerate([store, other, store, store, store]):
+        writer.publish(PLAIN, frame([(number, "a")], SCHEMA))
+    retired = data_files(Path(store.root, "_retired"))
+    assert [pq.read_table(file)["key"][0].as_py() for file in retired] == [0, 1, 3]
+
+
 def test_csv_has_a_byte_order_mark_and_quotes_only_where_needed(frame, tmp_path):
     table = frame([(3, 'a,"b"'), (1, None), (2, "é")], SCHEMA)
     export_csv(table, str(tmp_path / "csv"), ["key"])

@@ -6,6 +6,7 @@
     <root>/<table>/_patches/<a>-<b>/   upserts number a to b, until they are compacted
     <root>/_staging/<table>/           a change while it is being written
     <root>/_retired/<table>/<stamp>/   what a change replaced, or what a stopped run left
+    <root>/_writers/<table>/           the runs that have written the table, in order
 
 A change is written to staging, marked as complete and then moved into place. Before the mark,
 readers see the old table and the next run clears the staging folder. After it, they see the new
@@ -22,6 +23,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from enum import Enum
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +119,7 @@ class TableStore:
         self.root = str(root).rstrip("/")
         self.staging_root = f"{self.root}/_staging"
         self.files = FileSystem(spark, self.root)
+        self._id = uuid4().hex
         # By table: the published paths that this store wrote, and its own data that it retired.
         self._written: dict[str, set[str]] = defaultdict(set)
         self._superseded: dict[str, list[str]] = defaultdict(list)
@@ -171,6 +174,7 @@ class TableStore:
 
     def begin(self, table: Table) -> str:
         """Settle what a stopped run left of a change, and return the now free staging path."""
+        self._take_over(table)
         staging = self.staging_path(table)
         if self.files.exists(staging):
             change = self._completed_change(table)
@@ -221,6 +225,14 @@ class TableStore:
         """Whether the published table is stored in parts."""
         return bool(self._part_paths(table))
 
+    def _take_over(self, table: Table) -> None:
+        """Sign as the table's writer. After any other one, nothing in it counts as own work."""
+        folder = f"{self.root}/_writers/{table.name}"
+        writers = self.files.data_names(folder) if self.files.exists(folder) else []
+        if not (writers and writers[-1].endswith(self._id)):
+            self._written[table.name].clear()
+            self.files.touch(f"{folder}/{len(writers):08}-{self._id}")
+
     def _read_unpatched(self, table: Table, parts: Sequence[int] | None) -> DataFrame:
         is_settled = self._completed_change(table) in (None, _Change.REPLACE_TABLE)
         stored = {} if parts is None and is_settled else self._part_paths(table)
