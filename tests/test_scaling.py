@@ -109,10 +109,10 @@ def test_differences_match_null_keys(frame):
     before = frame([(None, 1), (1, None), (2, 2), (3, 3)], schema)
     after = frame([(None, 5), (1, None), (2, None), (4, 4)], schema)
     assert rows(differences(before, after, ["key"])) == [
-        (None, 5, "update"),
-        (2, None, "update"),
-        (3, 3, "delete"),
-        (4, 4, "insert"),
+        (None, 5, "update", (None, 1)),
+        (2, None, "update", (2, 2)),
+        (3, 3, "delete", (3, 3)),
+        (4, 4, "insert", None),
     ]
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.frames import stack_labelled
+from tunemart.frames import stack, stack_labelled
 from tunemart.functions import events as ev
 from tunemart.functions.general import rows_of
 from tunemart.operators.playback import LENGTH, RATIO
@@ -77,14 +77,12 @@ def heavy_hitters(raw: DataFrame, one_in: int = 1_000) -> DataFrame:
         counters = 24 * one_in
         sketch = F.expr(f"approx_top_k_accumulate({column}, {counters}) AS sketch")
         merged = f"approx_top_k_combine(sketch, {counters})"
-        summary = (
-            raw.filter(F.isnotnull(column))
-            .withColumn("merger", F.spark_partition_id() % _FIRST_LEVEL_MERGERS)
-            .groupBy("merger")
-            .agg(sketch, F.count("*").alias("rows"))
-            .agg(F.expr(f"approx_top_k_estimate({merged}, {2 * one_in})"), F.sum("rows"))
-            .toDF("top", "total")
-        )
+        known, figures = raw.filter(F.isnotnull(column)), (sketch, F.count("*").alias("rows"))
+        dealt = known.withColumn("merger", F.spark_partition_id() % _FIRST_LEVEL_MERGERS)
+        # An empty sketch gives the second level something to merge even if there are no rows.
+        sketches = stack(dealt.groupBy("merger").agg(*figures), known.limit(0).agg(*figures))
+        top = F.expr(f"approx_top_k_estimate({merged}, {2 * one_in}) AS top")
+        summary = sketches.agg(top, F.sum("rows").alias("total"))
         found = summary.select(F.inline("top"), "total").toDF("id", "events", "total_events")
         return found.filter(F.col("events") > 0.75 * F.col("total_events") / one_in)
 
