@@ -23,6 +23,9 @@ LAYOUTS = {
     "nameless": "<div>{menu}</div><div>{noise}</div><div><h1>{title}</h1>{body}<div>Tell a friend!"
     "</div><div><h3>More</h3>{menu}</div></div><div><p>" + "All rights reserved. " * 80 + "</div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>Imprint</table>",
+    "numbered": "<div class=c2><p>{noise}</div><div class=c3><p>{title}</p>{body}</div>",
+    "cryptic": "<div class=zq><h1>{title}</h1>{body}</div><div class=kx><p>{noise}<p>{talk}</div>",
+    "split": "<div>{menu}</div><div><div><h1>{title}</h1></div><div>{body}</div></div><p>{noise}",
 }
 
 
@@ -60,6 +63,7 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
         ("<article><p><a href=x>link</a></p><ul><li>one<li>two</ul></article>", "link one two"),
         ("<nav><a href=x>menu</a><article><h1>left</h1><p>open</article>", "left open"),
         ("<p>ad<div class=post><div class=post-header><h1>top</div><p>text</div>", "top text"),
+        ("<div><h1>A long title</h1><p>by me</div><div><p>brief</div>", "A long title by me brief"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:30],

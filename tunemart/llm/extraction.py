@@ -37,8 +37,13 @@ _FLOW = _RUNNING_TEXT - {"td", "tr"} | {GROUP, "ul", "ol", "dl", "figure"}
 _CONTENT_TAGS = frozenset({"article", "main"})
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 _CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
+_HEADING_WORDS = frozenset({"head", "header", "title"})
 # An element named as content counts as so many times its characters, plus so many.
 _TAG_BONUS, _WORD_BONUS = (4, 500), (2, 100)
+# Text that comes with the headline outweighs so many times as much elsewhere, as in comments.
+_HEADLINE_BONUS = 4
+# With less text than this, a headline has only a byline or the like for company.
+_TITLE_CHARS = 200
 
 
 class _Context(NamedTuple):
@@ -59,6 +64,11 @@ class _Region:
     def blocks(self) -> list[int]:
         return self.term.blocks + [block for part in self.parts for block in part.blocks()]
 
+    def is_flow(self) -> bool:
+        """Whether it is a piece of running text or a title block, rather than a box of them."""
+        is_title = self.has_headline and self.weight < _TITLE_CHARS and not _bonus(self.term)
+        return is_title or self.term.start.tag in _FLOW
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host`` of (url, html) rows: the ``wrapper`` of all its pages, and its ``pattern``.
@@ -189,16 +199,22 @@ def _regions(parent: Term, model: Term, context: _Context) -> list[_Region]:
         parts = _regions(term, known, within)
         weight = sum(part.weight for part in parts)
         has_headline = tag == "h1" or any(part.has_headline for part in parts)
-        if tag in _CONTENT_TAGS:
-            weight = weight * _TAG_BONUS[0] + _TAG_BONUS[1]
-        elif not parts or (not has_headline and _is_menu(known, tag, parts)):
+        is_void = not parts or (not has_headline and _is_menu(known, tag, parts))
+        if is_void and tag not in _CONTENT_TAGS:
             continue
-        elif not term.start.words.isdisjoint(_CONTENT_WORDS):
-            weight = weight * _WORD_BONUS[0] + _WORD_BONUS[1]
+        if bonus := _bonus(term):
+            weight = weight * bonus[0] + bonus[1]
         regions.append(_Region(term, parts, weight, has_headline))
     return regions
 
 
+def _bonus(term: Term) -> tuple[int, int] | None:
+    tag, words, _ = term.start
+    if tag in _CONTENT_TAGS:
+        return _TAG_BONUS
+    return _WORD_BONUS if words & _CONTENT_WORDS and not words & _HEADING_WORDS else None
+
+
 def _is_menu(known: Term, tag: str, parts: list[_Region]) -> bool:
     """Whether an element is mostly links across the host, and so is what remains of it here."""
     if tag in _RUNNING_TEXT or known.link_chars <= _MOSTLY_LINKS * known.chars:
@@ -223,17 +239,18 @@ def _is_clutter(term: Term, context: _Context) -> bool:
 
 def _article(parent: Term, parts: list[_Region], page_chars: int) -> list[_Region]:
     """Descend to the smallest element that holds both the headline and the bulk of the text."""
-    flow = [part for part in parts if part.term.start.tag in _FLOW]
-    boxes = [part for part in parts if part.term.start.tag not in _FLOW]
+    flow = [part for part in parts if part.is_flow()]
+    boxes = [part for part in parts if not part.is_flow()]
     if parent.start.tag == "article" or not boxes:
         return parts
-    heaviest = max(boxes, key=lambda box: box.weight)
+    heaviest = max(boxes, key=lambda box: box.weight * _HEADLINE_BONUS**box.has_headline)
     is_whole_page = parent.chars == page_chars and parent.start.tag != "main"
     if heaviest.weight <= sum(part.weight for part in flow):
         return flow if is_whole_page else parts
     within = _article(heaviest.term, heaviest.parts, page_chars)
-    if heaviest.has_headline:
-        return within
-    if not is_whole_page and any(part.has_headline for part in parts):
+    headlines = [part for part in parts if part.has_headline and not heaviest.has_headline]
+    if is_whole_page:
+        return [part for part in headlines if part.is_flow()] + within
+    if headlines:
         return parts
-    return [part for part in flow if part.has_headline or not is_whole_page] + within
+    return within if heaviest.term.start.tag == "article" else flow + within

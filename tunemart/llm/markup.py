@@ -19,6 +19,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DESCRIBING = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# In a class, a short number tells columns apart, while a long one tends to be the id of a page.
+_SHORT_NUMBER = re.compile(r"(?<!\d)\d\d?(?!\d)")
 
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s "
@@ -44,11 +46,12 @@ _IMPLIED_ENDS = {
 # Tags, and words in a class, id or role, that announce something other than the article.
 CLUTTER_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 CLUTTER_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disclaimer discussion "
-    "disqus foot footer gdpr header hidden login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright cta disclaimer discussion "
+    "disqus feedback foot footer gdpr header hidden login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo reactions recommended related "
+    "replies reply respond responses share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar trending widget".split()
 )
 _INLINE_CLUTTER_WORDS = frozenset("ad ads advert advertisement hidden promo sponsored".split())
 
@@ -113,15 +116,16 @@ def _describing(attributes: str) -> str:
 
 @lru_cache(maxsize=4096)
 def _start(name: str, attributes: str) -> Start:
-    tag, words = name.lstrip("/").lower(), set()
+    tag, words, numbers = name.lstrip("/").lower(), set(), []
     for key, *quoted in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(quoted)
         # The id of a heading is usually made from its text, and so says nothing about its part.
         if key in ("class", "role") or (key == "id" and tag not in _HEADINGS):
             words.update(word.lower() for word in _NAME_PART.findall(value))
+            numbers += _SHORT_NUMBER.findall(value) if key == "class" else []
         elif key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
             words.add("hidden")
-    return Start(tag, frozenset(words), ".".join([tag, *sorted(words)]))
+    return Start(tag, frozenset(words), ".".join([tag, *sorted(words), *numbers]))
 
 
 def _stands_apart(inline: Start) -> bool:
