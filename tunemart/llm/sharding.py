@@ -6,9 +6,11 @@ its size. The same rows then give the same shards, however they are laid out.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def sort_key(identifier: str, tie: Column) -> Column:
     return F.struct(F.isnull(identifier), number, tie).cast(_KEY_TYPE).alias("key")
 
 
+def shards_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """The number and the batches of the shard in a sorted partition; nothing if it is empty."""
+    return groupby(batches, lambda batch: batch["shard"][0].as_py())
+
+
 @dataclass(frozen=True)
 class Ranges:
     """The keys at which the second and all later shards begin."""

@@ -14,7 +14,7 @@ from tunemart.llm.rows import column_named
 from tunemart.shipping import ship_package
 
 # Splitting and hashing a piece of text takes some twenty times its size in working memory.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 Columns = Mapping[str, Sequence]
 
@@ -28,7 +28,7 @@ def map_partitions(
     layout = to_arrow_schema(schema)
 
     def run(batches):
-        return (pa.RecordBatch.from_pydict(columns, layout) for columns in work(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, layout) for columns in work(batches))
 
     return rows.mapInArrow(run, schema)
 
@@ -68,6 +68,8 @@ def pieces(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         bounds = run_bounds(bounds_of(lengths)[:-1] // size)
         yield from (batch.slice(start, end - start) for start, end in zip(bounds, bounds[1:]))
+        # Workers are reused, and would otherwise hold on to the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def as_columns(rows: Sequence[Mapping]) -> Columns:

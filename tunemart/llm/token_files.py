@@ -10,6 +10,7 @@ per byte or bit of an id, and each plane is a zstandard frame of its own. A file
 """
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import bounds_of, run_bounds
 from tunemart.llm.files import FILE_FIELDS, SharedFolder
-from tunemart.llm.sharding import SHARD_BYTES, Ranges, sort_key
+from tunemart.llm.sharding import SHARD_BYTES, Ranges, shards_of, sort_key
 from tunemart.llm.tasks import as_columns, map_partitions, pieces
 from tunemart.llm.tokenizer import shared_encoder
 from tunemart.llm.words import unflatten
@@ -127,23 +128,23 @@ def write_tokens(
     layout = Layout(-(-highest.bit_length() // 8), planes, chunk_ids)
     folder = SharedFolder.at(spark, location)
 
-    def write_shard(batches):
-        if (first := next(batches, None)) is None:
-            return
-        encoder, documents = shared_encoder(definition, by_word), []
-
-        def encoded():
-            for piece in pieces(chain([first], batches), "text"):
-                ids, bounds = encoder.encode(piece["text"])
-                documents.append(_document_records(piece["key"], np.diff(bounds) + 1))
-                yield np.insert(ids, bounds[1:], end_id)
-
-        shard = first["shard"][0].as_py()
-        parts = _file_parts(encoded(), documents, layout)
-        entry = folder.put(f"tokens-{shard:06}", "planes", parts)
-        lengths = np.concatenate(documents)["n_tokens"]
-        counts = {"shard": shard, "documents": len(lengths), "tokens": lengths.sum()}
-        yield as_columns([entry | counts])
+    def encoded(batches, documents):
+        # A task has one core, so a thread pool in the tokenizer would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = shared_encoder(definition, by_word)
+        for piece in pieces(batches, "text"):
+            ids, bounds = encoder.encode(piece["text"])
+            documents.append(_document_records(piece["key"], np.diff(bounds) + 1))
+            yield np.insert(ids, bounds[1:], end_id)
+
+    def write_shard(partition):
+        for shard, batches in shards_of(partition):
+            documents = []
+            parts = _file_parts(encoded(batches, documents), documents, layout)
+            entry = folder.put(f"tokens-{shard:06}", "planes", parts)
+            lengths = np.concatenate(documents)["n_tokens"]
+            counts = {"shard": shard, "documents": len(lengths), "tokens": lengths.sum()}
+            yield as_columns([entry | counts])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     keyed = docs.select(sort_key("doc_id", F.xxhash64(text)), text.alias("text"))

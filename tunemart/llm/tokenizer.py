@@ -31,7 +31,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word, self._remembered = by_word, {}
+        self._by_word = by_word
+        # The words met so far and their ids; as Python objects they would take five times the room.
+        self._words = self._ids = pa.array([], pa.large_binary())
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = "(?i)" + "|".join(re.escape(token.content) for token in added)
         self._has_added_tokens = bool(added)
@@ -59,15 +61,21 @@ class Encoder:
         ]
 
     def _ids_of_words(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        spelled = [words[place].decode(errors="replace") for place in new]
-        for place, packed in zip(new, self._packed(spelled)):
-            ids[place] = self._remembered[words[place]] = packed
-        return pa.array(ids, pa.large_binary())
+        if len(self._words) > _REMEMBERED_WORDS:
+            # The words that were met first are mostly the frequent ones.
+            kept = slice(_REMEMBERED_WORDS // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
+        # Looking the many known words up among the few present ones keeps the hash table small.
+        present = pc.index_in(self._words, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[present.drop_null().to_numpy()] = pc.indices_nonzero(present.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        words = vocabulary.take(new)
+        ids = self._packed([word.decode(errors="replace") for word in words.to_pylist()])
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        return self._ids.take(places)
 
     def _with_fewer_spellings(self, texts: pa.Array) -> pa.Array:
         """Fold capitals and set off trailing punctuation, wherever that cannot change the ids."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tunemart.frames import stack
 from tunemart.llm.files import FILE_FIELDS, SharedFolder
-from tunemart.llm.sharding import SHARD_BYTES, Ranges, sort_key
+from tunemart.llm.sharding import SHARD_BYTES, Ranges, shards_of, sort_key
 from tunemart.llm.tasks import PIECE_BYTES, as_columns, map_partitions, pieces
 from tunemart.scaling.skew import lookup
 from tunemart.sources.scratch import materialize
@@ -76,16 +76,13 @@ def write_warc(
     notes = _repeat_notes(listed.filter(F.col("size") >= min_revisit_bytes))
     ordered = ranges.sort(stack(captures, notes), "content", F.isnull("original"), "url")
 
-    def write_shard(batches):
-        if (first := next(batches, None)) is None:
-            return
-        shard = first["shard"][0].as_py()
-        parts = pieces(chain([first], batches), "payload")
-        records = _records(chain.from_iterable(part.to_pylist() for part in parts), captured_at)
-        rolled = _roll(records, shard, captured_at, file_bytes)
-        for sequence, members in groupby(rolled, itemgetter(0)):
-            entry = folder.put(_stem(shard, sequence), "warc.gz", map(itemgetter(1), members))
-            yield as_columns([entry | {"shard": shard, "sequence": sequence}])
+    def write_shard(partition):
+        for shard, batches in shards_of(partition):
+            rows = chain.from_iterable(piece.to_pylist() for piece in pieces(batches, "payload"))
+            rolled = _roll(_records(rows, captured_at), shard, captured_at, file_bytes)
+            for sequence, members in groupby(rolled, itemgetter(0)):
+                entry = folder.put(_stem(shard, sequence), "warc.gz", map(itemgetter(1), members))
+                yield as_columns([entry | {"shard": shard, "sequence": sequence}])
 
     files = map_partitions(ordered, write_shard, _MANIFEST_FIELDS)
     folder.commit(files.hint("rebalance").sortWithinPartitions("shard", "sequence"))
