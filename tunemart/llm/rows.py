@@ -35,4 +35,5 @@ def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _identity(hashed: Column) -> Column:
-    return F.struct(F.col("doc_id").alias("doc_id"), hashed.alias("row_hash")).alias("identity")
+    """A key that is never null and needs no cast, so that the join reuses the window's shuffle."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), hashed.cast("string")).alias("identity")
