@@ -245,7 +245,7 @@ def _article(parent: Term, parts: list[_Region], page_chars: int) -> list[_Regio
         return parts
     heaviest = max(boxes, key=lambda box: box.weight * _HEADLINE_BONUS**box.has_headline)
     is_whole_page = parent.chars == page_chars and parent.start.tag != "main"
-    if heaviest.weight <= sum(part.weight for part in flow):
+    if heaviest.weight <= sum(part.weight for part in flow if not part.has_headline):
         return flow if is_whole_page else parts
     within = _article(heaviest.term, heaviest.parts, page_chars)
     headlines = [part for part in parts if part.has_headline and not heaviest.has_headline]
