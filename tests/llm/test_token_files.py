@@ -68,8 +68,9 @@ def test_ids_come_back_in_order(spark, frame, tmp_path, tokenizer_dir, name, end
     assert [row.start + row.n_tokens for row in stored] == [*accumulate(len(i) for _, i in found)]
 
     all_ids = [token for _, ids in found for token in ids]
-    with pa.OSFile(str(min(tmp_path.glob("tokens-*")))) as first:
-        assert TokenFile(first).ids(990, 2_100).tolist() == all_ids[990:2_100]
+    largest = max(manifest.collect(), key=lambda entry: entry.tokens)
+    with pa.OSFile(str(tmp_path / largest.file)) as opened:
+        assert TokenFile(opened).ids(990, 2_100).tolist() == all_ids[largest.start :][990:2_100]
 
 
 def test_damage_is_noticed_and_a_committed_folder_is_refused(spark, frame, tmp_path, word_file):

@@ -21,7 +21,8 @@ SHARD_BYTES = 64 << 20
 # The limits travel in the query plan. A corpus that would need more gets larger shards.
 MAX_SHARDS = 100_000
 
-_SAMPLES_PER_SHARD = 32
+# Shards then differ from their intended size by a few per cent.
+_SAMPLES_PER_SHARD = 1_024
 _KEY_TYPE = "struct<unnamed: boolean, id: long, tie: long>"
 
 
@@ -46,10 +47,13 @@ class Ranges:
     def fit(cls, rows: DataFrame, size: Column, shard_bytes: int) -> "Ranges":
         """Cut rows with a ``sort_key`` into ranges of about ``shard_bytes`` of ``size`` each."""
         step = max(shard_bytes // _SAMPLES_PER_SHARD, 1)
-        sample = rows.filter(F.pmod(F.xxhash64("key"), F.lit(step)) < size).select("key").distinct()
+        # A row is drawn once per step of its size, and its hash rounds that up or down.
+        draws = F.floor((size + F.pmod(F.xxhash64("key"), F.lit(step))) / step).alias("draws")
+        drawn = rows.select("key", draws).filter("draws > 0").distinct()
+        sample = materialize(drawn).selectExpr("key", "explode(sequence(1, draws)) AS draw")
         stride = F.greatest(F.lit(_SAMPLES_PER_SHARD), F.ceil(F.col("ranked_rows") / MAX_SHARDS))
-        chosen = with_rank(materialize(sample), "key").filter(F.col("rank") % stride == 0)
-        return cls([key.asDict() for (key,) in sorted(chosen.select("key").collect())])
+        chosen = with_rank(sample, "key", "draw").filter(F.col("rank") % stride == 0)
+        return cls([key.asDict() for (key,) in sorted(set(chosen.select("key").collect()))])
 
     def sort(self, rows: DataFrame, *ties: Column | str) -> DataFrame:
         """Add each row's ``shard``, and make every shard one partition in key order."""
