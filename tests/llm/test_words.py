@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import by_repr
 from tunemart.llm.rows import row_hash, take_rows
+from tunemart.llm.sampling import draw
 from tunemart.llm.tasks import map_texts
 from tunemart.llm.words import NOT_ALPHANUMERIC, count_words, split_words
 
@@ -37,3 +38,9 @@ def test_rows_are_taken_by_all_their_values(frame):
     wanted = docs.distinct().withColumn("row_hash", row_hash(docs))
     wanted = wanted.selectExpr("*", "CASE text WHEN 'a' THEN 1 WHEN 'b' THEN 3 ELSE 0 END copies")
     assert by_repr(take_rows(docs, wanted).collect()) == [(1, "b", "x")] * 3 + [(None, "a", None)]
+
+
+def test_a_sample_is_the_rows_with_the_lowest_lots(spark):
+    every = draw(spark.range(3_000), 5_000, "id").collect()
+    assert len(every) == 3_000
+    assert draw(spark.range(3_000).repartition(5), 40, "id").collect() == every[:40]

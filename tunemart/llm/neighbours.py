@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tunemart.frames import stack
 from tunemart.llm.arrays import bounds_of, ranges, run_bounds
+from tunemart.llm.sampling import draw
 from tunemart.llm.stable_hashing import HashTables
 from tunemart.llm.tasks import map_partitions
 from tunemart.scaling.ranking import top_per_group
@@ -93,8 +94,8 @@ def nearest_neighbours(
         visits = _visits(asking, sphere, tables, cells, search.probes)
         return _rank(_compare(indexed, visits, sphere, k, search), k)
 
-    lot = F.xxhash64("vec_id", "embedding", F.lit(search.seed))
-    sample = materialize(queries.orderBy(lot).limit(search.tuning_queries))
+    drawn = draw(queries, search.tuning_queries, "vec_id", "embedding", F.lit(search.seed))
+    sample = materialize(drawn.drop("lot"))
     tables = _tune(rows, sample, look_up(sample, one_bucket), sphere, search)
     found = materialize(look_up(queries, tables))
     served = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
