@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tunemart.llm.words import flatten, is_one_of, split_words, unflatten
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 600_000
 _TEXTS_PER_CALL = 2_000
 _LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()
 # In UTF-8: the first byte of À to ÿ, the second of × and ÷, and the first of any combining mark.
@@ -75,6 +75,8 @@ class Encoder:
         ids = self._packed([word.decode(errors="replace") for word in words.to_pylist()])
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        # The pool would keep the outgrown copies of both arrays.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _with_fewer_spellings(self, texts: pa.Array) -> pa.Array:
