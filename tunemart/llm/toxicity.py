@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tunemart.frames import stack
 from tunemart.llm.arrays import bounds_of, owners_of, ranges, sums
 from tunemart.llm.optimizer import Adam
+from tunemart.llm.sampling import draw
 from tunemart.llm.tasks import map_texts, pieces
 from tunemart.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from tunemart.scaling.ranking import top_per_group
@@ -112,16 +113,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The examples that ``training`` allows, in an order that depends on their ids alone."""
-    known = (
+    known = materialize(
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .filter("toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .withColumn("lot", F.xxhash64("doc_id", F.lit(training.seed)))
     )
-    classes = (known.filter(F.col("toxic") == label).orderBy("lot") for label in (0, 1))
-    drawn = stack(*(rows.limit(training.rows_per_class) for rows in classes))
+    classes = (known.filter(F.col("toxic") == label) for label in (0, 1))
+    seed = F.lit(training.seed)
+    drawn = stack(*(draw(rows, training.rows_per_class, "doc_id", seed) for rows in classes))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     examples = top_per_group(texts.join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"], 1)
     examples = materialize(examples.filter(F.octet_length("text") <= training.bytes_per_class))
