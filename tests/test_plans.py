@@ -5,9 +5,10 @@ import re
 import pytest
 
 from tunemart import Rules
-from tunemart.operators import cleaning, marts, preferences, profiling, quality
+from tunemart.operators import audit, cleaning, marts, preferences, profiling, quality
 from tunemart.queries import inputs
 from tunemart.queries.catalogue import QUERIES
+from tunemart.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def test_later_steps_reuse_the_cleaning_shuffle(spark, small_dir, plan_of, name,
     ("report", "scans"),
     [
         (profiling.intake_report, 3),
-        (quality.anomaly_summary, 6),
+        (quality.anomaly_summary, 5),
         (lambda raw: marts.mart_user_segments(cleaning.clean_rows(raw)), 1),
         (lambda raw: marts.content_figures(cleaning.clean_rows(raw)), 1),
     ],
@@ -53,6 +54,13 @@ def test_reports_share_their_scans(spark, small_dir, plan_of, report, scans):
     assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == scans
 
 
+def test_the_cleaning_summary_reads_the_values_of_the_log_once(spark, small_dir, plan_of):
+    bins = materialize(inputs.bins(spark, small_dir))
+    plan = plan_of(audit.cleaning_summary(inputs.raw(spark, small_dir), bins))
+    first_columns = re.findall(r"ReadSchema: struct<(\w*)", plan)
+    assert sorted(first_columns) == ["", "events_in_5s", "uid"]
+
+
 def test_hot_groups_do_not_cost_later_steps_a_shuffle(spark, small_dir, plan_of):
     clean = cleaning.clean_rows(inputs.raw(spark, small_dir), Rules(hot_group_rows=50))
     plan = plan_of(preferences.state_bins(clean))

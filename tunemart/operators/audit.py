@@ -10,7 +10,7 @@ from tunemart.functions import events as ev
 from tunemart.functions.general import named, rows_of, sum0, sum_if, total_of
 from tunemart.functions.validity import is_invalid
 from tunemart.operators.cleaning import binned_events, dedup_events
-from tunemart.operators.quality import fault_counts
+from tunemart.operators.quality import row_faults
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.schema import EVENT_COLUMNS
 
@@ -76,10 +76,13 @@ def cleaning_summary(raw: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RUL
     faults counts twice. ``cleaning_ledger`` has the figures that balance.
     """
     kept = ~F.col("is_bot_session")
+    # The bins already count the distinct valid rows; only the few invalid ones are shuffled.
+    invalid = raw.filter(is_invalid(rules)).groupBy(*EVENT_COLUMNS).count()
+    faults = row_faults(rules)
+    findings = total_of(sum_if(faults[name], "count") for name in _REMOVING_FAULTS)
     figures = side_by_side(
-        fault_counts(raw, rules),
-        # The bins already count the distinct valid rows; only the few invalid ones are shuffled.
-        _tally(dedup_events(raw.filter(is_invalid(rules))), "distinct_invalid"),
+        _tally(raw, "rows"),
+        invalid.agg(F.count("*").alias("distinct_invalid"), findings.alias("findings")),
         bins.agg(
             sum0("events_in_5s").alias("distinct_valid"),
             F.count_if("is_bot_session").alias("bot_bins"),
@@ -91,7 +94,7 @@ def cleaning_summary(raw: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RUL
     metrics = {
         "raw_rows": F.col("rows"),
         "exact_duplicates_removed": F.col("rows") - distinct_rows,
-        "invalid_rows_removed": total_of(F.col(name) for name in _REMOVING_FAULTS),
+        "invalid_rows_removed": F.col("findings"),
         "bot_bins_excluded": F.col("bot_bins"),
         "clean_rows": F.col("clean_rows"),
         "max_events_in_clean_5s_bin": F.col("largest_kept"),

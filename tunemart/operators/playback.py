@@ -122,7 +122,14 @@ def listen_profile(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def long_listens(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: the long-content limit ``length_p99`` and the number of listens above it."""
-    return _placed(_value_counts(raw, (LENGTH,))).agg(
+    listens = raw.filter(ev.is_listen() & F.isnotnull(LENGTH))
+    return long_tail(listens.select(LENGTH, F.lit(1).alias("count")), rules)
+
+
+def long_tail(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``long_listens`` from rows that ``count`` the listens of a length; zero if it is null."""
+    values = counts.groupBy(F.lit(LENGTH).alias("measure"), F.col(LENGTH).alias("value"))
+    return _placed(values.agg(F.sum("count").alias("count")), "count > 0").agg(
         nearest_quantile("value", rules.long_track_quantile).alias("length_p99"),
         sum_if(~_within_p99(rules), "count").alias("long_listens"),
     )
@@ -141,9 +148,7 @@ def length_counts(raw: DataFrame) -> DataFrame:
 
 def long_limit(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> int | None:
     """``length_p99`` of the log with the given ``length_counts``."""
-    values = counts.groupBy(F.lit(LENGTH).alias("measure"), F.col(LENGTH).alias("value"))
-    placed = _placed(values.agg(F.sum("count").alias("count")))
-    return placed.agg(nearest_quantile("value", rules.long_track_quantile)).first()[0]
+    return long_tail(counts, rules).first()["length_p99"]
 
 
 def _frequency_table(raw: DataFrame, column: str) -> DataFrame:
@@ -156,9 +161,9 @@ def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("measure", "value").count()
 
 
-def _placed(counts: DataFrame) -> DataFrame:
+def _placed(counts: DataFrame, known: str = "value IS NOT NULL") -> DataFrame:
     block = F.shiftright("value", _VALUE_BLOCK_BITS)
-    return with_positions(counts.filter(F.isnotnull("value")), "value", ["measure"], block)
+    return with_positions(counts.filter(known), "value", ["measure"], block)
 
 
 def _within_p99(rules: Rules) -> Column:

@@ -10,7 +10,7 @@ from tunemart.functions import events as ev
 from tunemart.functions.general import any_of, named, ndv, rows_of, sum0, sum_if
 from tunemart.functions.validity import fault_flags
 from tunemart.operators.cleaning import dedup_events
-from tunemart.operators.playback import LENGTH, RATIO, long_listens
+from tunemart.operators.playback import LENGTH, RATIO, long_tail
 from tunemart.operators.preferences import is_family, moment_faults
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.scaling.ranking import nearest_quantile, rows_of_leaders, with_positions
@@ -27,10 +27,10 @@ class Check(NamedTuple):
     meaning: str
 
 
-def fault_counts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row: all rows, and those showing each schema or playback fault. The counts overlap."""
+def row_faults(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """The schema and playback faults that a single row can show, by the name of their check."""
     flags = fault_flags(rules)
-    faults = {
+    return {
         "missing_core_fields": flags["anomaly_missing_core"],
         "invalid_is_organic": flags["anomaly_invalid_is_organic"],
         "invalid_event_type": flags["anomaly_invalid_event_type"],
@@ -43,7 +43,11 @@ def fault_counts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "track_length_over_4h": flags["anomaly_hard_length"],
         "played_seconds_over_track_length": ev.played_seconds(capped=False) > F.col(LENGTH),
     }
-    counts = {name: F.count_if(fault) for name, fault in faults.items()}
+
+
+def fault_counts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row: all rows, and those showing each schema or playback fault. The counts overlap."""
+    counts = {name: F.count_if(fault) for name, fault in row_faults(rules).items()}
     return raw.agg(F.count("*").alias("rows"), *named(counts))
 
 
@@ -131,8 +135,7 @@ def anomaly_summary(
     """
     findings = side_by_side(
         quality_profile(raw, rules, distinct),
-        long_listens(raw, rules).withColumnRenamed("long_listens", "track_length_over_p99"),
-        row_count(inconsistent_item_lengths(raw), "inconsistent_item_length"),
+        *_length_findings(raw, rules),
         _history_counts(raw),
         burst_profile(raw, rules).select(
             F.col("bins_over_20").alias("user_bin_over_p999"),
@@ -145,6 +148,20 @@ def anomaly_summary(
     return summary.filter("candidates > 0") if nonzero_only else summary
 
 
+def _length_findings(raw: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """A row on long listens and one on inconsistent tracks, from one aggregate of the listens."""
+    listens = raw.filter(ev.is_listen())
+    lengths = listens.groupBy("item_id", LENGTH).agg(F.count(LENGTH).alias("count"))
+    # Spark shares the aggregate only if both of its readers use all of its columns.
+    tracks = lengths.groupBy("item_id").agg(
+        ((F.count("*") > 1) & (F.sum("count") > 0)).alias("inconsistent")
+    )
+    return (
+        long_tail(lengths, rules).withColumnRenamed("long_listens", "track_length_over_p99"),
+        row_count(tracks.filter("inconsistent"), "inconsistent_item_length"),
+    )
+
+
 def _history_counts(raw: DataFrame) -> DataFrame:
     """One row with the findings on sequences of actions, all from one aggregate of them."""
     moments = (
