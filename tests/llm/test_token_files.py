@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from itertools import accumulate
 
 import numpy as np
@@ -38,6 +39,18 @@ def test_encoding_by_word_gives_the_ids_of_the_library(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_words_that_normalising_shrinks_or_stretches_keep_their_own_ids(encoders):
+    encoder, library = encoders
+    characters = [chr(point) for point in range(0x30000)]
+    marks = [c for c in characters if unicodedata.combining(c)]
+    composed = [c for c in characters if unicodedata.decomposition(c)]
+    pools, rng = (marks, composed, TRICKY, "\u1100\u1161\u11a8\u0344\u0f73"), random.Random(0)
+    texts = ["".join(rng.choice(rng.choice(pools)) for _ in range(4)) for _ in range(20_000)]
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_encode_by_word(tokenizer_dir):
     with pytest.raises(ValueError, match="independently"):
         Encoder((tokenizer_dir / "byte_bpe_50k.json").read_text(), by_word=True)

@@ -2,6 +2,7 @@
 
 import re
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -9,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tunemart.llm.arrays import bounds_of
 from tunemart.llm.words import flatten, is_one_of, split_words, unflatten
 
 _REMEMBERED_WORDS = 600_000
 _TEXTS_PER_CALL = 2_000
+_WORDS_PER_LINE = 256
 _LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()
 # In UTF-8: the first byte of À to ÿ, the second of × and ÷, and the first of any combining mark.
 _LATIN_LEAD, _LATIN_SIGNS, _LOWEST_MARK_LEAD = 0xC3, (0x97, 0xB7), 0xCC
@@ -72,13 +75,22 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         words = vocabulary.take(new)
-        ids = self._packed([word.decode(errors="replace") for word in words.to_pylist()])
+        ids = self._in_lines([word.decode(errors="replace") for word in words.to_pylist()])
         self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        self._ids = pa.concat_arrays([self._ids, *ids])
         # The pool would keep the outgrown copies of both arrays.
         pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
+    def _in_lines(self, words: list[str]) -> Iterator[pa.Array]:
+        """Each word's ids. The library takes half as long for words in a line as for each alone."""
+        for first in range(0, len(words), _WORDS_PER_LINE):
+            line = [f" {word}" for word in words[first : first + _WORDS_PER_LINE]]
+            encoding = self._tokenizer.encode("".join(line), add_special_tokens=False)
+            starts = [start for start, _ in encoding.offsets]
+            bounds = np.searchsorted(starts, bounds_of(np.fromiter(map(len, line), int)))
+            yield unflatten(np.array(encoding.ids, "<u4"), 4 * bounds)
+
     def _with_fewer_spellings(self, texts: pa.Array) -> pa.Array:
         """Fold capitals and set off trailing punctuation, wherever that cannot change the ids."""
         content, bounds = flatten(texts)
