@@ -78,3 +78,23 @@ def test_empty_tables_give_no_pairs_and_no_python_runs(frame, capsys):
     turns = frame([(1, 0, "user", "Hi")], TURNS)
     format_preferences(turns, turns).explain()
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("number", [0, None])
+def test_a_hot_id_is_cut_even_if_all_its_turns_have_one_number(frame, many_partitions, number):
+    turns = [("assistant", f"{n:03}") for n in range(100)]
+    chosen = frame([(1, number, *turn) for turn in turns] * 2, TURNS)
+    pairs = format_preferences(chosen, chosen.filter("text != '042'"), segment_turns=10)
+    segments = pairs.orderBy("segment").collect()
+    assert [row.prompt_turns for row in segments] == [10, 10, 10, 10, 2, 0, 0, 0, 0, 0]
+    assert "".join(row.chosen for row in segments) == rendered(turns[42:])
+    assert "".join(row.rejected for row in segments) == rendered(turns[43:])
+
+
+@pytest.mark.parametrize(("segment_turns", "shared"), [(1024, [3]), (2, [2, 1])])
+def test_only_the_order_of_turn_numbers_counts(frame, segment_turns, shared):
+    chosen = frame([(1, n, "user", text) for n, text in zip(range(4), "abcd")], TURNS)
+    sparse = [-5, 9, 5_000, 2**40]
+    rejected = frame([(1, n, "user", text) for n, text in zip(sparse, "abcx")], TURNS)
+    pairs = format_preferences(chosen, rejected, segment_turns=segment_turns)
+    assert [row.prompt_turns for row in pairs.orderBy("segment").collect()] == shared

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.frames import matching, stack_labelled
+from tunemart.frames import matching, not_matching, stack, stack_labelled
+from tunemart.scaling.ranking import with_rank
 from tunemart.scaling.skew import lookup
 from tunemart.sources.scratch import materialize
 
@@ -74,32 +75,29 @@ def format_preferences(
     ``rejected``, with the spans to train on in ``chosen_mask`` and ``rejected_mask``. Equal
     conversations have empty completions; one that lacks its other side has an empty prompt.
 
-    A row covers ``segment_turns`` turn numbers, so nearly every pair is one row, with ``segment``
-    0. A longer pair goes on in further rows, and each of its strings is the concatenation over
-    its segments. No task thus holds a huge conversation whole. Both sides must number alike.
+    A row covers up to ``segment_turns`` turns of each side, so nearly every pair is one row, with
+    ``segment`` 0. A longer pair goes on in further rows, and each of its strings is the
+    concatenation over its segments. No task thus holds a huge conversation whole.
 
-    A null text is empty and a null role is ``unknown_role``. Null ids are one conversation. Turns
-    without a number end segment 0, turns with the same number are ordered by role and text, and
-    a repeated row counts once. Other columns are ignored.
+    Turn numbers only give the order within a side. Turns without a number come last, turns with
+    the same number are ordered by role and text, and a repeated row counts once. A null text is
+    empty and a null role is ``unknown_role``. Null ids are one conversation. Other columns are
+    ignored, and empty tables give no pairs.
     """
     sides = {side: _turns(rows, template) for side, rows in zip(_SIDES, (chosen, rejected))}
-    segment = F.coalesce(F.floor(F.col("turn.number") / segment_turns), F.lit(0)).alias("segment")
-    turns = stack_labelled("side", sides).select("*", segment)
-    # Only the rare pairs with several segments must learn in which of them the sides part.
-    long_pairs = materialize(turns.filter("segment != 0").select("conv_id").distinct())
-    forks = (
-        _segments(matching(turns, long_pairs))
-        .filter("first_difference > 0")
-        .groupBy(F.col("conv_id").alias("forked_id"))
-        .agg(F.min("segment").alias("fork"))
-    )
+    turns = stack_labelled("side", sides)
+    overlong = turns.groupBy("conv_id", "side").count().filter(F.col("count") > segment_turns)
+    long_pairs = materialize(overlong.select("conv_id").distinct())
+    whole = not_matching(turns, long_pairs).withColumn("segment", F.lit(0).cast("long"))
+    paired = _segments(whole).withColumn("fork", F.col("segment"))
+    if not long_pairs.isEmpty():
+        pieces = _cut(matching(turns, long_pairs), segment_turns)
+        paired = stack(paired, _with_fork(_segments(pieces)))
     shared = (
         F.when(F.col("segment") > F.col("fork"), 0)
         .when(F.col("first_difference") > 0, F.col("first_difference") - 1)
         .otherwise(F.size("chosen"))
     )
-    same_pair = F.col("conv_id").eqNullSafe(F.col("forked_id"))
-    paired = lookup(_segments(turns), forks, same_pair, "left")
     rest = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
     return paired.withColumn("prompt_turns", shared).select(
         "conv_id",
@@ -123,6 +121,27 @@ def _turns(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     return rows.select("conv_id", turn.alias("turn"))
 
 
+def _cut(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """The distinct turns, each with the ``segment`` that its place within its side falls in."""
+    owner = F.struct("conv_id", "side").alias("owner")
+    ranked = with_rank(materialize(turns.distinct()), "conv_id", "side", "turn").select("*", owner)
+    firsts = ranked.groupBy("owner").agg(F.min("rank").alias("first"))
+    segment = F.floor((F.col("rank") - F.col("first")) / segment_turns).alias("segment")
+    return lookup(ranked, firsts, "owner").select(*turns.columns, segment)
+
+
+def _with_fork(segments: DataFrame) -> DataFrame:
+    """Add ``fork``, the first segment of the pair in which its sides differ, if there is one."""
+    segments = materialize(segments)
+    forks = (
+        segments.filter("first_difference > 0")
+        .groupBy(F.col("conv_id").alias("forked_id"))
+        .agg(F.min("segment").alias("fork"))
+    )
+    same_pair = F.col("conv_id").eqNullSafe(F.col("forked_id"))
+    return lookup(segments, forks, same_pair, "left").drop("forked_id")
+
+
 def _segments(turns: DataFrame) -> DataFrame:
     """Both sides' turns in order, and the one-based place of their first difference or else 0."""
     gathered = (
