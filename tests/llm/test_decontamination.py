@@ -76,3 +76,12 @@ def test_empty_tables(frame):
     assert find_contamination(frame([], DOCS), frame([(1, "a")], ITEMS)).collect() == []
     found = find_contamination(frame([(1, "a")], DOCS), frame([], ITEMS))
     assert by_repr(found.collect()) == [(1, 1, 0, [], [], None)]
+
+
+def test_a_text_that_closes_up_into_a_new_passage_is_dropped(frame):
+    items = frame([(1, "one two three four"), (2, "red fox")], ITEMS)
+    texts = ["So one two red fox three four.", "A red fox ran.", "Red fox!", "one two", None]
+    docs = frame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    kept = decontaminate(docs, items)
+    assert sorted(map(tuple, kept.collect())) == [(1, "A  ran."), (3, "one two"), (4, None)]
+    assert decontaminate(docs.filter("doc_id = 2"), items).collect() == []

@@ -6,7 +6,7 @@ storage, so it need not fit in memory either.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,19 +44,11 @@ def find_contamination(
     get equal results, and a text longer than ``shard_bytes`` just makes its shard larger. Raise
     that size for a large benchmark, which is searched once per shard.
     """
-    spark = docs.sparkSession
-    items = SharedFolder.at(spark, f"{scratch_folder(spark, 'benchmark')}/items")
-    columns = (F.col(name).cast("string").alias(name) for name in ("item_id", "text"))
-    benchmark.select(*columns).write.parquet(items.uri)
-
-    def work(texts):
-        return _search_shard(_words(texts), pieces(items.parquet_batches(), "text"), window)
-
     fields = (
         "n_words long, n_hit long, item_ids array<string>, "
         "spans array<struct<start: long, end: long>>, remainder string"
     )
-    return map_texts(docs, work, fields, keep, shard_bytes)
+    return map_texts(docs, _searcher(benchmark, window), fields, keep, shard_bytes)
 
 
 def decontaminate(
@@ -67,18 +59,42 @@ def decontaminate(
 ) -> DataFrame:
     """The documents with every benchmark passage cut from their ``text``.
 
-    A document in which every word is hit is dropped. Where a text was cut, ``length_column`` gets
-    its new number of characters. Everything else stays as it is.
+    A document in which every word is hit is dropped. So is one whose remainder closes up into a
+    new passage, so the result holds no window of the benchmark. Where a text was cut,
+    ``length_column`` gets its new number of characters. Everything else stays as it is: clean
+    rows, null and empty texts, repeated rows and other columns.
     """
+    search = _searcher(benchmark, window)
+
+    def work(texts):
+        found = search(texts)
+        remainders, stays = pa.array(found["remainder"], pa.string()), found["n_hit"] == 0
+        if not stays.all():
+            left = search(remainders.drop_null())
+            stays[~stays] = (left["n_words"] > 0) & (left["n_hit"] == 0)
+        return {"remainder": remainders, "stays": stays}
+
     packed = docs.select("text", F.struct("*").alias("document"))
-    found = find_contamination(packed, benchmark, window, keep=["document"])
+    judged = map_texts(packed, work, "remainder string, stays boolean", ["document"], SHARD_BYTES)
     cut = F.col("document").withField("text", F.col("remainder"))
     if length_column:
         length = F.length("remainder").cast(docs.schema[length_column].dataType)
         cut = cut.withField(length_column, length)
-    document = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("document"))
-    kept = found.filter("n_hit = 0 OR n_hit < n_words")
-    return kept.select(document.alias("document")).select("document.*")
+    document = F.when(F.isnull("remainder"), F.col("document")).otherwise(cut)
+    return judged.filter("stays").select(document.alias("document")).select("document.*")
+
+
+def _searcher(benchmark: DataFrame, window: int) -> Callable[[pa.Array], dict]:
+    """Put the benchmark in shared storage, and return what searches a shard of texts for it."""
+    spark = benchmark.sparkSession
+    items = SharedFolder.at(spark, f"{scratch_folder(spark, 'benchmark')}/items")
+    columns = (F.col(name).cast("string").alias(name) for name in ("item_id", "text"))
+    benchmark.select(*columns).write.parquet(items.uri)
+
+    def search(texts):
+        return _search_shard(_words(texts), pieces(items.parquet_batches(), "text"), window)
+
+    return search
 
 
 def _words(texts: pa.Array) -> Words:
