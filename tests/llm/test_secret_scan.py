@@ -11,7 +11,7 @@ import pytest
 from tests.llm.texts import DOCS, ODD_TEXTS, by_repr, prose
 from tunemart.llm import crf
 from tunemart.llm.secret_examples import planted_examples
-from tunemart.llm.secret_scan import TAGGED, fit_tagger, scan_secrets, train_tagger
+from tunemart.llm.secret_scan import TAGGED, fit_tagger, sample_prose, scan_secrets, train_tagger
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +81,11 @@ def test_the_tagger_adds_what_the_patterns_miss_in_long_prose(frame, tagger):
 def test_an_empty_table_still_gives_a_tagger(frame):
     empty = frame([], DOCS)
     assert scan_secrets(empty, fit_tagger(empty, examples=20)).collect() == []
+
+
+def test_training_prose_comes_from_every_part_of_the_texts(frame):
+    parts = ("start", "middle", "end")
+    texts = ["".join(f"{part} {n} " * 200 for part in parts) for n in range(100)] + [None, ""]
+    sample = sample_prose(frame([(text,) for text in texts], "text string"), excerpts=40)
+    assert 38 <= len(sample) <= 40 and {len(excerpt) for excerpt in sample} == {400}
+    assert all(any(part in excerpt for excerpt in sample) for part in parts)
