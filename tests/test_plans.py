@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tunemart import Rules
-from tunemart.operators import audit, cleaning, marts, preferences, profiling, quality
+from tunemart.operators import audit, cleaning, invariants, marts, preferences, profiling, quality
 from tunemart.queries import inputs
 from tunemart.queries.catalogue import QUERIES
 from tunemart.sources.scratch import materialize
@@ -61,6 +61,18 @@ def test_the_cleaning_summary_reads_the_values_of_the_log_once(spark, small_dir,
     assert sorted(first_columns) == ["", "events_in_5s", "uid"]
 
 
+def test_the_daily_mart_does_not_multiply_rows(spark, small_dir, plan_of):
+    daily = marts.mart_daily_metrics(marts.mart_source(inputs.raw(spark, small_dir)))
+    assert "Expand" not in plan_of(daily)
+
+
+def test_the_gate_shuffles_the_clean_layer_once(spark, small_dir, plan_of):
+    played = "0D AS played_seconds_raw", "0D AS played_seconds_capped"
+    layer = inputs.raw(spark, small_dir).selectExpr("*", *played)
+    plan = plan_of(invariants.validate_clean(layer, materialize(inputs.bins(spark, small_dir))))
+    assert plan.count("Exchange hash") == 1
+
+
 def test_hot_groups_do_not_cost_later_steps_a_shuffle(spark, small_dir, plan_of):
     clean = cleaning.clean_rows(inputs.raw(spark, small_dir), Rules(hot_group_rows=50))
     plan = plan_of(preferences.state_bins(clean))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.samples import burst, listen
-from tunemart import CheckFailedError, MissingColumnsError
+from tunemart import CheckFailedError, MissingColumnsError, Rules
 from tunemart.concurrency import run_together
 from tunemart.operators import cleaning, invariants, playback, reconciliation
 from tunemart.plans import gates, mart_versions, validation
@@ -185,3 +185,15 @@ def test_the_transition_gate_counts_both_rows_of_a_repeated_key(frame):
     assert rows(invariants.validate_transitions(states)) == [(3, 1, 2, False)]
     with pytest.raises(CheckFailedError, match="duplicate_transition_keys, repeated_states"):
         gates.require_alternating(states)
+
+
+@pytest.mark.parametrize("hot_group_rows", [50_000, 5], ids=["ordinary bins", "a hot bin"])
+def test_the_gate_recounts_bins_of_any_size(frame, hot_group_rows):
+    large = [(1, 10, item, 1, None, None, "like") for item in [*range(8), 0, 0, 1]]
+    small = [(2, 10, None, None, None, None, None)] * 2 + [(None, 5, 3, 1, None, None, "like")] * 3
+    played = "0D AS played_seconds_raw", "0D AS played_seconds_capped"
+    layer = frame(large + small).selectExpr("*", *played)
+    marked = [(1, 10, True), (1, 10, True), (2, 10, False), (9, 0, True)]
+    bins = frame(marked, "uid long, timestamp long, is_bot_session boolean")
+    found = invariants.validate_clean(layer, bins, Rules(hot_group_rows=hot_group_rows))
+    assert rows(found) == [(16, 6, 11, 0, 0, 11, False)]

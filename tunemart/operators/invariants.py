@@ -8,6 +8,7 @@ from tunemart.functions.general import all_of, ndv, null_cells, or_false, sum0,
 from tunemart.operators.marts import like_events
 from tunemart.operators.preferences import history_faults
 from tunemart.rules import DEFAULT_RULES, Rules
+from tunemart.scaling.skew import split_hot_groups
 from tunemart.schema import BIN_KEY, EVENT_COLUMNS, LIKE_COLUMNS
 from tunemart.sources.logs import require_columns
 
@@ -31,21 +32,11 @@ def validate_clean(layer: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RUL
         F.count_if(over_length).alias("capped_seconds_over_length"),
         F.count_if(F.col("played_seconds_raw") < 0).alias("negative_played_seconds"),
     )
-    bot_bins = bins.filter("is_bot_session").select(*BIN_KEY, "is_bot_session")
-    recounted = (
-        stack(layer.groupBy(*EVENT_COLUMNS).count(), bot_bins)
-        .groupBy(*BIN_KEY)
-        .agg(
-            F.sum("count").alias("size"),
-            F.sum(F.col("count") - 1).alias("surplus"),
-            F.bool_or("is_bot_session").alias("is_bot"),
-        )
-        .agg(
-            sum0("size").alias("rows"),
-            sum0("surplus").alias("exact_duplicates"),
-            sum_if(F.col("is_bot"), "size").alias("bot_rows_remaining"),
-            F.max("size").alias("max_events_in_bin"),
-        )
+    recounted = _recount_bins(layer, bins, rules).agg(
+        sum0("size").alias("rows"),
+        sum0("surplus").alias("exact_duplicates"),
+        sum_if(F.col("is_bot"), "size").alias("bot_rows_remaining"),
+        F.max("size").alias("max_events_in_bin"),
     )
     within_limit = or_false(F.col("max_events_in_bin") <= rules.bot_threshold)
     passed = within_limit & all_of(F.col(name) == 0 for name in CLEAN_FAULTS)
@@ -86,3 +77,27 @@ def validate_source(source: DataFrame) -> DataFrame:
     )
     passed = or_false(F.expr("nulls = 0 AND organic_min = 0 AND organic_max = 1"))
     return side_by_side(overall, likes).withColumn("passed", passed)
+
+
+def _recount_bins(layer: DataFrame, bins: DataFrame, rules: Rules) -> DataFrame:
+    """Per bin: its ``size`` in the layer, its ``surplus`` copies and whether it ``is_bot``.
+
+    One shuffle by bin serves both counts. A bin too large for a task arrives already counted.
+    """
+    ordinary, hot = split_hot_groups(layer.select(*EVENT_COLUMNS), BIN_KEY, rules.hot_group_rows)
+    parts = [
+        ordinary.selectExpr("*", "1L AS size", "1L AS distinct_rows"),
+        bins.filter("is_bot_session").select(*BIN_KEY, F.lit(True).alias("is_bot")),
+    ]
+    if hot is not None:
+        totals = F.sum("count").alias("size"), F.count("*").alias("distinct_rows")
+        parts.append(hot.groupBy(*EVENT_COLUMNS).count().groupBy(*BIN_KEY).agg(*totals))
+    size, is_bot = F.sum("size").alias("size"), F.bool_or("is_bot").alias("is_bot")
+    return (
+        stack(*parts)
+        .repartition(*BIN_KEY)
+        .groupBy(*EVENT_COLUMNS)
+        .agg(size, is_bot, F.max("distinct_rows").alias("distinct_rows"))
+        .groupBy(*BIN_KEY)
+        .agg(size, is_bot, F.sum(F.col("size") - F.col("distinct_rows")).alias("surplus"))
+    )

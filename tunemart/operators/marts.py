@@ -63,14 +63,21 @@ def assign_content_tier(
 
 
 def mart_daily_metrics(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per period: audience, events of each type, listening time and listening quality."""
-    return source.groupBy("time_period").agg(
+    """Per period: audience, events of each type, listening time and listening quality.
+
+    Events are reduced per user and period first. Tracks are counted in a narrow pass of their
+    own, as a second distinct count in the same aggregate would triple every row.
+    """
+    periods = source.groupBy("time_period")
+    tracks = periods.agg(F.count_distinct("item_id").alias("active_items"))
+    totals = periods.agg(
         F.count_distinct("uid").alias("dau"),
-        F.count_distinct("item_id").alias("active_items"),
         *measures(rules, "total_events", "listens", "likes", "unlikes", "dislikes", "undislikes"),
         *measures(rules, *_LISTEN_KINDS, *_PLAYED),
         *measures(rules, "completion_rate", "short_listen_rate", "organic_listen_ratio"),
     )
+    period, users, *figures = totals.columns
+    return totals.join(tracks, period, "left").select(period, users, "active_items", *figures)
 
 
 def mart_event_daily(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
