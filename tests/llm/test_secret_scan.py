@@ -37,7 +37,7 @@ def test_viterbi_and_marginals_equal_an_enumeration_of_all_paths(size):
 def plain_matches(text):
     names = "(?ai)(password|passwd|secret|token|api_?key)"
     assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -55,6 +55,12 @@ def test_pattern_spans_equal_plain_regular_expressions(frame, tagger):
     assert by_repr(matched) == by_repr((i, plain_matches(text or "")) for i, text in rows)
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(frame, tagger):
+    text = f"é token=abc Secret: '{'f' * 24}'"
+    secrets = scan_secrets(frame([(1, text)], DOCS), tagger).first()["secrets"]
+    assert [tuple(s) for s in secrets if s.kind != TAGGED] == [("assign", 12, 45), ("hex", 21, 45)]
+
+
 def test_held_out_secrets_are_found_and_harmless_passages_left_alone(frame, tagger):
     examples = list(planted_examples([prose(random.Random(1), 5_000)], 1_000, seed=1))
     docs = frame([(n, text) for n, (text, _) in enumerate(examples)], DOCS)
