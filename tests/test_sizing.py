@@ -1,12 +1,30 @@
 """Large tables take other routes than small ones. Lowered limits send a few rows along them."""
 
+import os
+import re
+
 import pytest
 
-from tests.compare import rows
-from tests.samples import listen
-from tunemart.operators import increments
+from tests.compare import assert_same, rows
+from tests.samples import listen, odd_logs, write_log
+from tunemart.operators import cleaning, increments, sequences
 from tunemart.scaling import sizing
 
+TASKS = 11
+
+
+@pytest.fixture
+def large_log(spark, tmp_path, monkeypatch):
+    """A stored log that counts as worth ``TASKS`` tasks."""
+    path = write_log(tmp_path / "100% odd" / "log.parquet", odd_logs(seed=2).events)
+    monkeypatch.setattr(sizing, "TASK_BYTES", os.path.getsize(path) // TASKS + 1)
+    return spark.read.parquet(path)
+
+
+def sized_shuffles(plan):
+    """The first key of each shuffle that is dealt over ``TASKS`` tasks."""
+    return sorted(re.findall(rf"Exchange hashpartitioning\((\w+)#.*, {TASKS}\), REPARTITION", plan))
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -25,3 +43,10 @@ def test_only_few_touched_bins_are_broadcast(frame, plan_of, monkeypatch, limit,
     found = increments.events_in_bins(frame(log), increments.touched_bins(frame(log[:3])))
     assert ("Broadcast" in plan_of(found)) == broadcast
     assert rows(found) == log[:3]
+
+
+def test_sessions_are_cut_in_more_tasks_as_the_log_grows(frame, large_log, plan_of):
+    sessions = sequences.listening_sessions(cleaning.clean_rows(large_log))
+    in_memory = cleaning.clean_rows(frame(large_log.collect()))
+    assert sized_shuffles(plan_of(cleaning.clean_rows(large_log))) == ["uid"]
+    assert_same(sessions, sequences.listening_sessions(in_memory))

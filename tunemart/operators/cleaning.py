@@ -18,6 +18,7 @@ from tunemart.functions.general import or_false
 from tunemart.functions.validity import is_valid
 from tunemart.operators.playback import length_p99, with_playback
 from tunemart.rules import DEFAULT_RULES, Rules
+from tunemart.scaling.sizing import deal
 from tunemart.scaling.skew import lookup, split_hot_groups
 from tunemart.schema import BIN_KEY, EVENT_COLUMNS
 from tunemart.sources.scratch import materialize
@@ -184,8 +185,7 @@ def _measure_by_sorting(valid: DataFrame, rules: Rules) -> DataFrame:
     in_bin = Window.partitionBy("timestamp", "uid", "day")
     in_order = in_bin.orderBy("item_id", "details")
     distinct = (
-        valid.selectExpr(*BIN_KEY, "item_id", packing.PACK)
-        .repartition("uid", ev.day_of())
+        deal(valid.selectExpr(*BIN_KEY, "item_id", packing.PACK), "uid", ev.day_of())
         .withColumn("day", ev.day_of())
         .withColumns({f"last_{c}": F.lag(c).over(in_order) for c in ("item_id", "details")})
         .filter("NOT (item_id <=> last_item_id AND details <=> last_details)")

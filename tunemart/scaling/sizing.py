@@ -1,8 +1,15 @@
 """Keeping what the driver and each task hold bounded, however large the tables are."""
 
-from pyspark.sql import DataFrame
+import math
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame
+
+from tunemart.sources.filesystem import FileSystem
 
 MAX_BROADCAST_KEYS = 100_000
+# So much Parquet holds about a million events, which a task sorts and aggregates in memory.
+TASK_BYTES = 8 << 20
 
 
 def are_few(keys: DataFrame) -> bool:
@@ -17,3 +24,26 @@ def join_side(keys: DataFrame) -> DataFrame:
     about a hundred in the hash table that the driver builds.
     """
     return keys if are_few(keys) else keys.hint("merge")
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the files behind some rows are worth. No data is read."""
+    systems, size = {}, 0
+    for uri in rows.inputFiles():
+        if (system := urlsplit(uri)[:2]) not in systems:
+            systems[system] = FileSystem(rows.sparkSession, unquote(uri))
+        size += systems[system].size_bytes(unquote(uri))
+    return math.ceil(size / TASK_BYTES)
+
+
+def deal(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Hash rows over a number of tasks that grows with their files.
+
+    Adaptive execution sizes tasks by compressed bytes, and events are many times larger in
+    memory. It is left to choose only if it will use enough tasks anyway, to fill the cores.
+    """
+    spark, tasks = rows.sparkSession, tasks_for(rows)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*key)
+    return rows.repartition(tasks, *key)
