@@ -2,15 +2,19 @@
 
 import os
 import re
+from itertools import product
 
 import pytest
 
 from tests.compare import assert_same, rows
 from tests.samples import listen, odd_logs, write_log
+from tunemart import Rules
 from tunemart.operators import cleaning, increments, sequences
 from tunemart.scaling import sizing
+from tunemart.scaling.user_days import deal_events
 
 TASKS = 11
+each_route = pytest.mark.parametrize("rules", [Rules(), Rules(hot_group_rows=20)])
 
 
 @pytest.fixture
@@ -50,3 +54,18 @@ def test_sessions_are_cut_in_more_tasks_as_the_log_grows(frame, large_log, plan_
     in_memory = cleaning.clean_rows(frame(large_log.collect()))
     assert sized_shuffles(plan_of(cleaning.clean_rows(large_log))) == ["uid"]
     assert_same(sessions, sequences.listening_sessions(in_memory))
+
+
+def test_packing_keeps_every_odd_value(frame):
+    # Corrupt values, made up for the test.
+    ratios, lengths = (None, -1, 0, 2**31 - 1), (None, -1, 0, 2**28 - 1, 2**28)
+    values = product((None, 0, 1, 2), ratios, lengths, (None, "listen", "undislike", "Like"))
+    events = frame([(None, 5, n, *row) for n, row in enumerate(values)])
+    assert_same(deal_events(events, "item_id"), events)
+
+
+@each_route
+def test_repeats_are_dropped_after_one_sized_shuffle(large_log, plan_of, rules):
+    distinct = cleaning.dedup_events(large_log, rules)
+    assert plan_of(distinct).count("REPARTITION_BY_NUM") == 1
+    assert_same(distinct, large_log.distinct())
