@@ -7,11 +7,12 @@ from itertools import product
 import pytest
 
 from tests.compare import assert_same, rows
-from tests.samples import listen, odd_logs, write_log
+from tests.samples import WEEK, listen, odd_logs, write_log
 from tunemart import Rules
 from tunemart.operators import cleaning, increments, sequences
 from tunemart.scaling import sizing
 from tunemart.scaling.user_days import deal_events
+from tunemart.sources import tables
 
 TASKS = 11
 each_route = pytest.mark.parametrize("rules", [Rules(), Rules(hot_group_rows=20)])
@@ -69,3 +70,15 @@ def test_repeats_are_dropped_after_one_sized_shuffle(large_log, plan_of, rules):
     distinct = cleaning.dedup_events(large_log, rules)
     assert plan_of(distinct).count("REPARTITION_BY_NUM") == 1
     assert_same(distinct, large_log.distinct())
+
+
+def test_large_parts_are_rewritten_one_by_one(store, frame, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 1)
+    table = tables.CLEAN.by_week()
+    old = [listen(uid, week * WEEK, ratio=None) for week in range(4) for uid in (1, 2)]
+    gone, new = old[:3], [listen(3, 2 * WEEK), listen(3, 9 * WEEK)]
+    store.publish(table, frame(old))
+    store.upsert(table, frame(new), frame(gone + new))
+    assert rows(store.read(table)) == sorted(old[3:] + new)
+    assert rows(store.read(table, [0, 2])) == [*old[4:6], new[0]]

@@ -23,23 +23,27 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from enum import Enum
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.concurrency import run_together
 from tunemart.frames import not_matching
 from tunemart.rules import DAY_SECONDS, WEEK_SECONDS
-from tunemart.scaling.sizing import join_side
+from tunemart.scaling import sizing
 from tunemart.sources import patches
 from tunemart.sources.filesystem import FileSystem
 from tunemart.sources.logs import read_parquet
+from tunemart.sources.scratch import materialize
 
 PARTITION_COLUMN = "part"
 
 _PROPERTIES = "_properties.json"
 # Patches are compacted when they take this share of the space of the rows below them.
 _COMPACTION_SHARE = 0.5
+_PARTS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -157,7 +161,8 @@ class TableStore:
             changes = table.within(self._read_patches(table, names, rows), parts)
             keys = changes.select(*table.key)
             # Several patches are combined by a shuffle, from which Spark learns their true size.
-            return patches.overlay(rows, changes, join_side(keys) if len(names) == 1 else keys)
+            keys = sizing.join_side(keys) if len(names) == 1 else keys
+            return patches.overlay(rows, changes, keys)
         return rows
 
     def read_for_update(self, table: Table, parts: Sequence[int] | None = None) -> DataFrame:
@@ -213,9 +218,14 @@ class TableStore:
             merged = not_matching(self.read(table), keys).unionByName(rows)
             self._replace(table, merged, self.properties(table))
         elif parts := table.parts_of(keys):
-            # The rows that stay are read part by part, so only the new ones need arranging.
-            kept = not_matching(self.read(table, parts), keys)
-            self._write(table, kept.unionByName(table.arrange(rows)), staging, parts)
+            stored = self.read(table, parts)
+            if sizing.tasks_for(stored) > _PARTS_AT_ONCE:
+                self._write(table, table.arrange(stored.limit(0).unionByName(rows)), staging, parts)
+                self._carry_over(table, keys, staging)
+            else:
+                # The rows that stay are read part by part, so only the new ones need arranging.
+                merged = not_matching(stored, keys).unionByName(table.arrange(rows))
+                self._write(table, merged, staging, parts)
             self._complete(table, _Change.REPLACE_PARTS)
 
     def compact(self, table: Table) -> None:
@@ -261,6 +271,24 @@ class TableStore:
                 paths[folder] = [*kept, f"{staging}/{folder}"]
         return paths
 
+    def _carry_over(self, table: Table, keys: DataFrame, staging: str) -> None:
+        """Add the stored rows that match none of the keys to the staged parts, one job per part.
+
+        A write to several parts would sort all their rows. A part with few keys is not shuffled
+        either, however many the others have.
+        """
+        keys, stored = materialize(keys), self._part_folders(self.path(table))
+        counts = keys.groupBy(F.expr(table.partitioning)).count().collect()
+
+        def carry(part: int, count: int) -> None:
+            route = "broadcast" if count <= sizing.MAX_BROADCAST_KEYS else "merge"
+            kept = not_matching(self.read(table, [part]), table.within(keys, [part]).hint(route))
+            kept.write.parquet(f"{staging}/{_folder(part)}", mode="append", compression="zstd")
+
+        jobs = [partial(carry, part, count) for part, count in counts if _folder(part) in stored]
+        for first in range(0, len(jobs), _PARTS_AT_ONCE):
+            run_together(self.spark, *jobs[first : first + _PARTS_AT_ONCE])
+
     def _patch(self, table: Table, patch: DataFrame, staging: str) -> None:
         """Add a patch by a single move, and compact once the patches weigh enough."""
         folder = self._patch_folder(table)
