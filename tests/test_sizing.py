@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from tests.compare import assert_same, rows
-from tests.samples import WEEK, listen, odd_logs, write_log
+from tests.samples import WEEK, action, burst, listen, odd_logs, write_log
 from tunemart import Rules
 from tunemart.operators import cleaning, increments, sequences
 from tunemart.scaling import sizing
@@ -82,3 +82,12 @@ def test_large_parts_are_rewritten_one_by_one(store, frame, monkeypatch):
     store.upsert(table, frame(new), frame(gone + new))
     assert rows(store.read(table)) == sorted(old[3:] + new)
     assert rows(store.read(table, [0, 2])) == [*old[4:6], new[0]]
+
+
+def test_actions_in_many_bins_are_cleaned_without_a_copy_of_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 1)
+    events = [*burst(100, 1), *burst(20, 2), *(action("like", uid) for uid in (1, 2, 3))]
+    log = spark.read.parquet(write_log(tmp_path / "log.parquet", events))
+    likes = increments.Growth(log, log).clean_rows(marts.like_events, whole_bins=False)
+    assert likes.inputFiles() == log.inputFiles()
+    assert rows(likes, "uid", "is_offline_sync") == [(2, True), (3, False)]
