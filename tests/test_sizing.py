@@ -9,7 +9,9 @@ import pytest
 from tests.compare import assert_same, rows
 from tests.samples import WEEK, action, burst, listen, odd_logs, write_log
 from tunemart import Rules
+from tunemart.frames import matching
 from tunemart.operators import cleaning, increments, sequences
+from tunemart.plans import refresh
 from tunemart.scaling import sizing
 from tunemart.scaling.user_days import deal_events
 from tunemart.sources import tables
@@ -91,3 +93,21 @@ def test_actions_in_many_bins_are_cleaned_without_a_copy_of_the_log(spark, tmp_p
     likes = increments.Growth(log, log).clean_rows(marts.like_events, whole_bins=False)
     assert likes.inputFiles() == log.inputFiles()
     assert rows(likes, "uid", "is_offline_sync") == [(2, True), (3, False)]
+
+
+@pytest.mark.parametrize("mart", [tables.CONTENT_MART, tables.USER_MART], ids=lambda m: m.name)
+def test_many_touched_keys_are_joined_to_figures_not_to_events(store, frame, monkeypatch, mart):
+    def build(events):
+        return BUILDERS[mart](marts.mart_source(cleaning.clean_rows(frame(events))))
+
+    def matching_figures(figures, keys):
+        assert "timestamp" not in figures.columns
+        return matching(figures, keys)
+
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(refresh, "matching", matching_figures)
+    log, late = [*burst(100), listen(2, item=2)], [listen(), listen(2, 5, 2), listen(3, item=3)]
+    untouched = [listen(7, item=7)]
+    store.publish(mart, build(log + untouched))
+    refresh.upsert_mart(mart, store, frame([*log, *late, *untouched, listen(7, 5, 7)]), frame(late))
+    assert_same(store.read(mart), build(log + late + untouched))
