@@ -10,7 +10,7 @@ from tests.compare import assert_same, rows
 from tests.samples import WEEK, action, burst, listen, odd_logs, write_log
 from tunemart import Rules
 from tunemart.frames import matching
-from tunemart.operators import cleaning, increments, sequences
+from tunemart.operators import cleaning, increments, invariants, sequences
 from tunemart.plans import refresh
 from tunemart.scaling import sizing
 from tunemart.scaling.user_days import deal_events
@@ -111,3 +111,11 @@ def test_many_touched_keys_are_joined_to_figures_not_to_events(store, frame, mon
     store.publish(mart, build(log + untouched))
     refresh.upsert_mart(mart, store, frame([*log, *late, *untouched, listen(7, 5, 7)]), frame(late))
     assert_same(store.read(mart), build(log + late + untouched))
+
+
+def test_the_gate_recounts_packed_rows_in_sized_tasks(frame, large_log, plan_of):
+    layer = large_log.selectExpr("*", "0D AS played_seconds_raw", "0D AS played_seconds_capped")
+    bins = cleaning.bin_log(frame(large_log.collect())).bins()
+    verdict = invariants.validate_clean(layer, bins)
+    assert sized_shuffles(plan_of(verdict)) == ["uid"]
+    assert_same(verdict, invariants.validate_clean(layer, bins, Rules(hot_group_rows=20)))
