@@ -10,8 +10,9 @@ from tests.compare import assert_same, rows
 from tests.samples import WEEK, action, burst, listen, odd_logs, write_log
 from tunemart import Rules
 from tunemart.frames import matching
-from tunemart.operators import cleaning, increments, invariants, sequences
+from tunemart.operators import cleaning, increments, invariants, marts, sequences
 from tunemart.plans import refresh
+from tunemart.plans.marts import BUILDERS
 from tunemart.scaling import sizing
 from tunemart.scaling.user_days import deal_events
 from tunemart.sources import tables
@@ -119,3 +120,9 @@ def test_the_gate_recounts_packed_rows_in_sized_tasks(frame, large_log, plan_of)
     verdict = invariants.validate_clean(layer, bins)
     assert sized_shuffles(plan_of(verdict)) == ["uid"]
     assert_same(verdict, invariants.validate_clean(layer, bins, Rules(hot_group_rows=20)))
+
+
+@pytest.mark.parametrize("build", [*(BUILDERS[m] for m in tables.MARTS[:3]), marts.content_figures])
+def test_marts_count_distinct_values_in_tasks_of_a_bounded_size(large_log, plan_of, build):
+    plan = plan_of(build(marts.mart_source(large_log)))
+    assert len(sized_shuffles(plan)) == 1 and "Expand" not in plan

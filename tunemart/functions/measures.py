@@ -1,5 +1,7 @@
 """Aggregates over events, by name, so that a measure means the same in every table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,23 @@ def measures(rules: Rules, *names: str) -> list[Column]:
     return [F.expr(f"{definitions[name]} AS {name}") for name in names]
 
 
+def summands(rules: Rules) -> dict[str, Column]:
+    """The aggregates that add up over the parts of a group. ``from_sums`` gives the others."""
+    return {name: F.expr(sql) for name, sql in _summands(rules).items()}
+
+
+def from_sums(*names: str) -> list[Column]:
+    """Several measures, from columns that hold the totals of the ``summands``."""
+    derived = _derived(lambda name: name)
+    return [F.expr(derived.get(name, name)).alias(name) for name in names]
+
+
 def _definitions(rules: Rules) -> dict[str, str]:
+    sql = _summands(rules)
+    return sql | _derived(sql.__getitem__) | {"organic_share": "avg(is_organic)"}
+
+
+def _summands(rules: Rules) -> dict[str, str]:
     sql = {f"{kind}s": f"count_if(event_type = '{kind}')" for kind in EVENT_TYPES}
     for kind in ("listen", "like"):
         sql[f"organic_{kind}s"] = f"count_if(event_type = '{kind}' AND is_organic = 1)"
@@ -29,16 +47,21 @@ def _definitions(rules: Rules) -> dict[str, str]:
     sql["completed_listens"] = f"count_if({ev.completed_condition(rules)})"
     sql["short_listens"] = f"count_if({ev.short_condition(rules)})"
     sql["centiseconds"] = f"coalesce(sum({ev.CAPPED_CENTISECONDS}), 0)"
-    return sql | {
-        "events": "count(*)",
-        "total_events": "count(*)",
-        "total_likes": sql["likes"],
-        "organic_share": "avg(is_organic)",
-        "played_seconds": f"{sql['centiseconds']} / 100",
-        "played_hours": f"{sql['centiseconds']} / {CENTISECONDS_PER_HOUR}",
-        "raw_played_hours": f"coalesce(sum({ev.LOGGED_CENTISECONDS}), 0) / {CENTISECONDS_PER_HOUR}",
-        "avg_played_ratio_pct": f"avg({ev.CAPPED_RATIO})",
-        "completion_rate": f"try_divide({sql['completed_listens']}, {sql['listens']})",
-        "short_listen_rate": f"try_divide({sql['short_listens']}, {sql['listens']})",
-        "organic_listen_ratio": f"try_divide({sql['organic_listens']}, {sql['listens']})",
+    sql["raw_centiseconds"] = f"coalesce(sum({ev.LOGGED_CENTISECONDS}), 0)"
+    sql["ratio_total"] = f"sum({ev.CAPPED_RATIO})"
+    sql["rated_listens"] = f"count({ev.CAPPED_RATIO})"
+    return sql | {"events": "count(*)"}
+
+
+def _derived(total: Callable[[str], str]) -> dict[str, str]:
+    return {
+        "total_events": total("events"),
+        "total_likes": total("likes"),
+        "played_seconds": f"{total('centiseconds')} / 100",
+        "played_hours": f"{total('centiseconds')} / {CENTISECONDS_PER_HOUR}",
+        "raw_played_hours": f"{total('raw_centiseconds')} / {CENTISECONDS_PER_HOUR}",
+        "avg_played_ratio_pct": f"try_divide({total('ratio_total')}, {total('rated_listens')})",
+        "completion_rate": f"try_divide({total('completed_listens')}, {total('listens')})",
+        "short_listen_rate": f"try_divide({total('short_listens')}, {total('listens')})",
+        "organic_listen_ratio": f"try_divide({total('organic_listens')}, {total('listens')})",
     }

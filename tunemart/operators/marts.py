@@ -7,17 +7,24 @@ only likes and so also work on the likes-only log.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.frames import stack
 from tunemart.functions import events as ev
+from tunemart.functions import packing
+from tunemart.functions.general import named, sum0
 from tunemart.functions.labels import segment_of, tier_of
-from tunemart.functions.measures import measure, measures
+from tunemart.functions.measures import from_sums, measures, summands
 from tunemart.functions.validity import has_known_type, is_attributable
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.scaling.ranking import with_rank
+from tunemart.scaling.sizing import deal
+from tunemart.scaling.user_days import deal_events
 from tunemart.schema import CORE_COLUMNS
 
 _ENGAGEMENT = ("listens", "total_likes", "dislikes")
 _LISTEN_KINDS = ("completed_listens", "short_listens", "organic_listens")
 _PLAYED = ("played_hours", "avg_played_ratio_pct")
+# The events of one user or track are spread over up to this many tasks.
+_LANES = 32
 
 
 def usable_rows(source: DataFrame) -> DataFrame:
@@ -68,9 +75,8 @@ def mart_daily_metrics(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     Events are reduced per user and period first. Tracks are counted in a narrow pass of their
     own, as a second distinct count in the same aggregate would triple every row.
     """
-    periods = source.groupBy("time_period")
-    tracks = periods.agg(F.count_distinct("item_id").alias("active_items"))
-    totals = periods.agg(
+    tracks = _track_counts(source, ["time_period"], "active_items")
+    totals = source.groupBy("time_period").agg(
         F.count_distinct("uid").alias("dau"),
         *measures(rules, "total_events", "listens", "likes", "unlikes", "dislikes", "undislikes"),
         *measures(rules, *_LISTEN_KINDS, *_PLAYED),
@@ -82,35 +88,34 @@ def mart_daily_metrics(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def mart_event_daily(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Events, users and tracks per period, event type and source."""
-    return source.groupBy("time_period", "event_type", "is_organic").agg(
-        *measures(rules, "events"),
-        F.count_distinct("uid").alias("users"),
-        F.count_distinct("item_id").alias("items"),
-    )
+    kind = ["time_period", "event_type", "is_organic"]
+    users = F.count_distinct("uid").alias("users")
+    totals = source.groupBy(*kind).agg(*measures(rules, "events"), users)
+    both = stack(totals, _track_counts(source, kind, "items")).groupBy(*kind)
+    return both.agg(*(sum0(name).alias(name) for name in ("events", "users", "items")))
 
 
 def mart_user_segments(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per user: activity, listening quality and segment. Withdrawn likes still count."""
     counts = (*_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", "organic_likes", "algo_likes")
     figures = (*counts, *_PLAYED, "completion_rate", "organic_listen_ratio")
-    users = source.groupBy("uid").agg(
-        *measures(rules, "total_events"),
-        F.count_distinct("item_id").alias("unique_items"),
-        *measures(rules, *figures),
-    )
+    sums = _sums_per(source, "uid", "item_id", F.col("item_id"), rules)
+    unique_items = F.col("partners").alias("unique_items")
+    users = sums.select("uid", *from_sums("total_events"), unique_items, *from_sums(*figures))
     return assign_segment(users, rules)
 
 
 def content_figures(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per track: audience, popularity and listening quality."""
-    listen = ev.is_listen()
-    return source.groupBy("item_id").agg(
-        F.count_distinct(F.when(listen, F.col("uid"))).alias("listeners"),
-        *measures(rules, *_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", *_PLAYED),
-        F.max(F.when(listen, F.col("track_length_seconds"))).alias("track_length_seconds"),
-        *measures(rules, "completion_rate", "short_listen_rate"),
-        measure(rules, "organic_listen_ratio").alias("organic_ratio"),
+    listener = F.when(ev.is_listen(), F.col("uid"))
+    figures = _sums_per(source, "item_id", "uid", listener, rules).select(
+        "item_id",
+        F.col("partners").alias("listeners"),
+        *from_sums(*_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", *_PLAYED),
+        F.col("longest").alias("track_length_seconds"),
+        *from_sums("completion_rate", "short_listen_rate", "organic_listen_ratio"),
     )
+    return figures.withColumnRenamed("organic_listen_ratio", "organic_ratio")
 
 
 def mart_content_health(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -161,3 +166,28 @@ def mart_content_health_v1(source: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         .agg(F.count("*").alias("total_likes"), F.avg("is_organic").alias("organic_ratio"))
     )
     return assign_content_tier(items, rules)
+
+
+def _track_counts(source: DataFrame, key: list[str], name: str) -> DataFrame:
+    """The distinct tracks of each group, counted in tasks of a bounded size."""
+    pairs = deal(source.select(*key, "item_id"), *key, "item_id")
+    return pairs.groupBy(*key).agg(F.count_distinct("item_id").alias(name))
+
+
+def _sums_per(source: DataFrame, key: str, other: str, partner: Column, rules: Rules) -> DataFrame:
+    """Per key: the ``summands``, the ``longest`` listened track and the distinct ``partners``.
+
+    A partner is the value of ``other``, or null if it does not count. It falls in one lane only,
+    so the distinct counts of the lanes add up, and the sums are shuffled per lane, not per pair.
+    """
+    lane = F.pmod(F.xxhash64(other), F.lit(_LANES))
+    sums = summands(rules) | {"partners": F.count_distinct(partner)}
+    longest = F.max(F.when(ev.is_listen(), F.col("track_length_seconds")))
+    return (
+        deal_events(source.select(key, other, *packing.COLUMNS), key, lane)
+        .withColumn("lane", lane)
+        .groupBy(key, "lane")
+        .agg(*named(sums), longest.alias("longest"))
+        .groupBy(key)
+        .agg(*(sum0(name).alias(name) for name in sums), F.max("longest").alias("longest"))
+    )
