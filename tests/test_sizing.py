@@ -10,7 +10,7 @@ from tests.compare import assert_same, rows
 from tests.samples import WEEK, action, burst, listen, odd_logs, write_log
 from tunemart import Rules
 from tunemart.frames import matching
-from tunemart.operators import cleaning, increments, invariants, marts, sequences
+from tunemart.operators import cleaning, increments, invariants, marts, quality, sequences
 from tunemart.plans import refresh
 from tunemart.plans.marts import BUILDERS
 from tunemart.scaling import sizing
@@ -126,3 +126,10 @@ def test_the_gate_recounts_packed_rows_in_sized_tasks(frame, large_log, plan_of)
 def test_marts_count_distinct_values_in_tasks_of_a_bounded_size(large_log, plan_of, build):
     plan = plan_of(build(marts.mart_source(large_log)))
     assert len(sized_shuffles(plan)) == 1 and "Expand" not in plan
+
+
+def test_bursts_take_one_shuffle_and_do_not_multiply_rows(large_log, plan_of):
+    bursts = quality.burst_bins(large_log)
+    plan = plan_of(bursts)
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+    assert_same(bursts, quality.burst_bins(large_log, Rules(hot_group_rows=1)))

@@ -1,8 +1,9 @@
 """Data-quality checks on the raw log. They report faults and remove nothing."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tunemart.frames import row_count, side_by_side, stack
@@ -95,13 +96,16 @@ def state_family_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def burst_bins(raw: DataFrame) -> DataFrame:
+def burst_bins(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw events, tracks and event types per user and timestamp, before any cleaning."""
-    return raw.groupBy(*BIN_KEY).agg(
-        F.count("*").alias("events"),
-        ndv("item_id").alias("items"),
-        ndv("event_type").alias("event_types"),
-    )
+
+    def set_size(column: str) -> Column:
+        return F.size(F.collect_set(column)) + F.bool_or(F.isnull(column)).cast("long")
+
+    ordinary, *hot = by_user_day(raw.select(*BIN_KEY, "item_id", "event_type"), rules)
+    small = _burst_sizes(ordinary.groupBy("timestamp", "uid", "day"), set_size)
+    bins = stack(small, *(_burst_sizes(part.groupBy(*BIN_KEY), ndv) for part in hot))
+    return bins.select(*BIN_KEY, "events", "items", "event_types")
 
 
 def burst_profile(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -121,7 +125,8 @@ def burst_profile(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def top_bursts(raw: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest raw bursts; ties go to the lower user, then to the earlier time."""
     leaders = rows_of_leaders(raw, BIN_KEY, F.count("*"), k)
-    return burst_bins(leaders).orderBy(F.desc("events"), *BIN_KEY).limit(k)
+    bursts = _burst_sizes(leaders.groupBy(*BIN_KEY), ndv)
+    return bursts.orderBy(F.desc("events"), *BIN_KEY).limit(k)
 
 
 def anomaly_summary(
@@ -150,6 +155,14 @@ def anomaly_summary(
     return summary.filter("candidates > 0") if nonzero_only else summary
 
 
+def _burst_sizes(bins: GroupedData, distinct: Callable[[str], Column]) -> DataFrame:
+    return bins.agg(
+        F.count("*").alias("events"),
+        distinct("item_id").alias("items"),
+        distinct("event_type").alias("event_types"),
+    )
+
+
 def _length_findings(raw: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """A row on long listens and one on inconsistent tracks, from one aggregate of the listens."""
     listens = raw.filter(ev.is_listen())
