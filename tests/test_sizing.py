@@ -11,6 +11,7 @@ from tests.samples import WEEK, action, burst, listen, odd_logs, write_log
 from tunemart import Rules
 from tunemart.frames import matching
 from tunemart.operators import cleaning, increments, invariants, marts, quality, sequences
+from tunemart.operators.popularity import recommendation_uptake
 from tunemart.plans import refresh
 from tunemart.plans.marts import BUILDERS
 from tunemart.scaling import sizing
@@ -133,3 +134,8 @@ def test_bursts_take_one_shuffle_and_do_not_multiply_rows(large_log, plan_of):
     plan = plan_of(bursts)
     assert plan.count("Exchange") == 1 and "Expand" not in plan
     assert_same(bursts, quality.burst_bins(large_log, Rules(hot_group_rows=1)))
+
+
+def test_discoveries_are_found_in_more_tasks_as_the_log_grows(large_log, plan_of):
+    uptake = recommendation_uptake(cleaning.clean_rows(large_log))
+    assert sized_shuffles(plan_of(uptake)) == ["uid", "uid"]

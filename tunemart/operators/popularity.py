@@ -11,6 +11,7 @@ from tunemart.functions.measures import CENTISECONDS_PER_HOUR, measures
 from tunemart.operators.marts import assign_content_tier, assign_segment
 from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, Rules
 from tunemart.scaling.ranking import with_positions
+from tunemart.scaling.sizing import deal
 from tunemart.schema import PAIR_KEY
 from tunemart.sources.scratch import materialize
 
@@ -133,7 +134,8 @@ def recommendation_uptake(clean: DataFrame, horizon_days: int = 30) -> DataFrame
         return F.min(moment) - discovered <= horizon_days * DAY_SECONDS
 
     discoveries = (
-        days.withColumn("discovered", F.min(found).over(Window.partitionBy(*PAIR_KEY)))
+        deal(days, *PAIR_KEY)
+        .withColumn("discovered", F.min(found).over(Window.partitionBy(*PAIR_KEY)))
         .filter(discovered.isNotNull())
         .groupBy(*PAIR_KEY, "discovered")
         .agg(
