@@ -139,3 +139,12 @@ def test_bursts_take_one_shuffle_and_do_not_multiply_rows(large_log, plan_of):
 def test_discoveries_are_found_in_more_tasks_as_the_log_grows(large_log, plan_of):
     uptake = recommendation_uptake(cleaning.clean_rows(large_log))
     assert sized_shuffles(plan_of(uptake)) == ["uid", "uid"]
+
+
+@each_route
+def test_many_bins_are_attached_in_sized_tasks(large_log, plan_of, monkeypatch, rules):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 1)
+    valid = cleaning.drop_invalid(large_log).distinct()
+    attached = cleaning.attach_velocity(valid, cleaning.velocity_bins(valid, rules), rules)
+    assert plan_of(attached).count("REPARTITION_BY_NUM") == 1
+    assert_same(attached, cleaning.binned_events(large_log))

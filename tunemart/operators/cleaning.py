@@ -19,9 +19,9 @@ from tunemart.functions.general import or_false
 from tunemart.functions.validity import is_valid
 from tunemart.operators.playback import length_p99, with_playback
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.sizing import deal
-from tunemart.scaling.skew import lookup, split_hot_groups
-from tunemart.scaling.user_days import by_user_day
+from tunemart.scaling.sizing import are_few, deal
+from tunemart.scaling.skew import split_hot_groups
+from tunemart.scaling.user_days import by_user_day, deal_events
 from tunemart.schema import BIN_KEY, EVENT_COLUMNS
 from tunemart.sources.scratch import materialize
 
@@ -99,20 +99,18 @@ def drop_invalid(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def velocity_bins(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Measure every bin of distinct valid events. A bin of any size is counted in parallel."""
-    tracks = valid.groupBy(*BIN_KEY, "item_id").agg(
-        F.count("*").alias("events"), F.bit_or(_bit(ev.TYPE_NUMBER)).alias("types")
-    )
-    bins = tracks.groupBy(*BIN_KEY).agg(
-        F.sum("events").alias("events_in_5s"),
-        F.count("*").alias("unique_items_in_5s"),
-        F.bit_count(F.bit_or("types")).cast("long").alias("event_types_in_5s"),
-    )
-    return bins.withColumns(_bin_flags(rules))
+    typed = valid.select(*BIN_KEY, "item_id", _bit(ev.TYPE_NUMBER).alias("types"))
+    return stack(*map(_count_bins, by_user_day(typed, rules))).withColumns(_bin_flags(rules))
 
 
-def attach_velocity(valid: DataFrame, bins: DataFrame) -> DataFrame:
+def attach_velocity(valid: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every event with the measures of its bin, which are null if ``bins`` lacks it."""
-    return lookup(valid, bins, list(BIN_KEY), "left")
+    bins = materialize(bins)
+    if are_few(bins):
+        return valid.join(bins, list(BIN_KEY), "left")
+    ordinary, hot = split_hot_groups(valid, BIN_KEY, rules.hot_group_rows)
+    parts = (part for part in (deal_events(ordinary, *BIN_KEY), hot) if part is not None)
+    return stack(*(part.join(bins.hint("merge"), list(BIN_KEY), "left") for part in parts))
 
 
 def bin_log(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> BinnedLog:
@@ -203,6 +201,18 @@ def _measure_by_sorting(valid: DataFrame, rules: Rules) -> DataFrame:
     return distinct.withColumns(sizes).selectExpr(*columns).withColumns(_bin_flags(rules))
 
 
+def _count_bins(typed: DataFrame) -> DataFrame:
+    tracks = typed.groupBy(*BIN_KEY, "day", "item_id").agg(
+        F.count("*").alias("events"), F.bit_or("types").alias("types")
+    )
+    bins = tracks.groupBy(*BIN_KEY, "day").agg(
+        F.sum("events").alias("events_in_5s"),
+        F.count("*").alias("unique_items_in_5s"),
+        F.bit_count(F.bit_or("types")).cast("long").alias("event_types_in_5s"),
+    )
+    return bins.drop("day")
+
+
 def _bit(position: str) -> Column:
     return F.expr(f"shiftleft(1, {position})")
 

@@ -8,6 +8,7 @@ from tunemart.plans import layers
 from tunemart.queries import inputs
 from tunemart.schema import EVENT_COLUMNS
 from tunemart.sources import tables
+from tunemart.sources.scratch import materialize
 
 
 def clean_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def with_playback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid event with the measures of its bin."""
-    valid = cleaning.dedup_events(cleaning.drop_invalid(inputs.raw(spark, data_dir)))
+    valid = materialize(cleaning.dedup_events(cleaning.drop_invalid(inputs.raw(spark, data_dir))))
     return cleaning.attach_velocity(valid, cleaning.velocity_bins(valid))
 
 
