@@ -15,6 +15,7 @@ from tunemart.operators.popularity import recommendation_uptake
 from tunemart.plans import refresh
 from tunemart.plans.marts import BUILDERS
 from tunemart.scaling import sizing
+from tunemart.scaling.timelines import as_of_join
 from tunemart.scaling.user_days import deal_events
 from tunemart.sources import tables
 
@@ -148,3 +149,10 @@ def test_many_bins_are_attached_in_sized_tasks(large_log, plan_of, monkeypatch,
     attached = cleaning.attach_velocity(valid, cleaning.velocity_bins(valid, rules), rules)
     assert plan_of(attached).count("REPARTITION_BY_NUM") == 1
     assert_same(attached, cleaning.binned_events(large_log))
+
+
+def test_the_as_of_join_sorts_in_more_tasks_as_the_log_grows(frame, large_log, plan_of):
+    changes = frame([(1, 0, True)], "uid long, timestamp long, state boolean")
+    answered = as_of_join(large_log, changes, ["uid"], "timestamp", ["state"])
+    [tasks] = re.findall(r"_day#\w+, (\d+)\), REPARTITION", plan_of(answered))
+    assert int(tasks) >= TASKS

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunemart.frames import stack
 from tunemart.functions.events import day_of
 from tunemart.functions.general import any_of
+from tunemart.scaling.sizing import deal
 from tunemart.scaling.skew import lookup
 
 
@@ -57,7 +58,7 @@ def as_of_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        stack(asked, changes, openings)
+        deal(stack(asked, changes, openings), *key, "_day")
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
         .filter("_is_probe")
         .select(*probes.columns, *values)
