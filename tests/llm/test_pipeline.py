@@ -91,7 +91,7 @@ def test_the_digest_columns_of_the_queries(spark, tmp_path):
     def sha256(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:2:32,hex:8:32"
     assert by_repr(queries.secret_findings(spark, folder).collect()) == [
         (1, 1, 0, 1, sha256(spans), spans),
         (2, 0, 0, 0, sha256(""), ""),
