@@ -104,6 +104,24 @@ def test_page_rank_equals_matrix_iteration(frame, monkeypatch, broadcast_limit):
     np.testing.assert_allclose(rows(ranks), expected, rtol=1e-12)
 
 
+def test_a_graph_too_large_to_broadcast_shuffles_only_for_its_minor_nodes(frame, monkeypatch):
+    of_hubs = [(hub, node, 1 + node % 3) for hub in (0, 1) for node in range(2, 30)]
+    of_others = [(2, 0, 1), (3, 4, 2), (3, 40, 1), (50, 1, 5)]
+    edges = frame(of_hubs + of_others, "source long, target long, weight long")
+    expected = rows(graphs.page_rank(edges, iterations=3))
+    place, shuffled = graphs._links, []
+
+    def recording(*arguments):
+        near, far = place(*arguments)
+        shuffled.extend(rows(far, "source", "node"))
+        return near, far
+
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 2)
+    monkeypatch.setattr(graphs, "_links", recording)
+    np.testing.assert_allclose(rows(graphs.page_rank(edges, iterations=3)), expected, rtol=1e-12)
+    assert shuffled == [edge[:2] for edge in of_others]
+
+
 def test_differences_match_null_keys(frame):
     schema = "key long, value long"
     before = frame([(None, 1), (1, None), (2, 2), (3, 3)], schema)

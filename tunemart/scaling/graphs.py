@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.frames import spread
-from tunemart.functions.general import rows_of
+from tunemart.frames import spread, stack
+from tunemart.functions.general import rows_of, sum0
 from tunemart.scaling.skew import lookup
 from tunemart.sources.scratch import checkpoint, materialize
 
-# Up to this many nodes, their scores (16 bytes each) are broadcast instead of shuffled.
-MAX_BROADCAST_NODES = 2_000_000
+# The scores of up to this many nodes (16 bytes each) are broadcast instead of shuffled.
+MAX_BROADCAST_NODES = 1_000_000
 _MIN_EDGES_PER_TASK = 100_000
 
 
@@ -32,43 +32,72 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     ``edges`` has the columns ``source``, ``target`` and ``weight``. A node without successors
     hands its score to all nodes evenly, so the scores always sum to 1.
+
+    The links stay where they are; only scores travel in each pass. Those of the *hubs*, the nodes
+    with the most successors, are broadcast, so that their links can lie with their targets and
+    cost no shuffle. The few links of any other node lie with that node.
     """
     edges = materialize(edges)
     weight = F.col("weight")
     ends = rows_of(
         [
-            {"node": F.col("target"), "weight_in": weight, "weight_out": 0},
-            {"node": F.col("source"), "weight_in": 0, "weight_out": weight},
+            {"node": F.col("target"), "weight_in": weight, "weight_out": 0, "successors": 0},
+            {"node": F.col("source"), "weight_in": 0, "weight_out": weight, "successors": 1},
         ]
     )
-    degrees = (F.sum(name).alias(name) for name in ("weight_in", "weight_out"))
+    degrees = (F.sum(name).alias(name) for name in ("weight_in", "weight_out", "successors"))
     nodes = materialize(edges.select(ends).groupBy("node").agg(*degrees))
-    size = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
+    size, bar = nodes.count(), _hub_bar(nodes)
+    nodes = nodes.withColumn("is_hub", F.col("successors") > bar)
+    scores = nodes.select("node", "is_hub", F.lit(1 / max(size, 1)).alias("score"))
 
-    # The links stay where they are; only the scores travel in each pass.
-    broadcast = size <= MAX_BROADCAST_NODES
-    key, tasks = "node" if broadcast else "source", edges.count() // _MIN_EDGES_PER_TASK + 1
-    links = spread(_links(edges, nodes), key, tasks_worth=tasks).persist()
+    tasks = edges.count() // _MIN_EDGES_PER_TASK + 1
+    of_hubs, of_others = (links.persist() for links in _links(edges, nodes, tasks))
+    passed_on = damping * sum0(F.col("share") * F.col("score"))
     try:
         for _ in range(iterations if size else 0):
-            held = scores.toDF("source", "score").hint("broadcast" if broadcast else "shuffle_hash")
-            passed_on = F.expr(f"{damping}D * sum(share * score) AS received")
-            received = checkpoint(links.join(held, "source").groupBy("node").agg(passed_on))
+            held = scores.toDF("source", "from_hub", "score")
+            near = of_hubs.join(F.broadcast(held.filter("from_hub")), "source", "left")
+            flag = F.bool_or("is_hub").alias("is_hub")
+            received = near.groupBy("node").agg(flag, passed_on.alias("received"))
+            if bar:
+                far = of_others.join(held.filter("NOT from_hub").hint("shuffle_hash"), "source")
+                sent = far.groupBy("node").agg(passed_on.alias("sent")).hint("shuffle_hash")
+                total = "received + coalesce(sent, 0) AS received"
+                received = received.join(sent, "node", "left").selectExpr("node", "is_hub", total)
+            received = checkpoint(received)
             # Whatever did not travel along an edge is shared evenly.
             rest = (1 - received.agg(F.sum("received")).scalar()) / size
-            scores = received.select("node", (F.col("received") + rest).alias("score"))
+            scores = received.select("node", "is_hub", (F.col("received") + rest).alias("score"))
     finally:
-        links.unpersist()
-    return nodes.join(scores, "node")
+        of_hubs.unpersist()
+        of_others.unpersist()
+    return nodes.join(scores, "node").select("node", "weight_in", "weight_out", "score")
+
+
+def _hub_bar(nodes: DataFrame) -> int:
+    """The lowest number of successors that at most ``MAX_BROADCAST_NODES`` nodes exceed."""
+    # N edges allow fewer than sqrt(2N) different numbers, so this frequency table is small.
+    above = 0
+    for successors, count in sorted(nodes.groupBy("successors").count().collect(), reverse=True):
+        above += count
+        if above > MAX_BROADCAST_NODES:
+            return successors
+    return 0
 
 
-def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge's share of its source. A node without inflow stays in through an empty loop."""
+def _links(edges: DataFrame, nodes: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Each edge's share of its source: those of hubs by target, and the others by source.
+
+    Among the former, every node has an empty link that keeps it in and says if it ``is_hub``.
+    """
     sources = nodes.withColumnRenamed("node", "source")
-    flows = edges.join(sources, "source").selectExpr("source", "target", "weight / weight_out")
-    loops = sources.filter("weight_in = 0").selectExpr("source", "source AS target", "0D")
-    return flows.union(loops).toDF("source", "node", "share")
+    hubs = F.broadcast(sources.filter("is_hub").select("source", "weight_out"))
+    others = sources.filter("NOT is_hub").hint("shuffle_hash")
+    link = ("source", "target AS node", "weight / weight_out AS share")
+    near = stack(edges.join(hubs, "source").selectExpr(*link), nodes.select("node", "is_hub"))
+    far = spread(edges.join(hubs, "source", "left_anti"), "source", tasks_worth=tasks)
+    return spread(near, "node", tasks_worth=tasks), far.join(others, "source").selectExpr(*link)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
