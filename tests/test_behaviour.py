@@ -80,3 +80,27 @@ def test_co_liked_tracks_are_exact_however_many_users_are_heavy(frame, heavy_use
     log = frame([action("like", uid, 0, item) for uid, item in likes + likes[::7]] + [listen()])
     found = similarity.co_liked_tracks(log, k=4, block_tracks=block_tracks)
     assert rows(found) == nearest_by_brute_force(likes, k=4)
+
+
+@pytest.mark.parametrize("heavy_users", [0, 1, 3])
+def test_co_liked_tracks_are_exact_in_small_tiles_and_batches(frame, monkeypatch, heavy_users):
+    monkeypatch.setattr(similarity, "TILE_OFFERS", 100)
+    rng = random.Random(1)
+    sizes = [55] * heavy_users + [rng.randint(1, 8) for _ in range(80)]
+    likes = [(uid, item) for uid, size in enumerate(sizes) for item in rng.sample(range(60), size)]
+    log = frame([action("like", uid, 0, item) for uid, item in likes])
+    expected = nearest_by_brute_force(likes, k=3)
+    assert rows(similarity.co_liked_tracks(log, k=3, block_tracks=25)) == expected
+
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 7)
+    likers = Counter(item for _, item in likes)
+    tile = [(asks, uid, item, likers[item]) for uid, item in likes for asks in (False, True)]
+    table = frame(tile, "asks boolean, uid long, item_id long, likers long").toArrow()
+    found = [tuple(row.values()) for row in similarity._neighbours(table, 3).to_pylist()]
+    assert found == [(item, *figures) for item, _, *figures in expected]
+
+
+def test_a_like_is_shuffled_once_per_block_and_once_more_to_ask(frame):
+    likes = [(uid, item, 3) for uid in range(3) for item in range(200)]
+    tiles = similarity._in_tiles(frame(likes, "uid long, item_id long, likers long"), 4)
+    assert rows(tiles.groupBy("asks").count()) == [(False, 4 * 600), (True, 600)]

@@ -1,151 +1,118 @@
 """Tracks that the same people like: the exact nearest neighbours by Jaccard similarity.
 
-Tracks with similar numbers of likers are dealt into blocks. For each pair of blocks that share a
-user, one task adds up the shared likers in a matrix of fixed size, and passes on only each track's
-best neighbours. Pairs of tracks are thus never shuffled, and an account that likes half the
-catalogue is spread over as many tasks as there are pairs of blocks.
-
-Two tracks are at most as similar as the ratio of their numbers of likers. Each track is therefore
-first compared with tracks of about its own size, and then only with those other sizes that could
-still beat its last neighbour.
+Tracks are dealt into blocks. A block *asks* for the neighbours of its tracks, and each of their
+likers *offers* it all their likes, once. The offers to a block are cut by track into tiles of a
+bounded size. One task counts the shared likers in a tile, and passes on only each track's best
+neighbours, so pairs of tracks are never shuffled.
+
+Neighbours share two likers, so all of a track's neighbours can be found without its most active
+liker, who is only looked up afterwards. An account that likes half the catalogue thus does not
+make all those tracks candidates for each other.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.frames import spread, stack
+from tunemart.frames import stack
 from tunemart.functions import events as ev
+from tunemart.functions.general import sum0
 from tunemart.scaling.ranking import top_per_group
-from tunemart.scaling.skew import lookup
-from tunemart.scaling.tiles import best_columns
 from tunemart.schema import PAIR_KEY
 from tunemart.shipping import ship_package
 from tunemart.sources.scratch import materialize
 
 MIN_SHARED_USERS = 2
+TILE_OFFERS = 1_000_000
+PAIRS_AT_ONCE = 500_000
 
-_BLOCK_LIKES = 2_000_000
-_LIKES_AT_ONCE = 8_192
+_BLOCK_PAIRS = 25_000_000
 _NEIGHBOURS = "item_id long, other_item_id long, shared_users long, similarity double"
 
 
-def co_liked_tracks(events: DataFrame, k: int = 10, block_tracks: int = 1_024) -> DataFrame:
+def co_liked_tracks(events: DataFrame, k: int = 10, block_tracks: int = 32_768) -> DataFrame:
     """Each track's ``k`` most similar tracks, among those that share at least two likers."""
     likes = materialize(events.filter(ev.is_like()).select(*PAIR_KEY).distinct())
-    tracks = materialize(_in_blocks(likes, block_tracks))
-    width = (tracks.agg(F.max("place")).first()[0] or 0) + 1
-
-    def search(bars: DataFrame, bands: Column) -> DataFrame:
-        return _compare(_meetings(lookup(likes, bars, "item_id"), bands), width, k)
+    counted = likes.groupBy("item_id").agg(F.count("*").alias("likers"))
+    tracks = materialize(counted.filter(F.col("likers") >= MIN_SHARED_USERS))
+    likes = materialize(likes.dropna().join(tracks, "item_id"))
 
-    def ranked(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["item_id"], [F.desc("similarity"), "other_item_id"], k)
+    def search(tile: pa.Table) -> pa.Table:
+        return _neighbours(tile, k)
 
-    same_band = F.col("band") == F.col("other_band")
-    near = materialize(ranked(search(tracks.withColumn("bar", F.lit(0.0)), same_band)))
-    last = near.filter(F.col("rank") == k).select("item_id", F.col("similarity").alias("bar"))
-    far = search(tracks.join(last, "item_id", "left").fillna(0.0, "bar"), ~same_band)
-    best = ranked(stack(near, far))
+    ship_package(events.sparkSession)
+    tiles = _in_tiles(likes, math.ceil(tracks.count() / block_tracks))
+    found = tiles.groupBy("tile").applyInArrow(search, _NEIGHBOURS)
+    best = top_per_group(found, ["item_id"], [F.desc("similarity"), "other_item_id"], k)
     return best.select("item_id", "rank", "other_item_id", "shared_users", "similarity")
 
 
-def _in_blocks(likes: DataFrame, block_tracks: int) -> DataFrame:
-    """Per track: ``likers``, their binary magnitude ``band``, its ``block`` and ``place`` there."""
-    counted = likes.groupBy("item_id").agg(F.count("*").alias("likers"))
-    tracks = counted.filter(F.col("likers") >= MIN_SHARED_USERS)
-    tracks = tracks.withColumn("band", F.length(F.bin("likers")).cast("long") - 1)
-    load = F.greatest(F.count("*") / block_tracks, F.sum("likers") / _BLOCK_LIKES)
-    bands = tracks.groupBy("band").agg(F.ceil(load).alias("blocks"))
-    block = F.shiftleft("band", 32) + F.pmod(F.xxhash64("item_id"), "blocks")
-    place = F.row_number().over(Window.partitionBy("block").orderBy("item_id")) - 1
-    dealt = tracks.join(F.broadcast(bands), "band").withColumn("block", block)
-    return dealt.select("item_id", "likers", "band", "block", place.alias("place"))
-
-
-def _meetings(likes: DataFrame, bands: Column) -> DataFrame:
-    """Per user and pair of blocks: the liked tracks ``asking`` in one, ``offered`` by the other."""
-    track = F.struct("place", "item_id", "likers", "bar")
-    own = F.collect_list(track).alias("own")
-    lists = materialize(likes.groupBy("uid", "band", "block").agg(own))
-    present = lists.drop("own")
-    others = present.toDF("uid", "other_band", "other_block")
-
-    def can_improve(asking: Column) -> Column:
-        fewest = F.pow(2, "other_band")
-        return F.least(asking["likers"] / fewest, 2 * fewest / asking["likers"]) >= asking["bar"]
-
-    return (
-        present.join(others, "uid")
-        .filter(bands)
-        .join(lists.drop("band"), ["uid", "block"])
-        .select("uid", "block", "other_block", F.filter("own", can_improve).alias("asking"))
-        .filter(F.size("asking") > 0)
-        .join(lists.drop("band").toDF("uid", "other_block", "offered"), ["uid", "other_block"])
-        .select("block", "other_block", "asking", "offered")
-    )
-
-
-def _compare(meetings: DataFrame, width: int, k: int) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(_by_tile(batches), key=lambda part: part[0]):
-            tile = _Tile(width)
-            for _, users in parts:
-                tile.add(users)
-            yield tile.neighbours(k)
-
-    ship_package(meetings.sparkSession)
-    key = ("block", "other_block")
-    return spread(meetings, *key).sortWithinPartitions(*key).mapInArrow(search, _NEIGHBOURS)
-
-
-def _by_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
-    for batch in batches:
-        keys = np.column_stack([batch["block"], batch["other_block"]])
-        bounds = [0, *np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1, len(batch)]
-        for start, end in zip(bounds, bounds[1:]):
-            yield keys[start].tolist(), batch[start:end]
-
-
-class _Tile:
-    """The shared likers of the asking tracks of one block and the offered tracks of another."""
-
-    def __init__(self, width: int):
-        self._shared = np.zeros((width, width), np.int64)
-        self._ids, self._likers = np.zeros((2, 2, width), np.int64)
-
-    def add(self, users: pa.RecordBatch) -> None:
-        """Add each user's row of offered likes to the row of every track that they ask for."""
-        user, track = self._learn(0, users["asking"])
-        offered = np.zeros((len(users), len(self._shared)), np.uint16)
-        offered[self._learn(1, users["offered"])] = 1
-        order = np.argsort(track)
-        for start in range(0, len(order), _LIKES_AT_ONCE):
-            some = order[start : start + _LIKES_AT_ONCE]
-            tracks, firsts = np.unique(track[some], return_index=True)
-            for asking, likers in zip(tracks, np.split(user[some], firsts[1:])):
-                self._shared[asking] += offered[likers].sum(axis=0, dtype=np.uint16)
-
-    def neighbours(self, k: int) -> pa.RecordBatch:
-        """Each asking track's best ``k``. Places follow the ids, so ties go to the lower id."""
-        rows = np.flatnonzero(self._shared.max(axis=1) >= MIN_SHARED_USERS)
-        shared, ids, other_ids = self._shared[rows], self._ids[0, rows], self._ids[1]
-        either = self._likers[0, rows, None] + self._likers[1] - shared
-        qualifies = (shared >= MIN_SHARED_USERS) & (ids[:, None] != other_ids)
-        similarity = np.where(qualifies, shared / either, -np.inf)
-        row, column = best = best_columns(similarity, k)
-        columns = [ids[row], other_ids[column], shared[best], similarity[best]]
-        return pa.record_batch(columns, [field.split()[0] for field in _NEIGHBOURS.split(",")])
-
-    def _learn(self, side: int, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Note which track has which place. Returns the user and the place of each like."""
-        tracks = lists.flatten()
-        place = tracks.field("place").to_numpy()
-        self._ids[side, place] = tracks.field("item_id")
-        self._likers[side, place] = tracks.field("likers")
-        return pc.list_parent_indices(lists).to_numpy(), place
+def _in_tiles(likes: DataFrame, min_blocks: int) -> DataFrame:
+    """Each like in every ``tile`` where it ``asks`` or is offered, with a task per tile."""
+    users = materialize(likes.groupBy("uid").agg(F.count("*").alias("liked")))
+    pairs = users.selectExpr("sum(pow(liked, 2)) - max(pow(liked, 2))").first()[0] or 0
+    blocks = max(1, min_blocks, math.ceil(pairs / _BLOCK_PAIRS))
+    placed = likes.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+    visits = materialize(placed.select("uid", "block").distinct().join(users, "uid"))
+    cuts = F.ceil(F.sum("liked") / TILE_OFFERS).alias("cuts")
+    sizes = materialize(visits.groupBy("block").agg(cuts))
+    tasks = max(1, sizes.agg(sum0("cuts")).first()[0])
+
+    # This join multiplies its rows, so it gets the tasks that its output is worth.
+    invited = visits.drop("liked").join(F.broadcast(sizes), "block").repartition(tasks, "uid")
+    offered = likes.repartition(tasks, "uid").join(invited.hint("merge"), "uid")
+    asking = placed.repartition(tasks, "uid").join(F.broadcast(sizes), "block")
+    sides = {
+        False: offered.withColumn("cut", F.pmod(F.xxhash64("block", "item_id"), "cuts")),
+        True: asking.withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))),
+    }
+    columns = (f"cut * {blocks} + block AS tile", "uid", "bigint(item_id) AS item_id", "likers")
+    both = stack(*(rows.selectExpr(f"{asks} AS asks", *columns) for asks, rows in sides.items()))
+    return both.repartition(tasks, "tile")
+
+
+def _neighbours(tile: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` offered tracks of each asking one; ties go to the lower id."""
+    ids, firsts, track = np.unique(tile["item_id"], return_index=True, return_inverse=True)
+    likers, user = tile["likers"].to_numpy()[firsts], np.unique(tile["uid"], return_inverse=True)[1]
+    names, found = [field.split()[0] for field in _NEIGHBOURS.split(",")], []
+    for own, other, shared in _shared_likers(user, track, tile["asks"].to_numpy()):
+        similarity = shared / (likers[own] + likers[other] - shared)
+        order = np.lexsort((other, -similarity, own))
+        best = order[np.arange(len(own)) - np.searchsorted(own, own) < k]
+        columns = [ids[own[best]], ids[other[best]], shared[best], similarity[best]]
+        found.append(pa.table(columns, names))
+    return pa.concat_tables(found)
+
+
+def _shared_likers(
+    user: np.ndarray, track: np.ndarray, asks: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Asking tracks in order, their offered neighbours and the likers shared, some at a time."""
+    width = track.max() + 1
+    offers = np.sort(user[~asks] * width + track[~asks])
+    offered, sizes = offers % width, np.bincount(user[~asks], minlength=user.max() + 1)
+    starts = sizes.cumsum() - sizes
+
+    order = np.lexsort((-sizes[user[asks]], track[asks]))
+    user, track = user[asks][order], track[asks][order]
+    is_most_active = np.diff(track, prepend=-1) > 0
+    most_active = np.zeros(width, np.int64)
+    most_active[track[is_most_active]] = user[is_most_active]
+    lengths = np.where(is_most_active, 0, sizes[user])
+
+    # All likes of a track are in the batch of its first one.
+    batch = (lengths.cumsum() - lengths)[np.searchsorted(track, track)] // PAIRS_AT_ONCE
+    for some in np.split(np.arange(len(track)), np.flatnonzero(np.diff(batch)) + 1):
+        n = lengths[some]
+        met = offered[np.repeat(starts[user[some]] - n.cumsum() + n, n) + np.arange(n.sum())]
+        pairs, shared = np.unique(np.repeat(track[some] * width, n) + met, return_counts=True)
+        own, other = np.divmod(pairs, width)
+        wanted = most_active[own] * width + other
+        shared += offers[np.searchsorted(offers, wanted, "right") - 1] == wanted
+        kept = (shared >= MIN_SHARED_USERS) & (own != other)
+        yield own[kept], other[kept], shared[kept]
