@@ -75,6 +75,7 @@ def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the marts of the cleaned deliveries alone, and report what was written."""
     published, exports = inputs.new_store(spark), inputs.new_store(spark)
-    publish_marts(published, cleaning.clean_rows(inputs.arrivals(spark, data_dir)))
+    arrivals = inputs.arrivals(spark, data_dir)
+    publish_marts(published, cleaning.clean_rows(arrivals), log=arrivals)
     export.export_marts(published, exports)
     return export.export_report(published, exports)

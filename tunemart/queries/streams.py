@@ -47,7 +47,8 @@ def stream_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tier_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered listens per hour and tier, by the published content mart of the event log."""
     store, stream = inputs.new_store(spark), _stream(spark, data_dir, inputs.DELIVERIES)
-    publish_marts(store, inputs.clean(spark, data_dir), [tables.CONTENT_MART])
+    log = inputs.raw(spark, data_dir)
+    publish_marts(store, inputs.clean(spark, data_dir), [tables.CONTENT_MART], log=log)
     metrics.track_tier_traffic(stream, store, store.read(tables.CONTENT_MART)).awaitTermination()
     return store.read(metrics.TIER_TRAFFIC).drop("batch_id")
 
