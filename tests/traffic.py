@@ -1,7 +1,22 @@
 """What the shuffles of a query write, from the metrics of its executed plan."""
 
+from random import Random
+
 from pyspark.sql import DataFrame
 
+from tests.samples import Event, listen
+
+
+def varied_listens(catalogue: int = 50) -> list[Event]:
+    """The listens of a few users to so many tracks, with scattered ids, in the order of time."""
+    draw = Random(0)
+    users = [draw.getrandbits(32) for _ in range(50)]
+    tracks = [(draw.getrandbits(32), draw.randint(60, 600)) for _ in range(catalogue)]
+    return [
+        listen(draw.choice(users), 5 * n, item, draw.choice((0, 50, 100)), length)
+        for n, (item, length) in enumerate(draw.choices(tracks, k=40_000))
+    ]
+
 
 def shuffled(result: DataFrame, metric: str = "shuffleBytesWritten") -> int:
     """Run a query, and add up a metric over all its shuffles."""

@@ -5,26 +5,36 @@ is compared without touching a string. Nothing is lost; from the lowest bit up,
 
 * 3 bits: the one-based number of the event type, which is 1 for a listen;
 * 1 bit: the organic flag;
-* 28 bits: the track length;
-* 31 bits: the played percentage.
+* 12 bits: the lower part of the track length;
+* 31 bits: the played percentage;
+* 16 bits: the upper part of the track length.
+
+An ordinary event thus fills only the lowest three bytes.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tunemart.functions.events import IS_LISTEN, TYPE_LIST, TYPE_NUMBER
 from tunemart.schema import ACTIONS
 
 COLUMNS = ("is_organic", "played_ratio_pct", "track_length_seconds", "event_type")
 
-PACK = f"""{TYPE_NUMBER} | shiftleft(is_organic, 3)
-    | shiftleft(bigint(coalesce(track_length_seconds, 0)), 4)
-    | shiftleft(bigint(coalesce(played_ratio_pct, 0)), 32) AS details"""
+_LENGTH = "bigint(coalesce(track_length_seconds, 0))"
+_LOWER_HALF = f"{2**32 - 1}L"
+
+PACK = f"""{TYPE_NUMBER} | shiftleft(is_organic, 3) | shiftleft({_LENGTH} & {2**12 - 1}, 4)
+    | shiftleft(bigint(coalesce(played_ratio_pct, 0)), 16)
+    | shiftleft(shiftright({_LENGTH}, 12), 47) AS details"""
 
 PACKED_TYPE_NUMBER = "int(details & 7)"
 
 UNPACK = (
     "int(shiftright(details, 3) & 1) AS is_organic",
-    f"if({PACKED_TYPE_NUMBER} = 1, int(shiftright(details, 32)), NULL) AS played_ratio_pct",
-    f"if({PACKED_TYPE_NUMBER} = 1, shiftright(details, 4) & {2**28 - 1}, NULL)"
-    " AS track_length_seconds",
+    f"if({PACKED_TYPE_NUMBER} = 1, int(shiftright(details, 16) & {2**31 - 1}), NULL)"
+    " AS played_ratio_pct",
+    f"if({PACKED_TYPE_NUMBER} = 1, (shiftright(details, 4) & {2**12 - 1})"
+    " | shiftleft(shiftright(details, 47), 12), NULL) AS track_length_seconds",
     f"element_at({TYPE_LIST}, {PACKED_TYPE_NUMBER}) AS event_type",
 )
 
@@ -33,12 +43,34 @@ _FITS = f"""is_organic IN (0, 1) AND (
         AND track_length_seconds BETWEEN 0 AND {2**28 - 1}
     OR event_type IN {ACTIONS} AND played_ratio_pct IS NULL AND track_length_seconds IS NULL)"""
 
-# The same for events that may be invalid: values that do not fit travel beside the number.
+# The same for events that may be invalid: values that do not fit travel beside a zero.
 PACK_ANY = (
-    f"if({_FITS}, {PACK.removesuffix(' AS details')}, NULL) AS details",
+    f"if({_FITS}, {PACK.removesuffix(' AS details')}, 0) AS details",
     f"if({_FITS}, NULL, struct({', '.join(COLUMNS)})) AS unfit",
 )
 UNPACK_ANY = {
-    name: f"if(details IS NULL, unfit.{name}, {value.removesuffix(f' AS {name}')})"
+    name: f"if(details = 0, unfit.{name}, {value.removesuffix(f' AS {name}')})"
     for name, value in zip(COLUMNS, UNPACK)
 }
+
+
+def interleaved(name: str) -> dict[str, Column]:
+    """A 64-bit id and ``details`` as two other numbers: their ``upper`` and ``lower`` halves.
+
+    The bytes that vary from row to row then lie together, and so do those that seldom do, which
+    a shuffle compresses better. The free top bit of ``details`` marks a null id.
+    """
+    value, mark = f"coalesce({name}, 0)", f"shiftleft(bigint({name} IS NULL), 63)"
+    return {
+        "upper": F.expr(f"shiftrightunsigned({value}, 32) | (details & ~{_LOWER_HALF}) | {mark}"),
+        "lower": F.expr(f"({value} & {_LOWER_HALF}) | shiftleft(details, 32)"),
+    }
+
+
+def separated(name: str) -> dict[str, Column]:
+    """The id and ``details`` that were ``interleaved``."""
+    upper_details = f"upper & {2**63 - 2**32}L"
+    return {
+        name: F.expr(f"if(upper < 0, NULL, shiftleft(upper, 32) | (lower & {_LOWER_HALF}))"),
+        "details": F.expr(f"({upper_details}) | shiftrightunsigned(lower, 32)"),
+    }

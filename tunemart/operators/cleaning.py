@@ -19,9 +19,9 @@ from tunemart.functions.general import or_false
 from tunemart.functions.validity import is_valid
 from tunemart.operators.playback import length_p99, with_playback
 from tunemart.rules import DEFAULT_RULES, Rules
-from tunemart.scaling.sizing import are_few, deal
+from tunemart.scaling.sizing import are_few
 from tunemart.scaling.skew import split_hot_groups
-from tunemart.scaling.user_days import by_user_day, deal_events
+from tunemart.scaling.user_days import by_user_day, deal_events, deal_packed
 from tunemart.schema import BIN_KEY, EVENT_COLUMNS
 from tunemart.sources.scratch import materialize
 
@@ -185,8 +185,9 @@ def _measure_by_sorting(valid: DataFrame, rules: Rules) -> DataFrame:
     # Leading with the timestamp lets the sort decide most comparisons on the first column.
     in_bin = Window.partitionBy("timestamp", "uid", "day")
     in_order = in_bin.orderBy("item_id", "details")
+    packed = valid.selectExpr(*BIN_KEY, "item_id", packing.PACK)
     distinct = (
-        deal(valid.selectExpr(*BIN_KEY, "item_id", packing.PACK), "uid", ev.day_of())
+        deal_packed(packed, "uid", ev.day_of(), beside="item_id")
         .withColumn("day", ev.day_of())
         .withColumns({f"last_{c}": F.lag(c).over(in_order) for c in ("item_id", "details")})
         .filter("NOT (item_id <=> last_item_id AND details <=> last_details)")

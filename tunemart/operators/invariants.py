@@ -92,7 +92,7 @@ def _recount_bins(layer: DataFrame, bins: DataFrame, rules: Rules) -> DataFrame:
         parts.append(hot.groupBy(*EVENT_COLUMNS).count().groupBy(*BIN_KEY).agg(totals))
     size, is_bot = F.sum("size").alias("size"), F.bool_or("is_bot").alias("is_bot")
     return (
-        deal_events(stack(*parts), *BIN_KEY)
+        deal_events(stack(*parts), *BIN_KEY, beside="item_id")
         .withColumn("tally", F.coalesce("tally", _tally("1", "1")))
         .select(*EVENT_COLUMNS, "tally.*")
         .groupBy(*EVENT_COLUMNS)

@@ -14,14 +14,28 @@ from tunemart.scaling.sizing import deal
 from tunemart.scaling.skew import split_hot_groups
 
 
-def deal_events(events: DataFrame, *key: Column | str) -> DataFrame:
-    """``deal``, with the type, source and playback values packed on the way if all are there."""
+def deal_packed(packed: DataFrame, *key: Column | str, beside: str | None = None) -> DataFrame:
+    """``deal``, with ``details`` interleaved on the way with the id named by ``beside``.
+
+    The key must not use that id. One that is not a 64-bit number travels as it is.
+    """
+    if dict(packed.dtypes).get(beside) != "bigint":
+        return deal(packed, *key)
+    halves = packed.withColumns(packing.interleaved(beside)).drop(beside, "details")
+    return deal(halves, *key).withColumns(packing.separated(beside)).select(*packed.columns)
+
+
+def deal_events(events: DataFrame, *key: Column | str, beside: str | None = None) -> DataFrame:
+    """``deal``, with the type, source and playback values packed on the way if all are there.
+
+    ``beside`` is as in ``deal_packed``.
+    """
     types = dict(events.dtypes)
     if not set(packing.COLUMNS) <= set(types):
         return deal(events, *key)
     packed = events.selectExpr("*", *packing.PACK_ANY).drop(*packing.COLUMNS)
     values = {name: F.expr(sql).cast(types[name]) for name, sql in packing.UNPACK_ANY.items()}
-    return deal(packed, *key).withColumns(values).select(*events.columns)
+    return deal_packed(packed, *key, beside=beside).withColumns(values).select(*events.columns)
 
 
 def by_user_day(events: DataFrame, rules: Rules) -> list[DataFrame]:
@@ -31,5 +45,5 @@ def by_user_day(events: DataFrame, rules: Rules) -> list[DataFrame]:
     both needs no further shuffle. A second one has the user-days too large for a task, unshuffled.
     """
     ordinary, hot = split_hot_groups(events, ["uid", day_of()], rules.hot_group_rows)
-    parts = (deal_events(ordinary, "uid", day_of()), hot)
+    parts = (deal_events(ordinary, "uid", day_of(), beside="item_id"), hot)
     return [part.withColumn("day", day_of()) for part in parts if part is not None]
