@@ -93,7 +93,7 @@ def mart_event_daily(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     kind = ["time_period", "event_type", "is_organic"]
     users = F.count_distinct("uid").alias("users")
     totals = source.groupBy(*kind).agg(*measures(rules, "events"), users)
-    both = stack(totals, _track_counts(source, kind, "items")).groupBy(*kind)
+    both = stack(totals, _track_counts_per_kind(source)).groupBy(*kind)
     return both.agg(*(sum0(name).alias(name) for name in ("events", "users", "items")))
 
 
@@ -182,6 +182,22 @@ def _track_counts(source: DataFrame, key: list[str], name: str) -> DataFrame:
     return pairs.groupBy(*key).agg(F.count_distinct("item_id").alias(name))
 
 
+def _track_counts_per_kind(source: DataFrame) -> DataFrame:
+    """The distinct ``items`` per period, event type and source.
+
+    The three travel as one number. Type and source take its top byte, next to the track, so that
+    the bytes that vary from row to row lie together.
+    """
+    kind = f"shiftleft(bigint({ev.TYPE_NUMBER} * 2 + is_organic), 56) | (time_period & {2**56 - 1})"
+    counts = _track_counts(source.withColumn("kind", F.expr(kind)), ["kind"], "items")
+    return counts.selectExpr(
+        "shiftright(shiftleft(kind, 8), 8) AS time_period",
+        f"element_at({ev.TYPE_LIST}, int(shiftright(kind, 57))) AS event_type",
+        "tinyint(shiftright(kind, 56) & 1) AS is_organic",
+        "items",
+    )
+
+
 def _sums_per(
     source: DataFrame, key: str, other: str, partner: Column, rules: Rules, log: DataFrame | None
 ) -> DataFrame:
