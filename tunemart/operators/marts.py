@@ -7,6 +7,8 @@ The marts by user and by track look for busy keys in a sample of their source. I
 to compute, pass the stored ``log`` that it comes from, to be sampled instead.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,13 +209,13 @@ def _sums_per(
     so the distinct counts of the lanes add up, and the sums are shuffled per lane, not per pair.
     A sort marks one event of each pair, as a distinct count would hold all the sums per pair.
     """
-    lane = lane_of(source if log is None else log, key, other, rules.hot_group_rows)
+    lane = partial(lane_of, source if log is None else log, key, limit=rules.hot_group_rows)
     opens_pair = F.row_number().over(Window.partitionBy("partner", key, "lane").orderBy(key)) == 1
     sums = summands(rules) | {"partners": F.count("partner")}
     longest = F.max(F.when(ev.is_listen(), F.col("track_length_seconds")))
     return (
-        deal_events(source.select(key, other, *packing.COLUMNS), key, lane)
-        .withColumns({"lane": lane, "partner": partner})
+        deal_events(source.select(key, other, *packing.COLUMNS), key, beside=other, lane=lane)
+        .withColumn("partner", partner)
         .withColumn("partner", F.when(opens_pair, F.col("partner")))
         .groupBy(key, "lane")
         .agg(*named(sums), longest.alias("longest"))

@@ -36,7 +36,7 @@ def split_hot_groups(
     return ordinary.drop("_group"), crowded.drop("_group")
 
 
-def lane_of(rows: DataFrame, key: str, other: str, limit: int) -> Column:
+def lane_of(rows: DataFrame, key: str, other: Column | str, limit: int) -> Column:
     """A number by which to spread each key of roughly over ``limit`` rows across the tasks.
 
     It follows from ``other``, and is 0 for all smaller keys, which stay whole. As above, a sample

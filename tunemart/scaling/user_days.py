@@ -4,6 +4,8 @@ Where nearly every event is a group of its own, aggregating before the shuffle s
 only makes each task hold all that it reads, and spill it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +15,40 @@ from tunemart.rules import Rules
 from tunemart.scaling.sizing import deal
 from tunemart.scaling.skew import split_hot_groups
 
+Lane = Callable[[Column | str], Column]
+
 
-def deal_packed(packed: DataFrame, *key: Column | str, beside: str | None = None) -> DataFrame:
+def deal_packed(
+    packed: DataFrame, *key: Column | str, beside: str | None = None, lane: Lane | None = None
+) -> DataFrame:
     """``deal``, with ``details`` interleaved on the way with the id named by ``beside``.
 
-    The key must not use that id. One that is not a 64-bit number travels as it is.
+    An id that is not a 64-bit number travels as it is. The key must not use the id, except
+    through ``lane``: a function of it, whose value extends the key and is added as a column.
     """
-    if dict(packed.dtypes).get(beside) != "bigint":
-        return deal(packed, *key)
-    halves = packed.withColumns(packing.interleaved(beside)).drop(beside, "details")
-    return deal(halves, *key).withColumns(packing.separated(beside)).select(*packed.columns)
-
-
-def deal_events(events: DataFrame, *key: Column | str, beside: str | None = None) -> DataFrame:
+    rows, restored = packed, {}
+    if dict(packed.dtypes).get(beside) == "bigint":
+        rows = packed.withColumns(packing.interleaved(beside)).drop(beside, "details")
+        restored = packing.separated(beside)
+    added = {"lane": lane(restored.get(beside, beside))} if lane else {}
+    dealt = deal(rows, *key, *added.values())
+    return dealt.withColumns(restored | added).select(*packed.columns, *added)
+
+
+def deal_events(
+    events: DataFrame, *key: Column | str, beside: str | None = None, lane: Lane | None = None
+) -> DataFrame:
     """``deal``, with the type, source and playback values packed on the way if all are there.
 
-    ``beside`` is as in ``deal_packed``.
+    ``beside`` and ``lane`` are as in ``deal_packed``, and apply only to packed events.
     """
     types = dict(events.dtypes)
     if not set(packing.COLUMNS) <= set(types):
         return deal(events, *key)
     packed = events.selectExpr("*", *packing.PACK_ANY).drop(*packing.COLUMNS)
     values = {name: F.expr(sql).cast(types[name]) for name, sql in packing.UNPACK_ANY.items()}
-    return deal_packed(packed, *key, beside=beside).withColumns(values).select(*events.columns)
+    dealt = deal_packed(packed, *key, beside=beside, lane=lane).withColumns(values)
+    return dealt.select(*events.columns, *(["lane"] if lane else []))
 
 
 def by_user_day(events: DataFrame, rules: Rules) -> list[DataFrame]:
