@@ -1,4 +1,4 @@
-"""What the shuffles of a query write, from the metrics of its executed plan."""
+"""What a query scans and what its shuffles write, from its executed plan."""
 
 from random import Random
 
@@ -37,3 +37,10 @@ def shuffled(result: DataFrame, metric: str = "shuffleBytesWritten") -> int:
 def shuffled_rows(result: DataFrame) -> int:
     """Run a query, and count the rows that it shuffles."""
     return shuffled(result, "shuffleRecordsWritten")
+
+
+def scans(result: DataFrame) -> int:
+    """Run a query, and count its scans of stored tables."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0].count("FileScan")

clean_layer_merge: stop rereading the changed keys and the log

Symptom: A merge that touches many weeks read all changed keys again for every week, so its cost grew with weeks times keys.
Evidence: On 9.1M events, 43 weekly rewrites each scanned the same 1.23M keys, 52.9M of 181.8M rows read. The log was scanned a second time for events without a time, and the layer once for new suspects and once for a moved length limit.
Fix: Read each of these once. The keys are stored by part, so a rewrite opens only its own and reuses the known schema; each pair of scans became one scan with an OR.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2972 -> 2377 s, shuffle 10.60 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 16.70 -> 9.58 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 12590 -> 12060 s, shuffle 80.91 -> 81.25 GB, spill 0.00 -> 0.00 GB, read 105.21 -> 59.79 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2655 -> 2439 s, shuffle 10.66 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 16.00 -> 9.44 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -36,7 +36,7 @@ from tunemart.scaling import sizing
 from tunemart.sources import patches
 from tunemart.sources.filesystem import FileSystem
 from tunemart.sources.logs import read_parquet
-from tunemart.sources.scratch import materialize
+from tunemart.sources.scratch import scratch_folder
 
 PARTITION_COLUMN = "part"
 
@@ -94,6 +94,10 @@ class Table:
         """The parts that rows belong to: one number per subfolder."""
         return sorted(row[0] for row in rows.selectExpr(self.partitioning).distinct().collect())
 
+    def part_sizes(self, rows: DataFrame) -> dict[int, int]:
+        """How many of the rows belong to each part that has any."""
+        return dict(rows.groupBy(F.expr(self.partitioning)).count().collect())
+
     def within(self, rows: DataFrame, parts: Sequence[int] | None) -> DataFrame:
         """The rows that belong to the given parts, or all of them."""
         return rows if parts is None else rows.filter(F.expr(self.partitioning).isin(list(parts)))
@@ -217,11 +221,12 @@ class TableStore:
         elif not (table.partitioning and self._part_folders(self.path(table))):
             merged = not_matching(self.read(table), keys).unionByName(rows)
             self._replace(table, merged, self.properties(table))
-        elif parts := table.parts_of(keys):
+        elif key_counts := table.part_sizes(keys):
+            parts = sorted(key_counts)
             stored = self.read(table, parts)
             if sizing.tasks_for(stored) > _PARTS_AT_ONCE:
                 self._write(table, table.arrange(stored.limit(0).unionByName(rows)), staging, parts)
-                self._carry_over(table, keys, staging)
+                self._carry_over(table, stored, keys, key_counts)
             else:
                 # The rows that stay are read part by part, so only the new ones need arranging.
                 merged = not_matching(stored, keys).unionByName(table.arrange(rows))
@@ -271,21 +276,31 @@ class TableStore:
                 paths[folder] = [*kept, f"{staging}/{folder}"]
         return paths
 
-    def _carry_over(self, table: Table, keys: DataFrame, staging: str) -> None:
+    def _carry_over(
+        self, table: Table, stored: DataFrame, keys: DataFrame, key_counts: Mapping[int, int]
+    ) -> None:
         """Add the stored rows that match none of the keys to the staged parts, one job per part.
 
         A write to several parts would sort all their rows. A part with few keys is not shuffled
-        either, however many the others have.
+        either, however many the others have. The keys are stored in parts too, so that each job
+        reads only its own.
         """
-        keys, stored = materialize(keys), self._part_folders(self.path(table))
-        counts = keys.groupBy(F.expr(table.partitioning)).count().collect()
-
-        def carry(part: int, count: int) -> None:
-            route = "broadcast" if count <= sizing.MAX_BROADCAST_KEYS else "merge"
-            kept = not_matching(self.read(table, [part]), table.within(keys, [part]).hint(route))
-            kept.write.parquet(f"{staging}/{_folder(part)}", mode="append", compression="zstd")
-
-        jobs = [partial(carry, part, count) for part, count in counts if _folder(part) in stored]
+        live, staging = self.path(table), self.staging_path(table)
+        folders = self._part_folders(live)
+        parts = sorted(part for part in key_counts if _folder(part) in folders)
+        key_path = f"{scratch_folder(self.spark, 'intermediate')}/keys"
+        arranged = table.arrange(table.within(keys, parts))
+        parted = arranged.withColumn(PARTITION_COLUMN, F.expr(table.partitioning))
+        write_layer(parted, key_path, [PARTITION_COLUMN])
+
+        def carry(part: int) -> None:
+            folder = _folder(part)
+            route = "broadcast" if key_counts[part] <= sizing.MAX_BROADCAST_KEYS else "merge"
+            own_keys = self._read_like(keys, f"{key_path}/{folder}").hint(route)
+            kept = not_matching(self._read_like(stored, f"{live}/{folder}"), own_keys)
+            kept.write.parquet(f"{staging}/{folder}", mode="append", compression="zstd")
+
+        jobs = [partial(carry, part) for part in parts]
         for first in range(0, len(jobs), _PARTS_AT_ONCE):
             run_together(self.spark, *jobs[first : first + _PARTS_AT_ONCE])
 
