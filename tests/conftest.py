@@ -63,6 +63,23 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def passes_over(spark):
+    """Give the same rows, and a function that tells how many times they have been read."""
+
+    def watch(rows):
+        size, seen = rows.count(), spark.sparkContext.accumulator(0)
+
+        def tally(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(tally, rows.schema), lambda: seen.value / size
+
+    return watch
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging tiny partitions, which would hide mistakes at their borders."""

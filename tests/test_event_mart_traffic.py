@@ -1,4 +1,4 @@
-"""The event mart counts tracks with the period, type and source in one number."""
+"""The event mart counts tracks with the type and source in one number."""
 
 from itertools import product
 

@@ -5,14 +5,17 @@ only likes and so also work on the likes-only log.
 
 The marts by user and by track look for busy keys in a sample of their source. If that is costly
 to compute, pass the stored ``log`` that it comes from, to be sampled instead.
+
+Marts that are built together can share their passes over the source: those by period take its
+stored ``period_sums`` as ``sums``, and the other two a ``stored_sample`` as ``sample``.
 """
 
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemart.frames import stack
 from tunemart.functions import events as ev
 from tunemart.functions import packing
 from tunemart.functions.general import named, sum0
@@ -24,11 +27,17 @@ from tunemart.scaling.ranking import with_rank
 from tunemart.scaling.sizing import deal
 from tunemart.scaling.skew import lane_of
 from tunemart.scaling.user_days import deal_events
-from tunemart.schema import CORE_COLUMNS
+from tunemart.schema import ACTIONS, CORE_COLUMNS, EVENT_TYPES
 
 _ENGAGEMENT = ("listens", "total_likes", "dislikes")
 _LISTEN_KINDS = ("completed_listens", "short_listens", "organic_listens")
 _PLAYED = ("played_hours", "avg_played_ratio_pct")
+_TYPE_COUNTS = tuple(f"{event_type}s" for event_type in EVENT_TYPES)
+# The kinds of event that the event mart tells apart, each with its type and organic flag.
+_KINDS = {
+    f"{'organic' if flag else 'algo'}_{event_type}": (event_type, flag)
+    for event_type, flag in product(EVENT_TYPES, (0, 1))
+}
 
 
 def usable_rows(source: DataFrame) -> DataFrame:
@@ -73,50 +82,75 @@ def assign_content_tier(
     return ranked.select(*items.columns, tier.alias(name))
 
 
-def mart_daily_metrics(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per period: audience, events of each type, listening time and listening quality.
+def period_sums(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per period: the sums, users and tracks behind the daily mart and the event mart.
 
     Events are reduced per user and period first. Tracks are counted in a narrow pass of their
     own, as a second distinct count in the same aggregate would triple every row.
     """
+    sums = ("events", *_TYPE_COUNTS, *_LISTEN_KINDS, "centiseconds", "ratio_total", "rated_listens")
+    organic = {f"organic_{a}s": F.count_if(ev.is_type(a) & ev.is_organic()) for a in ACTIONS}
+    users = source.groupBy("time_period", "uid").agg(*measures(rules, *sums), *named(organic))
+    figures = {"dau": F.count("uid")} | {name: sum0(name) for name in sums}
+    for name, (event_type, is_organic) in _KINDS.items():
+        self_found = F.col(f"organic_{event_type}s")
+        events = self_found if is_organic else F.col(f"{event_type}s") - self_found
+        figures |= {f"{name}_events": F.sum(events), f"{name}_users": F.count_if(events > 0)}
+    totals = users.groupBy("time_period").agg(*named(figures))
     tracks = _track_counts(source, ["time_period"], "active_items")
-    totals = source.groupBy("time_period").agg(
-        F.count_distinct("uid").alias("dau"),
-        *measures(rules, "total_events", "listens", "likes", "unlikes", "dislikes", "undislikes"),
-        *measures(rules, *_LISTEN_KINDS, *_PLAYED),
-        *measures(rules, "completion_rate", "short_listen_rate", "organic_listen_ratio"),
+    return totals.join(tracks, "time_period", "left")
+
+
+def mart_daily_metrics(
+    source: DataFrame, rules: Rules = DEFAULT_RULES, sums: DataFrame | None = None
+) -> DataFrame:
+    """Per period: audience, events of each type, listening time and listening quality."""
+    sums = period_sums(source, rules) if sums is None else sums
+    return _never_null(sums, "dau", "events", *_TYPE_COUNTS, *_LISTEN_KINDS).select(
+        "time_period",
+        "dau",
+        "active_items",
+        *from_sums("total_events", *_TYPE_COUNTS, *_LISTEN_KINDS, *_PLAYED),
+        *from_sums("completion_rate", "short_listen_rate", "organic_listen_ratio"),
     )
-    period, users, *figures = totals.columns
-    return totals.join(tracks, period, "left").select(period, users, "active_items", *figures)
 
 
-def mart_event_daily(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def mart_event_daily(
+    source: DataFrame, rules: Rules = DEFAULT_RULES, sums: DataFrame | None = None
+) -> DataFrame:
     """Events, users and tracks per period, event type and source."""
-    kind = ["time_period", "event_type", "is_organic"]
-    users = F.count_distinct("uid").alias("users")
-    totals = source.groupBy(*kind).agg(*measures(rules, "events"), users)
-    both = stack(totals, _track_counts_per_kind(source)).groupBy(*kind)
-    return both.agg(*(sum0(name).alias(name) for name in ("events", "users", "items")))
+    sums = period_sums(source, rules) if sums is None else sums
+    counts, cells = ["events", "users", "items"], []
+    for name, kind in _KINDS.items():
+        cells += [*map(F.lit, kind), *(f"{name}_{count}" for count in counts)]
+    per_kind = F.stack(F.lit(len(_KINDS)), *cells).alias("event_type", "is_organic", *counts)
+    return _never_null(sums.select("time_period", per_kind).filter("events > 0"), *counts)
 
 
 def mart_user_segments(
-    source: DataFrame, rules: Rules = DEFAULT_RULES, log: DataFrame | None = None
+    source: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    log: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Per user: activity, listening quality and segment. Withdrawn likes still count."""
     counts = (*_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", "organic_likes", "algo_likes")
     figures = (*counts, *_PLAYED, "completion_rate", "organic_listen_ratio")
-    sums = _sums_per(source, "uid", "item_id", F.col("item_id"), rules, log)
+    sums = _sums_per(source, "uid", "item_id", F.col("item_id"), rules, log, sample)
     unique_items = F.col("partners").alias("unique_items")
     users = sums.select("uid", *from_sums("total_events"), unique_items, *from_sums(*figures))
     return assign_segment(users, rules)
 
 
 def content_figures(
-    source: DataFrame, rules: Rules = DEFAULT_RULES, log: DataFrame | None = None
+    source: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    log: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Per track: audience, popularity and listening quality."""
     listener = F.when(ev.is_listen(), F.col("uid"))
-    figures = _sums_per(source, "item_id", "uid", listener, rules, log).select(
+    figures = _sums_per(source, "item_id", "uid", listener, rules, log, sample).select(
         "item_id",
         F.col("partners").alias("listeners"),
         *from_sums(*_ENGAGEMENT, *_LISTEN_KINDS, "algo_listens", *_PLAYED),
@@ -127,10 +161,13 @@ def content_figures(
 
 
 def mart_content_health(
-    source: DataFrame, rules: Rules = DEFAULT_RULES, log: DataFrame | None = None
+    source: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    log: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Per track, in rank order: its ``content_figures`` and its tier."""
-    return assign_content_tier(content_figures(source, rules, log), rules)
+    return assign_content_tier(content_figures(source, rules, log, sample), rules)
 
 
 def user_segments(events: DataFrame, *extra: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -178,30 +215,35 @@ def mart_content_health_v1(source: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     return assign_content_tier(items, rules)
 
 
-def _track_counts(source: DataFrame, key: list[str], name: str) -> DataFrame:
-    """The distinct tracks of each group, counted in tasks of a bounded size."""
-    pairs = deal(source.select(*key, "item_id"), *key, "item_id")
-    return pairs.groupBy(*key).agg(F.count_distinct("item_id").alias(name))
+def _never_null(rows: DataFrame, *counts: str) -> DataFrame:
+    """Keep counts required in a published schema, even if they were read back from Parquet."""
+    return rows.withColumns({name: F.coalesce(name, F.lit(0)) for name in counts})
 
 
-def _track_counts_per_kind(source: DataFrame) -> DataFrame:
-    """The distinct ``items`` per period, event type and source.
+def _track_counts(source: DataFrame, key: list[str], name: str) -> DataFrame:
+    """The distinct tracks of each group, in all and per kind, in tasks of a bounded size."""
+    kind = F.expr(f"({ev.TYPE_NUMBER} - 1) * 2 + int(is_organic) AS kind")
+    events = deal(source.select(*key, kind, "item_id"), *key, "item_id")
+    tracks = events.groupBy(*key, "item_id").agg(F.expr("bit_or(shiftleft(1, kind)) AS kinds"))
+    return tracks.groupBy(*key).agg(F.count("item_id").alias(name), *_track_counts_per_kind())
 
-    The three travel as one number. Type and source take its top byte, next to the track, so that
-    the bytes that vary from row to row lie together.
-    """
-    kind = f"shiftleft(bigint({ev.TYPE_NUMBER} * 2 + is_organic), 56) | (time_period & {2**56 - 1})"
-    counts = _track_counts(source.withColumn("kind", F.expr(kind)), ["kind"], "items")
-    return counts.selectExpr(
-        "shiftright(shiftleft(kind, 8), 8) AS time_period",
-        f"element_at({ev.TYPE_LIST}, int(shiftright(kind, 57))) AS event_type",
-        "tinyint(shiftright(kind, 56) & 1) AS is_organic",
-        "items",
-    )
+
+def _track_counts_per_kind() -> list[Column]:
+    """Aggregates over tracks: how many have each of the ``_KINDS`` among their ``kinds``."""
+    return [
+        F.sum(F.getbit("kinds", F.lit(position))).alias(f"{name}_items")
+        for position, name in enumerate(_KINDS)
+    ]
 
 
 def _sums_per(
-    source: DataFrame, key: str, other: str, partner: Column, rules: Rules, log: DataFrame | None
+    source: DataFrame,
+    key: str,
+    other: str,
+    partner: Column,
+    rules: Rules,
+    log: DataFrame | None,
+    sample: DataFrame | None,
 ) -> DataFrame:
     """Per key: the ``summands``, the ``longest`` listened track and the distinct ``partners``.
 
@@ -209,7 +251,8 @@ def _sums_per(
     so the distinct counts of the lanes add up, and the sums are shuffled per lane, not per pair.
     A sort marks one event of each pair, as a distinct count would hold all the sums per pair.
     """
-    lane = partial(lane_of, source if log is None else log, key, limit=rules.hot_group_rows)
+    sampled = source if log is None else log
+    lane = partial(lane_of, sampled, key, limit=rules.hot_group_rows, sample=sample)
     opens_pair = F.row_number().over(Window.partitionBy("partner", key, "lane").orderBy(key)) == 1
     sums = summands(rules) | {"partners": F.count("partner")}
     longest = F.max(F.when(ev.is_listen(), F.col("track_length_seconds")))

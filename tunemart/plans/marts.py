@@ -14,9 +14,11 @@ from tunemart.functions.general import named, sum0, sum_if
 from tunemart.operators import dashboard, marts, monitoring
 from tunemart.plans import gates
 from tunemart.rules import DAY_SECONDS, DEFAULT_RULES, Rules
-from tunemart.schema import SEGMENTS
+from tunemart.scaling.skew import stored_sample
+from tunemart.schema import PAIR_KEY, SEGMENTS
 from tunemart.sources import tables
 from tunemart.sources.logs import scan_events, scan_interactions
+from tunemart.sources.scratch import materialize, scratch_scope
 from tunemart.sources.store import Table, TableStore
 
 # The period of the stand-alone mart command: the number of five-second ticks in a day. Applied
@@ -32,9 +34,11 @@ BUILDERS = {
     tables.NARROW_USER_MART: marts.mart_user_segments_v1,
     tables.NARROW_CONTENT_MART: marts.mart_content_health_v1,
 }
+_PERIOD_MARTS = (tables.DAILY_MART, tables.EVENT_MART)
 _SAMPLING_MARTS = (tables.USER_MART, tables.CONTENT_MART)
 
 
+@scratch_scope()
 def stage_marts(
     store: TableStore,
     events: DataFrame,
@@ -46,12 +50,13 @@ def stage_marts(
 
     For events that are not stored, the ``log`` that they come from saves computing them twice.
     """
+    sums, sample = _shared_passes(events, which, rules, log)
+    shared = dict.fromkeys(_PERIOD_MARTS, (sums,)) | dict.fromkeys(_SAMPLING_MARTS, (log, sample))
 
     def stage(table: Table) -> DataFrame:
         narrow = table in tables.NARROW_MARTS
         source = marts.usable_rows(events) if narrow else marts.mart_source(events, rules)
-        build = BUILDERS[table]
-        mart = build(source, rules, log) if table in _SAMPLING_MARTS else build(source, rules)
+        mart = BUILDERS[table](source, rules, *shared.get(table, ()))
         is_sorted_by_tiering = "content_tier" in mart.columns
         layout = replace(table, order=()) if is_sorted_by_tiering else table
         return store.stage(layout, mart, period_seconds=rules.period_seconds)
@@ -143,6 +148,19 @@ def total_events(mart: DataFrame, event_type: str) -> Column:
     return sum0(plural if plural in mart.columns else f"total_{plural}")
 
 
+def _shared_passes(
+    events: DataFrame, which: Sequence[Table], rules: Rules, log: DataFrame | None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Store the sums per period and the sample of keys, each only if two of the marts need it."""
+    sums = sample = None
+    if set(_PERIOD_MARTS) <= set(which):
+        sums = materialize(marts.period_sums(marts.mart_source(events, rules), rules))
+    if set(_SAMPLING_MARTS) <= set(which):
+        sampled = marts.mart_source(events, rules) if log is None else log
+        sample = stored_sample(sampled, PAIR_KEY, rules.hot_group_rows)
+    return sums, sample
+
+
 def _read_days(store: TableStore) -> DataFrame:
     """The daily mart, refused if its periods are no days: daily users cannot be had from those."""
     seconds = period_seconds_of(store, tables.DAILY_MART)

@@ -36,7 +36,14 @@ def split_hot_groups(
     return ordinary.drop("_group"), crowded.drop("_group")
 
 
-def lane_of(rows: DataFrame, key: str, other: Column | str, limit: int) -> Column:
+def stored_sample(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """One sample for the ``lane_of`` each of several keys, or ``None`` if they need none."""
+    return materialize(_sample(rows, keys, limit)) if tasks_for(rows) > 1 else None
+
+
+def lane_of(
+    rows: DataFrame, key: str, other: Column | str, limit: int, sample: DataFrame | None = None
+) -> Column:
     """A number by which to spread each key of roughly over ``limit`` rows across the tasks.
 
     It follows from ``other``, and is 0 for all smaller keys, which stay whole. As above, a sample
@@ -46,9 +53,9 @@ def lane_of(rows: DataFrame, key: str, other: Column | str, limit: int) -> Colum
     lane = F.pmod(F.xxhash64(other), F.lit(max(tasks, _MIN_LANES)))
     if tasks <= 1:
         return lane
-    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    busiest = sizes.filter(f"count > {limit * fraction}").orderBy(F.desc("count"), key)
+    sample = _sample(rows, [key], limit) if sample is None else sample
+    sizes = sample.groupBy(key).count().filter(F.col("count") > min(limit, SAMPLED_ROWS_AT_LIMIT))
+    busiest = sizes.orderBy(F.desc("count"), key)
     busy = [row[key] for row in busiest.take(_BUSY_KEYS_PER_TASK * tasks)]
     return F.when(F.col(key).isin(busy) | F.isnull(key), lane).otherwise(0)
 
@@ -63,3 +70,7 @@ def lookup(
     It also tells Spark the table's size, so a small one is broadcast and the rows stay in place.
     """
     return rows.join(materialize(table), on, how)
+
+
+def _sample(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return rows.select(*keys).sample(fraction=min(1.0, SAMPLED_ROWS_AT_LIMIT / limit), seed=0)
