@@ -69,19 +69,34 @@ def state_profile(transitions: DataFrame, daily: DataFrame, latest: DataFrame) -
     )
 
 
-def cleaning_summary(raw: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def counted_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``count`` of each row that ``is_invalid``, and of the valid ones by type and length."""
+    kept = ("event_type", "track_length_seconds")
+    details = {c: F.when(F.col("is_invalid"), F.col(c)) for c in EVENT_COLUMNS if c not in kept}
+    marked = raw.withColumn("is_invalid", is_invalid(rules))
+    return marked.groupBy("is_invalid", *kept, *named(details)).count()
+
+
+def cleaning_summary(
+    raw: DataFrame, bins: DataFrame, rules: Rules = DEFAULT_RULES, counted: DataFrame | None = None
+) -> DataFrame:
     """The six control figures of a cleaning run, as ``metric`` and ``value``.
 
     ``invalid_rows_removed`` adds up overlapping counts over the raw rows, so a row with two
-    faults counts twice. ``cleaning_ledger`` has the figures that balance.
+    faults counts twice. ``cleaning_ledger`` has the figures that balance. If the log's
+    ``counted_rows`` are stored already, passing them as ``counted`` saves reading it.
     """
     kept = ~F.col("is_bot_session")
     # The bins already count the distinct valid rows; only the few invalid ones are shuffled.
-    invalid = raw.filter(is_invalid(rules)).groupBy(*EVENT_COLUMNS).count()
+    if counted is None:
+        size = _tally(raw, "rows")
+        invalid = raw.filter(is_invalid(rules)).groupBy(*EVENT_COLUMNS).count()
+    else:
+        size, invalid = _tally(counted, "rows", copies="count"), counted.filter("is_invalid")
     faults = row_faults(rules)
     findings = total_of(sum_if(faults[name], "count") for name in _REMOVING_FAULTS)
     figures = side_by_side(
-        _tally(raw, "rows"),
+        size,
         invalid.agg(F.count("*").alias("distinct_invalid"), findings.alias("findings")),
         bins.agg(
             sum0("events_in_5s").alias("distinct_valid"),
@@ -168,7 +183,9 @@ def velocity_threshold_sweep(
     )
 
 
-def _tally(layer: DataFrame, total: str | None = None, **flags: str) -> DataFrame:
-    """One row: the layer's size under the name ``total``, and how often each flag is true."""
-    counts = {total: F.count("*")} if total else {}
+def _tally(
+    layer: DataFrame, total: str | None = None, copies: str | None = None, **flags: str
+) -> DataFrame:
+    """One row: the layer's rows or their ``copies`` as ``total``, and how many have each flag."""
+    counts = {total: sum0(copies) if copies else F.count("*")} if total else {}
     return layer.agg(*named(counts | {name: F.count_if(flag) for name, flag in flags.items()}))

@@ -120,10 +120,15 @@ def listen_profile(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return per_measure.agg(*named(wide), long_count.alias("long_listens"))
 
 
-def long_listens(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row: the long-content limit ``length_p99`` and the number of listens above it."""
+def long_listens(
+    raw: DataFrame, rules: Rules = DEFAULT_RULES, copies: Column | int = 1
+) -> DataFrame:
+    """One row: the long-content limit ``length_p99`` and the number of listens above it.
+
+    Each row stands for so many ``copies``.
+    """
     listens = raw.filter(ev.is_listen() & F.isnotnull(LENGTH))
-    return long_tail(listens.select(LENGTH, F.lit(1).alias("count")), rules)
+    return long_tail(listens.select(LENGTH, F.lit(copies).alias("count")), rules)
 
 
 def long_tail(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -135,9 +140,11 @@ def long_tail(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def length_p99(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> int | None:
+def length_p99(
+    raw: DataFrame, rules: Rules = DEFAULT_RULES, copies: Column | int = 1
+) -> int | None:
     """The length above which a listen is long content; ``None`` if no listen has a length."""
-    return long_listens(raw, rules).first()["length_p99"]
+    return long_listens(raw, rules, copies).first()["length_p99"]
 
 
 def length_counts(raw: DataFrame) -> DataFrame:

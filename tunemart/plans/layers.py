@@ -12,7 +12,7 @@ from tunemart.operators.playback import length_counts, length_p99, long_limit
 from tunemart.plans import gates
 from tunemart.rules import DEFAULT_RULES, Rules
 from tunemart.sources import tables
-from tunemart.sources.scratch import scratch_scope
+from tunemart.sources.scratch import materialize, scratch_scope
 from tunemart.sources.store import TableStore
 
 
@@ -58,18 +58,26 @@ def build_clean_layer(
     if by_week:
         bins_table, clean_table = bins_table.by_week(), clean_table.by_week()
     with_facts = by_week or any(map(store.exists, tables.LOG_FACTS))
+    # One pass over the log serves both the length limit and the control figures.
+    counted = materialize(audit.counted_rows(raw, rules)) if audited and not with_facts else None
 
     def find_limit() -> int | None:
         if with_facts:
             return long_limit(store.stage(tables.LENGTH_COUNTS, length_counts(raw)), rules)
+        if counted is not None:
+            return length_p99(counted, rules, copies=counted["count"])
         return length_p99(raw, rules)
 
     log, long_above = run_together(
         store.spark, lambda: binned or cleaning.bin_log(raw, rules).computed(), find_limit
     )
+    bot_bins = log.bins().filter("is_bot_session")
+    if audited:
+        # The suspects and the gate need only these few bins.
+        bot_bins = materialize(bot_bins)
 
     def stage_clean() -> DataFrame:
-        facts = cleaning.LogFacts(cleaning.bot_users(log.bins()), long_above)
+        facts = cleaning.LogFacts(cleaning.bot_users(bot_bins), long_above)
         if with_facts:
             store.stage(tables.SUSPECTS, facts.suspects)
         return store.stage(clean_table, cleaning.finish_clean_layer(log.clean_rows(), facts, rules))
@@ -79,10 +87,11 @@ def build_clean_layer(
 
     clean, bins = run_together(store.spark, stage_clean, stage_bins)
     if audited:
+        summary = audit.cleaning_summary(raw, bins, rules, counted)
         run_together(
             store.spark,
-            lambda: gates.require_clean(clean, bins, rules),
-            lambda: store.stage(tables.CLEANING_SUMMARY, audit.cleaning_summary(raw, bins, rules)),
+            lambda: gates.require_clean(clean, bot_bins, rules),
+            lambda: store.stage(tables.CLEANING_SUMMARY, summary),
         )
         store.commit(tables.CLEANING_SUMMARY)
     store.commit(bins_table, clean_table, *(tables.LOG_FACTS if with_facts else ()))
